@@ -1,0 +1,73 @@
+"""Feeding stored tables to a streaming job, as for a backfill."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from tallyrun import schemas
+from tallyrun.operators.batches import REPLAY_BATCHES
+from tallyrun.session import MIB, partitions_for, sibling_session
+from tallyrun.sources import files
+from tallyrun.sources.formats import format_options
+from tallyrun.sources.tables import read_table, table_path
+from tallyrun.sources.workspace import new_folder
+
+# From this much input on, state is kept on disk rather than on the executors' heaps.
+HEAP_STATE_BYTES = 64 * MIB
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_arrivals(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The files that arrive in ``folder``, as a stream with the schema of one of the tables."""
+    options = format_options(file_format)
+    if files_per_batch:
+        options = options | {"maxFilesPerTrigger": str(files_per_batch)}
+    return spark.readStream.load(folder, file_format, schemas.TABLES[table], **options)
+
+
+def replay_tables(
+    spark: SparkSession, data_dir: str, *tables: str, n_batches: int = REPLAY_BATCHES
+) -> list[DataFrame]:
+    """Tables of a data folder as streams of several batches, in a session sized for their state."""
+    input_bytes = sum(files.size_bytes(spark, table_path(data_dir, table)) for table in tables)
+    settings = {"spark.sql.shuffle.partitions": str(partitions_for(spark, input_bytes))}
+    if input_bytes > HEAP_STATE_BYTES:
+        settings |= DISK_STATE_SETTINGS
+    session = sibling_session(spark, settings)
+    return [_replay(session, data_dir, table, n_batches) for table in tables]
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Run a streaming query until it has processed all that has arrived."""
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _replay(spark: SparkSession, data_dir: str, table: str, n_batches: int) -> DataFrame:
+    """A batch is made of whole files, so only a table with too few of them is copied first."""
+    folder = table_path(data_dir, table)
+    if _count_files(spark, folder) < n_batches:
+        rows = read_table(spark, data_dir, table)
+        folder = new_folder(spark, "arrivals")
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(folder)
+    files_per_batch = max(1, _count_files(spark, folder) // n_batches)
+    return read_arrivals(spark, folder, table, files_per_batch=files_per_batch)
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return files.count_matches(spark, f"{folder}/*.parquet")
