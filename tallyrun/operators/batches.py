@@ -11,4 +11,5 @@ def batch_ends(rows: DataFrame, id_column: str, n_batches: int) -> list[int]:
     """The last id of each of up to ``n_batches`` batches of about equal size, ascending."""
     fractions = [batch / n_batches for batch in range(1, n_batches + 1)]
     quantiles, last = rows.agg(F.percentile_approx(id_column, fractions), F.max(id_column)).first()
-    return [] if last is None else sorted({*quantiles, last})
+    # Quantiles pass through doubles, which may put those of very large ids beyond the last one.
+    return [] if last is None else sorted({last, *(min(end, last) for end in quantiles)})

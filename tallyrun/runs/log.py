@@ -17,7 +17,7 @@ from tallyrun.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 # How Spark reports a data file that is damaged or gone, as opposed to storage being out of reach.
-_DAMAGE_SIGNS = ("is not a Parquet file", "PATH_NOT_FOUND")
+_DAMAGE_SIGNS = ("is not a Parquet file", "ChecksumException", "PATH_NOT_FOUND")
 
 
 class RunLog:

@@ -16,8 +16,8 @@ latest AS (
 READINGS = """
 readings AS (
     SELECT entry_id, reading.key AS step,
-        nullif(reading.value.elapsed_s, 'NaN') AS elapsed_s,
-        nullif(reading.value.ram_mb, 'NaN') AS ram_mb
+        if(isnan(reading.value.elapsed_s), NULL, reading.value.elapsed_s) AS elapsed_s,
+        if(isnan(reading.value.ram_mb), NULL, reading.value.ram_mb) AS ram_mb
     FROM (SELECT entry_id, unnest(map_entries(checkpoints)) AS reading FROM run_entries)
 ),
 steps AS (
@@ -27,8 +27,8 @@ steps AS (
 
 RUNS = f"""
 labelled AS (
-    SELECT entry_id, experiment, saved_at, opts, nullif(total_s, 'NaN') AS total_s,
-        nullif(peak_ram_mb, 'NaN') AS peak_ram_mb, {LABEL_PARTS}
+    SELECT entry_id, experiment, saved_at, opts, if(isnan(total_s), NULL, total_s) AS total_s,
+        if(isnan(peak_ram_mb), NULL, peak_ram_mb) AS peak_ram_mb, {LABEL_PARTS}
     FROM run_entries
 ),
 runs AS (SELECT * FROM labelled WHERE {IS_PLANNED})"""

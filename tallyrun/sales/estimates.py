@@ -46,29 +46,24 @@ def hot_keys(
     Frequent-item sketches are merged lane by lane first, so no task merges those of all tasks.
     A sketch of ``k`` counters is off by at most ``3.5 / k`` of the rows, here a sixth of ``share``.
     """
-    counters = ceil(21 / share)
-
-    def sketches(function: str):
-        return (F.call_function(function, F.col(c), F.lit(counters)).alias(c) for c in columns)
-
-    merged = (
-        kept.withColumn("lane", lane(shuffle_partitions(kept.sparkSession)))
-        .groupBy("lane")
-        .agg(F.count("*").alias("total_rows"), *sketches("approx_top_k_accumulate"))
-        .agg(F.sum("total_rows").alias("total_rows"), *sketches("approx_top_k_combine"))
-        .where(F.col("total_rows") > 0)
-    )
-    most = F.lit(ceil(2 / share))
-    frequent = [
+    counters, most_ids = F.lit(ceil(21 / share)), F.lit(ceil(2 / share))
+    sketches = [
         F.struct(
             F.lit(column).alias("column_name"),
-            F.call_function("approx_top_k_estimate", F.col(column), most).alias("items"),
+            F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
         )
         for column in columns
     ]
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_ids)
     return (
-        merged.select("total_rows", F.inline(F.array(*frequent)))
-        .select("column_name", F.inline("items").alias("key_value", "est_rows"), "total_rows")
+        kept.withColumn("lane", lane(shuffle_partitions(kept.sparkSession)))
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
+        .select("rows", F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
+        .select("column_name", F.inline(frequent).alias("key_value", "est_rows"), "total_rows")
         .where(F.col("est_rows") >= 0.75 * share * F.col("total_rows"))
     )
 

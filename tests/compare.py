@@ -1,9 +1,11 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tallyrun import schemas
@@ -33,6 +35,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of DuckDB SQL over a data folder, for pandas."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows of the SQL, in any order of rows."""
     with connect(data_dir) as connection:
@@ -51,6 +59,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_is_quantile(estimate: float, fraction: float, ascending: list[float]) -> None:
+    """The estimate is one of the values, at most a thousandth of them from its place."""
+    first, last = bisect_left(ascending, estimate) + 1, bisect_right(ascending, estimate)
+    slack = 0.001 * len(ascending) + 1
+    assert first <= last and first - slack <= fraction * len(ascending) <= last + slack
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
