@@ -1,17 +1,23 @@
 """Revenue and price buckets.
 
 Revenue is kept in whole cents, so sums are exact and do not depend on how rows are partitioned.
+Cents can outgrow 64 bits, and Spark sums, sorts and caches such wide decimals slowly. A row
+therefore carries them as two integers, ``CENT_PARTS``, and only finished sums are decimals.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyrun.functions.numbers import divide_rounded
+from tallyrun.functions.numbers import divide_down, divide_rounded
 
 CENTS = DecimalType(28, 0)
 CENTS_SUM = DecimalType(38, 0)
 
+# The whole millions of a row's cents, and the rest.
+CENT_PARTS = ("cents_high", "cents_low")
+_MILLION = 1_000_000
+
 # Price buckets, and the unit prices at which the second and the third begin.
 PRICE_BUCKETS = ("low", "mid", "high")
 PRICE_BUCKET_BOUNDS = (50, 300)
@@ -42,9 +48,35 @@ def revenue_cents() -> Column:
 
 
 def float_revenue_cents() -> Column:
-    """Revenue as older reports had it: multiplied in binary floating point, then to the cent."""
+    """Revenue as older reports had it: multiplied in binary floating point, then to the cent.
+
+    It is the product's decimal text that is rounded, which matters only next to half a cent.
+    """
     product = F.col("price") * F.col("quantity") * (1 - F.col("discount"))
-    return (product.try_cast("decimal(28,2)") * 100).cast(CENTS)
+    nearest = F.rint(product * 100)
+    is_clear = (F.abs(product * 100 - nearest) < 0.499) & (F.abs(nearest) < 1e11)
+    by_text = (product.try_cast("decimal(28,2)") * 100).cast(CENTS)
+    return F.when(is_clear, nearest.cast("long").cast(CENTS)).otherwise(by_text)
+
+
+def cent_parts(cents: Column) -> dict[str, Column]:
+    """Whole cents as the ``CENT_PARTS``. Both have their sign, so they sort as the cents do."""
+    narrow = cents.try_cast("long")
+    high = F.coalesce(divide_down(narrow, _MILLION), divide_down(cents, _MILLION))
+    low = F.coalesce(narrow % _MILLION, (cents % _MILLION).cast("long"))
+    return dict(zip(CENT_PARTS, (high, low)))
+
+
+def row_amount() -> Column:
+    """The ``CENT_PARTS`` of a row as a double in currency units."""
+    high, low = map(F.col, CENT_PARTS)
+    return (high * float(_MILLION) + low) / 100
+
+
+def total_cents(where: Column | bool = True) -> Column:
+    """The aggregate that adds up ``CENT_PARTS`` to exact cents, over all rows or only some."""
+    high, low = (F.sum(F.when(F.lit(where), F.col(name))) for name in CENT_PARTS)
+    return high.cast(CENTS) * _MILLION + low
 
 
 def to_amount(cents: Column | str) -> Column:

@@ -11,7 +11,7 @@ def divide_rounded(dividend: Column, divisor: int) -> Column:
 
 
 def divide_down(dividend: Column, divisor: Column | int) -> Column:
-    """Exact division of an integer that is not negative, dropping the remainder."""
+    """Exact division of an integer towards zero, dropping the remainder."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 

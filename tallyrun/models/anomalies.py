@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrun.functions.checkpoints import step_heap, step_seconds
+from tallyrun.functions.checkpoints import seconds_in_steps, step_heap, step_seconds
 from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.plans.steps import REQUIRED_STEPS, STEPS
+from tallyrun.sources.workspace import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_SIGMAS = 1.349
@@ -13,6 +14,12 @@ _IQR_SIGMAS = 1.349
 # Signals are logarithms, so no group counts as steadier than about two percent.
 _SMALLEST_SPREAD = 0.02
 
+_SIGNALS = (
+    "total time",
+    *(f"{step} time share" for step in STEPS),
+    *(f"{step} heap" for step in STEPS),
+)
+
 
 def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score every planned run by how far it lies from the typical run of its size and variant.
@@ -23,21 +30,15 @@ def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     outliers themselves hardly move. ``score`` is the root mean square of a run's deviations, and
     ``is_suspect`` marks a deviation beyond ``threshold`` or a required step without a time.
     """
-    signals = _signals()
-    measured = runs.select(
-        "entry_id",
-        "experiment",
-        "size",
-        "variant",
-        sum((step_seconds(step) <= 0).cast("int") for step in REQUIRED_STEPS).alias("untimed_steps"),
-        evaluate_once(F.array(*signals.values())).alias("signals"),
-    )
+    measured = materialize(_with_signals(runs), "signals")
     quartiles = [
         F.percentile_approx(F.col("signals")[place], [0.25, 0.5, 0.75], 1000)
-        for place in range(len(signals))
+        for place in range(len(_SIGNALS))
     ]
     # One row per size and variant, whatever the number of runs.
-    typical = F.broadcast(measured.groupBy("size", "variant").agg(F.array(*quartiles).alias("typical")))
+    typical = F.broadcast(
+        measured.groupBy("size", "variant").agg(F.array(*quartiles).alias("typical"))
+    )
 
     def deviation(signal: Column, quartile: Column) -> Column:
         spread = F.greatest((quartile[2] - quartile[0]) / _IQR_SIGMAS, F.lit(_SMALLEST_SPREAD))
@@ -46,7 +47,7 @@ def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     known = F.array_compact("deviations")
     squares = F.aggregate(known, F.lit(0.0), lambda total, value: total + value * value)
     largest = F.array_max("deviations")
-    worst = F.element_at(F.lit(list(signals)), F.array_position("deviations", largest).cast("int"))
+    worst = F.element_at(F.lit(list(_SIGNALS)), F.array_position("deviations", largest).cast("int"))
     return (
         measured.join(typical, ["size", "variant"])
         .withColumn("deviations", evaluate_once(F.zip_with("signals", "typical", deviation)))
@@ -64,11 +65,17 @@ def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def _signals() -> dict[str, Column]:
-    """The signals by name. The logarithm of a missing or zero reading is null."""
-    in_steps = sum(map(step_seconds, STEPS))
-    signals = {"total time": F.log("total_s")}
-    for step in STEPS:
-        signals[f"{step} time share"] = F.log(F.try_divide(step_seconds(step), in_steps))
-        signals[f"{step} heap"] = F.log(step_heap(step))
-    return signals
+def _with_signals(runs: DataFrame) -> DataFrame:
+    """Each run's ``signals``, in order. The logarithm of a missing or zero reading is null."""
+    steps = F.lit(list(STEPS))
+    shares = F.transform(steps, lambda step: F.try_divide(step_seconds(step), "steps_s"))
+    readings = F.concat(F.array("total_s"), shares, F.transform(steps, step_heap))
+    untimed = F.filter(F.lit(list(REQUIRED_STEPS)), lambda step: step_seconds(step) <= 0)
+    return runs.withColumn("steps_s", evaluate_once(seconds_in_steps())).select(
+        "entry_id",
+        "experiment",
+        "size",
+        "variant",
+        F.size(untimed).alias("untimed_steps"),
+        F.transform(readings, F.ln).alias("signals"),
+    )

@@ -4,8 +4,9 @@ Users with the same favourite category form an audience. A product's score is it
 audience's purchases, drawn towards its share of everyone's where the audience is small.
 
 Products are ranked once per audience and once overall. A user who owns ``k`` products finds their
-best ``n`` new ones within the first ``k + n`` places of those two lists. Looking up just those
-places is exact, and linear in the purchases rather than in users times products.
+best ``n`` new ones within the first ``k + n`` places of their audience's list, or else of the
+overall one. Looking up just those places is exact, and linear in the purchases rather than in
+users times products.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,8 +17,8 @@ from tallyrun.operators.layout import repeat_rows
 from tallyrun.operators.ordering import with_rank
 from tallyrun.sources.workspace import materialize
 
-# Complete rows have no empty category, which leaves that name free for the overall list.
-_EVERYONE = ""
+# An audience is known by a hash of its category that is not negative, as numbers group faster.
+_EVERYONE = -1
 
 # The overall shares count as so many purchases of each audience.
 _PRIOR_PURCHASES = 200
@@ -28,17 +29,13 @@ _LOUDEST_VOICE = 8
 
 def recommend_products(purchases: DataFrame, n: int = 5) -> DataFrame:
     """For each user in ``purchases``, the ``n`` best products that only others have bought."""
-    bought = materialize(
-        purchases.groupBy("user_id", "product_id").agg(F.min("category").alias("category")), "bought"
-    )
+    category = F.min(F.shiftrightunsigned(F.xxhash64("category"), 1)).alias("category")
+    bought = materialize(purchases.groupBy("user_id", "product_id").agg(category), "bought")
     users = materialize(_audience_members(bought), "audiences")
     shelves = materialize(_ranked_shelves(bought, users), "shelves")
-
-    shelf = F.explode(F.array("audience", F.lit(_EVERYONE))).alias("shelf")
-    places = repeat_rows(users.select("user_id", "n_owned", shelf), F.col("n_owned") + n, "shelf_place")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(places, shelves, ["shelf", "shelf_place"], "inner")
+        lookup(_places_to_look(users, shelves, n), shelves, ["shelf", "shelf_place"], "inner")
         .select("user_id", "product_id", "score", F.lit(False).alias("is_owned"))
         .union(bought.select("user_id", "product_id", F.lit(None), F.lit(True)))
         .groupBy("user_id", "product_id")
@@ -67,13 +64,15 @@ def _ranked_shelves(bought: DataFrame, users: DataFrame) -> DataFrame:
     """The ``score`` and ``shelf_place`` of products on each audience's ``shelf`` and everyone's.
 
     Scores are counts rather than shares: dividing by an audience's size would change no order.
+    Those on everyone's shelf are moved below zero, so that they come after an audience's own.
     """
     # A purchase is no evidence for itself, or every product would look typical of its category.
     others = F.col("n_favourite") - (F.col("category") == F.col("audience")).cast("int")
+    voice = F.least(others, F.lit(_LOUDEST_VOICE))
     votes = materialize(
         lookup(bought, users, ["user_id"], "inner")
         .groupBy("product_id", F.col("audience").alias("shelf"))
-        .agg(F.sum(F.least(others, F.lit(_LOUDEST_VOICE))).alias("votes"), F.count("*").alias("buyers")),
+        .agg(F.sum(voice).alias("votes"), F.count("*").alias("buyers")),
         "votes",
     )
     overall = votes.groupBy("product_id").agg(
@@ -82,7 +81,18 @@ def _ranked_shelves(bought: DataFrame, users: DataFrame) -> DataFrame:
     scored = (
         votes.join(overall, "product_id")
         .select("shelf", "product_id", (F.col("votes") + F.col("prior")).alias("score"))
-        .union(overall.select(F.lit(_EVERYONE), "product_id", "prior"))
+        .union(overall.select(F.lit(_EVERYONE), "product_id", F.col("prior") - _PRIOR_PURCHASES))
     )
     best_first = [-F.col("score"), "product_id"]
     return with_rank(materialize(scored, "scores"), "shelf_place", best_first, ["shelf"])
+
+
+def _places_to_look(users: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Per user, the first places of their own shelf, and of everyone's if that is too short."""
+    lengths = shelves.groupBy(F.col("shelf").alias("audience")).agg(F.count("*").alias("length"))
+    depth = F.col("n_owned") + n
+    needed = F.array_compact(F.array("audience", F.when(depth > F.col("length"), _EVERYONE)))
+    browsing = lookup(users, materialize(lengths, "shelf-lengths"), ["audience"], "inner").select(
+        "user_id", "n_owned", F.explode(needed).alias("shelf")
+    )
+    return repeat_rows(browsing, depth, "shelf_place")

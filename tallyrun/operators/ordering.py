@@ -39,10 +39,13 @@ def with_rank(
     The order is ascending; negate a number to rank from the top. ``row_count`` may be a rough
     upper bound, and saves counting the rows.
     """
-    sliced = _with_carries(_sliced(rows, order_by, group_by, row_count), {"rows": F.lit(1)})
-    local_rank = F.rank().over(_within_slice(order_by, group_by))
-    rank = F.coalesce(F.col("_carry.rows"), F.lit(0)) + local_rank
-    return sliced.withColumn(name, rank).drop(*_HELPERS)
+    sliced = _sliced(rows, order_by, group_by, row_count)
+    return (
+        sliced.withColumn(name, F.rank().over(_within_slice(order_by, group_by)))
+        .join(_carries(sliced, {"rows": F.lit(1)}), ["_span", "_slice"], "left")
+        .withColumn(name, F.coalesce("_carry.rows", F.lit(0)) + F.col(name))
+        .drop(*_HELPERS)
+    )
 
 
 def with_running_totals(
@@ -57,15 +60,21 @@ def with_running_totals(
 
     The order is ascending and must tell the rows of a group apart.
     """
-    sliced = _with_carries(_sliced(rows, order_by, group_by, row_count), weights)
+    sliced = _sliced(rows, order_by, group_by, row_count)
     window = _within_slice(order_by, group_by)
-    totals = {}
+    in_slice, in_group = {}, {}
     for name, weight in weights.items():
-        carried = F.coalesce(F.col("_carry")[name], F.lit(0))
-        earlier = F.coalesce(F.sum(weight).over(_earlier(window)), F.lit(0))
-        totals[f"{name}_before"] = carried + earlier
-        totals[f"{name}_total"] = F.coalesce(F.col("_whole")[name], F.sum(weight).over(_all(window)))
-    return sliced.withColumns(totals).drop(*_HELPERS)
+        before, total = f"{name}_before", f"{name}_total"
+        in_slice[before] = F.coalesce(F.sum(weight).over(_earlier(window)), F.lit(0))
+        in_slice[total] = F.sum(weight).over(_all(window))
+        in_group[before] = F.coalesce(F.col("_carry")[name], F.lit(0)) + F.col(before)
+        in_group[total] = F.coalesce(F.col("_whole")[name], total)
+    return (
+        sliced.withColumns(in_slice)
+        .join(_carries(sliced, weights), ["_span", "_slice"], "left")
+        .withColumns(in_group)
+        .drop(*_HELPERS)
+    )
 
 
 def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
@@ -91,7 +100,7 @@ def _sliced(
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     keyed = rows.withColumn("_key", key)
     cut_rows = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
-    cuts = literal([cut.asDict() for cut in cut_rows], ArrayType(keyed.schema["_key"].dataType))
+    cuts = _key_array(keyed, cut_rows)
     cut_groups = groupby(cut[: len(group_by)] for cut in cut_rows)
     spans = literal([span for span, (_, own) in enumerate(cut_groups) for _ in own], "array<int>")
 
@@ -104,7 +113,7 @@ def _sliced(
     below = F.col("_below")
     on_cut = F.get(cuts, below).eqNullSafe(F.col("_key"))
     return (
-        keyed.withColumn("_below", evaluate_once(_count_below(cuts, len(cut_rows), F.col("_key"))))
+        _with_cuts_below(keyed, cut_rows)
         .withColumns(
             {
                 "_slice": 2 * below + on_cut.cast("int"),
@@ -128,18 +137,26 @@ def _sample_cuts(keyed: DataFrame, row_count: int) -> list[Row]:
     return [cut for cut, _ in groupby(keyed.sample(fraction, seed=1).agg(cuts).first()[0])]
 
 
-def _count_below(cuts: Column, n_cuts: int, key: Column) -> Column:
-    """How many of the ascending cuts are smaller than the key, by binary search."""
-    strides = [1 << power for power in reversed(range(n_cuts.bit_length()))]
+def _key_array(keyed: DataFrame, keys: Sequence[Row]) -> Column:
+    return literal([key.asDict() for key in keys], ArrayType(keyed.schema["_key"].dataType))
 
-    def advance(below: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, below + stride - 1) < key, below + stride).otherwise(below)
 
-    return F.aggregate(literal(strides, "array<int>"), F.lit(0), advance)
+def _with_cuts_below(keyed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add ``_below``, the number of cuts smaller than the key, by binary search.
+
+    Each halving is a column of its own, since Spark compiles those but interprets a lambda.
+    """
+    below = F.col("_below")
+    searched = keyed.withColumn("_below", F.lit(0))
+    for level in reversed(range(len(cuts).bit_length())):
+        pivot = F.get(_key_array(keyed, cuts[2**level - 1 :: 2 ** (level + 1)]), below)
+        half = F.when(pivot < F.col("_key"), 1).otherwise(0)
+        searched = searched.withColumn("_below", 2 * below + half)
+    return searched.withColumn("_below", evaluate_once(below))
 
 
-def _with_carries(sliced: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-    """Give rows of cut groups the sums over the earlier slices (``_carry``) and all (``_whole``)."""
+def _carries(sliced: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+    """Per slice of a cut group, the sums over earlier slices (``_carry``) and all (``_whole``)."""
     along_span = Window.partitionBy("_span").orderBy("_slice")
 
     def sums(window: WindowSpec) -> Column:
@@ -157,4 +174,4 @@ def _with_carries(sliced: DataFrame, weights: Mapping[str, Column]) -> DataFrame
         )
     )
     # Each cut touches three slices, so this is at most three rows of numbers per cut.
-    return sliced.join(F.broadcast(carries), ["_span", "_slice"], "left")
+    return F.broadcast(carries)

@@ -16,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrun.functions.numbers import divide_up
 from tallyrun.operators.joins import lookup
+from tallyrun.schemas import LONG, record
 from tallyrun.session import shuffle_partitions
 from tallyrun.sources.workspace import materialize
 
@@ -28,7 +29,7 @@ MIN_SHARED_BUYERS = 2
 CHUNK_PRODUCTS = 256
 SHARD_ITEMS = 2_000_000
 
-_COUNTS = pa.schema([(name, pa.int64()) for name in ("product_id", "other_product_id", "seen")])
+_COUNTS = record(product_id=LONG, other_product_id=LONG, seen=LONG)
 
 
 def top_partners(
@@ -38,83 +39,99 @@ def top_partners(
     shard_items: int = SHARD_ITEMS,
 ) -> DataFrame:
     """Per product, the ``n`` others with the most shared buyers; ties go to the lowest id."""
-    purchases = _with_basket_sizes(complete.select("user_id", "product_id").distinct())
-    products = materialize(_plan_products(purchases, chunk_products, shard_items), "products")
-    tasks = shuffle_partitions(complete.sparkSession)
+    baskets = materialize(_chunked_baskets(complete, chunk_products), "baskets")
+    products = materialize(_plan_products(baskets, shard_items), "products")
     seen = (
-        _baskets_per_product(purchases, products, chunk_products)
-        .repartition(tasks, "product_id", "shard")
+        _baskets_per_product(baskets, products)
+        .repartition(shuffle_partitions(complete.sparkSession), "product_id", "shard")
         .sortWithinPartitions("product_id", "shard")
-        .mapInArrow(partial(_count_partners, n=n), "product_id long, other_product_id long, seen long")
+        .mapInArrow(partial(_count_partners, n=n), _COUNTS)
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("seen").alias("seen"))
     )
     contenders = lookup(materialize(seen, "partners"), products, ["product_id"], "inner")
-    left_out = purchases.where(F.col("basket_size") > chunk_products).select(
+    left_out = baskets.where(_is_large()).select(
         F.col("user_id").alias("left_out_user"),
-        F.col("product_id").alias("other_product_id"),
+        F.explode("basket").alias("other_product_id"),
         F.lit(1).alias("probed"),
     )
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("shared_buyers"), "other_product_id")
+    shared = F.col("shared_buyers")
+    best_first = Window.partitionBy("product_id").orderBy(shared.desc(), "other_product_id")
     return (
-        lookup(contenders, left_out, ["left_out_user", "other_product_id"])
+        lookup(contenders, materialize(left_out, "left-out"), ["left_out_user", "other_product_id"])
         .withColumn("shared_buyers", F.col("seen") + F.coalesce("probed", F.lit(0)))
-        .where(F.col("shared_buyers") >= MIN_SHARED_BUYERS)
+        .where(shared >= MIN_SHARED_BUYERS)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
-        .select(
-            "product_id",
-            "other_product_id",
-            "place",
-            "shared_buyers",
-            (F.col("shared_buyers") / F.col("buyers")).alias("buyer_share"),
-        )
+        .withColumn("buyer_share", shared / F.col("buyers"))
+        .select("product_id", "other_product_id", "place", "shared_buyers", "buyer_share")
     )
 
 
-def _with_basket_sizes(purchases: DataFrame) -> DataFrame:
-    stored = materialize(purchases, "purchases")
-    sizes = materialize(stored.groupBy("user_id").agg(F.count("*").alias("basket_size")), "baskets")
-    return lookup(stored, sizes, ["user_id"], "inner")
+def _is_large() -> Column:
+    return F.col("chunks") > 1
 
 
-def _plan_products(purchases: DataFrame, chunk_products: int, shard_items: int) -> DataFrame:
-    """Per product: its buyers, the user whose basket it is not sent, and its number of shards."""
+def _chunked_baskets(complete: DataFrame, chunk_products: int) -> DataFrame:
+    """The different products of each user, in ``chunks`` arrays of about ``chunk_products``."""
+    purchases = materialize(complete.select("user_id", "product_id").distinct(), "purchases")
+    sizes = purchases.groupBy("user_id").agg(F.count("*").alias("basket_size"))
     size = F.col("basket_size")
-    large_size = F.when(size > chunk_products, size)
-    items = F.sum(size) - F.coalesce(F.max(large_size), F.lit(0))
-    return purchases.groupBy("product_id").agg(
-        F.count("*").alias("buyers"),
-        F.max_by("user_id", large_size).alias("left_out_user"),
-        F.greatest(divide_up(items, shard_items), F.lit(1)).alias("shards"),
+    large_sizes = materialize(sizes.where(size > chunk_products), "large-baskets")
+    return (
+        lookup(purchases, large_sizes, ["user_id"])
+        .withColumn("chunks", F.coalesce(divide_up(size, chunk_products), F.lit(1)))
+        .withColumn("chunk", F.pmod(F.xxhash64("product_id"), "chunks"))
+        .groupBy("user_id", "basket_size", "chunks", "chunk")
+        .agg(F.collect_list("product_id").alias("basket"))
+        .withColumn("basket_size", F.coalesce(size, F.size("basket")))
     )
 
 
-def _baskets_per_product(purchases: DataFrame, products: DataFrame, chunk_products: int) -> DataFrame:
+def _plan_products(baskets: DataFrame, shard_items: int) -> DataFrame:
+    """Per product: its buyers, the user whose basket it is not sent, and its number of shards."""
+    large_size = F.when(_is_large(), F.col("basket_size"))
+    items = F.sum("basket_size") - F.coalesce(F.max(large_size), F.lit(0))
+    return (
+        baskets.withColumn("product_id", F.explode("basket"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.max_by("user_id", large_size).alias("left_out_user"),
+            F.greatest(divide_up(items, shard_items), F.lit(1)).alias("shards"),
+        )
+    )
+
+
+def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """One row per purchase and chunk of that buyer's basket.
 
     ``slack`` is how far a count may still rise after the task: by one for a left-out basket, and
     by any amount if other shards count the product too.
     """
-    chunks = divide_up(F.col("basket_size"), chunk_products)
-    shared = purchases.where(F.col("basket_size") > 1)
-    baskets = shared.groupBy("user_id", F.pmod(F.xxhash64("product_id"), chunks).alias("chunk")).agg(
-        F.collect_list("product_id").alias("basket")
+
+    def purchases(in_baskets: DataFrame) -> DataFrame:
+        bought = in_baskets.withColumn("product_id", F.explode("basket"))
+        return (
+            lookup(bought, products, ["product_id"], "inner")
+            .where(F.col("buyers") >= MIN_SHARED_BUYERS)
+            .where(~F.col("user_id").eqNullSafe(F.col("left_out_user")))
+        )
+
+    large = baskets.where(_is_large())
+    with_all_chunks = (
+        purchases(large)
+        .drop("basket")
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .join(large.select("user_id", "chunk", "basket").hint("merge"), ["user_id", "chunk"])
     )
     has_left_out = F.col("left_out_user").isNotNull().cast("long")
-    requests = (
-        lookup(shared, products, ["product_id"], "inner")
-        .where(F.col("buyers") >= MIN_SHARED_BUYERS)
-        .where(~F.col("user_id").eqNullSafe(F.col("left_out_user")))
-        .select(
-            "user_id",
-            F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"),
-            "product_id",
-            F.pmod(F.xxhash64("user_id"), "shards").alias("shard"),
-            F.when(F.col("shards") > 1, F.col("buyers")).otherwise(has_left_out).alias("slack"),
-        )
+    return with_all_chunks.unionByName(purchases(baskets.where(~_is_large()))).select(
+        "product_id",
+        F.pmod(F.xxhash64("user_id"), "shards").alias("shard"),
+        F.when(F.col("shards") > 1, F.col("buyers")).otherwise(has_left_out).alias("slack"),
+        "basket",
     )
-    return requests.join(baskets, ["user_id", "chunk"]).drop("user_id", "chunk")
 
 
 def _count_partners(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -153,4 +170,4 @@ def _contenders(rows: pa.Table, n: int) -> pa.RecordBatch:
     keep = (at_best > seen[last_leader]) | (
         (at_best == seen[last_leader]) & (other <= other[last_leader])
     )
-    return pa.record_batch([products[owner[keep]], other[keep], seen[keep]], schema=_COUNTS)
+    return pa.record_batch([products[owner[keep]], other[keep], seen[keep]], _COUNTS.fieldNames())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrun import schemas
-from tallyrun.functions.money import float_revenue_cents, to_amount
+from tallyrun.functions.money import float_revenue_cents, revenue_cents, to_amount, total_cents
 from tallyrun.functions.numbers import divide_down, in_units
 from tallyrun.operators.joins import lookup
 from tallyrun.plans import steps
@@ -131,16 +131,16 @@ def key_skew(kept: DataFrame, keys: Sequence[str] = GROUPING_KEYS) -> DataFrame:
 
 def rounding_drift(kept: DataFrame) -> DataFrame:
     """Per category, how far floating-point revenue strays from exact revenue."""
-    exact, floating = F.col("revenue_cents"), F.col("float_cents")
+    drift = F.col("drift")
     return (
-        kept.withColumn("float_cents", float_revenue_cents())
+        kept.withColumn("drift", (float_revenue_cents() - revenue_cents()).try_cast("long"))
         .groupBy("category")
         .agg(
             F.count("*").alias("tx_count"),
-            F.count_if(exact != floating).alias("differing_rows"),
-            F.sum(exact).try_cast("long").alias("exact_cents"),
-            F.sum(floating).try_cast("long").alias("float_cents"),
-            (F.sum(floating) - F.sum(exact)).try_cast("long").alias("drift_cents"),
+            F.count_if(drift != 0).alias("differing_rows"),
+            total_cents().try_cast("long").alias("exact_cents"),
+            (total_cents() + F.sum(drift)).try_cast("long").alias("float_cents"),
+            F.sum(drift).alias("drift_cents"),
         )
     )
 

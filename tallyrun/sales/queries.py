@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrun.functions.money import CENT_PARTS
 from tallyrun.operators import layout
 from tallyrun.plans.options import ExecutionOptions
 from tallyrun.sales import baskets, estimates, quality, rankings, report, rows
@@ -26,12 +27,12 @@ def _category_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete transactions with their revenue and price bucket."""
-    return rows.with_features(_complete(spark, data_dir)).drop("revenue_cents")
+    return rows.with_features(_complete(spark, data_dir)).drop(*CENT_PARTS)
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounted transactions with the vertical and tier of their category."""
-    kept = _kept(spark, data_dir).drop("revenue_cents")
+    kept = _kept(spark, data_dir).drop(*CENT_PARTS)
     return rows.enrich(kept, _category_meta(spark, data_dir))
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrun.functions.money import PRICE_BUCKETS, to_amount
+from tallyrun.functions.money import PRICE_BUCKETS, to_amount, total_cents
 from tallyrun.sales.rows import enrich
 from tallyrun.schemas import DOUBLE, LONG, STRING, record
 
@@ -41,7 +41,7 @@ def sums_by(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums behind the report's measures. Sums of several groups can be added up again."""
     return kept.groupBy(*keys).agg(
         F.count("*").alias("tx_count"),
-        F.sum("revenue_cents").alias("revenue_cents"),
+        total_cents().alias("revenue_cents"),
         F.sum(F.rint(F.col("discount") * _DISCOUNT_UNITS)).alias("discount_units"),
         F.sum("quantity").alias("quantity"),
     )

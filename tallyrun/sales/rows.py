@@ -45,14 +45,17 @@ def complete_rows(transactions: DataFrame) -> DataFrame:
 
 
 def with_features(transactions: DataFrame, exact: bool = True) -> DataFrame:
-    """Add ``revenue``, ``price_bucket`` and ``revenue_cents``, which is the one to sum.
+    """Add ``revenue``, ``price_bucket`` and the ``money.CENT_PARTS``, which sum exactly.
 
     With ``exact`` off, revenue is multiplied in floating point as in older reports, which puts
     some rows that fall on half a cent off by one.
     """
     cents = money.revenue_cents() if exact else money.float_revenue_cents()
-    return transactions.withColumn("revenue_cents", cents).withColumns(
-        {"revenue": money.to_amount("revenue_cents"), "price_bucket": money.price_bucket()}
+    return (
+        transactions.withColumn("_cents", cents)
+        .withColumns(money.cent_parts(F.col("_cents")))
+        .withColumns({"revenue": money.row_amount(), "price_bucket": money.price_bucket()})
+        .drop("_cents")
     )
 
 

@@ -16,6 +16,9 @@ MIB = 1 << 20
 SMALLEST_TASK_BYTES = MIB // 2
 FULL_TASK_BYTES = 32 * MIB
 
+# An isolated session has a class loader of its own, so executors compile all its code anew.
+_SHARE_COMPILED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 
 def build_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,8 +28,10 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the Python call site of every column triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **_SHARE_COMPILED_CODE,
             **(settings or {}),
         }
     )
@@ -37,7 +42,7 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session with the settings of ``spark``, overridden by ``settings``."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in {**spark.conf.getAll, **_SHARE_COMPILED_CODE, **settings}.items():
         if inherited.get(name) != value:
             sibling.conf.set(name, value)
     return sibling

@@ -65,7 +65,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str, n_batches: int) -> D
         rows = read_table(spark, data_dir, table)
         folder = new_folder(spark, "arrivals")
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(folder)
-    files_per_batch = max(1, _count_files(spark, folder) // n_batches)
+    files_per_batch = max(1, round(_count_files(spark, folder) / n_batches))
     return read_arrivals(spark, folder, table, files_per_batch=files_per_batch)
 
 

@@ -1,8 +1,10 @@
 """Sales reports on a stream of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrun.operators.joins import lookup
 from tallyrun.sales import rankings, report, rows
 from tallyrun.schemas import DOUBLE, INT, TRANSACTION, TRANSACTION_COLUMNS, record
 from tallyrun.sources.workspace import scratch_scope
@@ -30,6 +32,7 @@ class LiveTopTransactions(LiveTable):
     """The three highest-revenue transactions of each category, ties included.
 
     A row that has been overtaken can never come back, so the stored list is all the state needed.
+    Arrivals below the last place of a full list are dropped before anything is sorted.
     """
 
     schema = StructType([*TRANSACTION, *record(revenue=DOUBLE, rank_in_cat=INT)])
@@ -38,7 +41,12 @@ class LiveTopTransactions(LiveTable):
         return transactions.select(*TRANSACTION_COLUMNS)
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
-        leaders = self.table.read().select(*TRANSACTION_COLUMNS)
+        leaders = self.table.read()
+        last_place = F.when(F.count("*") >= rankings.TOP_RANKS, F.min("revenue"))
+        hurdles = leaders.groupBy("category").agg(last_place.alias("hurdle"))
+        candidates = rows.kept_rows(updates.union(leaders.select(*TRANSACTION_COLUMNS)))
+        contenders = lookup(candidates, hurdles, ["category"]).where(
+            F.col("hurdle").isNull() | (F.col("revenue") >= F.col("hurdle"))
+        )
         with scratch_scope(updates.sparkSession):
-            top = rankings.top_per_category(rows.kept_rows(updates.union(leaders)))
-            self.table.replace(top, batch_id)
+            self.table.replace(rankings.top_per_category(contenders), batch_id)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyrun.schemas import TRANSACTION_COLUMNS
 from tallyrun.sources.versioned import VersionedTable
-from tallyrun.uploads.lines import LINE_KEY, OK, PARSED_LINE, parse_lines, quarantined, rejected_text
+from tallyrun.uploads.lines import (
+    LINE_KEY,
+    OK,
+    PARSED_LINE,
+    parse_lines,
+    quarantined,
+    rejected_text,
+)
 
 
 class IngestedLines:
@@ -20,8 +27,7 @@ class IngestedLines:
 
     def load(self, lines: DataFrame) -> None:
         """Parse and store the data lines that are not stored yet."""
-        stored = self._table.read().select(*LINE_KEY)
-        parsed = parse_lines(lines.join(stored, list(LINE_KEY), "anti"))
+        parsed = parse_lines(self._not_stored(lines))
         self._table.apply(parsed.withColumn("line_text", rejected_text()))
 
     def transactions(self) -> DataFrame:
@@ -36,3 +42,11 @@ class IngestedLines:
     def outcomes(self) -> DataFrame:
         """Every stored line with its status and, if it parsed, its values."""
         return self._table.read().drop("line_text")
+
+    def _not_stored(self, lines: DataFrame) -> DataFrame:
+        if self._table.last_version() < 0:
+            return lines
+        # Ids follow the order of arrival, so their range lets the scan skip most earlier loads.
+        id_range = lines.agg(F.min("upload_id"), F.max("upload_id")).first()
+        stored = self._table.read().where(F.col("upload_id").between(*id_range))
+        return lines.join(stored, list(LINE_KEY), "anti")

@@ -15,7 +15,11 @@ pytest.register_assert_rewrite("tests.compare")
 def session():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.memory": "4g",
+        # On tables this small the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.maxMetadataStringLength": "2000",
         # A zone with daylight saving shows any place where a zoneless time is given a zone.
         "spark.sql.session.timeZone": "America/New_York",
