@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrun.jobs import compare, datasets, experiment, report
-from tallyrun.plans.options import ExecutionOptions
+from tallyrun.plans.options import ExecutionOptions, flag
 from tallyrun.plans.sizes import LARGEST_SIZE, SIZE_ROWS, scaled_sizes
 from tallyrun.session import build_session
 from tallyrun.sources import formats, synthetic
@@ -53,7 +53,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     timed_report.add_argument("--label", default=report.DEFAULT_LABEL)
     for option in fields(ExecutionOptions):
         kind = {"action": "store_true"} if option.type is bool else {"type": int, "metavar": "N"}
-        timed_report.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **kind)
+        timed_report.add_argument(
+            flag(option.name), default=option.default, help=option.metadata["help"], **kind
+        )
 
     sweep = command("sweep", _sweep)
     sweep.add_argument("--label-prefix", default="", help="such as 3M_3dn_")
@@ -61,15 +63,22 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     matrix = command("experiment", _experiment)
     matrix.add_argument("cluster_tag", help="the name of this cluster in run labels")
     matrix.add_argument("--largest-rows", type=int, default=SIZE_ROWS[LARGEST_SIZE])
+    matrix.add_argument("--resume", action="store_true", help="skip the runs that are in the log")
 
     comparison = command("compare", _compare)
     comparison.add_argument("--results", help="results files to read instead of the root's run log")
 
     query = command("query", _query, folder="data_dir")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name")
+    query.add_argument("--store", help="where a job keeps its tables from one run to the next")
     query.add_argument("--output", help="write the result to OUTPUT/name instead of showing it")
     query.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-    return parser.parse_args(argv)
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
+
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "store", None) and not _stores_tables(named_queries()[arguments.name]):
+        query.error(f"{arguments.name} keeps no tables, so it takes no --store")
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -81,6 +90,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(spark, arguments)
 
 
+def _stores_tables(query: Callable) -> bool:
+    return "folder" in inspect.signature(query).parameters
+
+
+def _query_list() -> str:
+    lines = [
+        f"  {name}{' [--store]' if _stores_tables(query) else ''}\n      {query.__doc__}"
+        for name, query in named_queries().items()
+    ]
+    return "\n".join(["queries:", *lines])
+
+
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write synthetic transactions as the input under a storage root."""
     datasets.generate_dataset(spark, arguments.root, arguments.rows, arguments.seed)
@@ -94,14 +115,21 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the timed report under each of the twelve standard variants."""
-    experiment.run_sweep(spark, arguments.root, label_prefix=arguments.label_prefix)
+    """Run the timed report under the twelve standard variants, and check that they agree."""
+    runs = experiment.run_sweep(spark, arguments.root, label_prefix=arguments.label_prefix)
+    disputed = experiment.disagreements(experiment.sweep_results(spark, runs), len(runs))
+    if not disputed.isEmpty():
+        disputed.show(SHOWN_ROWS, truncate=False)
+        raise SystemExit("The variants wrote different reports.")
+    print(f"All {len(runs)} variants wrote the same report.")
 
 
 def _experiment(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Sweep the variants over synthetic data of three sizes, and compare the runs."""
     sizes = scaled_sizes(arguments.largest_rows)
-    runs = experiment.run_experiment(spark, arguments.root, arguments.cluster_tag, sizes)
+    runs = experiment.run_experiment(
+        spark, arguments.root, arguments.cluster_tag, sizes, resume=arguments.resume
+    )
     runs.drop("step_names").orderBy("experiment").show(SHOWN_ROWS, truncate=False)
 
 
@@ -115,7 +143,8 @@ def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[arguments.name](spark, arguments.data_dir)
+    stored_in = {"folder": arguments.store} if arguments.store else {}
+    result = named_queries()[arguments.name](spark, arguments.data_dir, **stored_in)
     if arguments.output:
         formats.write_files(result, arguments.output, arguments.name, arguments.format)
     else:

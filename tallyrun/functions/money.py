@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyrun.functions.numbers import divide_down, divide_rounded
+from tallyrun.functions.numbers import divide_down
 
 CENTS = DecimalType(28, 0)
 CENTS_SUM = DecimalType(38, 0)
@@ -22,7 +22,7 @@ _MILLION = 1_000_000
 PRICE_BUCKETS = ("low", "mid", "high")
 PRICE_BUCKET_BOUNDS = (50, 300)
 
-_LARGEST_EXACT_DOUBLE = float(2**53)
+_SURELY_EXACT_DOUBLE = 2**52
 
 
 def revenue_cents() -> Column:
@@ -32,19 +32,17 @@ def revenue_cents() -> Column:
     Whole cents and whole thousandths of discount multiply exactly as integers, so only finer or
     enormous values take the decimal path. Prices from 10**18 up have no revenue.
     """
-    price, quantity, discount = F.col("price"), F.col("quantity"), F.col("discount")
-    cents, thousandths = F.rint(price * 100), F.rint(discount * 1000)
-    product = cents * quantity * (1000 - thousandths)
-    is_whole = (
-        (cents / 100 == price)
-        & (thousandths / 1000 == discount)
-        & (F.abs(product) < _LARGEST_EXACT_DOUBLE)
-    )
-    fine_cents = (price.try_cast("decimal(26,8)") * 100).cast("decimal(26,6)")
-    fine_product = F.try_multiply(fine_cents * quantity, 1 - discount.try_cast("decimal(20,10)"))
-    return F.when(is_whole, divide_rounded(product.cast("long"), 1000).cast(CENTS)).otherwise(
-        fine_product.try_cast(CENTS)
-    )
+    cents, thousandths = "rint(price * 100)", "rint(discount * 1000)"
+    product = f"({cents} * quantity * (1000 - {thousandths}))"
+    return F.expr(f"""
+        CASE WHEN {cents} / 100 = price AND {thousandths} / 1000 = discount
+            AND abs({product}) < {_SURELY_EXACT_DOUBLE}
+        THEN cast(cast({product} + 500 * signum({product}) AS bigint) div 1000 AS decimal(28, 0))
+        ELSE try_cast(try_multiply(
+            cast(try_cast(price AS decimal(26, 8)) * 100 AS decimal(26, 6)) * quantity,
+            1 - try_cast(discount AS decimal(20, 10))
+        ) AS decimal(28, 0)) END
+    """)
 
 
 def float_revenue_cents() -> Column:

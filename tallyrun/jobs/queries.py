@@ -1,4 +1,7 @@
-"""The experiment's jobs, each run on a data folder with a fresh storage root."""
+"""The experiment's jobs, each run on a data folder.
+
+``folder`` is the storage root that a job writes to, by default a fresh working folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,20 +19,21 @@ from tallyrun.sources.workspace import new_folder
 QUICK_OPTIONS = ExecutionOptions(cache_prefilter=True, broadcast=True, aqe=True)
 
 
-def revenue_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_report_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Export the transactions as CSV and run the timed report job on them; returns its report."""
-    root = new_folder(spark, "report")
+    root = folder or new_folder(spark, "report")
     datasets.write_input(use_all_cores(read_table(spark, data_dir, "shop_transactions")), root)
     category_meta = read_table(spark, data_dir, "category_meta")
     run = report.run_report(spark, root, options=QUICK_OPTIONS, category_meta=category_meta)
     return run.report(spark)
 
 
-def strategy_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def strategy_sweep_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Run the timed report under every variant; returns what each of them wrote."""
+    folder = folder or new_folder(spark, "sweep")
     runs = experiment.run_sweep(
         spark,
-        new_folder(spark, "sweep"),
+        folder,
         read_variants(spark, data_dir),
         read_table(spark, data_dir, "category_meta"),
         report.Source(table_path(data_dir, "shop_transactions"), "parquet"),
@@ -37,11 +41,14 @@ def strategy_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.sweep_results(spark, runs)
 
 
-def experiment_matrix_job(spark: SparkSession, data_dir: str, cluster_tag: str = "3dn") -> DataFrame:
+def experiment_matrix_job(
+    spark: SparkSession, data_dir: str, folder: str = "", cluster_tag: str = "3dn"
+) -> DataFrame:
     """The whole experiment on one cluster, its largest size as large as the transaction table."""
+    folder = folder or new_folder(spark, "experiment")
     return experiment.run_experiment(
         spark,
-        new_folder(spark, "experiment"),
+        folder,
         cluster_tag,
         scaled_sizes(read_table(spark, data_dir, "shop_transactions").count()),
         read_variants(spark, data_dir),
@@ -50,36 +57,37 @@ def experiment_matrix_job(spark: SparkSession, data_dir: str, cluster_tag: str =
     )
 
 
-def generate_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_transactions_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write as many synthetic transactions as there are real ones, as CSV; returns them numbered."""
+    folder = folder or new_folder(spark, "synthetic")
     dataset = datasets.generate_dataset(
         spark,
-        new_folder(spark, "synthetic"),
+        folder,
         read_table(spark, data_dir, "shop_transactions").count(),
         price_ranges=price_ranges_from(read_table(spark, data_dir, "price_ranges")),
     )
     return dataset.transactions
 
 
-def scaled_down_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_down_datasets(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write a third and a thirtieth of the transactions as report inputs; returns the third."""
+    folder = folder or new_folder(spark, "scaled-down")
     transactions = read_table(spark, data_dir, "shop_transactions")
-    return datasets.scale_down(transactions, new_folder(spark, "scaled-down")).drop("in_medium")
+    return datasets.scale_down(transactions, folder).drop("in_medium")
 
 
-def balanced_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_export(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write the discounted rows as eight even files and as at most four; tells how they spread."""
+    folder = folder or new_folder(spark, "balanced")
     kept = kept_rows(read_table(spark, data_dir, "shop_transactions"))
-    return datasets.export_balanced(kept, new_folder(spark, "balanced"))
+    return datasets.export_balanced(kept, folder)
 
 
-def run_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_comparison_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write all comparison tables from the JSON results files; returns the compared runs."""
-    cells = compare.compare_runs(
-        read_table(spark, data_dir, "run_files"),
-        new_folder(spark, "comparison"),
-        read_variants(spark, data_dir),
-    )
+    folder = folder or new_folder(spark, "comparison")
+    run_files = read_table(spark, data_dir, "run_files")
+    cells = compare.compare_runs(run_files, folder, read_variants(spark, data_dir))
     return cells.select(
         "cluster",
         "size",

@@ -1,8 +1,8 @@
 """Execution options of the report job. They change how it runs, never what it returns."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,25 +14,25 @@ from tallyrun.sources.tables import collect_settings, read_table
 BROADCAST_LIMIT_BYTES = 20 * MIB
 
 
+def flag(option_name: str) -> str:
+    """The command line flag of an option."""
+    return f"--{option_name.replace('_', '-')}"
+
+
+def _option(off: bool | int, effect: str) -> Any:
+    return field(default=off, metadata={"help": effect})
+
+
 @dataclass(frozen=True)
 class ExecutionOptions:
-    """How one run of the report executes; everything is off by default.
-
-    Attributes:
-        cache: hold the filtered rows for the later steps.
-        cache_prefilter: hold the rows before the filter, which are more.
-        broadcast: send the category table to every executor, if it is small enough.
-        repartition: spread the filtered rows evenly over so many partitions.
-        coalesce: merge them into at most so many partitions, unless ``repartition`` is on.
-        aqe: let adaptive execution resize shuffles while the run goes on.
-    """
-
-    cache: bool = False
-    cache_prefilter: bool = False
-    broadcast: bool = False
-    repartition: int = 0
-    coalesce: int = 0
-    aqe: bool = False
+    """How one run of the report executes; everything is off by default."""
+
+    cache: bool = _option(False, "hold the filtered rows for the later steps")
+    cache_prefilter: bool = _option(False, "hold the rows before the filter, which are more")
+    broadcast: bool = _option(False, "send the category table to every executor if it is small")
+    repartition: int = _option(0, "spread the filtered rows evenly over N partitions")
+    coalesce: int = _option(0, "merge them into at most N partitions, unless repartition is on")
+    aqe: bool = _option(False, "let adaptive execution resize shuffles while the run goes on")
 
     def check(self) -> None:
         """Refuse options that work against each other."""
@@ -46,7 +46,7 @@ class ExecutionOptions:
     def flags(self) -> str:
         """These options as command line flags."""
         return " ".join(
-            f"--{name.replace('_', '-')}" + ("" if value is True else f" {value}")
+            flag(name) if value is True else f"{flag(name)} {value}"
             for name, value in self.active().items()
         )
 

@@ -1,4 +1,7 @@
-"""Queries on the run log, each run on a data folder. Jobs keep their tables in a fresh folder."""
+"""Queries on the run log, each run on a data folder.
+
+A job keeps its tables in ``folder``, where the next run goes on; by default it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from tallyrun.runs import (
     comparison,
     entries,
     exchange,
+    gains,
     history,
     samples,
     selection,
@@ -118,6 +122,21 @@ def time_memory_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.time_memory_frontier(_cells(spark, data_dir))
 
 
+def option_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each execution option gains by itself, per size, from variants that differ in it."""
+    return gains.option_effects(*_cells_and_variants(spark, data_dir))
+
+
+def step_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which steps each variant wins or loses seconds against the baseline, per size."""
+    return gains.step_gains(_cells(spark, data_dir))
+
+
+def speedup_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speedups from all reruns with confidence intervals, to tell real gains from noise."""
+    return gains.speedup_intervals(_entries(spark, data_dir), read_variants(spark, data_dir))
+
+
 def active_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The execution options that were on in each recorded run."""
     return entries.active_options(_entries(spark, data_dir))
@@ -163,10 +182,11 @@ def trimmed_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimming.trimmed_times(_entries(spark, data_dir))
 
 
-def record_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_runs_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store an entry for each run that the step readings show as finished; returns their totals."""
+    folder = folder or new_folder(spark, "recorded-runs")
     readings = read_table(spark, data_dir, "step_samples")
-    return samples.record_runs(spark, readings, new_folder(spark, "recorded-runs")).select(
+    return samples.record_runs(spark, readings, folder).select(
         "run_id",
         "experiment",
         "saved_at",
@@ -177,19 +197,21 @@ def record_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_log_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all entries to an empty run log, batch by batch; returns the stored log."""
-    log = RunLog(spark, new_folder(spark, "run-log"))
+def run_log_upsert_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Apply all entries to the stored run log, batch by batch; returns the stored log."""
+    folder = folder or new_folder(spark, "run-log")
+    log = RunLog(spark, folder)
     log.upsert(_entries(spark, data_dir), REPLAY_BATCHES)
     return log.entries().select(
         "experiment", "entry_id", "saved_at", "total_s", "peak_ram_mb", step_count().alias("n_steps")
     )
 
 
-def run_files_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_files_load_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load the results files into a typed table and a quarantine; returns the entries, flattened."""
+    folder = folder or new_folder(spark, "results-files")
     run_files = read_table(spark, data_dir, "run_files")
-    loaded, _ = exchange.load_files(run_files, new_folder(spark, "results-files"))
+    loaded, _ = exchange.load_files(run_files, folder)
     return loaded.select(
         "file_id",
         "entry_no",
@@ -203,17 +225,18 @@ def run_files_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_files_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_files_merge_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Store the central log and merge the results files into it; tells what changed per label."""
-    folder = new_folder(spark, "merge")
+    folder = folder or new_folder(spark, "merge")
     log = RunLog(spark, f"{folder}/log")
     log.upsert(_entries(spark, data_dir))
     merged = exchange.merge_files(log, read_table(spark, data_dir, "run_files"), folder)
     return merged.select("experiment", "action", "saved_at", "total_s", "peak_ram_mb", "file_id")
 
 
-def run_log_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_json_export(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write the current run log as one JSON results file per cluster; returns the files."""
+    folder = folder or new_folder(spark, "export")
     cluster_files = materialize(exchange.files_per_cluster(_entries(spark, data_dir)), "cluster-files")
-    exchange.export_files(cluster_files, new_folder(spark, "export"))
+    exchange.export_files(cluster_files, folder)
     return cluster_files

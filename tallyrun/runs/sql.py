@@ -388,3 +388,47 @@ FROM contenders
 QUALIFY row_number() OVER (
     PARTITION BY experiment ORDER BY saved_at DESC, file_id DESC NULLS FIRST, entry_no DESC) = 1
 """
+
+OPTION_EFFECTS = f"""
+WITH {CELLS},
+settings AS (
+    SELECT variant_name,
+        unnest(['cache', 'cache_prefilter', 'broadcast', 'repartition', 'coalesce', 'aqe'])
+            AS option_name,
+        unnest([opts.cache::INT, opts.cache_prefilter::INT, opts.broadcast::INT, opts.repartition,
+            opts.coalesce, opts.aqe::INT]) AS setting
+    FROM run_variants
+),
+switches AS (
+    SELECT before.variant_name AS variant_off, after.variant_name AS variant_on,
+        min(option_name) AS option_name
+    FROM settings before JOIN settings after USING (option_name)
+    WHERE before.setting <> after.setting
+    GROUP BY 1, 2
+    HAVING count(*) = 1 AND max(before.setting) = 0
+)
+SELECT after.size, option_name, count(*) AS n_compared,
+    count(*) FILTER (after.total_s < before.total_s) AS n_faster,
+    geomean(before.total_s / after.total_s) AS mean_speedup
+FROM switches
+JOIN cells after ON after.variant = variant_on
+JOIN cells before
+    ON before.variant = variant_off AND before.cluster = after.cluster AND before.size = after.size
+WHERE before.total_s > 0 AND after.total_s > 0
+GROUP BY 1, 2
+"""
+
+STEP_GAINS = f"""
+WITH {CELLS}, {READINGS},
+seconds AS (
+    SELECT cluster, size, variant, step, step_ord, coalesce(elapsed_s, 0) AS seconds
+    FROM (SELECT *, unnest((SELECT list(steps) FROM steps), recursive := true) FROM cells)
+    LEFT JOIN readings USING (entry_id, step)
+    QUALIFY max(elapsed_s) OVER (PARTITION BY entry_id) > 0
+)
+SELECT size, own.variant, step, step_ord, count(*) AS n_clusters, avg(own.seconds) AS mean_s,
+    avg(base.seconds) AS baseline_s, baseline_s - mean_s AS saved_s
+FROM seconds own JOIN seconds base USING (cluster, size, step, step_ord)
+WHERE base.variant = 'baseline' AND own.variant <> 'baseline'
+GROUP BY 1, 2, 3, 4
+"""

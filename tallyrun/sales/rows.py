@@ -4,16 +4,12 @@ A row is *complete* if none of its values is missing, and *kept* if it is comple
 Text is never trimmed or folded, and repeated rows all count.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tallyrun import schemas
 from tallyrun.functions import money
-from tallyrun.functions.numbers import is_finite
 from tallyrun.operators.joins import lookup
 
 MIN_DISCOUNT = 0.1
@@ -21,17 +17,12 @@ MIN_DISCOUNT = 0.1
 
 def is_usable(field: StructField) -> Column:
     """False for null, empty text, NaN and infinity. Parquet scans can evaluate it."""
-    value = F.col(field.name)
-    if field.dataType == schemas.STRING:
-        return value.isNotNull() & (value != "")
-    if field.dataType == schemas.DOUBLE:
-        return value.isNotNull() & is_finite(value)
-    return value.isNotNull()
+    return F.expr(_usable_condition(field))
 
 
 def is_complete() -> Column:
     """Whether all eight values of a transaction are usable."""
-    return reduce(and_, map(is_usable, schemas.TRANSACTION))
+    return F.expr(" AND ".join(map(_usable_condition, schemas.TRANSACTION)))
 
 
 def is_discounted(min_discount: float = MIN_DISCOUNT) -> Column:
@@ -68,3 +59,13 @@ def enrich(rows: DataFrame, category_meta: DataFrame) -> DataFrame:
     """Append ``vertical`` and ``tier``. Rows of an unlisted category stay, with nulls."""
     meta = category_meta.select(*schemas.CATEGORY_META.fieldNames())
     return lookup(rows, meta, ["category"]).select(*rows.columns, "vertical", "tier")
+
+
+def _usable_condition(field: StructField) -> str:
+    name = field.name
+    if field.dataType == schemas.STRING:
+        return f"{name} IS NOT NULL AND {name} <> ''"
+    if field.dataType == schemas.DOUBLE:
+        # Spark sorts NaN above infinity.
+        return f"{name} IS NOT NULL AND {name} > double('-inf') AND {name} < double('inf')"
+    return f"{name} IS NOT NULL"

@@ -34,6 +34,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none if it does not exist."""
     file_system, location = locate(spark, folder)

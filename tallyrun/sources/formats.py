@@ -22,9 +22,9 @@ def format_options(file_format: str) -> dict[str, str]:
 
 
 def read_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
+    spark: SparkSession, path: str | list[str], schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
-    """A file, or a folder of files, with a known schema."""
+    """Files, or folders of files, with a known schema."""
     return spark.read.load(path, file_format, schema, **format_options(file_format))
 
 

@@ -1,4 +1,4 @@
-"""Feeding stored tables to a streaming job, as for a backfill."""
+"""Feeding files to a streaming job: as they arrive, or a stored table from its start."""
 
 from math import ceil
 
@@ -37,6 +37,13 @@ def read_arrivals(
     return spark.readStream.load(folder, file_format, schemas.TABLES[table], **options)
 
 
+def follow_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Tables of a data folder that files keep being added to, for a job with its state on disk."""
+    session = sibling_session(spark, DISK_STATE_SETTINGS)
+    # Spark streams from a single file only if it is named by a pattern.
+    return [read_arrivals(session, f"{data_dir}/{{{table}}}.parquet", table) for table in tables]
+
+
 def replay_tables(
     spark: SparkSession, data_dir: str, *tables: str, n_batches: int = REPLAY_BATCHES
 ) -> list[DataFrame]:

@@ -15,9 +15,10 @@ class LiveTable(ABC):
 
     Batch ``n`` becomes version ``n`` of the table. After a stop Spark repeats the last batch under
     the same number, so the table either takes it then or recognises it. Only the rows that a batch
-    changes are written.
+    changes are written. ``inputs`` names the tables whose streams ``writer`` takes.
     """
 
+    inputs: Sequence[str]
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()

@@ -1,68 +1,70 @@
-"""The streaming jobs, each fed the tables of a data folder in several batches until drained."""
+"""The streaming jobs, each run on a data folder until it has processed all that is there.
+
+Given a ``folder``, a job keeps its table and its checkpoint in it, and the next run takes only
+the files that have arrived since. Without one it replays the tables from the start in batches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrun.plans.options import read_variants
 from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import new_folder
+from tallyrun.streaming.feeds import drain, follow_tables, replay_tables
 from tallyrun.streaming.live_table import LiveTable
-from tallyrun.streaming.replay import drain, replay_tables
 from tallyrun.streaming.runs import LiveSpeedupBoard, LiveStepTimes, LiveUnfinishedRuns
 from tallyrun.streaming.sales import LiveRevenueReport, LiveTopTransactions
 from tallyrun.streaming.sessions import LiveBenchmarkSessions
 from tallyrun.streaming.uploads import LiveEnrichedLines, LiveUploadProgress
 
 
-def _backfill(live: LiveTable, data_dir: str, *tables: str) -> DataFrame:
-    drain(live.writer(*replay_tables(live.table.spark, data_dir, *tables)))
+def _caught_up(
+    spark: SparkSession, data_dir: str, folder: str, kind: type[LiveTable], *settings: object
+) -> DataFrame:
+    live = kind(spark, folder or new_folder(spark, "live"), *settings)
+    feed = follow_tables if folder else replay_tables
+    drain(live.writer(*feed(spark, data_dir, *kind.inputs)))
     return live.read()
 
 
-def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_report(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The revenue report, kept current while transactions arrive."""
     category_meta = read_table(spark, data_dir, "category_meta")
-    live = LiveRevenueReport(spark, new_folder(spark, "live-report"), category_meta)
-    return _backfill(live, data_dir, "shop_transactions")
+    return _caught_up(spark, data_dir, folder, LiveRevenueReport, category_meta)
 
 
-def stream_top_three_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_three_per_category(
+    spark: SparkSession, data_dir: str, folder: str = ""
+) -> DataFrame:
     """The three highest-revenue discounted transactions of each category, kept current."""
-    live = LiveTopTransactions(spark, new_folder(spark, "live-top"))
-    return _backfill(live, data_dir, "shop_transactions")
+    return _caught_up(spark, data_dir, folder, LiveTopTransactions)
 
 
-def stream_csv_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_enrichment(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Raw CSV lines, parsed, cleaned, filtered and enriched as they arrive."""
     category_meta = read_table(spark, data_dir, "category_meta")
-    live = LiveEnrichedLines(spark, new_folder(spark, "live-lines"), category_meta)
-    return _backfill(live, data_dir, "upload_lines")
+    return _caught_up(spark, data_dir, folder, LiveEnrichedLines, category_meta)
 
 
-def stream_upload_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_progress(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Which uploads have fully arrived, from streams of announcements and of lines."""
-    live = LiveUploadProgress(spark, new_folder(spark, "live-uploads"))
-    return _backfill(live, data_dir, "uploads", "upload_lines")
+    return _caught_up(spark, data_dir, folder, LiveUploadProgress)
 
 
-def stream_speedup_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speedup_board(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Speedups over the baseline, kept current while run entries arrive."""
-    live = LiveSpeedupBoard(spark, new_folder(spark, "live-board"), read_variants(spark, data_dir))
-    return _backfill(live, data_dir, "run_entries")
+    return _caught_up(spark, data_dir, folder, LiveSpeedupBoard, read_variants(spark, data_dir))
 
 
-def stream_step_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_step_time_windows(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Seconds and heap per step and hour, from readings that arrive late or twice."""
-    live = LiveStepTimes(spark, new_folder(spark, "live-step-times"))
-    return _backfill(live, data_dir, "step_samples")
+    return _caught_up(spark, data_dir, folder, LiveStepTimes)
 
 
-def stream_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unfinished_runs(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The runs that never reached their last step, and where each stopped."""
-    live = LiveUnfinishedRuns(spark, new_folder(spark, "live-unfinished"))
-    return _backfill(live, data_dir, "step_samples")
+    return _caught_up(spark, data_dir, folder, LiveUnfinishedRuns)
 
 
-def stream_benchmark_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_benchmark_sessions(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each cluster's step readings, grouped into sessions that show how long whole sweeps take."""
-    live = LiveBenchmarkSessions(spark, new_folder(spark, "live-sessions"))
-    return _backfill(live, data_dir, "step_samples")
+    return _caught_up(spark, data_dir, folder, LiveBenchmarkSessions)

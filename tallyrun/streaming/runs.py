@@ -30,6 +30,7 @@ class LiveSpeedupBoard(LiveTable):
     out its whole setup, and a new baseline revises the other variants without a lookup.
     """
 
+    inputs = ("run_entries",)
     schema = record(
         cluster=STRING,
         size=STRING,
@@ -63,6 +64,7 @@ class LiveSpeedupBoard(LiveTable):
 class LiveStepTimes(LiveTable):
     """Seconds and heap per step and clock hour. A late reading updates its hour."""
 
+    inputs = ("step_samples",)
     schema = record(
         window_start=TIMESTAMP,
         step=STRING,
@@ -90,6 +92,7 @@ class LiveStepTimes(LiveTable):
 class LiveUnfinishedRuns(LiveTable):
     """The runs that have not reached their last step, and where each stopped."""
 
+    inputs = ("step_samples",)
     schema = record(
         run_id=LONG, experiment=STRING, n_steps=INT, last_step=STRING, last_seen_at=TIMESTAMP
     )

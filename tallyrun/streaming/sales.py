@@ -14,6 +14,7 @@ from tallyrun.streaming.live_table import LiveTable
 class LiveRevenueReport(LiveTable):
     """The revenue report. The state is one row of exact sums per market."""
 
+    inputs = ("shop_transactions",)
     schema = report.REPORT
     key = report.MARKET
 
@@ -35,6 +36,7 @@ class LiveTopTransactions(LiveTable):
     Arrivals below the last place of a full list are dropped before anything is sorted.
     """
 
+    inputs = ("shop_transactions",)
     schema = StructType([*TRANSACTION, *record(revenue=DOUBLE, rank_in_cat=INT)])
 
     def track(self, transactions: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ _VISIT = record(
 class LiveBenchmarkSessions(LiveTable):
     """The sessions of every cluster. A late reading may extend one or join two."""
 
+    inputs = ("step_samples",)
     schema = record(
         cluster=STRING,
         first_at=TIMESTAMP,

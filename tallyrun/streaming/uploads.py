@@ -16,6 +16,7 @@ class LiveEnrichedLines(LiveTable):
     Both are ``status`` partitions of one table, so a batch is parsed once and committed once.
     """
 
+    inputs = ("upload_lines",)
     schema = StructType(
         [*PARSED_LINE, *record(revenue=DOUBLE, price_bucket=STRING, vertical=STRING, tier=STRING)]
     )
@@ -46,6 +47,7 @@ class LiveUploadProgress(LiveTable):
     not one per line, and either side may come any time after the other.
     """
 
+    inputs = ("uploads", "upload_lines")
     schema = record(
         upload_id=LONG,
         announced=BOOLEAN,

@@ -1,4 +1,7 @@
-"""Queries on uploaded files, each run on a data folder. Jobs keep their tables in a fresh folder."""
+"""Queries on uploaded files, each run on a data folder.
+
+A job keeps its tables in ``folder``, where the next run goes on; by default it starts afresh.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,22 +28,25 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.column_types(read_table(spark, data_dir, "upload_lines"))
 
 
-def csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load all uploaded lines into a typed table and a quarantine; returns every line's outcome."""
-    ingested = IngestedLines(spark, new_folder(spark, "ingest"))
+    folder = folder or new_folder(spark, "ingest")
+    ingested = IngestedLines(spark, folder)
     ingested.load(read_table(spark, data_dir, "upload_lines"))
     return ingested.outcomes()
 
 
-def dataset_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_publish_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Publish the newest whole upload of each path; returns the published lines."""
-    datasets = PublishedDatasets(spark, new_folder(spark, "published"))
+    folder = folder or new_folder(spark, "published")
+    datasets = PublishedDatasets(spark, folder)
     datasets.publish(*_uploads_and_lines(spark, data_dir))
     return datasets.lines()
 
 
-def incremental_revenue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_revenue_merge(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Merge all uploads into a stored revenue report, batch by batch; returns the final report."""
-    revenue = UploadRevenue(spark, new_folder(spark, "upload-revenue"))
+    folder = folder or new_folder(spark, "upload-revenue")
+    revenue = UploadRevenue(spark, folder)
     revenue.merge(*_uploads_and_lines(spark, data_dir), n_batches=REPLAY_BATCHES)
     return revenue.report(read_table(spark, data_dir, "category_meta"))

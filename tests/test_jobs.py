@@ -17,8 +17,10 @@ from tallyrun.runs import exchange
 from tallyrun.runs import sql as runs_sql
 from tallyrun.sales.sql import COLUMNS, KEPT
 from tallyrun.sources import formats
-from tallyrun.sources.results_files import read_results_files
+from tallyrun.sources.results_files import read_results_files, save_entry
 from tallyrun.sources.tables import read_table
+from tallyrun.uploads.ingest import IngestedLines
+from tallyrun.uploads.sql import INGESTED_LINES
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, sql_rows
 
@@ -128,6 +130,26 @@ def test_an_experiment_runs_every_variant_at_every_size(spark, tmp_path):
         assert (baseline.speedup, cached.speedup) == (1, baseline.total_s / cached.total_s)
 
 
+def test_a_resumed_experiment_repeats_only_the_runs_that_the_log_lacks(spark, tmp_path):
+    finished = {"experiment": "1M_c_baseline", "total_s": 1000.0}
+    save_entry(spark, f"{tmp_path}/{report.RUN_LOG}", finished)
+    (tmp_path / report.RUN_LOG / "1M_c_cache.json").write_text('[{"cut off for the te')
+    [run] = experiment.run_experiment(
+        spark, str(tmp_path), "c", {"1M": 30}, STANDARD_VARIANTS[:2], resume=True
+    ).collect()
+    assert (run.experiment, run.speedup) == ("1M_c_cache", 1000 / run.total_s)
+    assert logged_entries(tmp_path)[0] == finished
+
+
+def test_rows_that_only_some_variants_wrote_are_disagreements(spark):
+    results = spark.createDataFrame(
+        [("a", "Books", 1), ("b", "Books", 1), ("a", None, 1), ("b", None, 2), ("b", "Toys", 1)],
+        "variant string, category string, tx_count long",
+    )
+    expected = [(None, 1, ["a"]), (None, 2, ["b"]), ("Toys", 1, ["b"])]
+    assert_same_rows(experiment.disagreements(results, 2), expected)
+
+
 def test_a_cluster_tag_with_an_underscore_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="underscores"):
         experiment.run_experiment(spark, str(tmp_path), "three_nodes")
@@ -204,3 +226,12 @@ def test_the_command_line_runs_a_query_by_name(spark, tiny_dir, tmp_path):
     parsed = cli.parse_arguments(["query", tiny_dir, "step_row_counts", "--output", str(tmp_path)])
     parsed.run(spark, parsed)
     assert spark.read.parquet(f"{tmp_path}/step_row_counts").count() == 7
+
+
+def test_the_command_line_keeps_the_tables_of_a_job_between_runs(spark, tiny_dir, tmp_path):
+    parsed = cli.parse_arguments(["query", tiny_dir, "csv_ingest_job", "--store", str(tmp_path)])
+    for _ in range(2):
+        parsed.run(spark, parsed)
+    assert_matches_sql(IngestedLines(spark, str(tmp_path)).outcomes(), tiny_dir, INGESTED_LINES)
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["query", tiny_dir, "payment_mix", "--store", str(tmp_path)])

@@ -1,9 +1,10 @@
 """The stored run log, its JSON files, and the analyses that SQL does not state."""
 
 import json
+import random
 from datetime import datetime
 from fractions import Fraction
-from math import isnan
+from math import isnan, nan
 from statistics import mean, variance
 
 import pytest
@@ -15,6 +16,7 @@ from tallyrun.sources import results_files
 from tallyrun.sources.tables import read_table
 from tests.compare import assert_is_quantile, assert_matches_sql, assert_same_rows, sql_rows
 from tests.failures import stopped_before_commit
+from tests.odd_tables import at, write_tables
 
 
 @pytest.fixture
@@ -157,3 +159,28 @@ def test_step_time_percentiles_are_close(spark, data_dir):
         assert row[:4] == truth[:4]
         for percent in (50, 95, 99):
             assert_is_quantile(row[f"p{percent}_s"], percent / 100, truth[4])
+
+
+def test_confidence_intervals_cover_a_planted_speedup_as_often_as_they_claim(spark, tmp_path):
+    rng = random.Random(11)
+    runs = [
+        (f"1M_c{cluster}_{variant}", round(seconds * rng.lognormvariate(cluster % 3, 0.1), 3))
+        for cluster in range(1500)
+        for variant, seconds, times in (("baseline", 60, 3), ("cache", 30, 2), ("aqe", 60, 1))
+        for _ in range(times)
+    ]
+    runs += [("3M_once_baseline", 9.0), ("3M_once_aqe", 3.0), ("3M_alone_aqe", 1.0), ("x", 1.0)]
+    runs += [("3M_once_aqe", total) for total in (None, nan, 0.0)]
+    rows = [(n, label, at(n), total, None, None, None) for n, (label, total) in enumerate(runs)]
+    saved_again = [(-1 - row[0], *row[1:]) for row in rows]
+    data_dir = write_tables(tmp_path, run_entries=rows + saved_again)
+
+    found = queries.speedup_confidence(spark, data_dir).collect()
+    for variant, truth in (("cache", 2), ("aqe", 1)):
+        planted = [row for row in found if (row["size"], row.variant) == ("1M", variant)]
+        covered = mean(row.speedup_low <= truth <= row.speedup_high for row in planted)
+        assert len(planted) == 1500 and covered == pytest.approx(0.95, abs=0.02)
+        assert all((row.verdict == "faster") == (row.speedup_low > 1) for row in planted)
+        assert all((row.verdict == "slower") == (row.speedup_high < 1) for row in planted)
+    never_rerun = [row for row in found if row["size"] == "3M"]
+    assert_same_rows(never_rerun, [("once", "3M", "aqe", 1, 1, 3.0, None, None, "unclear")])

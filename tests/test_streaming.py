@@ -9,8 +9,8 @@ from tallyrun.plans.options import read_variants
 from tallyrun.sales.sql import REVENUE_REPORT
 from tallyrun.sources import formats
 from tallyrun.sources.tables import read_table
-from tallyrun.streaming import queries, replay, sql
-from tallyrun.streaming.replay import drain, read_arrivals, replay_tables
+from tallyrun.streaming import feeds, queries, sql
+from tallyrun.streaming.feeds import drain, read_arrivals, replay_tables
 from tallyrun.streaming.runs import LiveSpeedupBoard, LiveStepTimes, LiveUnfinishedRuns
 from tallyrun.streaming.sales import LiveRevenueReport, LiveTopTransactions
 from tallyrun.streaming.sessions import LiveBenchmarkSessions
@@ -21,14 +21,14 @@ from tests.failures import stopped_before_commit
 from tests.odd_tables import at
 
 STREAMS = {
-    LiveRevenueReport: (["shop_transactions"], REVENUE_REPORT),
-    LiveTopTransactions: (["shop_transactions"], sql.TOP_TRANSACTIONS),
-    LiveEnrichedLines: (["upload_lines"], sql.ENRICHED_LINES),
-    LiveUploadProgress: (["uploads", "upload_lines"], sql.UPLOAD_PROGRESS),
-    LiveSpeedupBoard: (["run_entries"], sql.SPEEDUP_BOARD),
-    LiveStepTimes: (["step_samples"], sql.HOURLY_STEP_TIMES),
-    LiveUnfinishedRuns: (["step_samples"], sql.UNFINISHED_RUNS),
-    LiveBenchmarkSessions: (["step_samples"], sql.BENCHMARK_SESSIONS),
+    LiveRevenueReport: REVENUE_REPORT,
+    LiveTopTransactions: sql.TOP_TRANSACTIONS,
+    LiveEnrichedLines: sql.ENRICHED_LINES,
+    LiveUploadProgress: sql.UPLOAD_PROGRESS,
+    LiveSpeedupBoard: sql.SPEEDUP_BOARD,
+    LiveStepTimes: sql.HOURLY_STEP_TIMES,
+    LiveUnfinishedRuns: sql.UNFINISHED_RUNS,
+    LiveBenchmarkSessions: sql.BENCHMARK_SESSIONS,
 }
 
 
@@ -42,7 +42,7 @@ def open_live(kind, spark, folder, data_dir):
 
 @pytest.mark.parametrize("kind", STREAMS, ids=lambda kind: kind.__name__)
 def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(spark, odd_dir, tmp_path, kind):
-    tables, expected = STREAMS[kind]
+    tables = kind.inputs
     for table in tables:
         rows = odd_tables.odd_rows()[table]
         random.Random(2).shuffle(rows)
@@ -67,7 +67,17 @@ def test_stops_on_either_side_of_a_commit_lose_and_repeat_nothing(spark, odd_dir
         run()
     live = run()
     assert live.table.last_version() == 3
-    assert_matches_sql(live.read(), odd_dir, expected)
+    assert_matches_sql(live.read(), odd_dir, STREAMS[kind])
+
+
+def test_a_job_with_a_folder_takes_only_the_new_files_on_its_next_run(spark, odd_dir, tmp_path):
+    data_dir, rows = tmp_path / "data", odd_tables.odd_rows()
+    odd_tables.write_table(data_dir / "uploads.parquet", "uploads", rows["uploads"])
+    for part in range(2):
+        arrived = data_dir / "upload_lines.parquet" / f"{part}.parquet"
+        odd_tables.write_table(arrived, "upload_lines", rows["upload_lines"][part::2])
+        progress = queries.stream_upload_progress(spark, str(data_dir), f"{tmp_path}/live")
+    assert_matches_sql(progress, odd_dir, sql.UPLOAD_PROGRESS)
 
 
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
@@ -109,5 +119,5 @@ def test_transactions_may_arrive_as_csv(spark, odd_dir, tmp_path):
 
 
 def test_state_on_disk_gives_the_same_table(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(replay, "HEAP_STATE_BYTES", 0)
+    monkeypatch.setattr(feeds, "HEAP_STATE_BYTES", 0)
     assert_matches_sql(queries.stream_unfinished_runs(spark, odd_dir), odd_dir, sql.UNFINISHED_RUNS)
