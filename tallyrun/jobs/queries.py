@@ -58,7 +58,7 @@ def experiment_matrix_job(
 
 
 def generate_transactions_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Write as many synthetic transactions as there are real ones, as CSV; returns them numbered."""
+    """Write as many synthetic transactions as there are real ones, as CSV; returns the rows."""
     folder = folder or new_folder(spark, "synthetic")
     dataset = datasets.generate_dataset(
         spark,

@@ -30,7 +30,8 @@ def discount_response(complete: DataFrame, category_meta: DataFrame) -> DataFram
     )
     aa, ab, bb, ay, by, yy = map(F.col, pairs)
     determinant = aa * bb - ab * ab
-    is_unique = F.col("predictors_vary") & (F.col("n_rows") >= 3) & (determinant > _COLLINEAR * aa * bb)
+    are_apart = determinant > _COLLINEAR * aa * bb
+    is_unique = F.col("predictors_vary") & (F.col("n_rows") >= 3) & are_apart
     of_discount = F.when(is_unique, F.try_divide(ay * bb - by * ab, determinant))
     of_log_price = F.when(is_unique, F.try_divide(by * aa - ay * ab, determinant))
     explained = F.try_divide(of_discount * ay + of_log_price * by, yy)

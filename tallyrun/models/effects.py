@@ -78,7 +78,8 @@ def _solve(
     n_workloads = len(SIZES) * n_variants
     n_unknowns = n_workloads + len(traits)
     terms = partial(_equation_terms, n_workloads=n_workloads, traits=traits, penalty=penalty)
-    summed = clusters.mapInArrow(terms, "cell long, term double").groupBy("cell").sum("term").toArrow()
+    per_batch = clusters.mapInArrow(terms, "cell long, term double")
+    summed = per_batch.groupBy("cell").sum("term").toArrow()
     system = np.zeros((n_unknowns, n_unknowns + 1))
     system.flat[summed[0].to_numpy()] = summed[1].to_numpy()
     matrix, right_side = system[:, :-1], system[:, -1]
@@ -118,5 +119,6 @@ def _equation_terms(
 def _fill_unseen(grid: np.ndarray) -> np.ndarray:
     """Give a workload that never ran the mean effect of its size, or else that of all workloads."""
     known = np.ma.masked_invalid(grid)
-    of_size = np.ma.filled(known.mean(axis=1, keepdims=True), known.mean() if known.count() else 0.0)
+    overall = known.mean() if known.count() else 0.0
+    of_size = np.ma.filled(known.mean(axis=1, keepdims=True), overall)
     return np.where(np.isnan(grid), of_size, grid)

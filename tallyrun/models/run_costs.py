@@ -36,7 +36,7 @@ def cluster_slowness(runs: DataFrame, variants: Sequence[Variant]) -> DataFrame:
 
 
 def scaling_curves(runs: DataFrame) -> DataFrame:
-    """Per cluster and variant with two sizes or more: fixed seconds, and seconds per million rows."""
+    """Per cluster and variant with two sizes or more: fixed seconds, and those per million rows."""
     millions = size_rows() / 1_000_000
     n_sizes = sum(F.max((F.col("size") == size).cast("int")) for size in SIZES)
     return (
@@ -52,14 +52,19 @@ def scaling_curves(runs: DataFrame) -> DataFrame:
     )
 
 
-def predict_run_times(runs: DataFrame, clusters: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+def predict_run_times(
+    runs: DataFrame, clusters: DataFrame, variants: Sequence[Variant]
+) -> DataFrame:
     """Every timed run with ``predicted_s``, learned from all but the newest, held-out fifth."""
     fitted = _fit_logarithm(runs, "total_s", clusters, variants)
     return fitted.select("entry_id", "held_out", "total_s", F.exp("fitted").alias("predicted_s"))
 
 
 def predict_heap_pressure(
-    runs: DataFrame, clusters: DataFrame, variants: Sequence[Variant], limit_mb: float = HIGH_HEAP_MB
+    runs: DataFrame,
+    clusters: DataFrame,
+    variants: Sequence[Variant],
+    limit_mb: float = HIGH_HEAP_MB,
 ) -> DataFrame:
     """Every run with a peak, and the ``risk`` that was to be expected of it passing the limit.
 
@@ -83,17 +88,20 @@ def predict_heap_pressure(
 def _fit_logarithm(
     runs: DataFrame, measure: str, clusters: DataFrame, variants: Sequence[Variant]
 ) -> DataFrame:
-    """The runs with a positive measure, marked ``held_out`` or not, with its ``fitted`` logarithm."""
+    """The runs with a positive measure, ``held_out`` or not, with its ``fitted`` logarithm."""
     used = runs.where(F.col(measure) > 0).select(*ENTRY_AGE, "size", "cluster", "variant", measure)
     newer = F.col("runs_total") - F.col("runs_before") - 1
     split = with_running_totals(used, {"runs": F.lit(1)}, ENTRY_AGE).select(
         *used.columns, (newer < divide_down(F.col("runs_total"), HOLD_OUT_ONE_IN)).alias("held_out")
     )
     hardware = {
-        name: F.coalesce(F.log(F.col(name) / base), F.lit(0.0)) for name, base in _BASE_HARDWARE.items()
+        name: F.coalesce(F.log(F.col(name) / base), F.lit(0.0))
+        for name, base in _BASE_HARDWARE.items()
     }
     described = lookup(
-        materialize(split, "split-runs"), clusters.withColumnRenamed("cluster_tag", "cluster"), ["cluster"]
+        materialize(split, "split-runs"),
+        clusters.withColumnRenamed("cluster_tag", "cluster"),
+        ["cluster"],
     ).withColumns(hardware)
     training = described.where(~F.col("held_out"))
     fit = fit_effects(training, F.log(measure), variants, list(hardware), _PREDICTION_PENALTY)

@@ -34,9 +34,8 @@ def user_segments(
     )
     centres = literal(_fit_centres(users, n_segments, seed), "array<array<double>>")
     nearest = F.array_position("distances", F.array_min("distances")) - 1
-    members = users.withColumn("distances", evaluate_once(F.transform(centres, _distance))).withColumn(
-        "segment", nearest.cast("int")
-    )
+    measured = users.withColumn("distances", evaluate_once(F.transform(centres, _distance)))
+    members = measured.withColumn("segment", nearest.cast("int"))
     mean_profile = F.array(*(F.avg(F.col("profile")[place]) for place in range(len(verticals))))
     # One row per segment.
     means = F.broadcast(members.groupBy("segment").agg(mean_profile.alias("centre")))
@@ -52,12 +51,14 @@ def _distance(centre: Column) -> Column:
 
 def _fit_centres(users: DataFrame, n_segments: int, seed: int) -> list[list[float]]:
     """Fit k-means to the different profiles, each weighted by its number of users."""
-    profiles = materialize(users.groupBy("profile").agg(F.count("*").alias("users")), "distinct-profiles")
+    weighted = users.groupBy("profile").agg(F.count("*").alias("users"))
+    profiles = materialize(weighted, "distinct-profiles")
     n_profiles = profiles.count()
     if n_profiles <= n_segments:
         return sorted(row.profile for row in profiles.collect())
     # The random start depends on the layout of the rows, so that is made a function of the data.
     laid_out = profiles.repartition(ceil(n_profiles / _PROFILES_PER_TASK), "profile")
-    points = laid_out.sortWithinPartitions("profile").withColumn("features", array_to_vector("profile"))
+    in_order = laid_out.sortWithinPartitions("profile")
+    points = in_order.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=n_segments, seed=seed, weightCol="users", maxIter=100).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -59,7 +59,8 @@ def strengths(cells: DataFrame, variants: Sequence[Variant]) -> DataFrame:
         played = table.set_index("variant").reindex(names)[opponents]
         wins = np.nan_to_num(played.to_numpy(dtype=float)) + 0.5
         np.fill_diagonal(wins, 0)
-        columns = (key[0], names, (wins + wins.T).sum(axis=1), wins.sum(axis=1), bradley_terry(wins))
+        n_matches = (wins + wins.T).sum(axis=1)
+        columns = (key[0], names, n_matches, wins.sum(axis=1), bradley_terry(wins))
         return pd.DataFrame(dict(zip(_STRENGTH.fieldNames(), columns)))
 
     seeded = results.unionByName(every_size, allowMissingColumns=True)
@@ -133,7 +134,8 @@ def recommend(cells: DataFrame, clusters: DataFrame) -> DataFrame:
         .where(F.col("baseline_s").isNotNull())
         .join(nodes, "cluster", "left")
         .fillna(0, ["datanodes"])
-        .select(*SETUP, "variant", "datanodes", "total_s", in_units(F.log("speedup"), _LOG_UNITS).alias("gain")),
+        .withColumn("gain", in_units(F.log("speedup"), _LOG_UNITS))
+        .select(*SETUP, "variant", "datanodes", "total_s", "gain"),
         "candidates",
     )
     kind = ("size", "variant", "datanodes")
@@ -141,7 +143,8 @@ def recommend(cells: DataFrame, clusters: DataFrame) -> DataFrame:
     experience = (
         candidates.groupBy(*kind)
         .agg(F.count("*").alias("alike"), F.sum("gain").alias("alike_gain"))
-        .withColumns({"all": F.sum("alike").over(any_nodes), "all_gain": F.sum("alike_gain").over(any_nodes)})
+        .withColumn("all", F.sum("alike").over(any_nodes))
+        .withColumn("all_gain", F.sum("alike_gain").over(any_nodes))
     )
 
     def mean_of_others(group: str, prior: Column, prior_weight: int) -> Column:

@@ -29,7 +29,7 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def partition_profiles(layouts: Mapping[str, DataFrame]) -> DataFrame:
-    """``row_count`` per named ``layout`` and ``partition_no``, for the partitions that hold rows."""
+    """``row_count`` per named ``layout`` and ``partition_no``, for the partitions with rows."""
     profiles = [
         rows.select(F.lit(name).alias("layout"), F.spark_partition_id().alias("partition_no"))
         .groupBy("layout", "partition_no")

@@ -54,7 +54,8 @@ def nested_samples(
     candidates = materialize(reached, "candidates")
 
     in_bin = Window.partitionBy(*strata, "_bin").orderBy("_draw", *identity)
-    edge = candidates.where("_is_edge").withColumn("_before", before + F.row_number().over(in_bin) - 1)
+    earlier_rows = before + F.row_number().over(in_bin) - 1
+    edge = candidates.where("_is_edge").withColumn("_before", earlier_rows)
     placed = candidates.where(~F.col("_is_edge")).unionByName(edge)
     members = [(before < size).alias(name) for name, size in sizes.items()]
     return placed.select(*rows.columns, *members).where(_any(map(F.col, one_in)))

@@ -13,7 +13,7 @@ from tallyrun.plans.sizes import SIZES, size_rows
 
 
 def planned_runs(clusters: DataFrame, variants: Sequence[Variant]) -> DataFrame:
-    """Every run with its label and flags; ``run_order`` goes by size, then cluster, then variant."""
+    """Every run with its label and flags; ``run_order`` goes by size, cluster and variant."""
     numbered = with_running_totals(
         clusters.select(F.col("cluster_tag").alias("cluster")), {"clusters": F.lit(1)}, ["cluster"]
     )
@@ -40,7 +40,9 @@ def planned_runs(clusters: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     )
 
 
-def resume_points(clusters: DataFrame, entries: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+def resume_points(
+    clusters: DataFrame, entries: DataFrame, variants: Sequence[Variant]
+) -> DataFrame:
     """For each cluster and size, the variants that have no run yet and the one to go on with.
 
     Runs are matched by their whole label, since a cluster's name may itself hold underscores.

@@ -59,8 +59,9 @@ class RunClock:
         yield
         seconds = time.monotonic() - started
         heap_bytes = self._runtime.totalMemory() - self._runtime.freeMemory()
-        self._readings[name] = {"elapsed_s": round(seconds, 3), "ram_mb": round(heap_bytes / MIB, 1)}
-        logger.info("%s took %.2f s and left %d MB of heap in use", name, seconds, heap_bytes // MIB)
+        heap_mb = round(heap_bytes / MIB, 1)
+        self._readings[name] = {"elapsed_s": round(seconds, 3), "ram_mb": heap_mb}
+        logger.info("%s took %.2f s and left %.1f MB of heap in use", name, seconds, heap_mb)
 
     def entry(self, label: str, options: ExecutionOptions) -> dict[str, Any]:
         """The run-log entry of a run that ends now. Its total includes the gaps between steps."""

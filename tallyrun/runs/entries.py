@@ -23,7 +23,9 @@ TOTAL_TOLERANCE_S = 0.0055
 def active_options(entries: DataFrame) -> DataFrame:
     """One row per entry and recorded option that is on; true counts as 1."""
     options = [
-        F.struct(F.lit(name).alias("option_name"), F.col("opts")[name].cast("int").alias("option_value"))
+        F.struct(
+            F.lit(name).alias("option_name"), F.col("opts")[name].cast("int").alias("option_value")
+        )
         for name in OPTIONS.fieldNames()
     ]
     return (
@@ -58,15 +60,16 @@ def audit(entries: DataFrame, variants: Sequence[Variant]) -> DataFrame:
     plans = {variant.name: asdict(variant.options) for variant in variants}
     planned = literal(plans, MapType(STRING, OPTIONS))[F.col("variant")]
     absent_steps = F.array_except(F.lit(list(REQUIRED_STEPS)), F.map_keys("checkpoints"))
+    shortfall = seconds_in_steps() - total
     problems = {
         "bad_label": F.col("variant").isNull(),
-        "unplanned": F.col("variant").isNotNull() & (~F.col("size").isin(*SIZES) | planned.isNull()),
+        "unplanned": F.col("size").isNotNull() & (~F.col("size").isin(*SIZES) | planned.isNull()),
         "options_differ": planned.isNotNull() & ~opts.eqNullSafe(planned),
         "options_conflict": (opts["cache"] & opts["cache_prefilter"])
         | ((opts["repartition"] > 0) & (opts["aqe"] | (opts["coalesce"] > 0))),
         "missing_step": F.col("checkpoints").isNull() | (F.size(absent_steps) > 0),
         "peak_differs": ~known("peak_ram_mb").eqNullSafe(highest_heap()),
-        "bad_total": total.isNull() | (total <= 0) | (seconds_in_steps() - total > TOTAL_TOLERANCE_S),
+        "bad_total": total.isNull() | (total <= 0) | (shortfall > TOTAL_TOLERANCE_S),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
     return entries.withColumns(label_parts()).select("entry_id", F.explode(found).alias("problem"))

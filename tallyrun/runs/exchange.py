@@ -8,6 +8,7 @@ from tallyrun.functions.numbers import known
 from tallyrun.operators.layout import use_all_cores
 from tallyrun.runs.log import RunLog
 from tallyrun.runs.selection import ENTRY_AGE, latest_runs
+from tallyrun.session import shuffle_partitions
 from tallyrun.sources import results_files
 from tallyrun.sources.files import file_name_column
 
@@ -76,5 +77,7 @@ def export_files(cluster_files: DataFrame, folder: str) -> str:
     """Write the result of ``files_per_cluster`` in place of the last export; returns its path."""
     path = f"{folder}/results"
     named = cluster_files.select(file_name_column(F.col("cluster")).alias("cluster"), "json_text")
-    named.write.mode("overwrite").partitionBy("cluster").text(path)
+    # The cost is in creating the files, so they are spread however few their bytes are.
+    spread = named.repartition(shuffle_partitions(named.sparkSession), "cluster")
+    spread.write.mode("overwrite").partitionBy("cluster").text(path)
     return path

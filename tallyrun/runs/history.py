@@ -22,7 +22,7 @@ RUNS_PER_BLOCK = 1024
 
 
 def bottleneck_steps(runs: DataFrame) -> DataFrame:
-    """Per size and variant of planned runs: how often each step was the slowest, and by how much."""
+    """Per size and variant of planned runs: how often each step was the slowest, and its share."""
     # Negated seconds make the smallest element the slowest step, with ties to the smallest name.
     readings = F.transform(
         F.map_entries("checkpoints"),
@@ -30,14 +30,18 @@ def bottleneck_steps(runs: DataFrame) -> DataFrame:
             (-known(step["value"]["elapsed_s"])).alias("negated_s"), step["key"].alias("step")
         ),
     )
+    used = F.filter(readings, lambda step: step["negated_s"] < 0)
     slowest = F.array_min("used")
     negated_sum = F.aggregate("used", F.lit(0.0), lambda so_far, step: so_far + step["negated_s"])
     all_runs = F.sum("n_runs").over(Window.partitionBy("size", "variant"))
     return (
-        runs.withColumn("used", evaluate_once(F.filter(readings, lambda step: step["negated_s"] < 0)))
+        runs.withColumn("used", evaluate_once(used))
         .where(F.size("used") > 0)
         .groupBy("size", "variant", slowest["step"].alias("step"))
-        .agg(F.count("*").alias("n_runs"), F.avg(slowest["negated_s"] / negated_sum).alias("mean_share"))
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.avg(slowest["negated_s"] / negated_sum).alias("mean_share"),
+        )
         .withColumn("run_share", F.col("n_runs") / all_runs)
     )
 
@@ -108,12 +112,13 @@ def overlapping_runs(entries: DataFrame) -> DataFrame:
     No two runs are compared. A run overlaps those that start before it ends, except itself and
     those that ended by the time it starts; both are running counts along the cluster's events.
     """
+    milliseconds = in_units(F.col("total_s"), 1000)
     runs = materialize(
         distinct_runs(entries)
         .select(
             "entry_id",
             label_parts()["cluster"].alias("cluster"),
-            add_micros(F.col("saved_at"), in_units(F.col("total_s"), 1000) * -1000).alias("started_at"),
+            add_micros(F.col("saved_at"), -1000 * milliseconds).alias("started_at"),
             "saved_at",
         )
         .where(F.col("cluster").isNotNull()),

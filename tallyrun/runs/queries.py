@@ -109,7 +109,8 @@ def variant_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's runs against the same runs on the single-node cluster."""
     clusters = read_table(spark, data_dir, "storage_clusters")
-    return variants.cluster_speedup(_entries(spark, data_dir), clusters, read_variants(spark, data_dir))
+    planned = read_variants(spark, data_dir)
+    return variants.cluster_speedup(_entries(spark, data_dir), clusters, planned)
 
 
 def cache_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,12 +204,17 @@ def run_log_upsert_job(spark: SparkSession, data_dir: str, folder: str = "") ->
     log = RunLog(spark, folder)
     log.upsert(_entries(spark, data_dir), REPLAY_BATCHES)
     return log.entries().select(
-        "experiment", "entry_id", "saved_at", "total_s", "peak_ram_mb", step_count().alias("n_steps")
+        "experiment",
+        "entry_id",
+        "saved_at",
+        "total_s",
+        "peak_ram_mb",
+        step_count().alias("n_steps"),
     )
 
 
 def run_files_load_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Load the results files into a typed table and a quarantine; returns the entries, flattened."""
+    """Load the results files into a typed table and a quarantine; returns the entries."""
     folder = folder or new_folder(spark, "results-files")
     run_files = read_table(spark, data_dir, "run_files")
     loaded, _ = exchange.load_files(run_files, folder)
@@ -237,6 +243,7 @@ def run_files_merge_job(spark: SparkSession, data_dir: str, folder: str = "") ->
 def run_log_json_export(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Write the current run log as one JSON results file per cluster; returns the files."""
     folder = folder or new_folder(spark, "export")
-    cluster_files = materialize(exchange.files_per_cluster(_entries(spark, data_dir)), "cluster-files")
+    cluster_files = exchange.files_per_cluster(_entries(spark, data_dir))
+    cluster_files = materialize(cluster_files, "cluster-files")
     exchange.export_files(cluster_files, folder)
     return cluster_files

@@ -1,5 +1,8 @@
 """From the readings sent at the end of each step to run-log entries."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +25,11 @@ RECORDED_RUN = record(
 
 
 def distinct_readings(samples: DataFrame) -> DataFrame:
-    """Each reading once, however often it was delivered. On a stream: however much later."""
-    return samples.dropDuplicates(["run_id", "step"])
+    """Each reading of a stream once, however often and however much later it is delivered again.
+
+    Spark sends all copies of a reading to one task, so those that arrive together go first.
+    """
+    return samples.mapInArrow(_without_copies, samples.schema).dropDuplicates(["run_id", "step"])
 
 
 def step_micros() -> Column:
@@ -42,14 +48,14 @@ def finished_runs(samples: DataFrame) -> DataFrame:
         _to_seconds(step_micros()).alias("elapsed_s"),
         (divide_rounded(used_heap_bytes() * 10, MIB) / 10).alias("ram_mb"),
     )
+    steps = F.sort_array(F.collect_set(F.struct("step", reading)))
     return (
-        distinct_readings(samples)
-        .groupBy("run_id")
+        samples.groupBy("run_id")
         .agg(
             F.min("experiment").alias("experiment"),
             F.max("ended_at").alias("saved_at"),
             _to_seconds(micros_between(F.min("started_at"), F.max("ended_at"))).alias("total_s"),
-            F.map_from_entries(F.collect_list(F.struct("step", reading))).alias("checkpoints"),
+            F.map_from_entries(steps).alias("checkpoints"),
         )
         .where(F.map_contains_key("checkpoints", WRITE))
         .withColumn("peak_ram_mb", highest_heap())
@@ -63,5 +69,11 @@ def record_runs(spark: SparkSession, samples: DataFrame, folder: str) -> DataFra
     return table.read()
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from alike.aggregate([]).to_batches()
+
+
 def _to_seconds(micros: Column) -> Column:
     return divide_rounded(micros, 1000) / 1000

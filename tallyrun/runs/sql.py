@@ -65,7 +65,10 @@ file_entries AS (
     FROM (
         SELECT file_id, collected_at,
             unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
-        FROM (SELECT *, if(json_valid(json_text), json_text, '[]') -> '$[*]' AS entries FROM run_files)
+        FROM (
+            SELECT *, if(json_valid(json_text), json_text, '[]') -> '$[*]' AS entries
+            FROM run_files
+        )
     )
 )"""
 
@@ -152,7 +155,8 @@ WHERE peak_ram_mb IS NOT NULL
 RAM_BY_STEP = f"""
 WITH {_HEAP_READINGS}
 SELECT *,
-    round(ram_mb - lag(ram_mb) OVER (PARTITION BY cluster, variant ORDER BY step_ord), 1) AS change_mb
+    round(ram_mb - lag(ram_mb) OVER (PARTITION BY cluster, variant ORDER BY step_ord), 1)
+        AS change_mb
 FROM heap
 """
 
@@ -199,7 +203,9 @@ single_node AS (
 )
 SELECT cluster, size, variant, datanodes, replication, total_s, single_node_s,
     single_node_s / total_s AS speedup
-FROM cells JOIN storage_clusters ON cluster = cluster_tag LEFT JOIN single_node USING (size, variant)
+FROM cells
+JOIN storage_clusters ON cluster = cluster_tag
+LEFT JOIN single_node USING (size, variant)
 WHERE total_s > 0 AND cluster <> '1dn'
 """
 
@@ -344,7 +350,8 @@ WITH timed_steps AS (
     FROM (SELECT DISTINCT * FROM step_samples)
 )
 SELECT run_id, min(experiment) AS experiment, max(ended_at) AS saved_at,
-    round(date_diff('microsecond', min(started_at), max(ended_at)) * 0.000001, 3)::DOUBLE AS total_s,
+    round(date_diff('microsecond', min(started_at), max(ended_at)) * 0.000001, 3)::DOUBLE
+        AS total_s,
     count(*)::INTEGER AS n_steps, sum(elapsed_s)::DOUBLE AS steps_s, max(ram_mb) AS peak_ram_mb
 FROM timed_steps
 GROUP BY run_id
@@ -382,7 +389,8 @@ contenders AS (
 )
 SELECT experiment,
     CASE WHEN file_id IS NULL THEN 'kept'
-        WHEN experiment IN (SELECT experiment FROM latest) THEN 'updated' ELSE 'inserted' END AS action,
+        WHEN experiment IN (SELECT experiment FROM latest) THEN 'updated'
+        ELSE 'inserted' END AS action,
     saved_at, total_s, peak_ram_mb, file_id
 FROM contenders
 QUALIFY row_number() OVER (

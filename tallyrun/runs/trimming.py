@@ -37,23 +37,24 @@ _OUTCOME = record(
 
 def trimmed_times(entries: DataFrame, sigmas: int = 3, tail_length: int = TAIL_LENGTH) -> DataFrame:
     """Per label, the mean of the runs left once none is over ``sigmas`` deviations from it."""
-    times = distinct_runs(entries).groupBy("experiment", in_units(F.col("total_s"), 1000).alias("ms"))
-    remaining = times.agg(F.count("*").alias("runs"))
-    passes = []
-    while True:
-        remaining = materialize(remaining, "run-times")
-        trimmed = _summaries(remaining, tail_length).mapInArrow(partial(_trim, sigmas=sigmas), _OUTCOME)
-        passes.append(materialize(trimmed, "trimmed"))
-        unsettled = passes[-1].where(~F.col("settled"))
-        if unsettled.isEmpty():
-            break
+    times = (
+        distinct_runs(entries)
+        .groupBy("experiment", in_units(F.col("total_s"), 1000).alias("ms"))
+        .agg(F.count("*").alias("runs"))
+    )
+    times = materialize(times, "run-times")
+    passes = [materialize(_untrimmed(times, sigmas), "untrimmed")]
+    while not (unsettled := passes[-1].where(~F.col("settled"))).isEmpty():
         remaining = (
-            lookup(remaining, unsettled, ["experiment"], "inner")
+            lookup(times, unsettled, ["experiment"], "inner")
             .where(F.col("ms").between(F.col("lowest_ms"), F.col("highest_ms")))
-            .select(*remaining.columns)
+            .select(*times.columns)
         )
+        times = materialize(remaining, "run-times")
+        trimmed = _summaries(times, tail_length).mapInArrow(partial(_trim, sigmas=sigmas), _OUTCOME)
+        passes.append(materialize(trimmed, "trimmed"))
     return (
-        reduce(DataFrame.union, passes)
+        reduce(DataFrame.unionByName, passes)
         .groupBy("experiment")
         .agg(
             F.max("n_runs").alias("n_runs"),
@@ -64,22 +65,44 @@ def trimmed_times(entries: DataFrame, sigmas: int = 3, tail_length: int = TAIL_L
     )
 
 
+def _untrimmed(times: DataFrame, sigmas: int) -> DataFrame:
+    """Every label with all its runs, settled if it has too few for any to be an outlier.
+
+    None of ``n`` values is more than ``(n - 1) / sqrt(n)`` sample deviations from their mean.
+    """
+    n, ms = F.sum("runs"), F.col("ms")
+    return times.groupBy("experiment").agg(
+        n.alias("n_runs"),
+        n.alias("n_kept"),
+        (F.sum(F.col("runs") * ms.cast("double")) / (n * 1000)).alias("mean_s"),
+        F.lit(0).alias("n_rounds"),
+        F.min(ms).alias("lowest_ms"),
+        F.max(ms).alias("highest_ms"),
+        ((n - 1) ** 2 <= sigmas**2 * n).alias("settled"),
+    )
+
+
 def _summaries(times: DataFrame, tail_length: int) -> DataFrame:
     def tail(name: str, outermost_first: Column) -> DataFrame:
         depth = F.row_number().over(Window.partitionBy("experiment").orderBy(outermost_first))
+        outermost_last = F.sort_array(F.collect_list(F.array("depth", "ms", "runs")), asc=False)
         return (
             times.withColumn("depth", depth)
             .where(F.col("depth") <= tail_length)
             .groupBy("experiment")
-            .agg(F.sort_array(F.collect_list(F.array("depth", "ms", "runs")), asc=False).alias(name))
+            .agg(outermost_last.alias(name))
         )
 
     ms, runs = F.col("ms").cast("decimal(19,0)"), F.col("runs")
-    sums = times.groupBy("experiment").agg(
-        F.sum(runs).alias("n"), F.sum(runs * ms).alias("total"), F.sum(runs * ms * ms).alias("squares")
-    )
-    return sums.join(tail("fast", F.asc("ms")), "experiment").join(
-        tail("slow", F.desc("ms")), "experiment"
+    return (
+        times.groupBy("experiment")
+        .agg(
+            F.sum(runs).alias("n"),
+            F.sum(runs * ms).alias("total"),
+            F.sum(runs * ms * ms).alias("squares"),
+        )
+        .join(tail("fast", F.asc("ms")), "experiment")
+        .join(tail("slow", F.desc("ms")), "experiment")
     )
 
 

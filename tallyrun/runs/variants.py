@@ -56,7 +56,8 @@ def cluster_speedup(
     yardsticks = F.broadcast(
         yardsticks.select("size", "variant", F.col("total_s").alias("single_node_s"))
     )
-    others = clusters.where(F.col("cluster_tag") != against).withColumnRenamed("cluster_tag", "cluster")
+    listed = clusters.withColumnRenamed("cluster_tag", "cluster")
+    others = listed.where(F.col("cluster") != against)
     return (
         timed(current_cells(entries, variants))
         .join(others, "cluster")
@@ -74,7 +75,7 @@ def cluster_speedup(
 
 
 def cache_payoff(cells: DataFrame) -> DataFrame:
-    """Per cache variant and setup: seconds to fill the cache, seconds it saves, and heap it costs."""
+    """Per cache variant and setup: seconds to fill the cache, seconds saved, and extra heap."""
     fill, saved = [], []
     for variant, cache_step in CACHE_STEPS.items():
         later = [step for step in STEPS[STEPS.index(cache_step) :] if step in REQUIRED_STEPS]

@@ -135,7 +135,7 @@ def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _count_partners(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    """Count partners in rows sorted by product and shard, holding one unfinished shard at a time."""
+    """Count partners in rows sorted by product and shard, holding one open shard at a time."""
     pending = []
     for batch in batches:
         product, shard = batch["product_id"].to_numpy(), batch["shard"].to_numpy()

@@ -82,7 +82,7 @@ def domain_faults(complete: DataFrame, price_ranges: DataFrame) -> DataFrame:
 
 
 def unmatched_categories(kept: DataFrame, category_meta: DataFrame) -> DataFrame:
-    """Sold categories that are not listed, with the listed one that differs only in case or blanks."""
+    """Sold categories that are not listed, and the listed one that differs in case or blanks."""
     sums = sums_by(kept, ["category"]).select("category", "tx_count", "revenue_cents")
     sold = materialize(sums, "category-sums")
     spelling = F.lower(F.trim("category")).alias("spelling")

@@ -241,7 +241,8 @@ SELECT category,
     sum(revenue)::DOUBLE AS total_revenue,
     count(*) / (SELECT count(*) FROM kept) AS tx_share,
     (SELECT min(listed.category) FROM category_meta listed
-        WHERE lower(trim(listed.category, ' ')) = lower(trim(kept.category, ' '))) AS likely_category
+        WHERE lower(trim(listed.category, ' ')) = lower(trim(kept.category, ' ')))
+        AS likely_category
 FROM kept ANTI JOIN category_meta USING (category)
 GROUP BY category
 """
@@ -290,7 +291,8 @@ PRICE_RANGE_HISTOGRAM = f"""
 WITH {KEPT},
 binned AS (
     SELECT category,
-        CASE WHEN price < price_lo THEN -1 WHEN price > price_hi THEN 10 WHEN price = price_hi THEN 9
+        CASE WHEN price < price_lo THEN -1 WHEN price > price_hi THEN 10
+            WHEN price = price_hi THEN 9
             ELSE ((price - price_lo) * 100)::BIGINT * 10 // ((price_hi - price_lo) * 100)::BIGINT
         END AS bin_no,
         count(*) AS n

@@ -121,7 +121,7 @@ class VersionedTable:
             self._drop_superseded()
 
     def _drop_superseded(self) -> None:
-        """Remove this object's own writes up to the last snapshot but one, which readers may hold."""
+        """Remove this object's own writes before the last snapshot but one; readers may hold it."""
         snapshots = [commit for commit in self._written_here if commit.kind == "snapshot"]
         while len(snapshots) > 1 and self._written_here[0] != snapshots[-2]:
             commit = self._written_here.pop(0)

@@ -55,7 +55,10 @@ class LiveSpeedupBoard(LiveTable):
         return (
             planned_runs(entries, self._variants)
             .groupBy(*SETUP)
-            .agg(F.array(*newest.values()).alias("cells"), newest[BASELINE]["total_s"].alias("baseline_s"))
+            .agg(
+                F.array(*newest.values()).alias("cells"),
+                newest[BASELINE]["total_s"].alias("baseline_s"),
+            )
             .select(*SETUP, "baseline_s", F.inline(F.array_compact("cells")))
             .withColumn("speedup", speedup())
         )

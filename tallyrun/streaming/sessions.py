@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.labels import label_parts
 from tallyrun.functions.times import MICROS_PER_SECOND, micros_between, period_number
+from tallyrun.operators.joins import lookup
 from tallyrun.plans.steps import WRITE
 from tallyrun.runs.samples import distinct_readings
 from tallyrun.schemas import LONG, STRING, TIMESTAMP, record
-from tallyrun.operators.joins import lookup
 from tallyrun.sources.versioned import REMOVED, VersionedTable
 from tallyrun.sources.workspace import materialize, scratch_scope
 from tallyrun.streaming.live_table import LiveTable
@@ -52,7 +52,8 @@ class LiveBenchmarkSessions(LiveTable):
         self._visits = VersionedTable(spark, f"{folder}/visits", _VISIT)
 
     def track(self, samples: DataFrame) -> DataFrame:
-        readings = samples.select("run_id", "step", "ended_at", label_parts()["cluster"].alias("cluster"))
+        cluster = label_parts()["cluster"].alias("cluster")
+        readings = samples.select("run_id", "step", "ended_at", cluster)
         return distinct_readings(readings.where(F.col("cluster").isNotNull()))
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
@@ -61,7 +62,7 @@ class LiveBenchmarkSessions(LiveTable):
         with scratch_scope(self.table.spark):
             affected = materialize(_affected_slots(self.table.read(), new_slots), "affected-slots")
             visits = lookup(self._visits.read(), affected.select(*_SLOT), _SLOT, "semi")
-            outdated = affected.where(F.col("first_at").isNotNull()).withColumn(REMOVED, F.lit(True))
+            outdated = affected.dropna(subset="first_at").withColumn(REMOVED, F.lit(True))
             rebuilt = _sessions_of(visits).withColumn(REMOVED, F.lit(False))
             self.table.apply(rebuilt.unionByName(outdated, allowMissingColumns=True), batch_id)
 
@@ -87,7 +88,8 @@ def _affected_slots(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
     """
     first, last = _slot_of("first_at"), _slot_of("last_at")
     touched = (
-        sessions.select("cluster", "first_at", "last_at", F.explode(F.sequence(first - 1, last + 1)).alias("slot"))
+        sessions.select("cluster", "first_at", "last_at")
+        .withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
         .join(new_slots.distinct(), list(_SLOT), "semi")
         .drop("slot")
         .distinct()

@@ -59,7 +59,8 @@ paused AS (
     WHERE cluster IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY cluster ORDER BY ended_at) AS session
+    SELECT *,
+        count(*) FILTER (follows_pause) OVER (PARTITION BY cluster ORDER BY ended_at) AS session
     FROM paused
 )
 SELECT cluster, min(ended_at) AS first_at, max(ended_at) AS last_at, count(*) AS n_samples,

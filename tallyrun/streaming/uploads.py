@@ -7,7 +7,14 @@ from pyspark.sql.types import StructType
 from tallyrun.sales import rows
 from tallyrun.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from tallyrun.streaming.live_table import LiveTable
-from tallyrun.uploads.lines import OK, PARSED_LINE, is_data_line, parse_lines, quarantined, rejected_text
+from tallyrun.uploads.lines import (
+    OK,
+    PARSED_LINE,
+    is_data_line,
+    parse_lines,
+    quarantined,
+    rejected_text,
+)
 
 
 class LiveEnrichedLines(LiveTable):

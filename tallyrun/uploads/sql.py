@@ -32,7 +32,7 @@ valid_lines AS (
     SELECT upload_id, line_no, {COLUMNS}
     FROM typed_lines
     WHERE list_count(fields[1:5]) = len(
-        list_filter([user_id, product_id, quantity, price, discount], lambda value: isfinite(value)))
+        list_filter([user_id, product_id, quantity, price, discount], lambda n: isfinite(n)))
 )"""
 
 INGESTED_LINES = f"""

@@ -73,7 +73,7 @@ def plan_of(frame: DataFrame) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    doubles = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    doubles = [math.inf if math.isnan(x) else x for x in row if isinstance(x, float)]
     return exact, [value is None for value in row], doubles
 
 

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All rows here, the corrupted ones too, are made up for the tests."""
+"""Small tables full of edge cases. All rows, the corrupted ones too, are made up for the tests."""
 
 import json
 import random
@@ -96,7 +96,8 @@ def _transactions(rng: random.Random) -> list[tuple]:
     sound = (1, 2, 3, 4.0, 0.2, "Books", "card", "North")
     missing = [[None]] * 3 + [[None, nan, inf, -inf]] * 2 + [[None, ""]] * 3
     rows = [_transaction(rng) for _ in range(700)]
-    rows += [(*sound[:i], bad, *sound[i + 1 :]) for i, values in enumerate(missing) for bad in values]
+    for place, values in enumerate(missing):
+        rows += [(*sound[:place], bad, *sound[place + 1 :]) for bad in values]
     rows += [(None,) * 8, (1, 2, None, nan, 0.2, "", "card", "North")]
     rows += [(5, 5, 9, 999.0, 0.2, "Copies", "card", "North")] * 350
     rows += [(50, 50, sign, 10.0, 0.2, "Refunded", "card", "South") for sign in (1, -1)]
@@ -130,9 +131,15 @@ ODD_LINES = [
     "1,2,7,4.123456,0.10005,Books,card,North",
     "1,2,1,0.0125,0.6,Books,card,North",
     "9223372036854775807,-9223372036854775808,2147483647,1,0.5,Books,card,North",
-    *(f"{user},2,3,4.5,0.2,Books,card,North" for user in (2**63, "+1", " 1", "1.0", "١", "-", "1\x85")),
+    *(
+        f"{user},2,3,4.5,0.2,Books,card,North"
+        for user in (2**63, "+1", " 1", "1.0", "١", "-", "1\x85")
+    ),
     *(f"1,2,{quantity},4.5,0.2,Books,card,North" for quantity in (2**31, "3 pcs")),
-    *(f"1,2,3,{price},0.2,Books,card,North" for price in ("4.", ".5", "1e3", "NaN", '"4,5"', "9" * 400)),
+    *(
+        f"1,2,3,{price},0.2,Books,card,North"
+        for price in ("4.", ".5", "1e3", "NaN", '"4,5"', "9" * 400)
+    ),
 ]
 
 
@@ -143,10 +150,11 @@ def _uploads(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     for upload_id, body in enumerate(bodies):
         n_rows = sum(line != "" for line in body)
         path = rng.choice(["/busy", "/Busy", f"/p{rng.randrange(25)}"]) if upload_id else "/odd"
-        declared = rng.choice([n_rows] * 3 + [n_rows + 1, n_rows - 1, None]) if upload_id else n_rows
+        claims = [n_rows] * 3 + [n_rows + 1, n_rows - 1, None]
+        declared = rng.choice(claims) if upload_id else n_rows
         if upload_id % 17 != 16:
             uploads.append((upload_id, path, at(900 * rng.randrange(6)), declared))
-        lines += [(upload_id, line_no, text) for line_no, text in enumerate([HEADER, *body], start=1)]
+        lines += [(upload_id, *line) for line in enumerate([HEADER, *body], start=1)]
     uploads += [(900, "/emptied", at(0), 1), (-2, "/emptied", at(1), 0), (901, "/lost", at(0), 5)]
     lines += [(900, 2, "1,2,3,4.5,0.2,Gone,card,North")]
     rng.shuffle(lines)
@@ -163,7 +171,7 @@ def _label(rng: random.Random, variant: str) -> str:
 
 
 def _run(rng: random.Random, gaps: list) -> tuple:
-    """Label, time, total, peak, options and checkpoints of a run; ``gaps`` stand for lost values."""
+    """Label, time, total, peak, options and checkpoints of a run; ``gaps`` are lost values."""
 
     def measure(*values: float) -> float | None:
         return rng.choice(gaps) if rng.random() < 0.08 else rng.choice(values)
@@ -207,7 +215,8 @@ def _run_files(rng: random.Random) -> list[tuple]:
         texts.append(json.dumps(entries, default=datetime.isoformat, **layout))
     whole = texts[0]
     texts += [whole, f"\n {whole}\n", "[]", "[{}]", None, "", " ", "null", '{"experiment": "lone"}']
-    texts += [whole[:-1], whole[: len(whole) // 2], whole + whole, whole + "}", "[{'experiment': 'q'}]"]
+    texts += [whole[:-1], whole[: len(whole) // 2], whole + whole, whole + "}"]
+    texts += ["[{'experiment': 'q'}]"]
     return [(file_id, at(600 * rng.randrange(8)), text) for file_id, text in enumerate(texts)]
 
 
@@ -216,12 +225,14 @@ def _step_samples(rng: random.Random) -> list[tuple]:
     for run_id in range(-2, 70):
         label = _label(rng, "baseline")
         clock = 600 * rng.randrange(150) if run_id else -2e9
-        for step in rng.choice([STEPS, STEPS, STEPS[:3], (*STEPS[5:], "é"), ("7_WRITE", "😀", "～")]):
+        step_lists = [STEPS, STEPS, STEPS[:3], (*STEPS[5:], "é"), ("7_WRITE", "😀", "～")]
+        for step in rng.choice(step_lists):
             clock += rng.choice([0, 1, 30, 599.999999, 600, 601])
             took = rng.choice([0.0005, -0.0005, 1.234499, 1800, 45])
             heap = rng.choice([(2**30, 2**29), (2**18, 0), (0, 2**18), (None, 5), (7, None)])
             own_label = label if rng.random() < 0.9 else _label(rng, "cache")
-            samples.append((run_id, own_label, step, at(clock) - timedelta(0, took), at(clock), *heap))
+            started_at = at(clock) - timedelta(seconds=took)
+            samples.append((run_id, own_label, step, started_at, at(clock), *heap))
     samples += rng.choices(samples, k=120)
     rng.shuffle(samples)
     return samples

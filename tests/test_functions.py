@@ -18,7 +18,8 @@ PRICED = "price double, quantity int, discount double"
 
 def test_revenue_is_exact_over_the_whole_range_of_its_inputs(spark):
     rng = random.Random(1)
-    cases = [("49.99", 1, "0.5"), ("8.05", -10, "0.45"), ("0.0125", 1, "0.6"), ("1.5", 7, "0.12345")]
+    cases = [("49.99", 1, "0.5"), ("8.05", -10, "0.45")]
+    cases += [("0.0125", 1, "0.6"), ("1.5", 7, "0.12345")]
     cases += [("9999999999.99", 2**31 - 1, "-9.999"), ("9999999999.99", -(2**31), "1")]
     for _ in range(3000):
         cents = rng.randint(-1, 1) * rng.randrange(10 ** rng.randint(1, 12))

@@ -104,7 +104,9 @@ def test_repartition_wins_over_coalesce(spark):
 def test_a_sweep_stops_at_a_refused_variant_and_keeps_the_finished_runs(spark, root):
     refused = Variant("both", 1, ExecutionOptions(repartition=8, aqe=True))
     with pytest.raises(ValueError, match="choose one"):
-        experiment.run_sweep(spark, str(root), [STANDARD_VARIANTS[0], refused, STANDARD_VARIANTS[1]])
+        experiment.run_sweep(
+            spark, str(root), [STANDARD_VARIANTS[0], refused, STANDARD_VARIANTS[1]]
+        )
     assert [entry["experiment"] for entry in logged_entries(root)] == ["baseline"]
 
 
@@ -203,7 +205,8 @@ def test_both_export_layouts_hold_all_kept_rows(spark, data_dir):
     totals = f"WITH {KEPT} SELECT count(*), coalesce(sum(revenue), 0)::DOUBLE FROM kept"
     [(n_rows, revenue)] = sql_rows(data_dir, totals)
     even, merged = sorted(queries.balanced_export(spark, data_dir).collect())
-    assert_same_rows([even[:3], merged[:3]], [("even", n_rows, revenue), ("merged", n_rows, revenue)])
+    expected = [(layout, n_rows, revenue) for layout in ("even", "merged")]
+    assert_same_rows([even[:3], merged[:3]], expected)
     assert even.n_files == (8 if n_rows else 0) and merged.n_files <= 4
     assert not n_rows or even.max_file_rows - even.min_file_rows <= 8
 

@@ -30,7 +30,8 @@ def timed_cells(data_dir):
 
 
 def runs_with(data_dir, measure):
-    return sql_frame(data_dir, f"WITH {RUNS} FROM runs WHERE {measure} > 0 ORDER BY saved_at, entry_id")
+    sql = f"WITH {RUNS} FROM runs WHERE {measure} > 0 ORDER BY saved_at, entry_id"
+    return sql_frame(data_dir, sql)
 
 
 def test_cluster_slowness_equals_the_full_least_squares_solution(spark, data_dir):
@@ -56,7 +57,8 @@ def predictions(result, runs):
 def test_every_run_gets_a_time_and_a_risk(spark, data_dir):
     times = predictions(queries.run_time_model(spark, data_dir), runs_with(data_dir, "total_s"))
     assert times.predicted_s.between(0, np.inf, inclusive="neither").all()
-    heaps = predictions(queries.heap_pressure_model(spark, data_dir), runs_with(data_dir, "peak_ram_mb"))
+    risks = queries.heap_pressure_model(spark, data_dir)
+    heaps = predictions(risks, runs_with(data_dir, "peak_ram_mb"))
     assert heaps.risk.between(0, 1).all() and list(heaps.is_high) == list(heaps.peak_ram_mb > 768)
 
 
@@ -64,7 +66,9 @@ def test_predicted_times_beat_the_mean_of_the_size(spark, sample_dir):
     runs = predictions(queries.run_time_model(spark, sample_dir), runs_with(sample_dir, "total_s"))
     logs, held_out = np.log(runs.total_s), runs.held_out
     naive = runs["size"].map(logs[~held_out].groupby(runs["size"]).mean())
-    error, naive_error = ((guess - logs)[held_out].abs().mean() for guess in (np.log(runs.predicted_s), naive))
+    error, naive_error = (
+        (guess - logs)[held_out].abs().mean() for guess in (np.log(runs.predicted_s), naive)
+    )
     assert error <= 0.6 * naive_error
 
 
@@ -72,7 +76,8 @@ def test_heap_risk_beats_the_overall_rate(spark, sample_dir):
     result = queries.heap_pressure_model(spark, sample_dir)
     runs = predictions(result, runs_with(sample_dir, "peak_ram_mb"))
     unseen, rate = runs[runs.held_out], runs.is_high[~runs.held_out].mean()
-    assert ((unseen.risk - unseen.is_high) ** 2).mean() <= 0.6 * ((rate - unseen.is_high) ** 2).mean()
+    error, naive_error = (((guess - unseen.is_high) ** 2).mean() for guess in (unseen.risk, rate))
+    assert error <= 0.6 * naive_error
 
 
 def test_held_out_times_do_not_reach_the_predictions(spark, tiny_dir):
@@ -132,7 +137,8 @@ def test_recommended_variants_ran_there_and_are_as_good_as_the_usual_best(spark,
     usual_gain = np.log(cells.speedup).groupby([cells["size"], cells.variant]).transform("mean")
     recommended = sorted(queries.strategy_recommender(spark, data_dir).collect())
     losses = []
-    for row, (setup, candidates) in zip(recommended, cells.groupby(["cluster", "size"]), strict=True):
+    setups = cells.groupby(["cluster", "size"])
+    for row, (setup, candidates) in zip(recommended, setups, strict=True):
         totals = dict(zip(candidates.variant, candidates.total_s))
         assert (row[:2], row.best_s) == (setup, min(totals.values()))
         assert row.times_best == totals[row.recommended] / row.best_s
@@ -151,7 +157,8 @@ def test_a_clusters_own_timings_do_not_sway_its_recommendation(spark, tiny_dir):
         for frame in (cells, upended)
     )
     assert before.count() == 3
-    assert_same_rows(after.select("size", "recommended"), before.select("size", "recommended").collect())
+    choices = ("size", "recommended")
+    assert_same_rows(after.select(*choices), before.select(*choices).collect())
 
 
 def test_planted_anomalies_get_the_highest_scores(spark, tmp_path):
@@ -218,7 +225,8 @@ def test_discount_response_is_null_where_it_is_not_determined(spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_users_lie_near_the_centre_of_their_segment(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    bought = sql_frame(data_dir, f"WITH {KEPT} FROM featured LEFT JOIN category_meta USING (category)")
+    sql = f"WITH {KEPT} FROM featured LEFT JOIN category_meta USING (category)"
+    bought = sql_frame(data_dir, sql)
     profiles = pd.crosstab(bought.user_id, bought.vertical.fillna(""), normalize="index")
     users = queries.user_segments(spark, data_dir).toPandas().set_index("user_id").sort_index()
     assert users.tx_count.to_dict() == bought.user_id.value_counts().to_dict()

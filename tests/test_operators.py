@@ -51,7 +51,8 @@ def test_rank_equals_a_plain_window(spark, group_by, n_rows):
     rows = skewed(spark, n_rows)
     plain = F.rank().over(Window.partitionBy(*group_by).orderBy(F.desc("value")))
     assert_same_rows(
-        with_rank(rows, "rank", [-F.col("value")], group_by), rows.withColumn("rank", plain).collect()
+        with_rank(rows, "rank", [-F.col("value")], group_by),
+        rows.withColumn("rank", plain).collect(),
     )
 
 
@@ -90,7 +91,8 @@ def test_top_ranked_spreads_rows_that_tie_for_first_place(unadaptive):
 @pytest.mark.parametrize("size_is_known", [True, False])
 def test_lookup_without_a_broadcast_equals_a_plain_join(unadaptive, how, size_is_known):
     rows = skewed(unadaptive)
-    table = unadaptive.createDataFrame([(k, str(k)) for k in range(0, 499, 2)], "grp int, name string")
+    names = [(grp, str(grp)) for grp in range(0, 499, 2)]
+    table = unadaptive.createDataFrame(names, "grp int, name string")
     joined = lookup(rows, materialize(table, "names") if size_is_known else table, ["grp"], how)
     assert "Broadcast" not in plan_of(joined)
     assert_same_rows(joined, rows.join(table, "grp", how).collect())
@@ -100,7 +102,8 @@ def test_lookup_without_a_broadcast_equals_a_plain_join(unadaptive, how, size_is
 def test_lookup_broadcasts_only_a_table_known_to_be_small(spark):
     table = spark.createDataFrame([(0, "zero")], "grp long, name string")
     assert "Broadcast" not in plan_of(lookup(skewed(spark), table, ["grp"]))
-    assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), materialize(table, "names"), ["grp"]))
+    stored = materialize(table, "names")
+    assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), stored, ["grp"]))
 
 
 def test_the_newest_row_wins_with_its_nulls(spark):
@@ -124,7 +127,8 @@ def test_nested_samples_have_exact_sizes_whatever_the_partitioning(spark):
     rows = skewed(spark).fillna(-1)
 
     def draw(frame, seed):
-        return sorted(nested_samples(frame, ["grp"], {"big": 3, "small": 30}, ["id"], seed).collect())
+        samples = nested_samples(frame, ["grp"], {"big": 3, "small": 30}, ["id"], seed)
+        return sorted(samples.collect())
 
     drawn = draw(rows, seed=1)
     sizes = Counter(row.grp for row in rows.collect())

@@ -125,7 +125,8 @@ def test_regressions_do_not_depend_on_the_block_size(odd_dir, entries, block):
 
 
 def trimmed_by_hand(data_dir):
-    totals = f"WITH {sql.DISTINCT_RUNS} SELECT experiment, list(total_s) FROM distinct_runs GROUP BY 1"
+    totals = f"""WITH {sql.DISTINCT_RUNS}
+        SELECT experiment, list(total_s) FROM distinct_runs GROUP BY experiment"""
     for label, times in sql_rows(data_dir, totals):
         kept, n_rounds = [Fraction(str(time)) for time in times], 0
         while len(kept) > 1:

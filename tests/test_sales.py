@@ -74,7 +74,7 @@ def test_top_partners_equal_counting_every_pair(spark, chunk_products, shard_ite
     shared = Counter(pair for basket in owned.values() for pair in permutations(basket, 2))
     expected = []
     for product, buyers in Counter(p for basket in owned.values() for p in basket).items():
-        partners = sorted((-n, other) for (p, other), n in shared.items() if p == product and n >= 2)
+        partners = sorted((-n, q) for (p, q), n in shared.items() if p == product and n >= 2)
         for place, (negated, other) in enumerate(partners[:3], start=1):
             expected.append((product, other, place, -negated, -negated / buyers))
 
@@ -104,7 +104,8 @@ def test_distinct_buyers_are_close(spark, data_dir):
 
 
 def test_revenue_quantiles_are_close(spark, data_dir):
-    sql = f"WITH {KEPT} SELECT category, list(revenue::DOUBLE ORDER BY revenue) FROM kept GROUP BY 1"
+    sql = f"""WITH {KEPT}
+        SELECT category, list(revenue::DOUBLE ORDER BY revenue) FROM kept GROUP BY category"""
     estimated = sorted(queries.approx_revenue_quantiles(spark, data_dir).collect())
     for row, (category, revenues) in zip(estimated, sorted(sql_rows(data_dir, sql)), strict=True):
         assert (row.category, row.tx_count) == (category, len(revenues))
@@ -141,7 +142,8 @@ def test_sampled_revenue_is_within_six_standard_errors(spark, data_dir):
         f"""WITH {KEPT} SELECT category, count(*), sum(revenue)::DOUBLE, sum(revenue::DOUBLE ** 2)
         FROM kept GROUP BY 1""",
     )
-    found = {row.category: row for row in queries.sampled_revenue_estimate(spark, data_dir).collect()}
+    estimated = queries.sampled_revenue_estimate(spark, data_dir).collect()
+    found = {row.category: row for row in estimated}
     assert set(found) <= {category for category, *_ in exact}
     for category, n_rows, revenue, squares in exact:
         if n_rows >= 200:

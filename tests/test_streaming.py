@@ -101,7 +101,7 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     assert live.table.read_version(1).count() == 1
 
 
-def test_invalid_lines_reach_the_quarantine_in_a_replay_of_several_batches(spark, odd_dir, tmp_path):
+def test_invalid_lines_of_several_batches_reach_the_quarantine(spark, odd_dir, tmp_path):
     live = open_live(LiveEnrichedLines, spark, str(tmp_path), odd_dir)
     drain(live.writer(*replay_tables(spark, odd_dir, "upload_lines")))
     assert live.table.last_version() == 2
@@ -114,7 +114,8 @@ def test_transactions_may_arrive_as_csv(spark, odd_dir, tmp_path):
     transactions = read_table(spark, odd_dir, "shop_transactions").repartition(2)
     arrivals = formats.write_files(transactions, str(tmp_path), "in")
     live = open_live(LiveRevenueReport, spark, f"{tmp_path}/live", odd_dir)
-    drain(live.writer(read_arrivals(spark, arrivals, "shop_transactions", "csv", files_per_batch=1)))
+    stream = read_arrivals(spark, arrivals, "shop_transactions", "csv", files_per_batch=1)
+    drain(live.writer(stream))
     assert_matches_sql(live.read(), odd_dir, REVENUE_REPORT)
 
 
