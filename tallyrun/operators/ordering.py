@@ -1,17 +1,17 @@
 """Ranks and running totals over groups of any size, or over a whole table.
 
 A plain window sorts each group in one task. Here a sample of the keys cuts the ordered rows into
-slices of about equal size, and each slice is sorted on its own. A group that spans several
-slices gets what its earlier slices add up to from a small table of carries. Rows whose key
+slices of about equal size, and each slice is sorted in a task of its own. A group that spans
+several slices gets what its earlier slices add up to from a small table of carries. Rows whose key
 equals a cut all tie, so they form a slice that may be spread further; any key with very many
 copies ends up as a cut.
 
-The cuts are constants of the plan, so a retried task puts every row into the same slice again.
-The input is read three times: pass a table scan or a materialized frame.
+Unlike those of ``repartitionByRange``, the cuts are constants of the plan, so the carries and a
+retried task see the same slices. The input is read three times: pass a table scan or a
+materialized frame.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from pyspark.sql.types import ArrayType
 from tallyrun.functions.plumbing import evaluate_once, lane, literal
 from tallyrun.session import shuffle_partitions
 
-ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 50_000
-SAMPLED_PER_SLICE = 32
+FEWEST_SLICE_ROWS = 200
+FULL_SLICE_ROWS = 5_000_000
+MAX_SLICES = 16_000
+SAMPLED_PER_SLICE = 50
 
-_HELPERS = ("_slice", "_span", "_lane", "_carry", "_whole")
+_HELPERS = ("_group", "_slice", "_task", "_carry", "_whole")
 
 
 def with_rank(
@@ -39,10 +40,10 @@ def with_rank(
     The order is ascending; negate a number to rank from the top. ``row_count`` may be a rough
     upper bound, and saves counting the rows.
     """
-    sliced = _sliced(rows, order_by, group_by, row_count)
+    sliced, spread = _sliced(rows, [*group_by, *order_by], row_count)
+    ranked = spread.withColumn(name, F.rank().over(_within_slice(order_by, group_by)))
     return (
-        sliced.withColumn(name, F.rank().over(_within_slice(order_by, group_by)))
-        .join(_carries(sliced, {"rows": F.lit(1)}), ["_span", "_slice"], "left")
+        _with_carries(ranked, sliced, {"rows": F.lit(1)}, group_by)
         .withColumn(name, F.coalesce("_carry.rows", F.lit(0)) + F.col(name))
         .drop(*_HELPERS)
     )
@@ -60,7 +61,7 @@ def with_running_totals(
 
     The order is ascending and must tell the rows of a group apart.
     """
-    sliced = _sliced(rows, order_by, group_by, row_count)
+    sliced, spread = _sliced(rows, [*group_by, *order_by], row_count)
     window = _within_slice(order_by, group_by)
     in_slice, in_group = {}, {}
     for name, weight in weights.items():
@@ -69,16 +70,12 @@ def with_running_totals(
         in_slice[total] = F.sum(weight).over(_all(window))
         in_group[before] = F.coalesce(F.col("_carry")[name], F.lit(0)) + F.col(before)
         in_group[total] = F.coalesce(F.col("_whole")[name], total)
-    return (
-        sliced.withColumns(in_slice)
-        .join(_carries(sliced, weights), ["_span", "_slice"], "left")
-        .withColumns(in_group)
-        .drop(*_HELPERS)
-    )
+    carried = _with_carries(spread.withColumns(in_slice), sliced, weights, group_by)
+    return carried.withColumns(in_group).drop(*_HELPERS)
 
 
 def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("_slice", "_lane", *group_by).orderBy(*order_by)
+    return Window.partitionBy("_slice", "_task", *group_by).orderBy(*order_by)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -90,88 +87,74 @@ def _all(window: WindowSpec) -> WindowSpec:
 
 
 def _sliced(
-    rows: DataFrame,
-    order_by: Sequence[Column | str],
-    group_by: Sequence[str],
-    row_count: int | None,
-) -> DataFrame:
-    """Add each row's ``_slice`` and ``_lane``, and ``_span``, a number for a group that is cut."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*group_by, *order_by)]
+    rows: DataFrame, key_parts: Sequence[Column | str], row_count: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_slice``, both where they lie and sent to their ``_task``."""
+    parts = [F.col(part) if isinstance(part, str) else part for part in key_parts]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     keyed = rows.withColumn("_key", key)
-    cut_rows = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
-    cuts = _key_array(keyed, cut_rows)
-    cut_groups = groupby(cut[: len(group_by)] for cut in cut_rows)
-    spans = literal([span for span, (_, own) in enumerate(cut_groups) for _ in own], "array<int>")
-
-    def span_if_same_group(place: Column) -> Column:
-        is_same = F.lit(True)
-        for part, name in enumerate(group_by):
-            is_same &= F.get(cuts, place)[f"k{part}"].eqNullSafe(F.col(name))
-        return F.when(is_same, F.get(spans, place))
-
-    below = F.col("_below")
-    on_cut = F.get(cuts, below).eqNullSafe(F.col("_key"))
-    return (
-        _with_cuts_below(keyed, cut_rows)
-        .withColumns(
-            {
-                "_slice": 2 * below + on_cut.cast("int"),
-                "_span": F.coalesce(span_if_same_group(below), span_if_same_group(below - 1)),
-                "_lane": F.when(on_cut, lane(shuffle_partitions(rows.sparkSession))).otherwise(0),
-            }
-        )
-        .drop("_key", "_below")
-    )
+    cuts = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
+    n_tasks = len(cuts) + 1
+    sliced = _with_slice(keyed, cuts).select(*rows.columns, "_slice")
+    own_lane = F.col("_slice") % 2 * lane(n_tasks)
+    placed = sliced.withColumn("_task", (F.shiftright("_slice", 1) + own_lane) % n_tasks)
+    return sliced, placed.repartitionById(n_tasks, "_task")
 
 
 def _sample_cuts(keyed: DataFrame, row_count: int) -> list[Row]:
-    """Ascending distinct keys, about ``MAX_SLICES`` at most, that split the rows evenly."""
-    # Slices are hashed to tasks, so it takes several per task to even the tasks out.
-    wanted = max(4 * shuffle_partitions(keyed.sparkSession), row_count // ROWS_PER_SLICE)
-    fraction = min(1.0, min(wanted, MAX_SLICES) * SAMPLED_PER_SLICE / max(row_count, 1))
+    """Ascending keys, about ``MAX_SLICES`` at most, that split the rows evenly."""
+    busy_tasks = min(shuffle_partitions(keyed.sparkSession), row_count // FEWEST_SLICE_ROWS)
+    wanted = min(max(1, busy_tasks, row_count // FULL_SLICE_ROWS), MAX_SLICES)
+    fraction = min(1.0, wanted * SAMPLED_PER_SLICE / max(row_count, 1))
     cuts = F.filter(
         F.sort_array(F.collect_list("_key")),
         lambda _, place: (place + 1) % SAMPLED_PER_SLICE == 0,
     )
-    return [cut for cut, _ in groupby(keyed.sample(fraction, seed=1).agg(cuts).first()[0])]
+    return keyed.sample(fraction, seed=1).agg(cuts).first()[0]
 
 
-def _key_array(keyed: DataFrame, keys: Sequence[Row]) -> Column:
-    return literal([key.asDict() for key in keys], ArrayType(keyed.schema["_key"].dataType))
+def _with_slice(keyed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Add ``_slice``: twice the number of cuts below the key, plus one if it equals a cut.
 
+    Each halving of the search is a column, since Spark compiles those but interprets a lambda.
+    """
+    keys, below = ArrayType(keyed.schema["_key"].dataType), F.col("_below")
 
-def _with_cuts_below(keyed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
-    """Add ``_below``, the number of cuts smaller than the key, by binary search.
+    def next_of(candidates: Sequence[Row]) -> Column:
+        return F.get(literal([cut.asDict() for cut in candidates], keys), below)
 
-    Each halving is a column of its own, since Spark compiles those but interprets a lambda.
-    """
-    below = F.col("_below")
     searched = keyed.withColumn("_below", F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
-        pivot = F.get(_key_array(keyed, cuts[2**level - 1 :: 2 ** (level + 1)]), below)
-        half = F.when(pivot < F.col("_key"), 1).otherwise(0)
-        searched = searched.withColumn("_below", 2 * below + half)
-    return searched.withColumn("_below", evaluate_once(below))
+        is_above = next_of(cuts[2**level - 1 :: 2 ** (level + 1)]) < F.col("_key")
+        searched = searched.withColumn("_below", 2 * below + F.when(is_above, 1).otherwise(0))
+    on_cut = next_of(cuts).eqNullSafe(F.col("_key"))
+    return searched.withColumn("_slice", evaluate_once(2 * below + on_cut.cast("int")))
 
 
-def _carries(sliced: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-    """Per slice of a cut group, the sums over earlier slices (``_carry``) and all (``_whole``)."""
-    along_span = Window.partitionBy("_span").orderBy("_slice")
+def _with_carries(
+    rows: DataFrame, sliced: DataFrame, weights: Mapping[str, Column], group_by: Sequence[str]
+) -> DataFrame:
+    """Give rows of cut groups the sums over earlier slices (``_carry``) and all (``_whole``)."""
+    # As a struct a group matches itself even where it is null.
+    group = F.struct(*group_by) if group_by else evaluate_once(F.lit(0))
+    along_group = Window.partitionBy("_group").orderBy("_slice")
 
     def sums(window: WindowSpec) -> Column:
         return F.struct(*(F.sum(name).over(window).alias(name) for name in weights))
 
     carries = (
-        sliced.where(F.col("_span").isNotNull())
-        .groupBy("_span", "_slice")
+        sliced.groupBy(*group_by, "_slice")
         .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+        .withColumn("_group", group)
         .select(
-            "_span",
+            "_group",
             "_slice",
-            sums(_earlier(along_span)).alias("_carry"),
-            sums(_all(along_span)).alias("_whole"),
+            sums(_earlier(along_group)).alias("_carry"),
+            sums(_all(along_group)).alias("_whole"),
+            F.count("*").over(_all(along_group)).alias("_slices"),
         )
+        .where(F.col("_slices") > 1)
+        .drop("_slices")
     )
-    # Each cut touches three slices, so this is at most three rows of numbers per cut.
-    return F.broadcast(carries)
+    # A cut splits one group into three slices at most, so these are at most three rows per cut.
+    return rows.withColumn("_group", group).join(F.broadcast(carries), ["_group", "_slice"], "left")

@@ -58,13 +58,13 @@ class LiveBenchmarkSessions(LiveTable):
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
         self._visits.apply(_visits_of(updates), batch_id)
-        new_slots = self._visits.read_version(batch_id).select(*_SLOT)
         with scratch_scope(self.table.spark):
-            affected = materialize(_affected_slots(self.table.read(), new_slots), "affected-slots")
-            visits = lookup(self._visits.read(), affected.select(*_SLOT), _SLOT, "semi")
-            outdated = affected.dropna(subset="first_at").withColumn(REMOVED, F.lit(True))
-            rebuilt = _sessions_of(visits).withColumn(REMOVED, F.lit(False))
-            self.table.apply(rebuilt.unionByName(outdated, allowMissingColumns=True), batch_id)
+            changed = _changed_slots(self.table.read(), self._visits.read_version(batch_id))
+            slots = materialize(changed, "changed-slots")
+            outdated = slots.select("cluster", F.col("replaces").alias("first_at")).dropna()
+            rebuilt = _sessions_of(self._visits.read(), slots).withColumn(REMOVED, F.lit(False))
+            removals = outdated.withColumn(REMOVED, F.lit(True))
+            self.table.apply(rebuilt.unionByName(removals, allowMissingColumns=True), batch_id)
 
 
 def _slot_of(time: str) -> Column:
@@ -81,40 +81,41 @@ def _visits_of(readings: DataFrame) -> DataFrame:
     )
 
 
-def _affected_slots(sessions: DataFrame, new_slots: DataFrame) -> DataFrame:
-    """The new slots and all slots of the sessions next to them.
+def _changed_slots(sessions: DataFrame, new_visits: DataFrame) -> DataFrame:
+    """The slots of the sessions that new visits start, extend or join, with their ``first_at``.
 
-    A slot in which one of those sessions begins has its ``first_at``.
+    In the slot where a stored session began, ``replaces`` is the ``first_at`` it was stored under.
+    A cluster has at most 144 sessions and as many slots per day, however many readings it has.
     """
-    first, last = _slot_of("first_at"), _slot_of("last_at")
-    touched = (
-        sessions.select("cluster", "first_at", "last_at")
-        .withColumn("slot", F.explode(F.sequence(first - 1, last + 1)))
-        .join(new_slots.distinct(), list(_SLOT), "semi")
-        .drop("slot")
-        .distinct()
+    stretch = ("cluster", "first_at", "last_at")
+    stretches = (
+        new_visits.groupBy(*_SLOT)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .select(*stretch, F.lit(True).alias("is_new"))
+        .union(sessions.select(*stretch, F.lit(False)))
     )
+    in_time = Window.partitionBy("cluster").orderBy("first_at", "is_new")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_between(reached, F.col("first_at"))
+    begins = pause.isNull() | (pause >= PAUSE_S * MICROS_PER_SECOND)
+    first, last = _slot_of("first_at"), _slot_of("last_at")
+    stored_as = F.when(~F.col("is_new") & (F.col("slot") == first), F.col("first_at"))
     return (
-        touched.withColumn("slot", F.explode(F.sequence(first, last)))
-        .unionByName(new_slots, allowMissingColumns=True)
+        stretches.withColumn("beginning", F.when(begins, F.col("first_at")))
+        .withColumn("session", F.max("beginning").over(in_time))
+        .withColumn("is_changed", F.max("is_new").over(Window.partitionBy("cluster", "session")))
+        .where("is_changed")
+        .withColumn("slot", F.explode(F.sequence(first, last)))
         .groupBy(*_SLOT)
-        .agg(F.max(F.when(F.col("slot") == first, F.col("first_at"))).alias("first_at"))
+        .agg(F.max("session").alias("first_at"), F.max(stored_as).alias("replaces"))
     )
 
 
-def _sessions_of(visits: DataFrame) -> DataFrame:
-    """Chain slots into sessions. The window sees at most 144 rows per cluster and day."""
-    in_time = Window.partitionBy("cluster").orderBy("slot")
-    pause = micros_between(F.lag("last_at").over(in_time), F.col("first_at"))
-    begins = pause.isNull() | (pause >= PAUSE_S * MICROS_PER_SECOND)
-    slots = (
-        visits.groupBy(*_SLOT)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("beginning", F.when(begins, F.col("first_at")))
-        .select(*_SLOT, F.max("beginning").over(in_time).alias("first_at"))
-    )
+def _sessions_of(visits: DataFrame, slots: DataFrame) -> DataFrame:
+    """The sessions that these slots make up. Files of visits before all of them are skipped."""
+    recent = visits.where(F.col("slot") >= slots.agg(F.min("slot")).scalar())
     return (
-        lookup(visits.drop("first_at"), materialize(slots, "slots"), _SLOT, "inner")
+        lookup(recent.drop("first_at"), slots, _SLOT, "inner")
         .groupBy("cluster", "first_at")
         .agg(
             F.max("last_at").alias("last_at"),

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from tallyrun import schemas
 from tallyrun.sources.tables import table_path
 
+# The JVM interprets a longer method, however often it runs.
+JIT_LIMIT_BYTES = 8000
+
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
@@ -71,6 +74,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_method_bytes(frame: DataFrame) -> int:
+    """The size of the longest method that Spark generates for a plan that is not adaptive."""
+    stages = frame._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(place)._3().maxMethodCodeSize() for place in range(stages.size()))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     doubles = [math.inf if math.isnan(x) else x for x in row if isinstance(x, float)]

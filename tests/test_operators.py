@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyrun.functions.money import CENT_PARTS
+from tallyrun.operators import ordering
 from tallyrun.operators.batches import batch_ends
 from tallyrun.operators.joins import lookup
 from tallyrun.operators.layout import partition_profiles, repeat_rows
@@ -13,9 +15,11 @@ from tallyrun.operators.newest import newest_per_key
 from tallyrun.operators.ordering import with_rank, with_running_totals
 from tallyrun.operators.sampling import nested_samples
 from tallyrun.operators.top_ranked import count_top_ranked, top_ranked
+from tallyrun.sales.rows import kept_rows
 from tallyrun.session import sibling_session
+from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import materialize
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import JIT_LIMIT_BYTES, assert_same_rows, longest_method_bytes, plan_of
 
 N_ROWS = 12_000
 
@@ -70,9 +74,17 @@ def test_running_totals_equal_a_plain_window(spark, group_by):
 def test_rank_spreads_a_hot_group_and_its_ties(unadaptive):
     ranked = with_rank(skewed(unadaptive), "rank", ["value"], ["grp"]).where("rank > 0")
     assert "Window" in plan_of(ranked) and "SinglePartition" not in plan_of(ranked)
+    assert "Exchange hashpartitioning(_slice" not in plan_of(ranked)
     assert largest_share(ranked) < 0.25
 
 
+def test_the_search_among_the_most_cuts_stays_small_enough_to_be_compiled(unadaptive, tiny_dir):
+    kept = kept_rows(read_table(unadaptive, tiny_dir, "shop_transactions"))
+    keyed = kept.withColumn("_key", F.struct("category", "revenue", *CENT_PARTS))
+    cuts = [keyed.first()["_key"]] * ordering.MAX_SLICES
+    assert longest_method_bytes(ordering._with_slice(keyed, cuts)) < JIT_LIMIT_BYTES
+
+
 def test_top_ranked_equals_a_plain_window(spark):
     rows = skewed(spark)
     plain = F.rank().over(Window.partitionBy("grp").orderBy(F.desc("value")))
