@@ -21,10 +21,14 @@ QUICK_OPTIONS = ExecutionOptions(cache_prefilter=True, broadcast=True, aqe=True)
 
 def revenue_report_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Export the transactions as CSV and run the timed report job on them; returns its report."""
-    root = folder or new_folder(spark, "report")
-    datasets.write_input(use_all_cores(read_table(spark, data_dir, "shop_transactions")), root)
-    category_meta = read_table(spark, data_dir, "category_meta")
-    run = report.run_report(spark, root, options=QUICK_OPTIONS, category_meta=category_meta)
+    transactions = use_all_cores(read_table(spark, data_dir, "shop_transactions"))
+    run = report.run_report(
+        spark,
+        folder or new_folder(spark, "report"),
+        options=QUICK_OPTIONS,
+        category_meta=read_table(spark, data_dir, "category_meta"),
+        source=report.Source(datasets.write_input(transactions, new_folder(spark, "csv"))),
+    )
     return run.report(spark)
 
 

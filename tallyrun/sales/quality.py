@@ -11,9 +11,9 @@ from tallyrun.functions.money import float_revenue_cents, revenue_cents, to_amou
 from tallyrun.functions.numbers import divide_down, in_units
 from tallyrun.operators.joins import lookup
 from tallyrun.plans import steps
-from tallyrun.sales.rankings import top_rows_per_market
+from tallyrun.sales.rankings import contenders, top_rows_per_market
 from tallyrun.sales.report import MARKET, sums_by
-from tallyrun.sales.rows import enrich, is_complete, is_discounted, is_usable, kept_rows
+from tallyrun.sales.rows import enrich, is_complete, is_discounted, is_usable, with_features
 from tallyrun.sources import catalog
 from tallyrun.sources.workspace import materialize
 
@@ -41,13 +41,17 @@ def missing_value_counts(transactions: DataFrame) -> DataFrame:
 def rows_per_step(transactions: DataFrame, category_meta: DataFrame) -> DataFrame:
     """How many rows leave each of the report job's seven steps, from two scans."""
     is_kept = F.col("is_kept")
-    tallies = materialize(
-        transactions.withColumn("is_complete", is_complete())
+    marked = (
+        with_features(transactions)
+        .withColumn("is_complete", is_complete())
         .withColumn("is_kept", F.col("is_complete") & is_discounted())
-        .groupBy("is_complete", "is_kept", *(F.when(is_kept, F.col(k)).alias(k) for k in MARKET))
-        .count(),
-        "step-tallies",
     )
+    market = (F.when(is_kept, F.col(name)).alias(name) for name in MARKET)
+    tallies = marked.groupBy("is_complete", "is_kept", *market).agg(
+        F.count("*").alias("count"), F.max("revenue").alias("revenue")
+    )
+    tallies = materialize(tallies, "step-tallies")
+    leading = contenders(marked.where(is_kept), rivals=tallies.where(is_kept))
     markets = enrich(tallies.where(is_kept), category_meta)
     contributions = {
         steps.LOAD: tallies.select("count"),
@@ -55,7 +59,7 @@ def rows_per_step(transactions: DataFrame, category_meta: DataFrame) -> DataFram
         steps.FILTER: tallies.where(is_kept).select("count"),
         steps.JOIN: markets.select("count"),
         steps.GROUP: markets.select(F.lit(1)),
-        steps.RANK: top_rows_per_market(kept_rows(transactions)).select("top_rows"),
+        steps.RANK: top_rows_per_market(leading).select("top_rows"),
         steps.WRITE: markets.select(F.lit(1)),
     }
     counts = [

@@ -70,7 +70,7 @@ def category_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_three_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest-revenue discounted transactions of each category, ties included."""
-    return rankings.top_per_category(_kept(spark, data_dir))
+    return rankings.top_per_category(rankings.contenders(_kept(spark, data_dir)))
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:

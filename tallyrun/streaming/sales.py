@@ -1,10 +1,8 @@
 """Sales reports on a stream of transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrun.operators.joins import lookup
 from tallyrun.sales import rankings, report, rows
 from tallyrun.schemas import DOUBLE, INT, TRANSACTION, TRANSACTION_COLUMNS, record
 from tallyrun.sources.workspace import scratch_scope
@@ -44,11 +42,7 @@ class LiveTopTransactions(LiveTable):
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
         leaders = self.table.read()
-        last_place = F.when(F.count("*") >= rankings.TOP_RANKS, F.min("revenue"))
-        hurdles = leaders.groupBy("category").agg(last_place.alias("hurdle"))
         candidates = rows.kept_rows(updates.union(leaders.select(*TRANSACTION_COLUMNS)))
-        contenders = lookup(candidates, hurdles, ["category"]).where(
-            F.col("hurdle").isNull() | (F.col("revenue") >= F.col("hurdle"))
-        )
         with scratch_scope(updates.sparkSession):
+            contenders = rankings.contenders(candidates, rivals=leaders)
             self.table.replace(rankings.top_per_category(contenders), batch_id)

@@ -13,6 +13,7 @@ from tallyrun.sales import baskets, estimates, queries, rankings, report, rows
 from tallyrun.sales.sql import KEPT
 from tallyrun.session import sibling_session
 from tallyrun.sources.catalog import standard_category_meta
+from tallyrun.sources.tables import read_table
 from tests.compare import assert_is_quantile, assert_same_rows, plan_of, sql_rows
 
 PURCHASES = [
@@ -52,6 +53,16 @@ def test_tied_transactions_share_a_rank_and_leave_a_gap(kept):
     assert {row.user_id for row in rankings.top_per_category(kept).collect()} == {1, 5, 6, 4, 8, 11}
 
 
+@pytest.mark.parametrize("n", [1, 3, 40])
+def test_ranking_only_the_contenders_gives_the_same_top(spark, odd_dir, n):
+    kept = rows.kept_rows(read_table(spark, odd_dir, "shop_transactions"))
+    contenders = rankings.contenders(kept, n)
+    assert_same_rows(
+        rankings.top_per_category(contenders, n), rankings.top_per_category(kept, n).collect()
+    )
+    assert contenders.count() < kept.count()
+
+
 def test_the_report_filters_in_the_scan_and_sums_before_it_joins(spark, tiny_dir):
     plan = plan_of(queries.revenue_report(spark, tiny_dir))
     assert "GreaterThan(discount,0.1)" in plan and plan.count("shop_transactions") == 1
