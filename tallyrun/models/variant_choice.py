@@ -122,39 +122,42 @@ def shortlist(cells: DataFrame, variants: Sequence[Variant], slack_percent: int
 
 
 def recommend(cells: DataFrame, clusters: DataFrame) -> DataFrame:
-    """For each setup with a baseline, the variant that did best on the other clusters.
+    """For each setup with a baseline, the variant that did best on other clusters like its own.
 
-    A variant's expected gain is its mean log speedup at that size on other clusters with as many
-    data nodes, drawn towards its mean on all others. The sums are integers, so a cluster's own
-    result can be taken out of them without leaving a trace.
+    A cluster has three sets of peers: those with as many data nodes, with as much memory on each,
+    and with about as slow a baseline. A variant's expected gain is its log speedup at that size
+    averaged over the three, each drawn towards its mean on all other clusters. The sums are
+    integers, so a cluster's own result can be taken out of them without leaving a trace.
     """
-    nodes = clusters.select(F.col("cluster_tag").alias("cluster"), "datanodes")
+    traits = F.array("datanodes", "datanode_mem_mb", F.rint(F.log2("baseline_s")).cast("int"))
     candidates = materialize(
         with_speedup(timed(cells))
         .where(F.col("baseline_s").isNotNull())
-        .join(nodes, "cluster", "left")
-        .fillna(0, ["datanodes"])
+        .join(clusters.withColumnRenamed("cluster_tag", "cluster"), "cluster", "left")
         .withColumn("gain", in_units(F.log("speedup"), _LOG_UNITS))
-        .select(*SETUP, "variant", "datanodes", "total_s", "gain"),
+        .select(*SETUP, "variant", "total_s", "gain", F.posexplode(traits).alias("trait", "level"))
+        .fillna(0, ["level"]),
         "candidates",
     )
-    kind = ("size", "variant", "datanodes")
-    any_nodes = Window.partitionBy("size", "variant")
+    peers = ("size", "variant", "trait", "level")
+    any_level = Window.partitionBy("size", "variant", "trait")
     experience = (
-        candidates.groupBy(*kind)
+        candidates.groupBy(*peers)
         .agg(F.count("*").alias("alike"), F.sum("gain").alias("alike_gain"))
-        .withColumn("all", F.sum("alike").over(any_nodes))
-        .withColumn("all_gain", F.sum("alike_gain").over(any_nodes))
+        .withColumn("all", F.sum("alike").over(any_level))
+        .withColumn("all_gain", F.sum("alike_gain").over(any_level))
     )
 
     def mean_of_others(group: str, prior: Column, prior_weight: int) -> Column:
         gains = F.col(f"{group}_gain") - F.col("gain") + prior * prior_weight
         return gains / (F.col(group) - 1 + prior_weight)
 
-    expected = mean_of_others("alike", mean_of_others("all", F.lit(0), 1), _PRIOR_CLUSTERS)
-    choice = F.min(F.struct(-expected, "variant", "total_s"))
+    among_peers = mean_of_others("alike", mean_of_others("all", F.lit(0), 1), _PRIOR_CLUSTERS)
+    choice = F.min(F.struct(-F.col("expected"), "variant", "total_s"))
     return (
-        lookup(candidates, materialize(experience, "experience"), kind, "inner")
+        lookup(candidates, materialize(experience, "experience"), peers, "inner")
+        .groupBy(*SETUP, "variant", "total_s")
+        .agg(F.sum(F.rint(among_peers)).alias("expected"))
         .groupBy(*SETUP)
         .agg(
             choice["variant"].alias("recommended"),
