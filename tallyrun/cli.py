@@ -9,7 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrun.jobs import compare, datasets, experiment, report
+from tallyrun.jobs import archive, compare, datasets, experiment, report
 from tallyrun.plans.options import ExecutionOptions, flag
 from tallyrun.plans.sizes import LARGEST_SIZE, SIZE_ROWS, scaled_sizes
 from tallyrun.session import build_session
@@ -65,8 +65,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     matrix.add_argument("--largest-rows", type=int, default=SIZE_ROWS[LARGEST_SIZE])
     matrix.add_argument("--resume", action="store_true", help="skip the runs that are in the log")
 
-    comparison = command("compare", _compare)
-    comparison.add_argument("--results", help="results files to read instead of the root's run log")
+    comparison, archival = command("compare", _compare), command("archive", _archive)
+    archival.add_argument("data_dir", help="the data folder to make")
+    for reader in (comparison, archival):
+        reader.add_argument("--results", help="results files to read instead of the root's run log")
 
     query = command("query", _query, folder="data_dir")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
@@ -134,13 +136,22 @@ def _experiment(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Write the comparison tables from the run log, and show the start of the summary."""
-    results = read_results_files(spark, arguments.results or f"{arguments.root}/{report.RUN_LOG}")
-    cells = compare.compare_runs(results, f"{arguments.root}/{compare.TABLES}")
+    """Write the comparison tables from the run log, and show the first speedups."""
+    cells = compare.compare_runs(_results(spark, arguments), f"{arguments.root}/{compare.TABLES}")
     summary = cells.select("experiment", "total_s", "peak_ram_mb", "speedup").orderBy("experiment")
     summary.show(SHOWN_ROWS, truncate=False)
 
 
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Turn the input and the run log of a storage root into a data folder for queries."""
+    transactions = formats.read_transactions(spark, f"{arguments.root}/{report.INPUT}")
+    archive.write_data_folder(transactions, _results(spark, arguments), arguments.data_dir)
+
+
+def _results(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return read_results_files(spark, arguments.results or f"{arguments.root}/{report.RUN_LOG}")
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     stored_in = {"folder": arguments.store} if arguments.store else {}

@@ -6,6 +6,7 @@ A job keeps its tables in ``folder``, where the next run goes on; by default it
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrun.operators.batches import REPLAY_BATCHES
+from tallyrun.sources.formats import write_files
 from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import new_folder
 from tallyrun.uploads import checks
@@ -37,10 +38,11 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, folder: str = "") -> Data
 
 
 def dataset_publish_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Publish the newest whole upload of each path; returns the published lines."""
+    """Publish each path's newest whole upload and list the paths to resend; returns the lines."""
     folder = folder or new_folder(spark, "published")
     datasets = PublishedDatasets(spark, folder)
     datasets.publish(*_uploads_and_lines(spark, data_dir))
+    write_files(datasets.to_send_again(), folder, "send_again")
     return datasets.lines()
 
 

@@ -211,12 +211,13 @@ def test_both_export_layouts_hold_all_kept_rows(spark, data_dir):
     assert not n_rows or even.max_file_rows - even.min_file_rows <= 8
 
 
-def test_the_command_line_generates_reports_and_compares(spark, tmp_path, capsys):
+def test_the_command_line_generates_reports_compares_and_archives(spark, tmp_path, capsys):
     variant = STANDARD_VARIANTS[9]
     for command, *arguments in (
         ["generate", "--rows", "50"],
         ["report", "--label", f"1M_1dn_{variant.name}", *variant.options.flags().split()],
         ["compare"],
+        ["archive", f"{tmp_path}/archived"],
     ):
         parsed = cli.parse_arguments([command, str(tmp_path), *arguments])
         parsed.run(spark, parsed)
@@ -224,6 +225,13 @@ def test_the_command_line_generates_reports_and_compares(spark, tmp_path, capsys
     assert "1M_1dn_all_repart" in capsys.readouterr().out
     assert len(list((tmp_path / compare.TABLES).iterdir())) == 8
 
+    def archived(query):
+        return cli.named_queries()[query](spark, f"{tmp_path}/archived").collect()
+
+    assert archived("run_entry_audit") == archived("transaction_domain_check") == []
+    assert sum(row.n_done for row in archived("matrix_resume_points")) == 1
+    assert {row.complete_rows for row in archived("load_quality_counters")} == {50}
+
 
 def test_the_command_line_runs_a_query_by_name(spark, tiny_dir, tmp_path):
     parsed = cli.parse_arguments(["query", tiny_dir, "step_row_counts", "--output", str(tmp_path)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrun.sources.tables import read_table
-from tallyrun.uploads import sql
+from tallyrun.uploads import queries, sql
 from tallyrun.uploads.incremental import UploadRevenue
 from tallyrun.uploads.ingest import IngestedLines
 from tallyrun.uploads.publish import PublishedDatasets
@@ -61,6 +61,13 @@ def test_publishing_in_parts_after_a_stop_and_again_gives_the_same_table(
     )
 
 
+def test_the_publishing_job_writes_the_paths_to_send_again(spark, odd_dir, tmp_path):
+    queries.dataset_publish_job(spark, odd_dir, str(tmp_path))
+    listed = spark.read.csv(f"{tmp_path}/send_again", header=True).collect()
+    counts = {row.target_path: (row.declared_rows, row.loaded_rows) for row in listed}
+    assert counts["/lost"] == ("5", "0") and "/odd" not in counts
+
+
 def test_the_incremental_report_does_not_depend_on_batches_or_stops(
     spark, odd_dir, uploads, lines, tmp_path
 ):
