@@ -65,12 +65,6 @@ def cent_parts(cents: Column) -> dict[str, Column]:
     return dict(zip(CENT_PARTS, (high, low)))
 
 
-def row_amount() -> Column:
-    """The ``CENT_PARTS`` of a row as a double in currency units."""
-    high, low = map(F.col, CENT_PARTS)
-    return (high * float(_MILLION) + low) / 100
-
-
 def total_cents(where: Column | bool = True) -> Column:
     """The aggregate that adds up ``CENT_PARTS`` to exact cents, over all rows or only some."""
     high, low = (F.sum(F.when(F.lit(where), F.col(name))) for name in CENT_PARTS)
@@ -78,8 +72,11 @@ def total_cents(where: Column | bool = True) -> Column:
 
 
 def to_amount(cents: Column | str) -> Column:
-    """Whole cents as a double in currency units."""
-    return (F.col(cents) if isinstance(cents, str) else cents).cast("double") / 100
+    """Whole cents as the nearest double in currency units."""
+    cents = F.col(cents) if isinstance(cents, str) else cents
+    narrow = cents.try_cast("long")
+    is_exact = narrow.between(-_SURELY_EXACT_DOUBLE, _SURELY_EXACT_DOUBLE)
+    return F.when(is_exact, narrow / 100).otherwise((cents / 100).cast("double"))
 
 
 def price_bucket(bounds: tuple[float, float] = PRICE_BUCKET_BOUNDS) -> Column:

@@ -42,12 +42,12 @@ def with_features(transactions: DataFrame, exact: bool = True) -> DataFrame:
     some rows that fall on half a cent off by one.
     """
     cents = money.revenue_cents() if exact else money.float_revenue_cents()
-    return (
-        transactions.withColumn("_cents", cents)
-        .withColumns(money.cent_parts(F.col("_cents")))
-        .withColumns({"revenue": money.row_amount(), "price_bucket": money.price_bucket()})
-        .drop("_cents")
-    )
+    features = {
+        "revenue": money.to_amount("_cents"),
+        "price_bucket": money.price_bucket(),
+        **money.cent_parts(F.col("_cents")),
+    }
+    return transactions.withColumn("_cents", cents).withColumns(features).drop("_cents")
 
 
 def kept_rows(transactions: DataFrame, min_discount: float = MIN_DISCOUNT) -> DataFrame:

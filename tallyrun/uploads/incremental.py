@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.money import CENTS_SUM, to_amount
 from tallyrun.operators.batches import batch_ends
-from tallyrun.operators.newest import newest_per_key
 from tallyrun.sales.report import MARKET, sums_by
 from tallyrun.sales.rows import enrich, kept_rows
 from tallyrun.schemas import LONG, STRING, TIMESTAMP, record

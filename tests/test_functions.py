@@ -11,6 +11,7 @@ from tallyrun import schemas
 from tallyrun.functions import money, times
 from tallyrun.functions.labels import label_parts
 from tallyrun.functions.numbers import divide_rounded
+from tallyrun.sales.rows import with_features
 from tallyrun.uploads.lines import parse_lines
 
 PRICED = "price double, quantity int, discount double"
@@ -33,6 +34,26 @@ def test_revenue_is_exact_over_the_whole_range_of_its_inputs(spark):
     rows = spark.createDataFrame([(float(p), q, float(d)) for p, q, d in cases], PRICED)
     assert [cents for (cents,) in rows.select(money.revenue_cents()).collect()] == expected
 
+    featured = with_features(rows)
+    assert [row.revenue for row in featured.collect()] == [int(cents) / 100 for cents in expected]
+    assert featured.agg(money.total_cents()).first()[0] == sum(map(int, expected))
+    in_order = featured.orderBy(*money.CENT_PARTS).select(money.revenue_cents()).collect()
+    assert [cents for (cents,) in in_order] == sorted(expected)
+
+
+def test_float_revenue_rounds_the_text_of_the_product(spark):
+    rng = random.Random(2)
+    cases = [
+        (rng.randrange(10 ** rng.randint(1, 12)) / 100, rng.randint(-20, 20), n % 20 / 20)
+        for n in range(5000)
+    ]
+    expected = [
+        (Decimal(repr(price * quantity * (1 - discount))) * 100).quantize(1, ROUND_HALF_UP)
+        for price, quantity, discount in cases
+    ]
+    computed = spark.createDataFrame(cases, PRICED).select(money.float_revenue_cents())
+    assert [cents for (cents,) in computed.collect()] == expected
+
 
 def test_float_revenue_loses_a_half_cent_that_exact_revenue_keeps(spark):
     rows = spark.createDataFrame([(1.15, 1, 0.3)], PRICED)
