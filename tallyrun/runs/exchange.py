@@ -1,6 +1,6 @@
 """Moving run entries between JSON results files and tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyrun.functions.labels import label_parts
@@ -20,7 +20,7 @@ def load_files(run_files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     """
     rows = results_files.file_rows(use_all_cores(run_files))
     path = f"{folder}/file_rows"
-    rows.write.parquet(path, mode="overwrite", partitionBy="readable")
+    _replacing(rows, "readable").parquet(path)
     stored = run_files.sparkSession.read.schema(rows.schema).parquet(path)
     return results_files.entries_of(stored), results_files.unreadable_of(stored)
 
@@ -79,5 +79,11 @@ def export_files(cluster_files: DataFrame, folder: str) -> str:
     named = cluster_files.select(file_name_column(F.col("cluster")).alias("cluster"), "json_text")
     # The cost is in creating the files, so they are spread however few their bytes are.
     spread = named.repartition(shuffle_partitions(named.sparkSession), "cluster")
-    spread.write.mode("overwrite").partitionBy("cluster").text(path)
+    _replacing(spread, "cluster").text(path)
     return path
+
+
+def _replacing(rows: DataFrame, partition_by: str) -> DataFrameWriter:
+    """A writer that replaces all earlier partitions, whatever the session's overwrite mode."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(partition_by)

@@ -5,9 +5,9 @@ the baskets of its buyers as arrays, counts its partners in the task and keeps o
 can still be among its best. Three things keep this even when users or products are very busy:
 
 * Baskets are cut into chunks, so no row or group grows with a user.
-* A product is not sent the largest of its buyers' baskets if that needs several chunks. A partner
-  must share two buyers, so it shows up in another basket anyway, and the left-out one is only
-  probed for the few partners that remain. A user who bought everything thus costs linear work.
+* The baskets of the few busiest users are not sent at all. Each product has a bit for each of them
+  instead, which is added to the counts afterwards. Partners through those users alone depend only
+  on the bits, and are found once per pattern. Users who bought everything thus cost linear work.
 * A product with too many baskets for one task is counted in shards, which are added up after.
 """
 
@@ -28,8 +28,10 @@ from tallyrun.sources.workspace import materialize
 MIN_SHARED_BUYERS = 2
 CHUNK_PRODUCTS = 256
 SHARD_ITEMS = 2_000_000
+BUSIEST_USERS = 10
 
 _COUNTS = record(product_id=LONG, other_product_id=LONG, seen=LONG)
+_PATTERN_PARTNER = record(bits=LONG, other_product_id=LONG)
 
 
 def top_partners(
@@ -39,27 +41,25 @@ def top_partners(
     shard_items: int = SHARD_ITEMS,
 ) -> DataFrame:
     """Per product, the ``n`` others with the most shared buyers; ties go to the lowest id."""
-    baskets = materialize(_chunked_baskets(complete, chunk_products), "baskets")
+    baskets = _with_bits(materialize(_chunked_baskets(complete, chunk_products), "baskets"))
     products = materialize(_plan_products(baskets, shard_items), "products")
     seen = (
-        _baskets_per_product(baskets, products)
+        _baskets_per_product(baskets.where(F.col("bit") == 0), products)
         .repartition(shuffle_partitions(complete.sparkSession), "product_id", "shard")
         .sortWithinPartitions("product_id", "shard")
         .mapInArrow(partial(_count_partners, n=n), _COUNTS)
+        .union(_partners_by_bits(products, n))
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("seen").alias("seen"))
     )
     contenders = lookup(materialize(seen, "partners"), products, ["product_id"], "inner")
-    left_out = baskets.where(_is_large()).select(
-        F.col("user_id").alias("left_out_user"),
-        F.explode("basket").alias("other_product_id"),
-        F.lit(1).alias("probed"),
-    )
+    others = products.select("product_id", "bits").toDF("other_product_id", "other_bits")
+    shared_bits = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
     shared = F.col("shared_buyers")
     best_first = Window.partitionBy("product_id").orderBy(shared.desc(), "other_product_id")
     return (
-        lookup(contenders, materialize(left_out, "left-out"), ["left_out_user", "other_product_id"])
-        .withColumn("shared_buyers", F.col("seen") + F.coalesce("probed", F.lit(0)))
+        lookup(contenders, others, ["other_product_id"], "inner")
+        .withColumn("shared_buyers", F.col("seen") + shared_bits)
         .where(shared >= MIN_SHARED_BUYERS)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
@@ -88,35 +88,65 @@ def _chunked_baskets(complete: DataFrame, chunk_products: int) -> DataFrame:
     )
 
 
+def _with_bits(baskets: DataFrame) -> DataFrame:
+    """Add ``bit``: a power of two for each of the busiest users with large baskets, else 0."""
+    large = baskets.where(_is_large()).select("user_id", "basket_size").distinct()
+    busiest = large.orderBy(F.desc("basket_size"), "user_id").take(BUSIEST_USERS)
+    bits = (F.when(F.col("user_id") == row.user_id, 2**place) for place, row in enumerate(busiest))
+    return baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
+
+
 def _plan_products(baskets: DataFrame, shard_items: int) -> DataFrame:
-    """Per product: its buyers, the user whose basket it is not sent, and its number of shards."""
-    large_size = F.when(_is_large(), F.col("basket_size"))
-    items = F.sum("basket_size") - F.coalesce(F.max(large_size), F.lit(0))
+    """Per product: its buyers, the bits of the busiest among them, and its number of shards."""
+    items = F.sum(F.when(F.col("bit") == 0, F.col("basket_size")))
     return (
         baskets.withColumn("product_id", F.explode("basket"))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("buyers"),
-            F.max_by("user_id", large_size).alias("left_out_user"),
+            F.bit_or("bit").alias("bits"),
             F.greatest(divide_up(items, shard_items), F.lit(1)).alias("shards"),
         )
     )
 
 
+def _partners_by_bits(products: DataFrame, n: int) -> DataFrame:
+    """Each product's best partners by shared bits alone, as counts of zero.
+
+    Only the ``n + 1`` lowest ids of a pattern can be among them, one being the product itself.
+    That leaves a few thousand rows to compare, however many products there are.
+    """
+    with_bits = products.where(F.bit_count("bits") >= MIN_SHARED_BUYERS)
+    place = F.row_number().over(Window.partitionBy("bits").orderBy("product_id"))
+    lowest = with_bits.withColumn("place", place).where(F.col("place") <= n + 1)
+
+    def best_per_pattern(table: pa.Table) -> pa.Table:
+        by_id = table.sort_by("product_id")
+        ids, bits = by_id["product_id"].to_numpy(), by_id["bits"].to_numpy()
+        n_bits = np.array([pattern.bit_count() for pattern in range(2**BUSIEST_USERS)])
+        patterns = np.unique(bits)
+        best = ids[np.argsort(-n_bits[patterns[:, None] & bits], kind="stable")[:, : n + 1]]
+        return pa.table([patterns.repeat(best.shape[1]), best.ravel()], _PATTERN_PARTNER.names)
+
+    best = F.broadcast(lowest.groupBy().applyInArrow(best_per_pattern, _PATTERN_PARTNER))
+    return (
+        with_bits.join(best, "bits")
+        .where(F.col("product_id") != F.col("other_product_id"))
+        .select("product_id", "other_product_id", F.lit(0))
+    )
+
+
 def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """One row per purchase and chunk of that buyer's basket.
 
-    ``slack`` is how far a count may still rise after the task: by one for a left-out basket, and
-    by any amount if other shards count the product too.
+    ``slack`` is how far a count may still rise after the task: by the product's bits, and by any
+    amount if other shards count the product too.
     """
 
     def purchases(in_baskets: DataFrame) -> DataFrame:
         bought = in_baskets.withColumn("product_id", F.explode("basket"))
-        return (
-            lookup(bought, products, ["product_id"], "inner")
-            .where(F.col("buyers") >= MIN_SHARED_BUYERS)
-            .where(~F.col("user_id").eqNullSafe(F.col("left_out_user")))
-        )
+        shareable = products.where(F.col("buyers") >= MIN_SHARED_BUYERS)
+        return lookup(bought, shareable, ["product_id"], "inner")
 
     large = baskets.where(_is_large())
     with_all_chunks = (
@@ -125,11 +155,10 @@ def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .join(large.select("user_id", "chunk", "basket").hint("merge"), ["user_id", "chunk"])
     )
-    has_left_out = F.col("left_out_user").isNotNull().cast("long")
     return with_all_chunks.unionByName(purchases(baskets.where(~_is_large()))).select(
         "product_id",
         F.pmod(F.xxhash64("user_id"), "shards").alias("shard"),
-        F.when(F.col("shards") > 1, F.col("buyers")).otherwise(has_left_out).alias("slack"),
+        F.when(F.col("shards") > 1, F.col("buyers")).otherwise(F.bit_count("bits")).alias("slack"),
         "basket",
     )
 

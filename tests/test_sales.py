@@ -77,22 +77,43 @@ def test_layouts_spread_the_same_rows(spark, sample_dir):
     assert profile.max()["repartition"] - profile.min()["repartition"] <= 8
 
 
-@pytest.mark.parametrize(("chunk_products", "shard_items"), [(256, 10**6), (4, 10**6), (3, 40)])
-def test_top_partners_equal_counting_every_pair(spark, chunk_products, shard_items):
-    rng = random.Random(3)
-    owned = {user: {0, *rng.sample(range(-5, 60), rng.randrange(6))} for user in range(80)}
-    owned |= {-1: set(range(-5, 70)), -2: set(range(30, 68)), -3: {99}}
+def partners_by_hand(owned):
     shared = Counter(pair for basket in owned.values() for pair in permutations(basket, 2))
-    expected = []
     for product, buyers in Counter(p for basket in owned.values() for p in basket).items():
         partners = sorted((-n, q) for (p, q), n in shared.items() if p == product and n >= 2)
         for place, (negated, other) in enumerate(partners[:3], start=1):
-            expected.append((product, other, place, -negated, -negated / buyers))
+            yield product, other, place, -negated, -negated / buyers
 
-    small_batches = sibling_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+
+def bought_twice(spark, owned):
     purchases = [(user, product) for user, basket in owned.items() for product in basket] * 2
-    frame = small_batches.createDataFrame(purchases, "user_id long, product_id long")
-    assert_same_rows(baskets.top_partners(frame, 3, chunk_products, shard_items), expected)
+    return spark.createDataFrame(purchases, "user_id long, product_id long")
+
+
+@pytest.mark.parametrize(("chunk_products", "shard_items"), [(256, 10**6), (4, 10**6), (3, 40)])
+def test_top_partners_equal_counting_every_pair(spark, chunk_products, shard_items):
+    rng = random.Random(3)
+    owned = {user: {0, *rng.sample(range(-5, 60), rng.randrange(6))} for user in range(80)}
+    owned |= {-1: set(range(-5, 70)), -2: set(range(30, 68)), -3: {99}}
+    small_batches = sibling_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    found = baskets.top_partners(bought_twice(small_batches, owned), 3, chunk_products, shard_items)
+    assert_same_rows(found, partners_by_hand(owned))
+
+
+@pytest.mark.parametrize("n_busy", [3, baskets.BUSIEST_USERS + 2])
+def test_partners_through_busy_users_equal_counting_every_pair(spark, n_busy):
+    rng = random.Random(n_busy)
+    sizes = [rng.randrange(40, 150) for _ in range(n_busy)] + [rng.randrange(9) for _ in range(300)]
+    owned = {user: rng.sample(range(200), size) for user, size in enumerate(sizes)}
+    found = baskets.top_partners(bought_twice(spark, owned), chunk_products=16)
+    assert_same_rows(found, partners_by_hand(owned))
+
+
+def test_several_users_who_bought_everything_are_not_paired_out(spark):
+    everything = spark.range(300_000).selectExpr("id % 3 AS user_id", "id div 3 AS product_id")
+    partners = baskets.top_partners(everything).where("product_id > 2")
+    tally = partners.groupBy("place", "other_product_id", "shared_buyers").count()
+    assert_same_rows(tally, [(other + 1, other, 3, 99_997) for other in range(3)])
 
 
 def test_a_user_who_bought_everything_is_not_paired_out(spark):
