@@ -20,6 +20,7 @@ from tallyrun.sources.workspace import scratch_scope
 QUERY_PACKAGES = ("jobs", "sales", "uploads", "plans", "runs", "streaming", "models")
 FILE_FORMATS = ("csv", "parquet", "orc", "json")
 SHOWN_ROWS = 100
+WARM_UP_RUNS = 6
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -64,6 +65,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     matrix.add_argument("cluster_tag", help="the name of this cluster in run labels")
     matrix.add_argument("--largest-rows", type=int, default=SIZE_ROWS[LARGEST_SIZE])
     matrix.add_argument("--resume", action="store_true", help="skip the runs that are in the log")
+    for timed in (sweep, matrix):
+        timed.add_argument(
+            "--warm-up", type=int, default=WARM_UP_RUNS, metavar="N", help="unlogged runs first"
+        )
 
     comparison, archival = command("compare", _compare), command("archive", _archive)
     archival.add_argument("data_dir", help="the data folder to make")
@@ -78,6 +83,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
 
     arguments = parser.parse_args(argv)
+    if arguments.run is _report:
+        try:
+            _options(arguments).check()
+        except ValueError as conflict:
+            timed_report.error(str(conflict))
     if getattr(arguments, "store", None) and not _stores_tables(named_queries()[arguments.name]):
         query.error(f"{arguments.name} keeps no tables, so it takes no --store")
     return arguments
@@ -92,6 +102,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.run(spark, arguments)
 
 
+def _options(arguments: argparse.Namespace) -> ExecutionOptions:
+    chosen = {option.name: getattr(arguments, option.name) for option in fields(ExecutionOptions)}
+    return ExecutionOptions(**chosen)
+
+
 def _stores_tables(query: Callable) -> bool:
     return "folder" in inspect.signature(query).parameters
 
@@ -111,13 +126,13 @@ def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the timed revenue report once and record the run."""
-    chosen = {option.name: getattr(arguments, option.name) for option in fields(ExecutionOptions)}
-    run = report.run_report(spark, arguments.root, arguments.label, ExecutionOptions(**chosen))
+    run = report.run_report(spark, arguments.root, arguments.label, _options(arguments))
     run.report(spark).show(SHOWN_ROWS)
 
 
 def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the timed report under the twelve standard variants, and check that they agree."""
+    experiment.warm_up(spark, arguments.warm_up)
     runs = experiment.run_sweep(spark, arguments.root, label_prefix=arguments.label_prefix)
     disputed = experiment.disagreements(experiment.sweep_results(spark, runs), len(runs))
     if not disputed.isEmpty():
@@ -128,6 +143,7 @@ def _sweep(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _experiment(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Sweep the variants over synthetic data of three sizes, and compare the runs."""
+    experiment.warm_up(spark, arguments.warm_up)
     sizes = scaled_sizes(arguments.largest_rows)
     runs = experiment.run_experiment(
         spark, arguments.root, arguments.cluster_tag, sizes, resume=arguments.resume

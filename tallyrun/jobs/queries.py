@@ -50,6 +50,7 @@ def experiment_matrix_job(
 ) -> DataFrame:
     """The whole experiment on one cluster, its largest size as large as the transaction table."""
     folder = folder or new_folder(spark, "experiment")
+    experiment.warm_up(spark, n_runs=1)
     return experiment.run_experiment(
         spark,
         folder,

@@ -17,8 +17,10 @@ from tallyrun.runs import exchange
 from tallyrun.runs import sql as runs_sql
 from tallyrun.sales.sql import COLUMNS, KEPT
 from tallyrun.sources import formats
+from tallyrun.sources.files import count_matches
 from tallyrun.sources.results_files import read_results_files, save_entry
 from tallyrun.sources.tables import read_table
+from tallyrun.sources.workspace import shared_folder
 from tallyrun.uploads.ingest import IngestedLines
 from tallyrun.uploads.sql import INGESTED_LINES
 from tests import odd_tables
@@ -110,6 +112,15 @@ def test_a_sweep_stops_at_a_refused_variant_and_keeps_the_finished_runs(spark, r
     assert [entry["experiment"] for entry in logged_entries(root)] == ["baseline"]
 
 
+def test_a_warm_up_leaves_nothing_behind(spark):
+    def warm_up_folders():
+        return count_matches(spark, f"{shared_folder(spark)}/tallyrun/warm-up-*")
+
+    before = warm_up_folders()
+    experiment.warm_up(spark, n_runs=1)
+    assert warm_up_folders() == before and holds_no_data(spark)
+
+
 def test_a_run_on_a_cut_off_input_fails(spark, root):
     source = report.Source(f"{root}/{report.INPUT}", expected_rows=401)
     with pytest.raises(report.IncompleteInputError, match="400 rows instead of 401"):
@@ -233,6 +244,12 @@ def test_the_command_line_generates_reports_compares_and_archives(spark, tmp_pat
     assert {row.complete_rows for row in archived("load_quality_counters")} == {50}
 
 
+def test_the_command_line_refuses_conflicting_options_before_it_starts(capsys):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["report", "anywhere", "--repartition", "8", "--aqe"])
+    assert "choose one" in capsys.readouterr().err
+
+
 def test_the_command_line_runs_a_query_by_name(spark, tiny_dir, tmp_path):
     parsed = cli.parse_arguments(["query", tiny_dir, "step_row_counts", "--output", str(tmp_path)])
     parsed.run(spark, parsed)
