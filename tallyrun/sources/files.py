@@ -45,7 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Joined in the JVM, as fetching the names one by one takes several calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -5,7 +5,7 @@ in ``_commits``. A stopped job therefore leaves the table as it was, and a repea
 recognised by its number. An update writes just the changed rows; reading picks the current row
 of each key, and every so often the changes are folded into a new snapshot.
 
-A table has one writer at a time.
+A table has one writer at a time. One that finds itself overtaken by another does not commit.
 """
 
 import uuid
@@ -24,6 +24,10 @@ from tallyrun.sources.tables import small_table
 REMOVED = "is_removed"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed to the table while this one was writing."""
+
+
 class _Commit(NamedTuple):
     """One write. Commits sort in order of effect: a fold follows the changes of its version."""
 
@@ -110,11 +114,13 @@ class VersionedTable:
         return True
 
     def _commit(self, rows: DataFrame, version: int, kind: str, note: str) -> None:
-        commit = _Commit(version, kind, uuid.uuid4().hex)
+        commit, known = _Commit(version, kind, uuid.uuid4().hex), self._commits()
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, removed.alias(REMOVED))
         stored.write.parquet(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by))
+        if self._commits() != known:
+            raise ConcurrentWriteError(f"{self.path} was changed by another job.")
         files.write_text(self.spark, f"{self.path}/{commit.marker}", note)
         self._written_here.append(commit)
         if commit.kind == "snapshot":

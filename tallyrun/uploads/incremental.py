@@ -56,7 +56,9 @@ class UploadRevenue:
     def _ledger_entries(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
         """Market sums of the uploads that become their path's newest; one empty row if none."""
         arrived = uploads.select(*_UPLOAD, F.lit(True).alias("is_new"))
-        known = self._ledger.read().select(*_UPLOAD, F.lit(False).alias("is_new"))
+        paths = uploads.select("target_path").distinct()
+        same_paths = self._ledger.read().join(paths, "target_path", "semi")
+        known = same_paths.select(*_UPLOAD, F.lit(False).alias("is_new"))
         age = F.struct(*UPLOAD_AGE, "is_new")
         promoted = (
             arrived.union(known)

@@ -55,7 +55,8 @@ class PublishedDatasets:
         promoted = materialize(newest.join(shown, "upload_id", "anti"), "promoted-uploads")
 
         # A run that stopped before its switch has left lines that need not be copied again.
-        copied = self._lines.read().select("upload_id").distinct()
+        is_recent = F.col("upload_id") >= promoted.agg(F.min("upload_id")).scalar()
+        copied = self._lines.read().where(is_recent).select("upload_id").distinct()
         wanted = promoted.select("upload_id").join(copied, "upload_id", "anti")
         self._lines.apply(lookup(lines.where(is_data_line()), wanted, ["upload_id"], "semi"))
         self._shown.apply(promoted)

@@ -24,7 +24,7 @@ def session():
         # A zone with daylight saving shows any place where a zoneless time is given a zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with build_session("tallyrun-tests", "local[*]", settings) as spark:
+    with build_session("tallyrun-tests", "local[*,2]", settings) as spark:
         spark.sparkContext.setLogLevel("OFF")
         yield spark
 

@@ -1,10 +1,11 @@
-"""Stopping a job in the middle, to test how it starts again."""
+"""Stopping a job in the middle or taking its data away, to test how it recovers."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyrun.sources import files
 
@@ -22,3 +23,12 @@ def stopped_before_commit(table: str, version: int) -> Iterator[None]:
     with patch.object(files, "write_text", write_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle files and cached blocks, as when their executor is gone."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

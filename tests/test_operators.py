@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from tallyrun.session import sibling_session
 from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import materialize
 from tests.compare import JIT_LIMIT_BYTES, assert_same_rows, longest_method_bytes, plan_of
+from tests.failures import lose_executor_data
 
 N_ROWS = 12_000
 
@@ -118,6 +120,35 @@ def test_lookup_broadcasts_only_a_table_known_to_be_small(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), stored, ["grp"]))
 
 
+def failing_on_first_attempt(rows):
+    """The same rows, but every fourth task fails once, after it has passed all of its own on."""
+
+    def pass_on(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() % 4 == 0 and task.attemptNumber() == 0:
+            raise OSError("failed by the test")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_rank(rows, "rank", ["value"], ["grp"]),
+        lambda rows: top_ranked(rows, 3, ["grp"], ["value"], "rank"),
+        lambda rows: nested_samples(rows.fillna(-1), ["grp"], {"drawn": 3}, ["id"], seed=1),
+    ],
+    ids=["rank", "top", "sample"],
+)
+def test_retried_tasks_and_lost_shuffle_files_change_nothing(spark, operator):
+    expected = operator(skewed(spark)).collect()
+    result = operator(failing_on_first_attempt(skewed(spark)))
+    assert_same_rows(result, expected)
+    lose_executor_data(spark)
+    assert_same_rows(result, expected)
+
+
 def test_the_newest_row_wins_with_its_nulls(spark):
     rows = spark.createDataFrame(
         [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None), (None, 0, 0, "only")],

@@ -28,6 +28,31 @@ def as_text(frame):
     return sorted(map(repr, frame.collect()))
 
 
+def test_speedups_and_step_stacks_of_a_log_checked_by_hand(spark, tmp_path):
+    steps = {"1_load": {"elapsed_s": 10.0}, "3_cache": {"elapsed_s": 5.0}, "3_filter": None}
+    log = [
+        (1, "3M_1dn_baseline", at(9), 60.0, None, None, None),
+        (2, "3M_1dn_baseline", at(1), 99.0, None, None, None),
+        (3, "3M_1dn_cache_broadcast", at(2), 20.0, None, None, steps),
+        (4, "3M_1dn_aqe", at(3), 0.0, None, None, None),
+        (5, "1M_1dn_aqe", at(4), 8.0, None, None, None),
+        (6, "experiment", at(5), 1.0, None, None, None),
+    ]
+    data_dir = write_tables(tmp_path, run_entries=log)
+    assert_same_rows(
+        queries.speedup_vs_baseline(spark, data_dir),
+        [
+            ("1dn", "baseline", "3M", 60.0, 60.0, 1.0),
+            ("1dn", "cache_broadcast", "3M", 20.0, 60.0, 3.0),
+            ("1dn", "aqe", "3M", 0.0, 60.0, None),
+            ("1dn", "aqe", "1M", 8.0, None, 0.0),
+        ],
+    )
+    stack = queries.step_breakdown(spark, data_dir).where("variant = 'cache_broadcast'")
+    bottoms = [row.bottom_s for row in stack.orderBy("step_ord").collect()]
+    assert bottoms == [0, 10, 10, 10, 10, 15, 15, 15, 15]
+
+
 def test_the_log_holds_whole_entries_after_a_stop_and_a_restart(spark, entries, tmp_path):
     folder = f"{tmp_path}/log"
     with stopped_before_commit("log", 2):
