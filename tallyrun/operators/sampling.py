@@ -33,33 +33,39 @@ def nested_samples(
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity)).withColumn(
         "_bin", F.pmod("_draw", F.lit(n_bins))
     )
-    stratum = Window.partitionBy(*strata)
-    before, after = F.col("_before"), F.col("_after")
-    sizes = {name: divide_up(F.col("_stratum_rows"), step) for name, step in one_in.items()}
-    bins = (
-        drawn.groupBy(*strata, "_bin")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "_after": F.sum("_rows").over(stratum.orderBy("_bin")),
-                "_stratum_rows": F.sum("_rows").over(stratum),
-            }
-        )
-        .withColumn("_before", after - F.col("_rows"))
-        .where(_any(before < size for size in sizes.values()))
-        .withColumn("_is_edge", _any((before < size) & (size < after) for size in sizes.values()))
-        .drop("_rows", "_after")
-    )
-    reached = lookup(drawn, materialize(bins, "bins"), [*strata, "_bin"], "inner")
-    candidates = materialize(reached, "candidates")
+    own_bin, place = F.col("_bin"), F.col("_place")
+    ends = {name: F.col("_ends")[name] for name in one_in}
+    last_bins = F.array(*(end["bin"] for end in ends.values()))
+    sample_ends = materialize(_sample_ends(drawn, strata, one_in), "sample-ends")
+    reached = lookup(drawn, sample_ends, strata, "inner").where(own_bin <= F.array_max(last_bins))
+    is_edge = F.array_contains(last_bins, own_bin)
+    candidates = materialize(reached.withColumn("_is_edge", is_edge), "candidates")
 
     in_bin = Window.partitionBy(*strata, "_bin").orderBy("_draw", *identity)
-    earlier_rows = before + F.row_number().over(in_bin) - 1
-    edge = candidates.where("_is_edge").withColumn("_before", earlier_rows)
-    placed = candidates.where(~F.col("_is_edge")).unionByName(edge)
-    members = [(before < size).alias(name) for name, size in sizes.items()]
-    return placed.select(*rows.columns, *members).where(_any(map(F.col, one_in)))
+    edge = candidates.where("_is_edge").withColumn("_place", F.row_number().over(in_bin))
+    placed = candidates.where(~F.col("_is_edge")).withColumn("_place", F.lit(0)).unionByName(edge)
+    members = [
+        F.when(own_bin == end["bin"], place <= end["rows"]).otherwise(own_bin < end["bin"])
+        for end in ends.values()
+    ]
+    marked = placed.withColumns(dict(zip(one_in, members))).select(*rows.columns, *one_in)
+    return marked.where(reduce(or_, map(F.col, one_in)))
+
 
+def _sample_ends(drawn: DataFrame, strata: Sequence[str], one_in: Mapping[str, int]) -> DataFrame:
+    """Per stratum, ``_ends``: for each sample its last ``bin`` and the ``rows`` it takes of it."""
+    stratum = Window.partitionBy(*strata)
+    before = F.sum("_rows").over(stratum.orderBy("_bin")) - F.col("_rows")
+
+    def end_of(step: int) -> Column:
+        missing = divide_up(F.col("_all"), step) - F.col("_before")
+        end = F.struct(F.col("_bin").alias("bin"), missing.alias("rows"))
+        return F.max(F.when(missing > 0, end))
 
-def _any(conditions) -> Column:
-    return reduce(or_, conditions)
+    return (
+        drawn.groupBy(*strata, "_bin")
+        .agg(F.count("*").alias("_rows"))
+        .withColumns({"_before": before, "_all": F.sum("_rows").over(stratum)})
+        .groupBy(*strata)
+        .agg(F.struct(*(end_of(step).alias(name) for name, step in one_in.items())).alias("_ends"))
+    )

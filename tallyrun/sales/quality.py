@@ -52,21 +52,22 @@ def rows_per_step(transactions: DataFrame, category_meta: DataFrame) -> DataFram
     )
     tallies = materialize(tallies, "step-tallies")
     leading = contenders(marked.where(is_kept), rivals=tallies.where(is_kept))
-    markets = enrich(tallies.where(is_kept), category_meta)
-    contributions = {
-        steps.LOAD: tallies.select("count"),
-        steps.FEATURES: tallies.where("is_complete").select("count"),
-        steps.FILTER: tallies.where(is_kept).select("count"),
-        steps.JOIN: markets.select("count"),
-        steps.GROUP: markets.select(F.lit(1)),
-        steps.RANK: top_rows_per_market(leading).select("top_rows"),
-        steps.WRITE: markets.select(F.lit(1)),
-    }
+    rows = F.col("count")
     counts = [
-        rows.toDF("rows").agg(F.lit(step).alias("step"), _or_zero(F.sum("rows")).alias("row_count"))
-        for step, rows in contributions.items()
+        tallies.agg(
+            F.sum(rows).alias(steps.LOAD),
+            F.sum(F.when(F.col("is_complete"), rows)).alias(steps.FEATURES),
+            F.sum(F.when(is_kept, rows)).alias(steps.FILTER),
+        ),
+        enrich(tallies.where(is_kept), category_meta).agg(
+            F.sum(rows).alias(steps.JOIN),
+            F.count("*").alias(steps.GROUP),
+            F.count("*").alias(steps.WRITE),
+        ),
+        top_rows_per_market(leading).agg(F.sum("top_rows").alias(steps.RANK)),
     ]
-    return reduce(DataFrame.union, counts)
+    per_step = (counted.unpivot([], None, "step", "row_count") for counted in counts)
+    return reduce(DataFrame.union, per_step).fillna(0)
 
 
 def domain_faults(complete: DataFrame, price_ranges: DataFrame) -> DataFrame:

@@ -39,10 +39,11 @@ def report_order() -> list[Column | str]:
 
 def sums_by(kept: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums behind the report's measures. Sums of several groups can be added up again."""
+    discount_units = F.rint(F.col("discount") * _DISCOUNT_UNITS).try_cast("long")
     return kept.groupBy(*keys).agg(
         F.count("*").alias("tx_count"),
         total_cents().alias("revenue_cents"),
-        F.sum(F.rint(F.col("discount") * _DISCOUNT_UNITS)).alias("discount_units"),
+        F.sum(discount_units).alias("discount_units"),
         F.sum("quantity").alias("quantity"),
     )
 
