@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.checkpoints import seconds_in_steps, step_heap, step_seconds
 from tallyrun.functions.plumbing import evaluate_once
+from tallyrun.operators.layout import in_few_tasks
 from tallyrun.plans.steps import REQUIRED_STEPS, STEPS
 from tallyrun.sources.workspace import materialize
 
@@ -37,7 +38,7 @@ def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     ]
     # One row per size and variant, whatever the number of runs.
     typical = F.broadcast(
-        measured.groupBy("size", "variant").agg(F.array(*quartiles).alias("typical"))
+        in_few_tasks(measured).groupBy("size", "variant").agg(F.array(*quartiles).alias("typical"))
     )
 
     def deviation(signal: Column, quartile: Column) -> Column:

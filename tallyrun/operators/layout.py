@@ -7,9 +7,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrun.session import FULL_TASK_BYTES, MIB, estimated_bytes
+from tallyrun.session import FULL_TASK_BYTES, MIB, estimated_bytes, shuffle_partitions
 
 _PARSE_TASK_BYTES = MIB // 4
+_SPLIT_BYTES = 128 * MIB
 _NUMBERS_PER_ROW = 4096
 
 
@@ -28,6 +29,16 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a very large scan in a few long tasks per core, ahead of an aggregate with sketches.
+
+    One task merges a group's sketches from all tasks, so these must not grow with the input.
+    """
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks) if estimated_bytes(rows) > tasks * _SPLIT_BYTES else rows
+
+
 def partition_profiles(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count`` per named ``layout`` and ``partition_no``, for the partitions with rows."""
     profiles = [

@@ -13,6 +13,7 @@ from tallyrun.functions.labels import label_parts
 from tallyrun.functions.numbers import divide_down, in_units, known
 from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.functions.times import add_micros
+from tallyrun.operators.layout import in_few_tasks
 from tallyrun.operators.ordering import with_rank, with_running_totals
 from tallyrun.runs.selection import ENTRY_AGE, distinct_runs
 from tallyrun.sales.estimates import QUANTILE_ACCURACY
@@ -50,7 +51,8 @@ def step_time_percentiles(runs: DataFrame, percents: Sequence[int] = (50, 95, 99
     """Estimated percentiles of the seconds of each step, per size and variant of planned runs."""
     quantiles = F.percentile_approx("elapsed_s", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
-        runs.select("size", "variant", F.explode("checkpoints").alias("step", "reading"))
+        in_few_tasks(runs)
+        .select("size", "variant", F.explode("checkpoints").alias("step", "reading"))
         .withColumn("elapsed_s", known("reading.elapsed_s"))
         .where(F.col("elapsed_s").isNotNull())
         .groupBy("size", "variant", "step")

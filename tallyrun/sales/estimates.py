@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.money import to_amount
 from tallyrun.functions.plumbing import lane
+from tallyrun.operators.layout import in_few_tasks
 from tallyrun.sales.report import MARKET, sums_by
-from tallyrun.session import shuffle_partitions
 
 # 2**14 registers: a standard error of 0.8 percent in 8 KB, and nearly exact for small counts.
 HLL_REGISTER_BITS = 14
@@ -17,6 +17,8 @@ HLL_REGISTER_BITS = 14
 # A quantile's rank is off by at most one in so many rows.
 QUANTILE_ACCURACY = 4000
 
+_MERGE_LANES = 200
+
 
 def distinct_buyers(kept: DataFrame) -> DataFrame:
     """Per market, the exact purchases and about how many different users and products."""
@@ -24,13 +26,14 @@ def distinct_buyers(kept: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_REGISTER_BITS)).alias(name)
         for name, column in (("n_users", "user_id"), ("n_products", "product_id"))
     ]
-    return kept.groupBy(*MARKET).agg(F.count("*").alias("tx_count"), *estimates)
+    return in_few_tasks(kept).groupBy(*MARKET).agg(F.count("*").alias("tx_count"), *estimates)
 
 
 def revenue_quantiles(kept: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per category, percentiles of the revenue per purchase, between its exact extremes."""
     quantiles = F.percentile_approx("revenue", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return kept.groupBy("category").agg(
+    categories = in_few_tasks(kept).groupBy("category")
+    return categories.agg(
         F.count("*").alias("tx_count"),
         F.min("revenue").alias("min_revenue"),
         *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
@@ -57,7 +60,8 @@ def hot_keys(
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_ids)
     return (
-        kept.withColumn("lane", lane(shuffle_partitions(kept.sparkSession)))
+        in_few_tasks(kept)
+        .withColumn("lane", lane(_MERGE_LANES))
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
         .select("rows", F.inline("sketches"))

@@ -11,7 +11,7 @@ from tallyrun.functions.money import CENT_PARTS
 from tallyrun.operators import ordering
 from tallyrun.operators.batches import batch_ends
 from tallyrun.operators.joins import lookup
-from tallyrun.operators.layout import partition_profiles, repeat_rows
+from tallyrun.operators.layout import in_few_tasks, partition_profiles, repeat_rows
 from tallyrun.operators.newest import newest_per_key
 from tallyrun.operators.ordering import with_rank, with_running_totals
 from tallyrun.operators.sampling import nested_samples
@@ -159,6 +159,13 @@ def test_the_newest_row_wins_with_its_nulls(spark):
     assert "partial_max_by" in plan_of(newest)
 
 
+def test_only_a_very_large_scan_is_read_in_fewer_tasks(spark):
+    n_splits = 100 * spark.sparkContext.defaultParallelism
+    small, large = (spark.range(0, n_rows, numPartitions=n_splits) for n_rows in (10**6, 10**13))
+    assert in_few_tasks(small) is small
+    assert in_few_tasks(large).rdd.getNumPartitions() < n_splits / 10
+
+
 def test_rows_are_repeated_any_number_of_times(spark):
     rows = spark.createDataFrame([(0,), (1,), (4096,), (10_000,)], "times long")
     numbers = repeat_rows(rows, F.col("times"), "n").groupBy("times")
