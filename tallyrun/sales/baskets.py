@@ -2,7 +2,7 @@
 
 Pairing the products of every user would square the busiest baskets. Instead each product is sent
 the baskets of its buyers as arrays, counts its partners in the task and keeps only those that
-can still be among its best. Three things keep this even when users or products are very busy:
+can still be among its best. Three things keep the work spread when users or products are busy:
 
 * Baskets are cut into chunks, so no row or group grows with a user.
 * The baskets of the few busiest users are not sent at all. Each product has a bit for each of them
