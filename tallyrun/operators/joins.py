@@ -6,25 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrun.functions.plumbing import lane
-from tallyrun.session import MIB, broadcast_limit, estimated_bytes, shuffle_partitions
+from tallyrun.session import (
+    MIB,
+    broadcast_limit,
+    estimated_bytes,
+    shuffle_partitions,
+    splits_skewed_joins,
+)
 
-# Up to this size it is cheaper to copy a table to every lane than to search for hot keys.
-COPY_WHOLE_BYTES = MIB
-MAX_HOT_KEYS = 500
+# A table this small has so few keys that all of them are hot, and is cheap to copy to every lane.
+COPY_WHOLE_BYTES = MIB // 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has few rows per key; ``how`` is left, inner, semi or anti.
 
     The table is broadcast if its size is known and within the session's broadcast threshold.
-    Otherwise both sides are shuffled, with hot keys split over many tasks. Pass a stored table,
-    as only that has a true size.
+    Otherwise both sides are shuffled, with hot keys split over many tasks: by adaptive execution
+    where that is on, and else by salting. Pass a stored table, as only that has a true size.
     """
+    spark = rows.sparkSession
     table_bytes = estimated_bytes(table)
-    if table_bytes <= broadcast_limit(rows.sparkSession):
+    if table_bytes <= broadcast_limit(spark):
         return rows.join(F.broadcast(table), list(on), how)
-    lanes = shuffle_partitions(rows.sparkSession)
     split_all = table_bytes <= COPY_WHOLE_BYTES or rows.isStreaming
+    if splits_skewed_joins(spark) and not split_all:
+        return rows.join(table, list(on), how)
+    lanes = shuffle_partitions(spark)
     is_hot = F.lit(True) if split_all else _hot_key_test(rows, on, lanes)
     own_lane = F.when(is_hot, lane(lanes)).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
@@ -33,8 +41,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def _hot_key_test(rows: DataFrame, on: Sequence[str], lanes: int) -> Column:
-    """A condition, valid on both sides, that holds for every key big enough to fill a task."""
+    """A condition, valid on both sides, that holds for every key that would half fill a task."""
     digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    share = 1 / min(2 * lanes, MAX_HOT_KEYS)
-    frequent = rows.select(digest.alias("digest")).freqItems(["digest"], share).first()[0]
-    return digest.isin(frequent)
+    counts = rows.groupBy(digest.alias("digest")).count()
+    largest = counts.orderBy(F.desc("count")).take(2 * lanes)
+    half_a_task = rows.count() / (2 * lanes)
+    return digest.isin([key.digest for key in largest if key["count"] >= half_a_task])

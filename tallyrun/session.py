@@ -58,6 +58,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution divides the oversized partitions of a join in this session."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of pieces that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
