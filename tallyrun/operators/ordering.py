@@ -25,7 +25,8 @@ FULL_SLICE_ROWS = 5_000_000
 MAX_SLICES = 16_000
 SAMPLED_PER_SLICE = 50
 
-_HELPERS = ("_group", "_slice", "_task", "_carry", "_whole")
+SLICE = ("_slice", "_task")
+_HELPERS = (*SLICE, "_group", "_carry", "_whole")
 
 
 def with_rank(
@@ -74,8 +75,19 @@ def with_running_totals(
     return carried.withColumns(in_group).drop(*_HELPERS)
 
 
+def in_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], row_count: int | None = None
+) -> DataFrame:
+    """The rows with the columns ``SLICE``, which number stretches of their ascending order.
+
+    Stretches are of about equal size even if many rows tie, and each lies in one partition, so a
+    window over ``SLICE`` needs no further shuffle.
+    """
+    return _sliced(rows, order_by, row_count)[1]
+
+
 def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy("_slice", "_task", *group_by).orderBy(*order_by)
+    return Window.partitionBy(*SLICE, *group_by).orderBy(*order_by)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
