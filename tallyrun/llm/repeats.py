@@ -50,7 +50,7 @@ MAX_ANCHOR_BYTES = MIB
 _WINDOW_TO_ANCHOR = 5
 _SPLIT_FACTOR = 18
 _WINDOWS_AT_ONCE = 1 << 16
-_SEGMENTS = "array<struct<start: int, length: int, anchor: long, digest: long>>"
+_SEGMENTS = "array<struct<start: int, length: int, anchor: long, digest: long, echoes: boolean>>"
 _VARIANT = ["anchor", "digest"]
 
 
@@ -83,11 +83,12 @@ def remove_repeats(
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple[int, int, int, int]]:
-    """Start, length, anchor and digest of segments that hold each window of a text once.
+def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
+    """Segments that hold each window of a text once: start, length, anchor, digest and ``echoes``.
 
     An anchor may start at the first ``n_places`` bytes of a window, and a segment has at most that
-    many windows.
+    many windows. Two of these can be equal only if it echoes: the bytes that all of them share
+    occur in it again.
     """
     data = np.frombuffer(text, np.uint8)
     for base in range(0, len(text) - min_bytes + 1, _WINDOWS_AT_ONCE):
@@ -99,7 +100,9 @@ def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple[i
         for first, stop, anchor in zip(firsts, stops, anchors[firsts].tolist()):
             for start in range(base + first, base + stop, n_places):
                 segment = text[start : min(start + n_places, base + stop) + min_bytes - 1]
-                yield start, len(segment), anchor, xxhash.xxh3_64_intdigest(segment) - 2**63
+                digest = xxhash.xxh3_64_intdigest(segment) - 2**63
+                echoes = segment.find(segment[n_places - 1 : min_bytes], n_places) >= 0
+                yield start, len(segment), anchor, digest, echoes
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
@@ -155,20 +158,20 @@ def _repeated(texts: DataFrame, min_bytes: int, n_places: int, max_anchor_bytes:
 
 
 def _segments_with_shared_anchor(texts: DataFrame, min_bytes: int, n_places: int) -> DataFrame:
-    """Those segments, without their bytes. ``has_rivals`` if the anchor has several variants."""
+    """Those segments, without their bytes. ``has_rivals`` unless only whole copies can match."""
     cut = map_texts("data", lambda text: list(cut_segments(text, min_bytes, n_places)), _SEGMENTS)
     segments = materialize(
         texts.select("key", cut.alias("segments")).select("key", F.inline("segments")), "segments"
     )
+    has_rivals = (F.min("digest") < F.max("digest")) | F.bool_or("echoes")
     shared = (
         segments.groupBy("anchor")
-        .agg(F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("has_rivals"))
-        .where(F.col("n") > 1)
+        .agg(F.count("*").alias("n"), has_rivals.alias("has_rivals"))
+        .where((F.col("n") > 1) | F.col("has_rivals"))
         .drop("n")
     )
-    return materialize(
-        lookup(segments, materialize(shared, "shared-anchors"), ["anchor"], "inner"), "occurrences"
-    )
+    found = lookup(segments, materialize(shared, "shared-anchors"), ["anchor"], "inner")
+    return materialize(found.drop("echoes"), "occurrences")
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
