@@ -1,6 +1,7 @@
 """Published tokenizers, read once by the application and used in every task."""
 
 import json
+from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
 
@@ -31,9 +32,11 @@ class Tokenizer:
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text, as unsigned 32-bit numbers."""
-        if self._byte_level is None:
-            return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._byte_level.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        if self._byte_level is not None:
+            # Its regular expressions give up on a run of a million white space characters.
+            with suppress(ValueError):
+                return self._byte_level.encode_to_numpy(text, allowed_special="all")
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in code points.
