@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,6 +22,15 @@ def evaluate_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def shuffle_once(shuffled: DataFrame, key: str) -> DataFrame:
+    """Let all uses within one query share the shuffle of a frame that is partitioned by ``key``.
+
+    Spark reuses only equal exchanges, and would push each use's columns and filters below its own.
+    It pushes nothing through a generator.
+    """
+    return shuffled.select(F.inline(F.array(F.struct(shuffled.drop(key).columns))), key)
+
+
 def lane(lanes: int) -> Column:
     """A salt from 0 to ``lanes - 1`` that spreads one key as widely as the input is spread.
 

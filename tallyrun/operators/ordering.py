@@ -6,9 +6,9 @@ several slices gets what its earlier slices add up to from a small table of carr
 equals a cut all tie, so they form a slice that may be spread further; any key with very many
 copies ends up as a cut.
 
-Unlike those of ``repartitionByRange``, the cuts are constants of the plan, so the carries and a
-retried task see the same slices. The input is read three times: pass a table scan or a
-materialized frame.
+Unlike those of ``repartitionByRange``, the cuts are constants of the plan, so a retried task sees
+the same slices. The input is read twice, for the sample and for the one shuffle that rows and
+carries share: pass a table scan or a materialized frame.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyrun.functions.plumbing import evaluate_once, lane, literal
+from tallyrun.functions.plumbing import evaluate_once, lane, literal, shuffle_once
 from tallyrun.session import shuffle_partitions
 
 FEWEST_SLICE_ROWS = 200
@@ -41,10 +41,10 @@ def with_rank(
     The order is ascending; negate a number to rank from the top. ``row_count`` may be a rough
     upper bound, and saves counting the rows.
     """
-    sliced, spread = _sliced(rows, [*group_by, *order_by], row_count)
+    spread = shuffle_once(in_slices(rows, [*group_by, *order_by], row_count), "_task")
     ranked = spread.withColumn(name, F.rank().over(_within_slice(order_by, group_by)))
     return (
-        _with_carries(ranked, sliced, {"rows": F.lit(1)}, group_by)
+        _with_carries(ranked, spread, {"rows": F.lit(1)}, group_by)
         .withColumn(name, F.coalesce("_carry.rows", F.lit(0)) + F.col(name))
         .drop(*_HELPERS)
     )
@@ -62,7 +62,7 @@ def with_running_totals(
 
     The order is ascending and must tell the rows of a group apart.
     """
-    sliced, spread = _sliced(rows, [*group_by, *order_by], row_count)
+    spread = shuffle_once(in_slices(rows, [*group_by, *order_by], row_count), "_task")
     window = _within_slice(order_by, group_by)
     in_slice, in_group = {}, {}
     for name, weight in weights.items():
@@ -71,7 +71,7 @@ def with_running_totals(
         in_slice[total] = F.sum(weight).over(_all(window))
         in_group[before] = F.coalesce(F.col("_carry")[name], F.lit(0)) + F.col(before)
         in_group[total] = F.coalesce(F.col("_whole")[name], total)
-    carried = _with_carries(spread.withColumns(in_slice), sliced, weights, group_by)
+    carried = _with_carries(spread.withColumns(in_slice), spread, weights, group_by)
     return carried.withColumns(in_group).drop(*_HELPERS)
 
 
@@ -83,7 +83,15 @@ def in_slices(
     Stretches are of about equal size even if many rows tie, and each lies in one partition, so a
     window over ``SLICE`` needs no further shuffle.
     """
-    return _sliced(rows, order_by, row_count)[1]
+    parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
+    key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
+    keyed = rows.withColumn("_key", key)
+    cuts = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
+    n_tasks = len(cuts) + 1
+    sliced = _with_slice(keyed, cuts).select(*rows.columns, "_slice")
+    own_lane = F.col("_slice") % 2 * lane(n_tasks)
+    placed = sliced.withColumn("_task", (F.shiftright("_slice", 1) + own_lane) % n_tasks)
+    return placed.repartitionById(n_tasks, "_task")
 
 
 def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
@@ -98,21 +106,6 @@ def _all(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sliced(
-    rows: DataFrame, key_parts: Sequence[Column | str], row_count: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``_slice``, both where they lie and sent to their ``_task``."""
-    parts = [F.col(part) if isinstance(part, str) else part for part in key_parts]
-    key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
-    keyed = rows.withColumn("_key", key)
-    cuts = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
-    n_tasks = len(cuts) + 1
-    sliced = _with_slice(keyed, cuts).select(*rows.columns, "_slice")
-    own_lane = F.col("_slice") % 2 * lane(n_tasks)
-    placed = sliced.withColumn("_task", (F.shiftright("_slice", 1) + own_lane) % n_tasks)
-    return sliced, placed.repartitionById(n_tasks, "_task")
-
-
 def _sample_cuts(keyed: DataFrame, row_count: int) -> list[Row]:
     """Ascending keys, about ``MAX_SLICES`` at most, that split the rows evenly."""
     busy_tasks = min(shuffle_partitions(keyed.sparkSession), row_count // FEWEST_SLICE_ROWS)
