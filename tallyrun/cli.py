@@ -20,7 +20,6 @@ from tallyrun.sources.workspace import scratch_scope
 QUERY_PACKAGES = ("jobs", "sales", "uploads", "plans", "runs", "streaming", "models")
 FILE_FORMATS = ("csv", "parquet", "orc", "json")
 SHOWN_ROWS = 100
-WARM_UP_RUNS = 6
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,6 +49,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     generate.add_argument("--rows", type=int, default=synthetic.DEFAULT_ROWS)
     generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
 
+    command("load", _load, folder="path")
+
     timed_report = command("report", _report)
     timed_report.add_argument("--label", default=report.DEFAULT_LABEL)
     for option in fields(ExecutionOptions):
@@ -67,7 +68,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     matrix.add_argument("--resume", action="store_true", help="skip the runs that are in the log")
     for timed in (sweep, matrix):
         timed.add_argument(
-            "--warm-up", type=int, default=WARM_UP_RUNS, metavar="N", help="unlogged runs first"
+            "--warm-up",
+            type=int,
+            default=experiment.WARM_UP_RUNS,
+            metavar="N",
+            help="unlogged runs first",
         )
 
     comparison, archival = command("compare", _compare), command("archive", _archive)
@@ -124,6 +129,13 @@ def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     datasets.generate_dataset(spark, arguments.root, arguments.rows, arguments.seed)
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load CSV transactions by their header names, and show their first rows and their number."""
+    dataset = datasets.load_dataset(spark, arguments.path)
+    dataset.transactions.show(SHOWN_ROWS)
+    print(f"{dataset.n_rows} rows")
+
+
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the timed revenue report once and record the run."""
     run = report.run_report(spark, arguments.root, arguments.label, _options(arguments))

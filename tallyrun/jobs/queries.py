@@ -6,11 +6,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrun.functions.checkpoints import seconds_in_steps
-from tallyrun.jobs import compare, datasets, experiment, report
+from tallyrun.jobs import compare, datasets, experiment, profile, report
 from tallyrun.operators.layout import use_all_cores
 from tallyrun.plans.options import ExecutionOptions, read_variants
 from tallyrun.plans.sizes import scaled_sizes
 from tallyrun.sales.rows import kept_rows
+from tallyrun.session import sibling_session
 from tallyrun.sources.catalog import price_ranges_from
 from tallyrun.sources.tables import read_table, table_path
 from tallyrun.sources.workspace import new_folder
@@ -19,15 +20,16 @@ from tallyrun.sources.workspace import new_folder
 QUICK_OPTIONS = ExecutionOptions(cache_prefilter=True, broadcast=True, aqe=True)
 
 
-def revenue_report_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+def revenue_report_job(
+    spark: SparkSession, data_dir: str, folder: str = "", options: ExecutionOptions = QUICK_OPTIONS
+) -> DataFrame:
     """Export the transactions as CSV and run the timed report job on them; returns its report."""
-    transactions = use_all_cores(read_table(spark, data_dir, "shop_transactions"))
     run = report.run_report(
         spark,
         folder or new_folder(spark, "report"),
-        options=QUICK_OPTIONS,
+        options=options,
         category_meta=read_table(spark, data_dir, "category_meta"),
-        source=report.Source(datasets.write_input(transactions, new_folder(spark, "csv"))),
+        source=_as_csv(spark, data_dir),
     )
     return run.report(spark)
 
@@ -35,6 +37,7 @@ def revenue_report_job(spark: SparkSession, data_dir: str, folder: str = "") ->
 def strategy_sweep_job(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Run the timed report under every variant; returns what each of them wrote."""
     folder = folder or new_folder(spark, "sweep")
+    experiment.warm_up(spark)
     runs = experiment.run_sweep(
         spark,
         folder,
@@ -45,12 +48,25 @@ def strategy_sweep_job(spark: SparkSession, data_dir: str, folder: str = "") ->
     return experiment.sweep_results(spark, runs)
 
 
+def variant_work_profile_job(
+    spark: SparkSession, data_dir: str, folder: str = "", shuffle_pieces: int = 24
+) -> DataFrame:
+    """Run the timed report under every variant; returns the work that each of its steps did."""
+    return profile.profile_variants(
+        sibling_session(spark, {"spark.sql.shuffle.partitions": str(shuffle_pieces)}),
+        folder or new_folder(spark, "profile"),
+        read_variants(spark, data_dir),
+        read_table(spark, data_dir, "category_meta"),
+        _as_csv(spark, data_dir),
+    )
+
+
 def experiment_matrix_job(
     spark: SparkSession, data_dir: str, folder: str = "", cluster_tag: str = "3dn"
 ) -> DataFrame:
     """The whole experiment on one cluster, its largest size as large as the transaction table."""
     folder = folder or new_folder(spark, "experiment")
-    experiment.warm_up(spark, n_runs=1)
+    experiment.warm_up(spark)
     return experiment.run_experiment(
         spark,
         folder,
@@ -103,3 +119,8 @@ def run_comparison_job(spark: SparkSession, data_dir: str, folder: str = "") ->
         "baseline_s",
         "speedup",
     )
+
+
+def _as_csv(spark: SparkSession, data_dir: str) -> report.Source:
+    transactions = use_all_cores(read_table(spark, data_dir, "shop_transactions"))
+    return report.Source(datasets.write_input(transactions, new_folder(spark, "csv")))

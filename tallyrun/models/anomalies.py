@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.checkpoints import seconds_in_steps, step_heap, step_seconds
 from tallyrun.functions.plumbing import evaluate_once
-from tallyrun.operators.layout import in_few_tasks
+from tallyrun.operators.sketches import aggregate_in_two_levels, quantiles
 from tallyrun.plans.steps import REQUIRED_STEPS, STEPS
 from tallyrun.sources.workspace import materialize
 
@@ -32,14 +32,13 @@ def anomaly_scores(runs: DataFrame, threshold: float = 5.0) -> DataFrame:
     ``is_suspect`` marks a deviation beyond ``threshold`` or a required step without a time.
     """
     measured = materialize(_with_signals(runs), "signals")
-    quartiles = [
-        F.percentile_approx(F.col("signals")[place], [0.25, 0.5, 0.75], 1000)
+    quartiles = {
+        f"quartiles_{place}": quantiles(F.col("signals")[place], [0.25, 0.5, 0.75])
         for place in range(len(_SIGNALS))
-    ]
+    }
+    groups = aggregate_in_two_levels(measured, ["size", "variant"], quartiles)
     # One row per size and variant, whatever the number of runs.
-    typical = F.broadcast(
-        in_few_tasks(measured).groupBy("size", "variant").agg(F.array(*quartiles).alias("typical"))
-    )
+    typical = F.broadcast(groups.select("size", "variant", F.array(*quartiles).alias("typical")))
 
     def deviation(signal: Column, quartile: Column) -> Column:
         spread = F.greatest((quartile[2] - quartile[0]) / _IQR_SIGMAS, F.lit(_SMALLEST_SPREAD))

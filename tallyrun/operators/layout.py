@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrun.session import FULL_TASK_BYTES, MIB, estimated_bytes, shuffle_partitions
+from tallyrun.sources.workspace import materialize
 
 _PARSE_TASK_BYTES = MIB // 4
-_SPLIT_BYTES = 128 * MIB
 _NUMBERS_PER_ROW = 4096
+_COPIES_PER_SHARE = 100_000
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -29,16 +30,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if len(rows.inputFiles()) < tasks else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read a very large scan in a few long tasks per core, ahead of an aggregate with sketches.
-
-    One task merges a group's sketches from all tasks, so these must not grow with the input.
-    """
-    spark = rows.sparkSession
-    tasks = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
-    return rows.coalesce(tasks) if estimated_bytes(rows) > tasks * _SPLIT_BYTES else rows
-
-
 def partition_profiles(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """``row_count`` per named ``layout`` and ``partition_no``, for the partitions with rows."""
     profiles = [
@@ -60,3 +51,20 @@ def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
         .withColumn(name, F.explode(F.sequence(first, F.least(first + stride - 1, times))))
         .drop("_first")
     )
+
+
+def number_copies(rows: DataFrame, name: str, share: int = _COPIES_PER_SHARE) -> DataFrame:
+    """The same rows, with equal ones numbered from 1 in ``name``.
+
+    Equal rows are counted and then repeated, in shares that are dealt out if there are several.
+    """
+    counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")), "copies")
+    copies, before = F.col("_copies"), F.col("_before")
+    in_shares = (
+        counted.where(copies > share)
+        .withColumn("_before", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(share))))
+        .repartition(shuffle_partitions(rows.sparkSession), before, *rows.columns)
+        .union(counted.where(copies <= share).withColumn("_before", F.lit(0)))
+    )
+    numbers = F.sequence(before + 1, F.least(before + share, copies))
+    return in_shares.select(*rows.columns, F.explode(numbers).alias(name))

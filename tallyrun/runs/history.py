@@ -13,10 +13,9 @@ from tallyrun.functions.labels import label_parts
 from tallyrun.functions.numbers import divide_down, in_units, known
 from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.functions.times import add_micros
-from tallyrun.operators.layout import in_few_tasks
 from tallyrun.operators.ordering import with_rank, with_running_totals
+from tallyrun.operators.sketches import aggregate_in_two_levels, quantiles, row_count
 from tallyrun.runs.selection import ENTRY_AGE, distinct_runs
-from tallyrun.sales.estimates import QUANTILE_ACCURACY
 from tallyrun.sources.workspace import materialize
 
 RUNS_PER_BLOCK = 1024
@@ -49,17 +48,20 @@ def bottleneck_steps(runs: DataFrame) -> DataFrame:
 
 def step_time_percentiles(runs: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Estimated percentiles of the seconds of each step, per size and variant of planned runs."""
-    quantiles = F.percentile_approx("elapsed_s", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return (
-        in_few_tasks(runs)
-        .select("size", "variant", F.explode("checkpoints").alias("step", "reading"))
+    readings = (
+        runs.select("size", "variant", F.explode("checkpoints").alias("step", "reading"))
         .withColumn("elapsed_s", known("reading.elapsed_s"))
         .where(F.col("elapsed_s").isNotNull())
-        .groupBy("size", "variant", "step")
-        .agg(
-            F.count("*").alias("n_samples"),
-            *(quantiles[place].alias(f"p{percent}_s") for place, percent in enumerate(percents)),
-        )
+    )
+    keys = ("size", "variant", "step")
+    measures = {
+        "n_samples": row_count(),
+        "seconds": quantiles("elapsed_s", [percent / 100 for percent in percents]),
+    }
+    return aggregate_in_two_levels(readings, keys, measures).select(
+        *keys,
+        "n_samples",
+        *(F.col("seconds")[place].alias(f"p{percent}_s") for place, percent in enumerate(percents)),
     )
 
 

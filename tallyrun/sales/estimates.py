@@ -8,36 +8,41 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.money import to_amount
 from tallyrun.functions.plumbing import lane
-from tallyrun.operators.layout import in_few_tasks
+from tallyrun.operators.sketches import (
+    MERGE_LANES,
+    Mergeable,
+    aggregate_in_two_levels,
+    distinct_count,
+    quantiles,
+    row_count,
+)
 from tallyrun.sales.report import MARKET, sums_by
 
-# 2**14 registers: a standard error of 0.8 percent in 8 KB, and nearly exact for small counts.
-HLL_REGISTER_BITS = 14
-
-# A quantile's rank is off by at most one in so many rows.
-QUANTILE_ACCURACY = 4000
-
-_MERGE_LANES = 200
-
 
 def distinct_buyers(kept: DataFrame) -> DataFrame:
     """Per market, the exact purchases and about how many different users and products."""
-    estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_REGISTER_BITS)).alias(name)
-        for name, column in (("n_users", "user_id"), ("n_products", "product_id"))
-    ]
-    return in_few_tasks(kept).groupBy(*MARKET).agg(F.count("*").alias("tx_count"), *estimates)
+    counts = {
+        "tx_count": row_count(),
+        "n_users": distinct_count("user_id"),
+        "n_products": distinct_count("product_id"),
+    }
+    return aggregate_in_two_levels(kept, MARKET, counts)
 
 
 def revenue_quantiles(kept: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per category, percentiles of the revenue per purchase, between its exact extremes."""
-    quantiles = F.percentile_approx("revenue", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    categories = in_few_tasks(kept).groupBy("category")
-    return categories.agg(
-        F.count("*").alias("tx_count"),
-        F.min("revenue").alias("min_revenue"),
-        *(quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
-        F.max("revenue").alias("max_revenue"),
+    measures = {
+        "tx_count": row_count(),
+        "min_revenue": Mergeable(F.min("revenue"), F.min),
+        "quantiles": quantiles("revenue", [percent / 100 for percent in percents]),
+        "max_revenue": Mergeable(F.max("revenue"), F.max),
+    }
+    return aggregate_in_two_levels(kept, ["category"], measures).select(
+        "category",
+        "tx_count",
+        "min_revenue",
+        *(F.col("quantiles")[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
+        "max_revenue",
     )
 
 
@@ -60,8 +65,7 @@ def hot_keys(
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_ids)
     return (
-        in_few_tasks(kept)
-        .withColumn("lane", lane(_MERGE_LANES))
+        kept.withColumn("lane", lane(MERGE_LANES))
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), F.array(*sketches).alias("sketches"))
         .select("rows", F.inline("sketches"))

@@ -4,6 +4,8 @@ A row is *complete* if none of its values is missing, and *kept* if it is comple
 Text is never trimmed or folded, and repeated rows all count.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -20,9 +22,10 @@ def is_usable(field: StructField) -> Column:
     return F.expr(_usable_condition(field))
 
 
-def is_complete() -> Column:
-    """Whether all eight values of a transaction are usable."""
-    return F.expr(" AND ".join(map(_usable_condition, schemas.TRANSACTION)))
+def is_complete(columns: Sequence[str] = schemas.TRANSACTION_COLUMNS) -> Column:
+    """Whether the values of a transaction are usable: all eight, or those among ``columns``."""
+    fields = (field for field in schemas.TRANSACTION if field.name in columns)
+    return F.expr(" AND ".join(map(_usable_condition, fields)))
 
 
 def is_discounted(min_discount: float = MIN_DISCOUNT) -> Column:
@@ -32,7 +35,7 @@ def is_discounted(min_discount: float = MIN_DISCOUNT) -> Column:
 
 def complete_rows(transactions: DataFrame) -> DataFrame:
     """The transactions without a null, empty text, NaN or infinity."""
-    return transactions.where(is_complete())
+    return transactions.where(is_complete(transactions.columns))
 
 
 def with_features(transactions: DataFrame, exact: bool = True) -> DataFrame:

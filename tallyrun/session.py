@@ -72,7 +72,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(spark: SparkSession, input_bytes: int) -> int:
     """The session's shuffle partitions, lowered for an input too small to fill them.
 
-    For work that adaptive execution cannot resize: streaming state, and runs with it turned off.
+    For streaming state, which adaptive execution cannot resize.
     """
     cores = spark.sparkContext.defaultParallelism
     useful = max(

@@ -1,9 +1,10 @@
 """Transactions and results as CSV, Parquet, ORC or JSON lines."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyrun import schemas
 
@@ -15,6 +16,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The columns without which there is no revenue report.
+REQUIRED_COLUMNS = ("price", "quantity", "discount", "category", "region")
+
 
 def format_options(file_format: str) -> dict[str, str]:
     """The reader and writer options that go with a format."""
@@ -33,13 +37,25 @@ def read_transactions(
 ) -> DataFrame:
     """Transactions from files. In CSV, a value that does not fit its type is read as null.
 
-    A CSV header that names other columns, or the same in another order, fails the read. With
-    ``infer_types`` names and types come from the files, at the cost of one more pass over them.
+    CSV columns are matched by their header names, in any case and order. Other columns are left
+    out, and only ``REQUIRED_COLUMNS`` must be there. Files under one path must share one header,
+    with no name twice. With ``infer_types`` all names and types come from the files, at the cost
+    of one more pass over them.
     """
     options = format_options(file_format)
     if infer_types:
         return spark.read.load(path, file_format, inferSchema=True, **options)
-    return spark.read.load(path, file_format, schemas.TRANSACTION, enforceSchema=False, **options)
+    if file_format != "csv":
+        return read_files(spark, path, schemas.TRANSACTION, file_format)
+    header = [name.lower() for name in _header(spark, path)]
+    if lacking := [name for name in REQUIRED_COLUMNS if name not in header]:
+        raise ValueError(f"The header of {path} lacks {', '.join(lacking)}.")
+    if len(set(header)) < len(header):
+        raise ValueError(f"The header of {path} has a name twice.")
+    types = {field.name: field.dataType for field in schemas.TRANSACTION}
+    schema = StructType([StructField(name, types.get(name, schemas.STRING)) for name in header])
+    loaded = spark.read.load(path, file_format, schema, enforceSchema=False, **options)
+    return loaded.select(*(name for name in types if name in header))
 
 
 def write_files(rows: DataFrame, folder: str, name: str, file_format: str = "csv") -> str:
@@ -55,3 +71,8 @@ def as_one_file(summary: DataFrame, order_by: Sequence[Column | str]) -> DataFra
     ``coalesce(1)`` would pull the stage that computes the summary into one task as well.
     """
     return summary.repartition(1).sortWithinPartitions(*order_by)
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The fields of the first line that any file under ``path`` has."""
+    return next(csv.reader(spark.read.text(path).where("value <> ''").first() or [""]))

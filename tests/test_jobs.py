@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from collections import Counter
 from dataclasses import asdict
 from math import ceil, sqrt
@@ -10,14 +11,14 @@ from statistics import mean, pstdev
 import pytest
 
 from tallyrun import cli
-from tallyrun.jobs import compare, datasets, experiment, queries, report
+from tallyrun.jobs import compare, datasets, experiment, profile, queries, report
 from tallyrun.plans.options import STANDARD_VARIANTS, ExecutionOptions, Variant, read_variants
-from tallyrun.plans.steps import REQUIRED_STEPS, STEPS
+from tallyrun.plans.steps import CACHE_STEPS, REQUIRED_STEPS, STEPS
 from tallyrun.runs import exchange
 from tallyrun.runs import sql as runs_sql
 from tallyrun.sales.sql import COLUMNS, KEPT
 from tallyrun.sources import formats
-from tallyrun.sources.files import count_matches
+from tallyrun.sources.files import list_names
 from tallyrun.sources.results_files import read_results_files, save_entry
 from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import shared_folder
@@ -46,7 +47,7 @@ def holds_no_data(spark):
 def test_a_run_writes_one_sorted_file_and_records_its_steps(spark, root):
     options = ExecutionOptions(cache=True, cache_prefilter=True, repartition=3)
     settings = spark.conf.getAll
-    run = report.run_report(spark, str(root), "trial", options, force=report.count_computed)
+    run = report.run_report(spark, str(root), "trial", options)
 
     [written] = (root / "output/trial/agg").glob("*.csv")
     lines = list(csv.DictReader(written.read_text().splitlines()))
@@ -95,9 +96,56 @@ def test_options_shape_the_plan_and_a_failed_run_releases_its_data(spark, root,
         "AdaptiveSparkPlan": options.aqe,
     }
     assert {sign: sign in plans[0] for sign in signs} == signs
+    for cached_columns in re.findall(r"InMemoryRelation \[(.*?)\]", plans[0]):
+        assert tuple(re.findall(r"(\w+)#", cached_columns)) == report.REPORTED_COLUMNS
     assert holds_no_data(spark) and logged_entries(root) == []
 
 
+def test_variants_are_tuned_by_nothing_but_their_options(spark, odd_dir, tmp_path):
+    work = queries.variant_work_profile_job(spark, odd_dir, str(tmp_path), 11).collect()
+    for name, _, options in STANDARD_VARIANTS:
+        fills = [step for option, step in CACHE_STEPS.items() if option in options.active()]
+        steps = [step for step in STEPS if step in (*REQUIRED_STEPS, *fills)]
+        first_fill = min(map(steps.index, fills), default=len(steps))
+        observed = [(r.step, r.reads_input, r.holds_rows) for r in work if r.variant == name]
+        assert observed == [(s, n <= first_fill, n >= first_fill) for n, s in enumerate(steps)]
+    [(n_rows,)] = sql_rows(odd_dir, "SELECT count(*) FROM shop_transactions")
+    assert {(row.loaded_rows, row.shuffle_pieces) for row in work} == {(n_rows, 11)}
+
+    joins = {row.variant: row for row in work if row.step == "4_join"}
+    assert joins["baseline"].n_tasks > 11 > joins["aqe"].n_tasks
+    assert joins["baseline"].shuffled_bytes > joins["broadcast"].shuffled_bytes == 0
+    stages = spark.read.parquet(f"{tmp_path}/{profile.STAGE_LOG}")
+    assert_same_rows(
+        stages.groupBy("experiment", "step").sum("n_tasks", "shuffled_bytes"),
+        [(row.variant, row.step, row.n_tasks, row.shuffled_bytes) for row in work],
+    )
+
+
+def test_the_report_takes_its_columns_by_header_name(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    (tmp_path / report.INPUT).write_text(
+        "Note,REGION,discount,Price,category,quantity,user_id\n"
+        ",Asia,0.5,10,Books,3,1\n"
+        '"a, b",Asia,0.25,4,Books,1,2\n'
+        "no user,Asia,0.25,4,Books,1,\n"
+    )
+    run = report.run_report(spark, str(tmp_path), options=ExecutionOptions(broadcast=True))
+    assert_same_rows(run.report(spark), [("Books", "Asia", "C", 2, 18.0, 0.375, 2.0)])
+
+
+def test_the_generating_job_makes_as_many_rows_at_the_given_prices(spark, tmp_path):
+    data_dir = odd_tables.write_tables(tmp_path, shop_transactions=[(None,) * 8] * 300)
+    made = queries.generate_transactions_job(spark, data_dir, f"{tmp_path}/root").collect()
+    ranges = {category: bounds for category, *bounds in odd_tables.SETTINGS["price_ranges"]}
+    assert sorted(row.row_no for row in made) == list(range(1, 301))
+    assert {row.category for row in made} == set(ranges)
+    assert all(ranges[row.category][0] <= row.price <= ranges[row.category][1] for row in made)
+    written = datasets.load_dataset(spark, f"{tmp_path}/root/{report.INPUT}")
+    assert written.n_rows == 300
+    assert_same_rows(written.transactions, [row[1:] for row in made])
+
+
 def test_repartition_wins_over_coalesce(spark):
     laid_out = ExecutionOptions(repartition=5, coalesce=2).lay_out(spark.range(100))
     assert laid_out.rdd.getNumPartitions() == 5
@@ -114,7 +162,8 @@ def test_a_sweep_stops_at_a_refused_variant_and_keeps_the_finished_runs(spark, r
 
 def test_a_warm_up_leaves_nothing_behind(spark):
     def warm_up_folders():
-        return count_matches(spark, f"{shared_folder(spark)}/tallyrun/warm-up-*")
+        names = list_names(spark, f"{shared_folder(spark)}/tallyrun")
+        return sum(name.startswith("warm-up-") for name in names)
 
     before = warm_up_folders()
     experiment.warm_up(spark, n_runs=1)
@@ -205,6 +254,15 @@ def test_scaled_down_sets_have_exact_sizes_and_only_real_rows(spark, data_dir):
             assert abs(mean(row.discount for row in drawn) - mean(discounts)) < 5 * error
 
 
+def test_the_same_rows_are_drawn_from_renamed_and_resplit_files(spark, odd_dir, tmp_path):
+    transactions = read_table(spark, odd_dir, "shop_transactions")
+    transactions.repartition(5).write.parquet(f"{tmp_path}/shop_transactions.parquet")
+    assert_same_rows(
+        queries.scaled_down_datasets(spark, str(tmp_path)),
+        queries.scaled_down_datasets(spark, odd_dir).collect(),
+    )
+
+
 def test_scaled_down_sets_are_written_as_report_inputs(spark, odd_dir, tmp_path):
     drawn = datasets.scale_down(read_table(spark, odd_dir, "shop_transactions"), str(tmp_path))
     for name in datasets.SCALED_DOWN:

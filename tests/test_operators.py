@@ -8,10 +8,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyrun.functions.money import CENT_PARTS
-from tallyrun.operators import ordering
+from tallyrun.operators import ordering, sketches
 from tallyrun.operators.batches import batch_ends
 from tallyrun.operators.joins import lookup
-from tallyrun.operators.layout import in_few_tasks, partition_profiles, repeat_rows
+from tallyrun.operators.layout import number_copies, partition_profiles, repeat_rows
 from tallyrun.operators.newest import newest_per_key
 from tallyrun.operators.ordering import with_rank, with_running_totals
 from tallyrun.operators.sampling import nested_samples
@@ -159,11 +159,29 @@ def test_the_newest_row_wins_with_its_nulls(spark):
     assert "partial_max_by" in plan_of(newest)
 
 
-def test_only_a_very_large_scan_is_read_in_fewer_tasks(spark):
-    n_splits = 100 * spark.sparkContext.defaultParallelism
-    small, large = (spark.range(0, n_rows, numPartitions=n_splits) for n_rows in (10**6, 10**13))
-    assert in_few_tasks(small) is small
-    assert in_few_tasks(large).rdd.getNumPartitions() < n_splits / 10
+def test_sketches_keep_the_full_width_of_a_scan_and_their_bounds(spark):
+    def summary(n_rows):
+        values = spark.range(0, n_rows, numPartitions=60).selectExpr("id", "double(id) AS value")
+        measures = {
+            "n": sketches.row_count(),
+            "distinct": sketches.distinct_count("id"),
+            "quantiles": sketches.quantiles("value", [0.5, 0.99]),
+            "of_nulls": sketches.quantiles(F.when(F.col("id") < 0, F.col("value")), [0.5]),
+        }
+        return sketches.aggregate_in_two_levels(values, [], measures)
+
+    assert "Coalesce" not in plan_of(summary(10**13))
+    n, distinct, quantiles, of_nulls = summary(10**6).first()
+    assert (n, of_nulls) == (10**6, None) and distinct == pytest.approx(n, rel=0.05)
+    assert quantiles == pytest.approx([0.5 * n, 0.99 * n], abs=0.001 * n)
+
+
+def test_copies_are_numbered_and_a_hot_row_is_spread(unadaptive):
+    values = skewed(unadaptive).select("value")
+    numbered = number_copies(values, "copy_no", share=100)
+    counts = Counter(row.value for row in values.collect())
+    assert_same_rows(numbered, [(value, n + 1) for value in counts for n in range(counts[value])])
+    assert largest_share(numbered.where("value = 1000")) < 0.3
 
 
 def test_rows_are_repeated_any_number_of_times(spark):
