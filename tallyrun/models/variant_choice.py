@@ -5,6 +5,7 @@ iterative part of a method runs on that.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate, count
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrun.functions.numbers import in_units
-from tallyrun.functions.plumbing import literal
 from tallyrun.operators.joins import lookup
 from tallyrun.plans.options import Variant, variant_names
 from tallyrun.plans.sizes import SIZES
@@ -22,9 +22,6 @@ from tallyrun.schemas import DOUBLE, INT, LONG, STRING, record
 from tallyrun.sources.tables import small_table
 from tallyrun.sources.workspace import materialize
 
-# The shortlist is chosen from one row per subset of the variants, so at most a million rows.
-MAX_SHORTLIST_VARIANTS = 20
-
 # As many clusters like the given one weigh as much as the mean of all clusters.
 _PRIOR_CLUSTERS = 10
 _LOG_UNITS = 10**6
@@ -89,36 +86,35 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
 
 
 def shortlist(cells: DataFrame, variants: Sequence[Variant], slack_percent: int = 5) -> DataFrame:
-    """Variants picked greedily until every setup has one within the slack of its fastest."""
-    if len(variants) > MAX_SHORTLIST_VARIANTS:
-        raise ValueError(f"Cannot shortlist from more than {MAX_SHORTLIST_VARIANTS} variants.")
-    names = variant_names(variants)
-    bit = literal({name: 1 << place for place, name in enumerate(names)}, "map<string,int>")
+    """Variants picked greedily until every setup has one within the slack of its fastest.
+
+    Setups with the same covering variants are counted together. Each pick is one aggregate over
+    the counts that are still open, and brings back one number per variant.
+    """
     ms = in_units(F.col("total_s"), 1000)
     covers = ms * 100 <= F.min(ms).over(Window.partitionBy(*SETUP)) * (100 + slack_percent)
-    patterns = (
+    still_open = materialize(
         timed(cells)
         .withColumn("covers", covers)
         .where("covers")
         .groupBy(*SETUP)
-        .agg(F.bit_or(bit[F.col("variant")]).alias("covering"))
+        .agg(F.sort_array(F.collect_set("variant")).alias("covering"))
         .groupBy("covering")
-        .agg(F.count("*").alias("setups"))
+        .agg(F.count("*").alias("setups")),
+        "coverings",
     )
 
-    def pick(table: pd.DataFrame) -> pd.DataFrame:
-        covering = (table["covering"].to_numpy()[:, None] >> np.arange(len(names))) & 1
-        still_open = table["setups"].to_numpy()
-        picks = []
-        while still_open.any():
-            gains = still_open @ covering
-            best = gains.argmax()
-            still_open = still_open * (1 - covering[:, best])
-            share = 1 - still_open.sum() / table["setups"].sum()
-            picks.append((names[best], len(picks) + 1, gains[best], share))
-        return pd.DataFrame(picks, columns=_PICK.fieldNames())
-
-    return patterns.groupBy().applyInPandas(pick, _PICK)
+    def gains_in(coverings: DataFrame) -> dict[str, int]:
+        by_variant = coverings.select(F.explode("covering").alias("variant"), "setups")
+        return dict(by_variant.groupBy("variant").sum("setups").collect())
+
+    picked: dict[str, int] = {}
+    while gains := gains_in(still_open):
+        best = max(sorted(gains, key=variant_names(variants).index), key=gains.get)
+        picked[best] = gains[best]
+        still_open = still_open.where(~F.array_contains("covering", best))
+    shares = (covered / sum(picked.values()) for covered in accumulate(picked.values()))
+    return small_table(cells.sparkSession, zip(picked, count(1), picked.values(), shares), _PICK)
 
 
 def recommend(cells: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyrun import schemas
 from tallyrun.models import demand, queries, run_costs, segments, variant_choice
-from tallyrun.plans.options import STANDARD_VARIANTS, ExecutionOptions, variant_names
+from tallyrun.plans.options import STANDARD_VARIANTS, ExecutionOptions, Variant, variant_names
 from tallyrun.plans.sizes import SIZES
 from tallyrun.plans.steps import REQUIRED_STEPS
 from tallyrun.runs.selection import current_cells, planned_runs
@@ -132,6 +132,19 @@ def test_the_shortlist_equals_picking_by_hand(spark, data_dir):
     assert_same_rows(queries.variant_shortlist(spark, data_dir), expected)
 
 
+def test_the_shortlist_takes_any_number_of_variants(spark):
+    variants = [Variant(f"v{number}", number, ExecutionOptions()) for number in range(40)]
+    nearly_fastest = [(39, 5), (39, 6), (39,), (33, 32), (32, 33), (0,)]
+    cells = [
+        (str(cluster), "1M", name, 1.0 if number in fastest else 2.0)
+        for cluster, fastest in enumerate(nearly_fastest)
+        for name, number, _ in variants
+    ]
+    cells = spark.createDataFrame(cells, ["cluster", "size", "variant", "total_s"])
+    expected = [("v39", 1, 3, 3 / 6), ("v32", 2, 2, 5 / 6), ("v0", 3, 1, 1.0)]
+    assert_same_rows(variant_choice.shortlist(cells, variants), expected)
+
+
 def test_recommended_variants_ran_there_and_are_as_good_as_the_usual_best(spark, data_dir):
     cells = timed_cells(data_dir).query("baseline_s > 0")
     usual_gain = np.log(cells.speedup).groupby([cells["size"], cells.variant]).transform("mean")
