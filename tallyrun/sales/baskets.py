@@ -5,9 +5,8 @@ the baskets of its buyers as arrays, counts its partners in the task and keeps o
 can still be among its best. Three things keep the work spread when users or products are busy:
 
 * Baskets are cut into chunks, so no row or group grows with a user.
-* The baskets of the few busiest users are not sent at all. Each product has a bit for each of them
-  instead, which is added to the counts afterwards. Partners through those users alone depend only
-  on the bits, and are found once per pattern. Users who bought everything thus cost linear work.
+* The baskets of busy users, however many those are, are not sent at all. What they add to a count
+  is looked up afterwards, and partners through them alone are found apart (see ``busy_users``).
 * A product with too many baskets for one task is counted in shards, which are added up after.
 """
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.numbers import divide_up
 from tallyrun.operators.joins import lookup
+from tallyrun.sales import busy_users
 from tallyrun.schemas import LONG, record
 from tallyrun.session import shuffle_partitions
 from tallyrun.sources.workspace import materialize
@@ -28,10 +28,8 @@ from tallyrun.sources.workspace import materialize
 MIN_SHARED_BUYERS = 2
 CHUNK_PRODUCTS = 256
 SHARD_ITEMS = 2_000_000
-BUSIEST_USERS = 10
 
 _COUNTS = record(product_id=LONG, other_product_id=LONG, seen=LONG)
-_PATTERN_PARTNER = record(bits=LONG, other_product_id=LONG)
 
 
 def top_partners(
@@ -39,27 +37,45 @@ def top_partners(
     n: int = 3,
     chunk_products: int = CHUNK_PRODUCTS,
     shard_items: int = SHARD_ITEMS,
+    block_products: int = busy_users.BLOCK_PRODUCTS,
 ) -> DataFrame:
     """Per product, the ``n`` others with the most shared buyers; ties go to the lowest id."""
-    baskets = _with_bits(materialize(_chunked_baskets(complete, chunk_products), "baskets"))
-    products = materialize(_plan_products(baskets, shard_items), "products")
+    purchases = materialize(complete.select("user_id", "product_id").distinct(), "purchases")
+    buyers = purchases.groupBy("product_id").count()
+    shareable = materialize(buyers.where(F.col("count") >= MIN_SHARED_BUYERS), "shareable")
+    purchases = lookup(purchases, shareable, ["product_id"], "semi")
+    sizes = purchases.groupBy("user_id").agg(F.count("*").alias("basket_size"))
+    large_sizes = materialize(sizes.where(F.col("basket_size") > chunk_products), "large-baskets")
+    busy = busy_users.choose_busy_users(large_sizes, shareable.count())
+    baskets = _chunked_baskets(purchases, large_sizes, chunk_products)
+    baskets = materialize(lookup(baskets, busy, ["user_id"]), "baskets")
+    products = materialize(_plan_products(baskets, busy.count(), shard_items), "products")
+
     seen = (
-        _baskets_per_product(baskets.where(F.col("bit") == 0), products)
+        _baskets_per_product(baskets.where(F.col("bit").isNull()), products)
         .repartition(shuffle_partitions(complete.sparkSession), "product_id", "shard")
         .sortWithinPartitions("product_id", "shard")
         .mapInArrow(partial(_count_partners, n=n), _COUNTS)
-        .union(_partners_by_bits(products, n))
+    )
+    often_busy = products.where(F.col("busy_buyers") >= MIN_SHARED_BUYERS)
+    through_busy = busy_users.partners_by_signature(often_busy, n, block_products)
+    counts = (
+        seen.union(through_busy.withColumn("seen", F.lit(0)))
         .groupBy("product_id", "other_product_id")
         .agg(F.sum("seen").alias("seen"))
     )
-    contenders = lookup(materialize(seen, "partners"), products, ["product_id"], "inner")
+    return _best_partners(counts, products, n)
+
+
+def _best_partners(counts: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Add the busy users to the counts, and keep the first ``n`` of each product."""
     others = products.select("product_id", "bits").toDF("other_product_id", "other_bits")
-    shared_bits = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+    contenders = lookup(counts, products, ["product_id"], "inner")
     shared = F.col("shared_buyers")
     best_first = Window.partitionBy("product_id").orderBy(shared.desc(), "other_product_id")
     return (
         lookup(contenders, others, ["other_product_id"], "inner")
-        .withColumn("shared_buyers", F.col("seen") + shared_bits)
+        .withColumn("shared_buyers", F.col("seen") + busy_users.shared_bits("bits", "other_bits"))
         .where(shared >= MIN_SHARED_BUYERS)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
@@ -72,15 +88,12 @@ def _is_large() -> Column:
     return F.col("chunks") > 1
 
 
-def _chunked_baskets(complete: DataFrame, chunk_products: int) -> DataFrame:
-    """The different products of each user, in ``chunks`` arrays of about ``chunk_products``."""
-    purchases = materialize(complete.select("user_id", "product_id").distinct(), "purchases")
-    sizes = purchases.groupBy("user_id").agg(F.count("*").alias("basket_size"))
+def _chunked_baskets(purchases: DataFrame, large_sizes: DataFrame, per_chunk: int) -> DataFrame:
+    """The products of each user, in ``chunks`` arrays of about ``per_chunk``."""
     size = F.col("basket_size")
-    large_sizes = materialize(sizes.where(size > chunk_products), "large-baskets")
     return (
         lookup(purchases, large_sizes, ["user_id"])
-        .withColumn("chunks", F.coalesce(divide_up(size, chunk_products), F.lit(1)))
+        .withColumn("chunks", F.coalesce(divide_up(size, per_chunk), F.lit(1)))
         .withColumn("chunk", F.pmod(F.xxhash64("product_id"), "chunks"))
         .groupBy("user_id", "basket_size", "chunks", "chunk")
         .agg(F.collect_list("product_id").alias("basket"))
@@ -88,65 +101,29 @@ def _chunked_baskets(complete: DataFrame, chunk_products: int) -> DataFrame:
     )
 
 
-def _with_bits(baskets: DataFrame) -> DataFrame:
-    """Add ``bit``: a power of two for each of the busiest users with large baskets, else 0."""
-    large = baskets.where(_is_large()).select("user_id", "basket_size").distinct()
-    busiest = large.orderBy(F.desc("basket_size"), "user_id").take(BUSIEST_USERS)
-    bits = (F.when(F.col("user_id") == row.user_id, 2**place) for place, row in enumerate(busiest))
-    return baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("long"))
-
-
-def _plan_products(baskets: DataFrame, shard_items: int) -> DataFrame:
-    """Per product: its buyers, the bits of the busiest among them, and its number of shards."""
-    items = F.sum(F.when(F.col("bit") == 0, F.col("basket_size")))
-    return (
-        baskets.withColumn("product_id", F.explode("basket"))
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("buyers"),
-            F.bit_or("bit").alias("bits"),
-            F.greatest(divide_up(items, shard_items), F.lit(1)).alias("shards"),
-        )
-    )
-
-
-def _partners_by_bits(products: DataFrame, n: int) -> DataFrame:
-    """Each product's best partners by shared bits alone, as counts of zero.
-
-    Only the ``n + 1`` lowest ids of a pattern can be among them, one being the product itself.
-    That leaves a few thousand rows to compare, however many products there are.
-    """
-    with_bits = products.where(F.bit_count("bits") >= MIN_SHARED_BUYERS)
-    place = F.row_number().over(Window.partitionBy("bits").orderBy("product_id"))
-    lowest = with_bits.withColumn("place", place).where(F.col("place") <= n + 1)
-
-    def best_per_pattern(table: pa.Table) -> pa.Table:
-        by_id = table.sort_by("product_id")
-        ids, bits = by_id["product_id"].to_numpy(), by_id["bits"].to_numpy()
-        n_bits = np.array([pattern.bit_count() for pattern in range(2**BUSIEST_USERS)])
-        patterns = np.unique(bits)
-        best = ids[np.argsort(-n_bits[patterns[:, None] & bits], kind="stable")[:, : n + 1]]
-        return pa.table([patterns.repeat(best.shape[1]), best.ravel()], _PATTERN_PARTNER.names)
-
-    best = F.broadcast(lowest.groupBy().applyInArrow(best_per_pattern, _PATTERN_PARTNER))
-    return (
-        with_bits.join(best, "bits")
-        .where(F.col("product_id") != F.col("other_product_id"))
-        .select("product_id", "other_product_id", F.lit(0))
-    )
+def _plan_products(baskets: DataFrame, n_busy: int, shard_items: int) -> DataFrame:
+    """Per product: its buyers, the ``bits`` of the busy ones, and its number of shards."""
+    is_busy = F.col("bit").isNotNull()
+    sums = {
+        "buyers": F.lit(1),
+        "busy_buyers": is_busy.cast("int"),
+        "items": F.when(~is_busy, F.col("basket_size")),
+    }
+    purchases = baskets.withColumn("product_id", F.explode("basket"))
+    shards = F.greatest(divide_up(F.col("items"), shard_items), F.lit(1))
+    return busy_users.with_signatures(purchases, n_busy, sums).withColumn("shards", shards)
 
 
 def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """One row per purchase and chunk of that buyer's basket.
 
-    ``slack`` is how far a count may still rise after the task: by the product's bits, and by any
-    amount if other shards count the product too.
+    ``slack`` is how far a count may still rise after the task: by the product's busy buyers, and
+    by any amount if other shards count the product too.
     """
 
     def purchases(in_baskets: DataFrame) -> DataFrame:
         bought = in_baskets.withColumn("product_id", F.explode("basket"))
-        shareable = products.where(F.col("buyers") >= MIN_SHARED_BUYERS)
-        return lookup(bought, shareable, ["product_id"], "inner")
+        return lookup(bought, products.drop("bits"), ["product_id"], "inner")
 
     large = baskets.where(_is_large())
     with_all_chunks = (
@@ -158,7 +135,7 @@ def _baskets_per_product(baskets: DataFrame, products: DataFrame) -> DataFrame:
     return with_all_chunks.unionByName(purchases(baskets.where(~_is_large()))).select(
         "product_id",
         F.pmod(F.xxhash64("user_id"), "shards").alias("shard"),
-        F.when(F.col("shards") > 1, F.col("buyers")).otherwise(F.bit_count("bits")).alias("slack"),
+        F.when(F.col("shards") > 1, F.col("buyers")).otherwise(F.col("busy_buyers")).alias("slack"),
         "basket",
     )
 

@@ -5,11 +5,14 @@ from collections import Counter
 from itertools import permutations
 from math import nan, sqrt
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyrun import schemas
-from tallyrun.sales import baskets, estimates, queries, rankings, report, rows
+from tallyrun.sales import baskets, busy_users, estimates, queries, rankings, report, rows
 from tallyrun.sales.sql import KEPT
 from tallyrun.session import sibling_session
 from tallyrun.sources.catalog import standard_category_meta
@@ -69,6 +72,27 @@ def test_the_report_filters_in_the_scan_and_sums_before_it_joins(spark, tiny_dir
     assert plan.index("BroadcastHashJoin") < plan.index("partial_sum") and "Python" not in plan
 
 
+def test_the_top_three_take_one_scan(spark, tiny_dir, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        written.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    last = plan_of(queries.top_three_per_category(spark, tiny_dir))
+    assert "".join([*written, last]).count("shop_transactions") == 1
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_after_its_sample_the_full_ranking_takes_one_scan(spark, tiny_dir, adaptive):
+    session = sibling_session(spark, {"spark.sql.adaptive.enabled": adaptive})
+    ranked = queries.category_revenue_rank(session, tiny_dir)
+    ranked.collect()
+    plan = plan_of(ranked).partition("== Initial Plan ==")[0]
+    assert plan.count("shop_transactions") == 1 and "ReusedExchange" in plan
+
+
 def test_layouts_spread_the_same_rows(spark, sample_dir):
     profile = queries.partition_profile(spark, sample_dir).toPandas().groupby("layout").row_count
     [(n_kept,)] = sql_rows(sample_dir, f"WITH {KEPT} SELECT count(*) FROM kept")
@@ -100,12 +124,12 @@ def test_top_partners_equal_counting_every_pair(spark, chunk_products, shard_ite
     assert_same_rows(found, partners_by_hand(owned))
 
 
-@pytest.mark.parametrize("n_busy", [3, baskets.BUSIEST_USERS + 2])
+@pytest.mark.parametrize("n_busy", [3, 12, 70])
 def test_partners_through_busy_users_equal_counting_every_pair(spark, n_busy):
     rng = random.Random(n_busy)
     sizes = [rng.randrange(40, 150) for _ in range(n_busy)] + [rng.randrange(9) for _ in range(300)]
     owned = {user: rng.sample(range(200), size) for user, size in enumerate(sizes)}
-    found = baskets.top_partners(bought_twice(spark, owned), chunk_products=16)
+    found = baskets.top_partners(bought_twice(spark, owned), 3, 16, block_products=60)
     assert_same_rows(found, partners_by_hand(owned))
 
 
@@ -116,6 +140,26 @@ def test_several_users_who_bought_everything_are_not_paired_out(spark):
     assert_same_rows(tally, [(other + 1, other, 3, 99_997) for other in range(3)])
 
 
+def test_fifty_users_with_twenty_thousand_products_each_are_not_paired_out(spark):
+    owned = np.random.default_rng(1).random((50, 25_000)).argsort(axis=1) < 20_000
+    purchases = spark.createDataFrame(pa.table(list(owned.nonzero()), ["user_id", "product_id"]))
+    found = baskets.top_partners(purchases).where("product_id < 50")
+    shared = owned[:, :50].T.astype(int) @ owned
+    np.fill_diagonal(shared, 0)
+    expected = [
+        (product, int(other), place, int(counts[other]))
+        for product, counts in enumerate(shared)
+        for place, other in enumerate(np.argsort(-counts, kind="stable")[:3], start=1)
+    ]
+    assert_same_rows(found.drop("buyer_share"), expected)
+
+
+def test_users_count_as_busy_only_where_that_saves_work(spark):
+    sizes = spark.range(5000).selectExpr("id AS user_id", "if(id < 20, 1000000, 300) basket_size")
+    busy = busy_users.choose_busy_users(sizes, n_products=10**7)
+    assert_same_rows(busy, [(user, user) for user in range(20)])
+
+
 def test_a_user_who_bought_everything_is_not_paired_out(spark):
     everything = spark.range(100_000).select(F.lit(0).cast("long"), "id")
     one_more = spark.range(3).select(F.lit(1), "id")
