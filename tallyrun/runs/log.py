@@ -16,22 +16,27 @@ from tallyrun.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# How Spark reports a data file that is damaged or gone, as opposed to storage being out of reach.
-_DAMAGE_SIGNS = ("is not a Parquet file", "ChecksumException", "PATH_NOT_FOUND")
+# How a file that is altered or gone shows when its bare bytes are read.
+_ALTERED_OR_GONE = ("ChecksumException", "PATH_NOT_FOUND", "FILE_NOT_EXIST")
 
 
 class RunLog:
-    """The run log under ``folder``. A missing or unreadable log counts as empty.
+    """The run log under ``folder``. What is missing or unreadable of it counts as empty.
 
     The newest entry of a label wins whenever it was written. Updates therefore need not read the
     log, and applying the same entries again, as after a restart, changes nothing.
+
+    Opening the log decodes all of it once. Damaged batches are set aside, with their files left
+    where they are, and the healthy ones stay. Storage that is out of reach is an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = VersionedTable(spark, folder, RUN_ENTRY, ["experiment"], ENTRY_AGE)
-        if self._is_damaged():
-            logger.warning("The run log in %s is unreadable and starts empty again.", folder)
-            self._table.replace(self._table.read(before=0))
+        batches = self._table.folders()
+        if batches and _read_error(spark, batches, "parquet"):
+            damaged = [batch for batch in batches if _is_damaged(spark, batch)]
+            logger.warning("Setting aside the unreadable batches of a run log: %s", damaged)
+            self._table.replace(self._table.read(skipping=damaged))
 
     def entries(self) -> DataFrame:
         """The stored entries, one per label. Those that came from files have no ``entry_id``."""
@@ -73,14 +78,19 @@ class RunLog:
         self._table.apply(merged.where(F.col("action") != "kept"))
         return merged
 
-    def _is_damaged(self) -> bool:
-        if self._table.last_version() < 0:
-            return False
-        try:
-            # No label is null, so this opens every file and reads nothing but its footer.
-            self._table.read().where(F.col("experiment").isNull()).count()
-        except (Py4JJavaError, PySparkException) as error:
-            if not any(sign in str(error) for sign in _DAMAGE_SIGNS):
-                raise
-            return True
-        return False
+
+def _is_damaged(spark: SparkSession, batch: str) -> bool:
+    """Whether a batch is gone or altered, or can be fetched but not decoded."""
+    error = _read_error(spark, [batch], "text")
+    if error and not any(sign in str(error) for sign in _ALTERED_OR_GONE):
+        raise error
+    return bool(error or _read_error(spark, [batch], "parquet"))
+
+
+def _read_error(spark: SparkSession, batches: list[str], file_format: str) -> Exception | None:
+    schema = RUN_ENTRY if file_format == "parquet" else None
+    try:
+        spark.read.load(batches, file_format, schema).write.save(format="noop", mode="append")
+    except (Py4JJavaError, PySparkException) as error:
+        return error
+    return None

@@ -1,8 +1,5 @@
 """From the readings sent at the end of each step to run-log entries."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +22,8 @@ RECORDED_RUN = record(
 
 
 def distinct_readings(samples: DataFrame) -> DataFrame:
-    """Each reading of a stream once, however often and however much later it is delivered again.
-
-    Spark sends all copies of a reading to one task, so those that arrive together go first.
-    """
-    return samples.mapInArrow(_without_copies, samples.schema).dropDuplicates(["run_id", "step"])
+    """Each reading of a stream once, however often and however late it is delivered again."""
+    return samples.dropDuplicates(["run_id", "step"])
 
 
 def step_micros() -> Column:
@@ -63,17 +57,19 @@ def finished_runs(samples: DataFrame) -> DataFrame:
 
 
 def record_runs(spark: SparkSession, samples: DataFrame, folder: str) -> DataFrame:
-    """Store the entries of the finished runs under ``folder``, one per run; returns all stored."""
+    """Store the entries of the finished runs under ``folder``, one per run; returns all stored.
+
+    Only new and changed entries are written.
+    """
     table = VersionedTable(spark, folder, RECORDED_RUN, key=["run_id"])
-    table.apply(finished_runs(samples))
+    entries = finished_runs(samples)
+    if table.last_version() >= 0:
+        content = F.xxhash64(F.to_json(F.struct(RECORDED_RUN.fieldNames())), "saved_at")
+        stored = table.read().select("run_id", content.alias("content"))
+        entries = entries.withColumn("content", content).join(stored, stored.columns, "anti")
+    table.apply(entries)
     return table.read()
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from alike.aggregate([]).to_batches()
-
-
 def _to_seconds(micros: Column) -> Column:
     return divide_rounded(micros, 1000) / 1000

@@ -3,7 +3,8 @@
 Trimming only ever removes the fastest and the slowest runs. Spark therefore reduces each label
 to three exact sums and a bounded list of its times at either end, and a task plays the trimming
 through on that summary. A label whose trimming eats through a list goes into another pass with
-what is left of it, so no task holds a whole label and usually one pass is all it takes. Labels
+what is left of it, so no task holds a whole label and usually one pass is all it takes. Spark
+finishes the interrupted round with a filter, so a pass is never less than a whole round. Labels
 with too few runs to have an outlier take none.
 """
 

@@ -3,13 +3,15 @@
 Each write goes to a fresh folder under ``version=N`` and counts only once a marker for it exists
 in ``_commits``. A stopped job therefore leaves the table as it was, and a repeated batch is
 recognised by its number. An update writes just the changed rows; reading picks the current row
-of each key, and every so often the changes are folded into a new snapshot.
+of each key, and every so often the changes are folded into a new snapshot. A table without a key
+only grows, so its writes are merged in tiers instead: a row is rewritten, and a read opens more
+folders, only as often as the number of versions gains a digit.
 
 A table has one writer at a time. One that finds itself overtaken by another does not commit.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from tallyrun.sources import files
 from tallyrun.sources.tables import small_table
 
 REMOVED = "is_removed"
+FOLD_AFTER = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -29,12 +32,22 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class _Commit(NamedTuple):
-    """One write. Commits sort in order of effect: a fold follows the changes of its version."""
+    """One write: ``changes``, a merge of the versions ``fromN`` on, or a ``snapshot`` of all.
+
+    Commits sort in order of effect: a merge or a fold follows the changes of its version.
+    """
 
     version: int
     kind: str
     attempt: str
 
+    @property
+    def replaces_from(self) -> int:
+        """The first version whose earlier commits this one makes needless."""
+        if self.kind == "changes":
+            return self.version + 1
+        return 0 if self.kind == "snapshot" else int(self.kind.removeprefix("from"))
+
     @property
     def marker(self) -> str:
         return f"_commits/{self.version}.{self.kind}.{self.attempt}"
@@ -49,7 +62,8 @@ class VersionedTable:
 
     Without a ``key``, changes add rows. With one, a change replaces the row that has its key, or
     removes it if the column ``REMOVED`` is true. ``precedence`` names columns that outrank the
-    order of writing: the row with the highest values stays, whenever it came.
+    order of writing: the row with the highest values stays, whenever it came. Files are sorted by
+    ``sort_by``, so that a filter on those columns skips most of them.
     """
 
     def __init__(
@@ -60,7 +74,8 @@ class VersionedTable:
         key: Sequence[str] = (),
         precedence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        fold_after: int = 16,
+        sort_by: Sequence[str] = (),
+        fold_after: int = FOLD_AFTER,
     ):
         self.spark = spark
         self.path = path
@@ -68,7 +83,8 @@ class VersionedTable:
         self.key = key
         self.precedence = precedence
         self.partition_by = partition_by
-        self.fold_after = fold_after
+        self.sort_by = sort_by
+        self.fold_after = max(2, fold_after)
         self._written_here: list[_Commit] = []
 
     def last_version(self) -> int:
@@ -80,26 +96,42 @@ class VersionedTable:
         commits = self._commits()
         return files.read_text(self.spark, f"{self.path}/{commits[-1].marker}") if commits else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
-        commits = self._live_commits(before)
+    def folders(self) -> list[str]:
+        """The folders that the current rows are read from."""
+        return list(map(self._folder, _live(self._commits())))
+
+    def read(self, before: int | None = None, skipping: Collection[str] = ()) -> DataFrame:
+        """The current rows, or those from before a version, or those without some ``folders``."""
+        commits = _live([c for c in self._commits() if before is None or c.version < before])
+        commits = [commit for commit in commits if self._folder(commit) not in skipping]
         rows = self._scan(commits)
         if self.key and len(commits) > 1:
             # Within one version, a new row outranks the removal of the old one with its key.
             rows = newest_per_key(rows, self.key, [*self.precedence, "version", ~F.col(REMOVED)])
         return rows.where(~F.col(REMOVED)).select(*self.schema.fieldNames())
 
+    def changes(self, version: int) -> DataFrame:
+        """The rows that were applied as a recent version, with the column ``REMOVED``."""
+        applied = [commit for commit in self._commits() if commit[:2] == (version, "changes")]
+        return self._scan(applied).select(*self.schema.fieldNames(), REMOVED)
+
     def read_version(self, version: int) -> DataFrame:
-        """The rows that one write brought."""
-        rows = self._scan([commit for commit in self._commits() if commit.version == version])
-        return rows.where(~F.col(REMOVED)).select(*self.schema.fieldNames())
+        """The rows that a recent version added or replaced."""
+        return self.changes(version).where(~F.col(REMOVED)).drop(REMOVED)
 
     def apply(self, changes: DataFrame, version: int | None = None, note: str = "") -> bool:
         """Store changes as ``version``, by default the next. False if that was done before."""
         if not self._write(changes, version, "changes", note):
             return False
-        if self.key and len(self._live_commits()) > self.fold_after:
-            self._commit(self.read(), self.last_version(), "snapshot", note)
+        live = _live(self._commits())
+        last, tier = live[-1].version, 1
+        while (last + 1) % (tier * self.fold_after) == 0:
+            tier *= self.fold_after
+        if self.key and len(live) > self.fold_after:
+            self._commit(self.read(), last, "snapshot", note)
+        elif not self.key and tier > 1:
+            rows = self._scan([commit for commit in live if commit.version > last - tier])
+            self._commit(rows, last, f"from{last + 1 - tier}", note)
         return True
 
     def replace(self, rows: DataFrame, version: int | None = None, note: str = "") -> bool:
@@ -118,19 +150,24 @@ class VersionedTable:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, removed.alias(REMOVED))
-        stored.write.parquet(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by))
+        if self.sort_by:
+            stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        stored.write.parquet(self._folder(commit), partitionBy=list(self.partition_by))
         if self._commits() != known:
             raise ConcurrentWriteError(f"{self.path} was changed by another job.")
         files.write_text(self.spark, f"{self.path}/{commit.marker}", note)
         self._written_here.append(commit)
-        if commit.kind == "snapshot":
+        if commit.kind != "changes":
             self._drop_superseded()
 
     def _drop_superseded(self) -> None:
-        """Remove this object's own writes before the last snapshot but one; readers may hold it."""
-        snapshots = [commit for commit in self._written_here if commit.kind == "snapshot"]
-        while len(snapshots) > 1 and self._written_here[0] != snapshots[-2]:
-            commit = self._written_here.pop(0)
+        """Remove this object's own writes that were needless even before its last one.
+
+        Readers may still hold those that the last one replaced.
+        """
+        earlier = self._written_here[:-1]
+        for commit in sorted(set(earlier) - set(_live(earlier))):
+            self._written_here.remove(commit)
             for name in (commit.marker, commit.folder):
                 file_system, location = files.locate(self.spark, f"{self.path}/{name}")
                 file_system.delete(location, True)
@@ -140,10 +177,8 @@ class VersionedTable:
         parts = (name.split(".") for name in names if not name.startswith("."))
         return sorted(_Commit(int(version), kind, attempt) for version, kind, attempt in parts)
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/{commit.folder}"
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType(
@@ -152,5 +187,14 @@ class VersionedTable:
         if not commits:
             return small_table(self.spark, [], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return reader.parquet(*folders).drop("attempt")
+        return reader.parquet(*map(self._folder, commits)).drop("attempt")
+
+
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """Those of the sorted commits that no later one replaces."""
+    live: list[_Commit] = []
+    for commit in commits:
+        while live and live[-1].version >= commit.replaces_from:
+            live.pop()
+        live.append(commit)
+    return live

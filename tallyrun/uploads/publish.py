@@ -2,7 +2,8 @@
 
 Lines are stored once per upload, and a small table says which upload each path shows. Switching
 that table is one commit, so a path changes as a whole or not at all, and a run copies only the
-uploads that it newly promotes.
+uploads that it newly promotes. Once the lines of replaced uploads outnumber the others, they are
+dropped, so at most half of what a read scans is dead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,9 @@ class PublishedDatasets:
         self._lines.apply(lookup(lines.where(is_data_line()), wanted, ["upload_id"], "semi"))
         self._shown.apply(promoted)
         self._attempted.apply(newest_per_key(checked, ["target_path"], UPLOAD_AGE))
+        n_shown = self._shown.read().agg(F.sum("loaded_rows")).first()[0] or 0
+        if self._lines.read().count() > 2 * n_shown:
+            self._lines.replace(self.lines())
 
     def lines(self) -> DataFrame:
         """The data lines that each path shows."""

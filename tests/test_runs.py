@@ -2,13 +2,20 @@
 
 import json
 import random
+import shutil
+from dataclasses import asdict
 from datetime import datetime
 from fractions import Fraction
 from math import isnan, nan
 from statistics import mean, variance
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 
+from tallyrun.plans.options import ExecutionOptions
+from tallyrun.plans.steps import REQUIRED_STEPS
 from tallyrun.runs import exchange, history, queries, samples, sql, trimming
 from tallyrun.runs.log import RunLog
 from tallyrun.runs.selection import latest_runs
@@ -53,6 +60,71 @@ def test_speedups_and_step_stacks_of_a_log_checked_by_hand(spark, tmp_path):
     assert bottoms == [0, 10, 10, 10, 10, 15, 15, 15, 15]
 
 
+def test_gains_and_payoffs_of_a_log_checked_by_hand(spark, tmp_path):
+    def entry(number, label, total_s, peak_mb, seconds):
+        steps = {step: {"elapsed_s": elapsed} for step, elapsed in seconds.items()}
+        return number, label, at(number), total_s, peak_mb, None, steps
+
+    log = [
+        entry(1, "1M_a_baseline", 40.0, 100.0, {"3_filter": 5.0, "4_join": 20.0}),
+        entry(2, "1M_a_cache", 10.0, 350.5, {"3_filter": 9.0, "3_cache": 4.0, "4_join": 2.0}),
+        entry(3, "1M_a_cache_broadcast", 20.0, None, {}),
+        entry(4, "1M_b_baseline", 9.0, None, {"3_filter": 3.0, "4_join": 6.0}),
+        entry(5, "1M_b_cache", 9.0, 80.0, {"3_cache": 7.0, "4_join": 1.0}),
+    ]
+    data_dir = write_tables(tmp_path, run_entries=log)
+    assert_same_rows(
+        queries.option_effects(spark, data_dir),
+        [("1M", "cache", 2, 1, 2.0), ("1M", "broadcast", 1, 0, 0.5)],
+    )
+    assert_same_rows(
+        queries.step_gains(spark, data_dir).where("saved_s <> 0"),
+        [
+            ("1M", "cache", "3_filter", 3, 2, 4.5, 4.0, -0.5),
+            ("1M", "cache", "3_cache", 4, 2, 5.5, 0.0, -5.5),
+            ("1M", "cache", "4_join", 5, 2, 1.5, 13.0, 11.5),
+        ],
+    )
+    assert_same_rows(
+        queries.cache_payoff(spark, data_dir),
+        [("a", "1M", "cache", 4.0, 18.0, 14.0, 250.5), ("b", "1M", "cache", 7.0, 5.0, -2.0, None)],
+    )
+
+
+def test_overlaps_of_a_log_checked_by_hand(spark, tmp_path):
+    runs = [("1M_a_x", 0, 100), ("1M_a_y", 10, 20), ("3M_a_z", 20, 30), ("1M_a_y", 10, 20)]
+    runs += [("1M_a_x", 100, 110), ("1M_b_x", 0, 100), ("nameless", 0, 100)]
+    log = [
+        (number, label, at(end), float(end - start), None, None, None)
+        for number, (label, start, end) in enumerate(runs)
+    ]
+    assert_same_rows(
+        queries.overlapping_runs(spark, write_tables(tmp_path, run_entries=log)),
+        [(0, "a", at(0), at(100), 2), (1, "a", at(10), at(20), 1), (2, "a", at(20), at(30), 1)],
+    )
+
+
+def test_the_audit_of_a_log_checked_by_hand(spark, tmp_path):
+    steps = dict.fromkeys(REQUIRED_STEPS, {"elapsed_s": 1.0, "ram_mb": 50.0})
+    off = asdict(ExecutionOptions())
+    sound = {"label": "1M_a_baseline", "at": at(0), "total": 6.995, "peak": 50.0, "opts": off}
+    faults = [
+        ({}, []),
+        ({"label": "1M_a"}, ["bad_label"]),
+        ({"label": "2M_a_baseline"}, ["unplanned"]),
+        ({"opts": off | {"aqe": True}}, ["options_differ"]),
+        ({"opts": off | {"aqe": True, "repartition": 8}}, ["options_differ", "options_conflict"]),
+        ({"steps": dict(list(steps.items())[1:])}, ["missing_step"]),
+        ({"peak": None}, ["peak_differs"]),
+        ({"total": 6.994}, ["bad_total"]),
+    ]
+    log = [(n, *(sound | {"steps": steps} | fault).values()) for n, (fault, _) in enumerate(faults)]
+    assert_same_rows(
+        queries.run_entry_audit(spark, write_tables(tmp_path, run_entries=log)),
+        [(n, problem) for n, (_, problems) in enumerate(faults) for problem in problems],
+    )
+
+
 def test_the_log_holds_whole_entries_after_a_stop_and_a_restart(spark, entries, tmp_path):
     folder = f"{tmp_path}/log"
     with stopped_before_commit("log", 2):
@@ -74,6 +146,41 @@ def test_an_unreadable_log_counts_as_empty(spark, entries, tmp_path):
     assert as_text(log.entries()) == as_text(latest_runs(entries))
 
 
+@pytest.mark.parametrize("damage", ["page", "page without checksum", "folder"])
+def test_a_damaged_batch_is_set_aside_and_the_healthy_ones_stay(spark, entries, tmp_path, damage):
+    log, batch = RunLog(spark, str(tmp_path)), "pmod(hash(entry_id), 3)"
+    for number in range(3):
+        log.upsert(entries.where(f"{batch} = {number}"))
+    path = max(tmp_path.glob("version=1/*/*.parquet"), key=lambda path: path.stat().st_size)
+    # A data page is corrupted on purpose, and the footer is left intact.
+    path.write_bytes(path.read_bytes()[:4] + b"\xff" * 196 + path.read_bytes()[200:])
+    if damage == "page without checksum":
+        path.with_name(f".{path.name}.crc").unlink()
+    if damage == "folder":
+        shutil.rmtree(path.parent)
+    log = RunLog(spark, str(tmp_path))
+    assert as_text(log.entries()) == as_text(latest_runs(entries.where(f"{batch} <> 1")))
+    log.upsert(entries)
+    assert as_text(log.entries()) == as_text(latest_runs(entries))
+
+
+def test_storage_that_is_out_of_reach_is_not_taken_for_damage(spark, entries, tmp_path):
+    RunLog(spark, str(tmp_path)).upsert(entries)
+    outage = PySparkException("Connection refused")
+    with patch.object(DataFrameReader, "load", side_effect=outage):
+        with pytest.raises(PySparkException, match="refused"):
+            RunLog(spark, str(tmp_path))
+    assert as_text(RunLog(spark, str(tmp_path)).entries()) == as_text(latest_runs(entries))
+
+
+def test_nothing_may_follow_the_array_of_a_results_file(spark):
+    # All but the first two endings are junk that is made up for the test.
+    endings = ["", " \n", ',"x":1', ',"entries":[]', ',"seal":0}', "}", "]", ",[]", "[]"]
+    texts = [(ending, f'[{{"experiment": "a"}}]{ending}') for ending in endings]
+    parsed = results_files.parse_files(spark.createDataFrame(texts, ["ending", "json_text"]))
+    assert [row.ending for row in parsed.collect() if row.entries is not None] == endings[:2]
+
+
 def test_merging_the_same_files_again_changes_nothing(spark, odd_dir, entries, tmp_path):
     log = RunLog(spark, f"{tmp_path}/log")
     log.upsert(entries)
@@ -108,6 +215,8 @@ def test_recording_runs_again_adds_no_entry_twice(spark, odd_dir, tmp_path):
         odd_dir,
         f"SELECT run_id, total_s, n_steps FROM ({sql.RECORDED_RUNS})",
     )
+    samples.record_runs(spark, readings, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/version=2").isEmpty()
 
 
 def without_nan(value):
@@ -170,7 +279,9 @@ def test_trimmed_times_equal_trimming_by_hand(spark, data_dir):
 def test_trimming_goes_on_in_more_passes_when_the_tails_run_out(odd_dir, entries):
     expected = list(trimmed_by_hand(odd_dir))
     assert max(n_rounds for *_, n_rounds in expected) >= 3
-    assert_same_rows(trimming.trimmed_times(entries, tail_length=2), expected)
+    with patch.object(trimming, "_summaries", wraps=trimming._summaries) as passes:
+        assert_same_rows(trimming.trimmed_times(entries, tail_length=2), expected)
+    assert 1 < passes.call_count <= 1 + max(n_rounds for *_, n_rounds in expected)
 
 
 def test_step_time_percentiles_are_close(spark, data_dir):
