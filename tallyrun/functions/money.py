@@ -5,6 +5,10 @@ Cents can outgrow 64 bits, and Spark sums, sorts and caches such wide decimals s
 therefore carries them as two integers, ``CENT_PARTS``, and only finished sums are decimals.
 """
 
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, ROUND_HALF_UP, Context, Decimal, localcontext
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -24,13 +28,18 @@ PRICE_BUCKET_BOUNDS = (50, 300)
 
 _SURELY_EXACT_DOUBLE = 2**52
 
+# A price and a discount that are written so can be told from their doubles.
+_ORDINARY_PRICE = r"\A-?[0-9]{1,10}+(?:\.[0-9]{1,2}+)?\z"
+_ORDINARY_DISCOUNT = r"\A-?[0-9](?:\.[0-9]{1,3}+)?\z"
+
 
 def revenue_cents() -> Column:
     """``price * quantity * (1 - discount)`` in exact decimals, to the cent, halves away from zero.
 
     Turning a double into a decimal goes through its text and costs more than the rest of a scan.
     Whole cents and whole thousandths of discount multiply exactly as integers, so only finer or
-    enormous values take the decimal path. Prices from 10**18 up have no revenue.
+    enormous values take the decimal path. That is exact for prices below 10**18 with up to eight
+    decimals and discounts with up to ten. For numbers without such bounds see ``written_revenue``.
     """
     cents, thousandths = "rint(price * 100)", "rint(discount * 1000)"
     product = f"({cents} * quantity * (1000 - {thousandths}))"
@@ -45,6 +54,21 @@ def revenue_cents() -> Column:
     """)
 
 
+def written_revenue(price_text: Column, discount_text: Column) -> Column:
+    """Revenue from the plain numbers that ``price`` and ``discount`` were read from.
+
+    They may have any number of digits, and the product is rounded once. Gives a struct of the exact
+    ``cents``, null only if they outgrow ``CENTS``, and the nearest double as ``revenue``. Ordinary
+    rows are computed by Spark, and only the texts of the others travel to Python.
+    """
+    is_ordinary = price_text.rlike(_ORDINARY_PRICE) & discount_text.rlike(_ORDINARY_DISCOUNT)
+    factors = F.concat(price_text, F.lit(" "), F.col("quantity"), F.lit(" "), discount_text)
+    wide_cents = F.arrow_udf(_multiply_written, "string")(F.when(~is_ordinary, factors))
+    cents = F.when(is_ordinary, revenue_cents()).otherwise(wide_cents.try_cast(CENTS))
+    revenue = F.coalesce(F.concat(wide_cents, F.lit("e-2")).cast("double"), to_amount(cents))
+    return F.struct(cents.alias("cents"), revenue.alias("revenue"))
+
+
 def float_revenue_cents() -> Column:
     """Revenue as older reports had it: multiplied in binary floating point, then to the cent.
 
@@ -84,3 +108,14 @@ def price_bucket(bounds: tuple[float, float] = PRICE_BUCKET_BOUNDS) -> Column:
     low, mid, high = PRICE_BUCKETS
     price = F.col("price")
     return F.when(price < bounds[0], low).when(price < bounds[1], mid).otherwise(high)
+
+
+def _multiply_written(factors: pa.Array) -> pa.Array:
+    """Whole cents as text, from texts of price, quantity and discount. Null stays null."""
+    distinct = pc.dictionary_encode(factors)
+    products = []
+    with localcontext(Context(MAX_PREC, ROUND_HALF_UP, MIN_EMIN, MAX_EMAX)):
+        for written in distinct.dictionary.to_pylist():
+            price, quantity, discount = map(Decimal, written.split())
+            products.append(f"{(price * quantity * (1 - discount) * 100).quantize(1) + 0:f}")
+    return pa.array(products, pa.string()).take(distinct.indices)

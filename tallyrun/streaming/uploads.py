@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrun.functions.money import price_bucket
 from tallyrun.sales import rows
 from tallyrun.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from tallyrun.streaming.live_table import LiveTable
@@ -11,7 +12,7 @@ from tallyrun.uploads.lines import (
     OK,
     PARSED_LINE,
     is_data_line,
-    parse_lines,
+    parse_priced_lines,
     quarantined,
     rejected_text,
 )
@@ -35,8 +36,9 @@ class LiveEnrichedLines(LiveTable):
 
     def track(self, lines: DataFrame) -> DataFrame:
         is_wanted = (F.col("status") != OK) | (rows.is_complete() & rows.is_discounted())
-        wanted = parse_lines(lines).where(is_wanted).withColumn("line_text", rejected_text())
-        return rows.enrich(rows.with_features(wanted), self._category_meta)
+        wanted = parse_priced_lines(lines).where(is_wanted).withColumn("line_text", rejected_text())
+        features = {"revenue": F.col("written.revenue"), "price_bucket": price_bucket()}
+        return rows.enrich(wanted.withColumns(features), self._category_meta)
 
     def read(self) -> DataFrame:
         """The enriched transactions so far."""

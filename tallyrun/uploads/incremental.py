@@ -1,11 +1,12 @@
 """A revenue report that follows uploads as they arrive and replace each other.
 
-A ledger holds what each upload that once was its path's newest contributed to each market. A
-batch parses only its own lines, adds them to the report and takes back the ledger rows of the
-uploads they replace; earlier lines are never read again.
+A ledger holds what the newest upload of each path contributes to each market. A batch parses only
+its own lines and reads the ledger once, to add its uploads and remove those that they replace.
+Earlier lines are never read again, and replaced uploads leave the ledger.
 
 The ledger is committed first, with the last upload id of the batch, and the report is derived
-from it version by version. A job that stops between the two catches up when it starts again.
+from its changes version by version. A job that stops between the two catches up when it starts
+again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,81 +14,94 @@ from pyspark.sql import functions as F
 
 from tallyrun.functions.money import CENTS_SUM, to_amount
 from tallyrun.operators.batches import batch_ends
-from tallyrun.sales.report import MARKET, sums_by
-from tallyrun.sales.rows import enrich, kept_rows
-from tallyrun.schemas import LONG, STRING, TIMESTAMP, record
-from tallyrun.sources.versioned import VersionedTable
-from tallyrun.uploads.lines import parse_lines
+from tallyrun.sales.report import MARKET
+from tallyrun.sales.rows import complete_rows, enrich, is_discounted
+from tallyrun.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from tallyrun.sources.versioned import REMOVED, VersionedTable
+from tallyrun.sources.workspace import materialize, scratch_scope
+from tallyrun.uploads.lines import parse_priced_lines
 from tallyrun.uploads.publish import UPLOAD_AGE
 
 _UPLOAD = {"target_path": STRING, "upload_id": LONG, "uploaded_at": TIMESTAMP}
-_MARKET_SUMS = {"category": STRING, "region": STRING, "tx_count": LONG, "revenue_cents": CENTS_SUM}
+# Lines whose cents outgrow a decimal are counted by their revenue, so they too can be taken back.
+_ACCOUNT = {"category": STRING, "region": STRING, "vast_revenue": DOUBLE}
+_SUMS = {"tx_count": LONG, "revenue_cents": CENTS_SUM}
 
 
 class UploadRevenue:
     """The stored report under ``folder``. Uploads must arrive in order of id, with their lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        ledger = record(**_UPLOAD, replaces=LONG, **_MARKET_SUMS)
-        self._ledger = VersionedTable(spark, f"{folder}/ledger", ledger)
-        self._totals = VersionedTable(spark, f"{folder}/report", record(**_MARKET_SUMS))
+        ledger = record(**_UPLOAD, **_ACCOUNT, **_SUMS)
+        self._ledger = VersionedTable(spark, f"{folder}/ledger", ledger, [*_UPLOAD, *_ACCOUNT])
+        self._totals = VersionedTable(spark, f"{folder}/report", record(**_ACCOUNT, **_SUMS))
 
     def merge(self, uploads: DataFrame, lines: DataFrame, n_batches: int = 1) -> None:
         """Merge the uploads after the last merged one, storing the report after each batch."""
         self._catch_up()
         for last_id in batch_ends(self._not_merged(uploads), "upload_id", n_batches):
             in_batch = F.col("upload_id") <= last_id
-            entries = self._ledger_entries(
-                self._not_merged(uploads).where(in_batch), self._not_merged(lines).where(in_batch)
-            )
-            self._ledger.apply(entries, note=str(last_id))
+            batch = (self._not_merged(rows).where(in_batch) for rows in (uploads, lines))
+            with scratch_scope(uploads.sparkSession):
+                self._ledger.apply(self._ledger_changes(*batch), note=str(last_id))
             self._catch_up()
 
     def report(self, category_meta: DataFrame) -> DataFrame:
         """Purchases and revenue per market, over the newest upload of every path."""
-        return enrich(self._totals.read(), category_meta).select(
-            *MARKET, "tier", "tx_count", to_amount("revenue_cents").alias("total_revenue")
+        vast = F.coalesce(F.sum(F.col("vast_revenue") * F.col("tx_count")), F.lit(0.0))
+        markets = (
+            self._totals.read()
+            .groupBy(*MARKET)
+            .agg(
+                F.sum("tx_count").alias("tx_count"),
+                (to_amount(F.sum("revenue_cents")) + vast).alias("total_revenue"),
+            )
         )
+        return enrich(markets, category_meta).select(*MARKET, "tier", "tx_count", "total_revenue")
 
     def _not_merged(self, rows: DataFrame) -> DataFrame:
         last_id = self._ledger.last_note()
         return rows if last_id is None else rows.where(F.col("upload_id") > int(last_id))
 
-    def _ledger_entries(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
-        """Market sums of the uploads that become their path's newest; one empty row if none."""
-        arrived = uploads.select(*_UPLOAD, F.lit(True).alias("is_new"))
+    def _ledger_changes(self, uploads: DataFrame, lines: DataFrame) -> DataFrame:
+        """The sums of the uploads that become their path's newest, one empty row if they have
+        none, and the removal of the rows of those that they replace.
+        """
         paths = uploads.select("target_path").distinct()
-        same_paths = self._ledger.read().join(paths, "target_path", "semi")
-        known = same_paths.select(*_UPLOAD, F.lit(False).alias("is_new"))
-        age = F.struct(*UPLOAD_AGE, "is_new")
-        promoted = (
-            arrived.union(known)
+        known = materialize(self._ledger.read().join(paths, "target_path", "semi"), "known-uploads")
+        promoted = materialize(
+            uploads.select(*_UPLOAD, F.lit(True).alias("is_new"))
+            .union(known.select(*_UPLOAD, F.lit(False)))
             .groupBy("target_path")
-            .agg(
-                F.max(age).alias("newest"),
-                F.max(F.when(~F.col("is_new"), age))["upload_id"].alias("replaces"),
-            )
-            .select("target_path", "newest.*", "replaces")
-            .where("is_new")
+            .agg(F.max(F.struct(*UPLOAD_AGE, "is_new")).alias("newest"))
+            .select("target_path", "newest.*")
+            .where("is_new"),
+            "promoted-uploads",
         )
-        sums = sums_by(kept_rows(parse_lines(lines)), ["upload_id", *MARKET])
-        return promoted.join(sums, "upload_id", "left")
+        added = promoted.join(_sums_per_upload(lines), "upload_id", "left")
+        replaced = known.join(promoted, "target_path", "semi").withColumn(REMOVED, F.lit(True))
+        return replaced.unionByName(added.drop("is_new").withColumn(REMOVED, F.lit(False)))
 
     def _catch_up(self) -> None:
         """Bring the report up to the last version of the ledger."""
+        sign = F.when(F.col(REMOVED), -1).otherwise(1)
         for version in range(self._totals.last_version() + 1, self._ledger.last_version() + 1):
-            added = self._ledger.read_version(version)
-            replaced = added.select(F.col("replaces").alias("upload_id")).distinct()
-            taken_back = (
-                self._ledger.read(before=version)
-                .join(replaced, "upload_id", "semi")
-                .select(*MARKET, -F.col("tx_count"), -F.col("revenue_cents"))
-            )
+            changes = self._ledger.changes(version)
             totals = (
                 self._totals.read()
-                .union(added.select(*_MARKET_SUMS))
-                .union(taken_back)
-                .groupBy(*MARKET)
-                .agg(*(F.sum(name).alias(name) for name in ("tx_count", "revenue_cents")))
+                .union(changes.select(*_ACCOUNT, *(sign * F.col(name) for name in _SUMS)))
+                .groupBy(*_ACCOUNT)
+                .agg(*(F.sum(name).alias(name) for name in _SUMS))
             )
             self._totals.replace(totals.where(F.col("tx_count") > 0), version)
+
+
+def _sums_per_upload(lines: DataFrame) -> DataFrame:
+    cents = F.col("written.cents")
+    return (
+        complete_rows(parse_priced_lines(lines))
+        .where(is_discounted())
+        .withColumn("vast_revenue", F.when(cents.isNull(), F.col("written.revenue")))
+        .groupBy("upload_id", *_ACCOUNT)
+        .agg(F.count("*").alias("tx_count"), F.sum(F.zeroifnull(cents)).alias("revenue_cents"))
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrun.functions import csv_fields
+from tallyrun.functions.money import written_revenue
 from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.operators.layout import use_all_cores
 from tallyrun.schemas import LONG, STRING, TRANSACTION, TRANSACTION_COLUMNS, record
@@ -50,6 +51,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line has ``bad_fields`` unless it is eight well-quoted fields, and a ``bad_number`` if a
     filled numeric field is not a plain number of its type. An empty field is null, not a fault.
     """
+    return _parsed_with_texts(lines).drop("texts")
+
+
+def parse_priced_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` with ``written``, the ``money.written_revenue`` of each complete line."""
+    written = written_revenue(F.col("texts.price"), F.col("texts.discount"))
+    return _parsed_with_texts(lines).withColumn("written", written).drop("texts")
+
+
+def rejected_text() -> Column:
+    """The text of a line that did not parse; null for one that did."""
+    return F.when(F.col("status") != OK, F.col("line_text"))
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The lines that did not parse, with their text and what is wrong with it."""
+    return parsed.where(F.col("status") != OK).select(*LINE_KEY, "status", "line_text")
+
+
+def _parsed_with_texts(lines: DataFrame) -> DataFrame:
     texts, values = F.col("texts"), F.col("values")
     numbers = {f.name: f.dataType for f in TRANSACTION if f.dataType != STRING}
     typed = [
@@ -67,15 +88,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             *lines.columns,
             "status",
             *(F.when(is_ok, values[name]).alias(name) for name in TRANSACTION_COLUMNS),
+            "texts",
         )
     )
-
-
-def rejected_text() -> Column:
-    """The text of a line that did not parse; null for one that did."""
-    return F.when(F.col("status") != OK, F.col("line_text"))
-
-
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """The lines that did not parse, with their text and what is wrong with it."""
-    return parsed.where(F.col("status") != OK).select(*LINE_KEY, "status", "line_text")

@@ -1,15 +1,19 @@
 """The upload jobs when they run again, stop halfway, or get their input in other batches."""
 
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyrun.sources.tables import read_table
+from tallyrun.streaming.queries import stream_csv_enrichment
 from tallyrun.uploads import queries, sql
 from tallyrun.uploads.incremental import UploadRevenue
 from tallyrun.uploads.ingest import IngestedLines
 from tallyrun.uploads.publish import PublishedDatasets
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.failures import stopped_before_commit
+from tests.odd_tables import at, write_tables
 
 
 @pytest.fixture
@@ -83,3 +87,48 @@ def test_the_incremental_report_does_not_depend_on_batches_or_stops(
     merge(uploads, 2)
     report = UploadRevenue(spark, str(tmp_path)).report(read_table(spark, odd_dir, "category_meta"))
     assert_matches_sql(report, odd_dir, sql.UPLOADED_REVENUE)
+
+
+def one_line_uploads(folder, paths, numbers):
+    """A data folder with an upload of one line for each path and (price, quantity, discount)."""
+    uploads = [(n, path, at(n), 1) for n, path in enumerate(paths)]
+    lines = [(n, 2, f"1,1,{q},{p},{d},Books,cash,r{n}") for n, (p, q, d) in enumerate(numbers)]
+    return write_tables(folder, uploads=uploads, upload_lines=lines)
+
+
+def test_revenue_is_exact_however_many_digits_a_line_has(spark, tmp_path):
+    numbers = [
+        ("49.99", 1, "0.5"),
+        ("49.99", 1, "0.50000000001"),
+        ("49.99", -1, "0.5" + "0" * 40 + "1"),
+        ("49.990", -1, "0.5000"),
+        ("0.0099999999", 1, "0.5"),
+        ("0.000000004", 2000000000, "0.5"),
+        ("1000000000000000000", 1, "0.5"),
+        ("9999999999.99", 2**31 - 1, "9.999"),
+        ("0." + "0" * 60 + "3", 7, "1" + "0" * 60),
+        ("123456789" * 20, 3, "0.25"),
+    ]
+    with localcontext(prec=400, rounding=ROUND_HALF_UP):
+        products = [Decimal(price) * n * (1 - Decimal(discount)) for price, n, discount in numbers]
+        expected = {f"r{n}": float(p.quantize(Decimal("0.01"))) for n, p in enumerate(products)}
+    data_dir = one_line_uploads(tmp_path, expected, numbers)
+    enriched = stream_csv_enrichment(spark, data_dir).select("region", "revenue")
+    merged = queries.incremental_revenue_merge(spark, data_dir).select("region", "total_revenue")
+    assert dict(enriched.collect()) == dict(merged.collect()) == expected
+
+
+def test_replaced_uploads_leave_the_stored_tables(spark, tmp_path):
+    prices = ["9" * 50, "3", "5", "8"]
+    data_dir = one_line_uploads(tmp_path, ["/same"] * 4, [(price, 1, "0.5") for price in prices])
+    uploads, lines = (read_table(spark, data_dir, name) for name in ("uploads", "upload_lines"))
+    datasets = PublishedDatasets(spark, f"{tmp_path}/published")
+    revenue = UploadRevenue(spark, f"{tmp_path}/revenue")
+    for upload_id in range(len(prices)):
+        datasets.publish(uploads.where(F.col("upload_id") == upload_id), lines)
+        assert datasets._lines.read().count() <= 2
+    revenue.merge(uploads, lines, n_batches=len(prices))
+    assert_same_rows(datasets.lines().select("upload_id"), [(3,)])
+    assert_same_rows(revenue._ledger.read().select("upload_id"), [(3,)])
+    report = revenue.report(read_table(spark, data_dir, "category_meta"))
+    assert_same_rows(report, [("Books", "r3", "C", 1, 4.0)])
