@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -51,13 +57,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return 0 if matches is None else len(matches)
-
-
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = locate(spark, path)

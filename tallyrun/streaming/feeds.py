@@ -1,5 +1,6 @@
-"""Feeding files to a streaming job: as they arrive, or a stored table from its start."""
+"""Feeding files to a streaming job, in batches of bounded size."""
 
+import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyrun import schemas
 from tallyrun.operators.batches import REPLAY_BATCHES
-from tallyrun.session import MIB, partitions_for, sibling_session
+from tallyrun.session import FULL_TASK_BYTES, partitions_for, shuffle_partitions, sibling_session
 from tallyrun.sources import files
 from tallyrun.sources.formats import format_options
 from tallyrun.sources.tables import read_table, table_path
-from tallyrun.sources.workspace import new_folder
 
-# From this much input on, state is kept on disk rather than on the executors' heaps.
-HEAP_STATE_BYTES = 64 * MIB
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,31 +27,41 @@ def read_arrivals(
     table: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream with the schema of one of the tables."""
-    options = format_options(file_format)
-    if files_per_batch:
-        options = options | {"maxFilesPerTrigger": str(files_per_batch)}
+    """The files that arrive in ``folder``, as a stream with the schema of one of the tables.
+
+    A batch is made of whole files, at least one. Give at most one of its two limits.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    options = format_options(file_format) | {name: limit for name, limit in limits.items() if limit}
     return spark.readStream.load(folder, file_format, schemas.TABLES[table], **options)
 
 
-def follow_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Tables of a data folder that files keep being added to, for a job with its state on disk."""
+def follow_tables(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> list[DataFrame]:
+    """Tables of a data folder as streams for the job in ``folder``, with its state on disk.
+
+    A backlog comes in several batches, none with more than a full task for each shuffle partition,
+    so a stop costs little work. Files that are added later come in the next run.
+    """
     session = sibling_session(spark, DISK_STATE_SETTINGS)
-    # Spark streams from a single file only if it is named by a pattern.
-    return [read_arrivals(session, f"{data_dir}/{{{table}}}.parquet", table) for table in tables]
 
+    def follow(table: str) -> DataFrame:
+        arrivals = _as_folder(session, data_dir, table, f"{folder}/arrivals/{table}")
+        limit = _batch_bytes(session, files.size_bytes(session, arrivals))
+        return read_arrivals(session, arrivals, table, bytes_per_batch=limit)
+
+    return list(map(follow, tables))
+
+
+def sized_for(spark: SparkSession, data_dir: str, *tables: str) -> SparkSession:
+    """A session with no more partitions of state than these tables fill.
 
-def replay_tables(
-    spark: SparkSession, data_dir: str, *tables: str, n_batches: int = REPLAY_BATCHES
-) -> list[DataFrame]:
-    """Tables of a data folder as streams of several batches, in a session sized for their state."""
+    A stream keeps that number for good, so this is only for a job that no later run continues.
+    """
     input_bytes = sum(files.size_bytes(spark, table_path(data_dir, table)) for table in tables)
-    settings = {"spark.sql.shuffle.partitions": str(partitions_for(spark, input_bytes))}
-    if input_bytes > HEAP_STATE_BYTES:
-        settings |= DISK_STATE_SETTINGS
-    session = sibling_session(spark, settings)
-    return [_replay(session, data_dir, table, n_batches) for table in tables]
+    partitions = partitions_for(spark, input_bytes)
+    return sibling_session(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -65,16 +73,20 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, n_batches: int) -> DataFrame:
-    """A batch is made of whole files, so only a table with too few of them is copied first."""
-    folder = table_path(data_dir, table)
-    if _count_files(spark, folder) < n_batches:
-        rows = read_table(spark, data_dir, table)
-        folder = new_folder(spark, "arrivals")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(folder)
-    files_per_batch = max(1, round(_count_files(spark, folder) / n_batches))
-    return read_arrivals(spark, folder, table, files_per_batch=files_per_batch)
+def _batch_bytes(spark: SparkSession, table_bytes: int) -> int:
+    full_batch = shuffle_partitions(spark) * FULL_TASK_BYTES
+    return max(1, min(ceil(table_bytes / REPLAY_BATCHES), full_batch))
 
 
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return files.count_matches(spark, f"{folder}/*.parquet")
+def _as_folder(spark: SparkSession, data_dir: str, table: str, staging: str) -> str:
+    """The folder of a table. One that is a single file is cut into batches, once for all runs."""
+    path, pointer = table_path(data_dir, table), f"{staging}/_complete"
+    if files.is_folder(spark, path):
+        return path
+    if not files.exists(spark, pointer):
+        rows, size = read_table(spark, data_dir, table), files.size_bytes(spark, path)
+        rows_per_batch = ceil(rows.count() * _batch_bytes(spark, size) / size)
+        attempt = uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(f"{staging}/{attempt}")
+        files.write_text(spark, pointer, attempt)
+    return f"{staging}/{files.read_text(spark, pointer)}"

@@ -1,5 +1,6 @@
 """A stored table that follows a stream, exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -7,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyrun.sources import files
 from tallyrun.sources.versioned import VersionedTable
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A table and its stream's checkpoint do not belong together, as when one of them was lost."""
+
+
 class LiveTable(ABC):
     """A table and the checkpoint of its stream, kept together under ``folder``.
 
@@ -22,12 +28,12 @@ class LiveTable(ABC):
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = VersionedTable(
-            spark, f"{folder}/table", self.schema, self.key, partition_by=self.partition_by
-        )
+        layout = {"partition_by": self.partition_by, "sort_by": self.sort_by}
+        self.table = VersionedTable(spark, f"{folder}/table", self.schema, self.key, **layout)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -51,8 +57,22 @@ class LiveTable(ABC):
         self.table.apply(updates, batch_id)
 
     def _store_once(self, updates: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.last_version():
+        last_version = self.table.last_version()
+        if not self._is_own_stream(last_version) or batch_id - last_version not in (0, 1):
+            raise CheckpointMismatchError(
+                f"The checkpoint in {self.folder} is not the one that its table was built with, "
+                "so batches would be skipped or counted twice. Restore it, or use a new folder."
+            )
+        if batch_id > last_version:
             self.store(updates, batch_id)
         else:
             # The table has this batch, but the stream's state advances only if it is computed.
             updates.write.save(format="noop", mode="append")
+
+    def _is_own_stream(self, last_version: int) -> bool:
+        """Whether the running stream is that of the table. An empty table adopts it."""
+        spark, owner = self.table.spark, f"{self.table.path}/_stream_id"
+        running = json.loads(files.read_text(spark, f"{self.folder}/checkpoint/metadata"))["id"]
+        if last_version < 0 or not files.exists(spark, owner):
+            files.write_text(spark, owner, running)
+        return files.read_text(spark, owner) == running

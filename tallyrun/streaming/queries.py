@@ -1,7 +1,7 @@
 """The streaming jobs, each run on a data folder until it has processed all that is there.
 
-Given a ``folder``, a job keeps its table and its checkpoint in it, and the next run takes only
-the files that have arrived since. Without one it replays the tables from the start in batches.
+Given a ``folder``, a job keeps its table and its checkpoint in it, and the next run goes on after
+the last finished batch. Without one it starts afresh in a working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrun.plans.options import read_variants
 from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import new_folder
-from tallyrun.streaming.feeds import drain, follow_tables, replay_tables
+from tallyrun.streaming.feeds import drain, follow_tables, sized_for
 from tallyrun.streaming.live_table import LiveTable
 from tallyrun.streaming.runs import LiveSpeedupBoard, LiveStepTimes, LiveUnfinishedRuns
 from tallyrun.streaming.sales import LiveRevenueReport, LiveTopTransactions
@@ -21,8 +21,8 @@ def _caught_up(
     spark: SparkSession, data_dir: str, folder: str, kind: type[LiveTable], *settings: object
 ) -> DataFrame:
     live = kind(spark, folder or new_folder(spark, "live"), *settings)
-    feed = follow_tables if folder else replay_tables
-    drain(live.writer(*feed(spark, data_dir, *kind.inputs)))
+    session = spark if folder else sized_for(spark, data_dir, *kind.inputs)
+    drain(live.writer(*follow_tables(session, data_dir, live.folder, *kind.inputs)))
     return live.read()
 
 

@@ -1,7 +1,7 @@
 """Monitoring runs while entries and step readings arrive.
 
 Readings may come months late or twice and none may be dropped, so there is no watermark: the
-state keeps the key of every reading. Use the RocksDB state store once that outgrows the heap.
+state keeps the key of every reading, on disk (see ``feeds``).
 """
 
 from collections.abc import Sequence
@@ -104,11 +104,10 @@ class LiveUnfinishedRuns(LiveTable):
     def track(self, samples: DataFrame) -> DataFrame:
         last = F.max(F.struct("ended_at", "step"))
         return (
-            distinct_readings(samples)
-            .groupBy("run_id")
+            samples.groupBy("run_id")
             .agg(
                 F.min("experiment").alias("experiment"),
-                F.count("*").alias("n_steps"),
+                F.size(F.collect_set("step")).alias("n_steps"),
                 last["step"].alias("last_step"),
                 last["ended_at"].alias("last_seen_at"),
                 F.bool_or(F.col("step") == WRITE).alias(REMOVED),

@@ -4,6 +4,9 @@ Spark's ``session_window`` needs a watermark, which drops late readings, or else
 session in every batch, and it sorts a whole cluster in one task. Here time is cut into slots as
 long as the pause. Readings in one slot always share a session, so they are summed per slot and
 run first, and a session is a chain of slots. A batch rebuilds only the sessions next to its slots.
+
+Sessions and visits are stored by day and cluster, a session under every day within a pause of it.
+A batch therefore reads only the days and clusters that it touches, however late a reading is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +24,11 @@ from tallyrun.streaming.live_table import LiveTable
 
 PAUSE_S = 600
 
+_SLOTS_PER_DAY = 24 * 3600 // PAUSE_S
 _SLOT = ("cluster", "slot")
+_DAY = ("day", "cluster")
 _VISIT = record(
+    day=LONG,
     cluster=STRING,
     slot=LONG,
     run_id=LONG,
@@ -38,6 +44,7 @@ class LiveBenchmarkSessions(LiveTable):
 
     inputs = ("step_samples",)
     schema = record(
+        day=LONG,
         cluster=STRING,
         first_at=TIMESTAMP,
         last_at=TIMESTAMP,
@@ -45,11 +52,16 @@ class LiveBenchmarkSessions(LiveTable):
         n_runs=LONG,
         n_finished=LONG,
     )
-    key = ("cluster", "first_at")
+    key = (*_DAY, "first_at")
+    sort_by = _DAY
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._visits = VersionedTable(spark, f"{folder}/visits", _VISIT)
+        self._visits = VersionedTable(spark, f"{folder}/visits", _VISIT, sort_by=_DAY)
+
+    def read(self) -> DataFrame:
+        """Each session once."""
+        return self.table.read().where(F.col("day") == _day_of(_slot_of("first_at"))).drop("day")
 
     def track(self, samples: DataFrame) -> DataFrame:
         cluster = label_parts()["cluster"].alias("cluster")
@@ -58,22 +70,37 @@ class LiveBenchmarkSessions(LiveTable):
 
     def store(self, updates: DataFrame, batch_id: int) -> None:
         self._visits.apply(_visits_of(updates), batch_id)
+        new_visits = self._visits.read_version(batch_id)
         with scratch_scope(self.table.spark):
-            changed = _changed_slots(self.table.read(), self._visits.read_version(batch_id))
-            slots = materialize(changed, "changed-slots")
-            outdated = slots.select("cluster", F.col("replaces").alias("first_at")).dropna()
-            rebuilt = _sessions_of(self._visits.read(), slots).withColumn(REMOVED, F.lit(False))
-            removals = outdated.withColumn(REMOVED, F.lit(True))
-            self.table.apply(rebuilt.unionByName(removals, allowMissingColumns=True), batch_id)
+            nearby = _on_days_of(new_visits, self.table.read()).drop("day").distinct()
+            slots = materialize(_changed_slots(nearby, new_visits), "changed-slots")
+            rebuilt = _sessions_of(_on_days_of(slots, self._visits.read()), slots)
+            outdated = slots.select("cluster", "replaces.*", F.lit(True).alias(REMOVED)).dropna()
+            changes = rebuilt.withColumn(REMOVED, F.lit(False)).unionByName(outdated, True)
+            days = F.sequence(_day_of(_slot_of("first_at") - 1), _day_of(_slot_of("last_at") + 1))
+            self.table.apply(changes.withColumn("day", F.explode(days)), batch_id)
 
 
 def _slot_of(time: str) -> Column:
     return period_number(F.col(time), PAUSE_S)
 
 
+def _day_of(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_DAY)
+
+
+def _on_days_of(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows with a touched day and cluster. As constants, the days reach the scan."""
+    days = [row.day for row in touched.select("day").distinct().collect()]
+    places = touched.select(*_DAY).distinct()
+    return stored.where(F.col("day").isin(days)).join(places, list(_DAY), "semi")
+
+
 def _visits_of(readings: DataFrame) -> DataFrame:
     """The readings summed per cluster, slot and run."""
-    return readings.groupBy("cluster", _slot_of("ended_at").alias("slot"), "run_id").agg(
+    slot = _slot_of("ended_at")
+    placed = readings.withColumns({"slot": slot, "day": _day_of(slot)})
+    return placed.groupBy(*_DAY, "slot", "run_id").agg(
         F.min("ended_at").alias("first_at"),
         F.max("ended_at").alias("last_at"),
         F.count("*").alias("n_samples"),
@@ -84,7 +111,7 @@ def _visits_of(readings: DataFrame) -> DataFrame:
 def _changed_slots(sessions: DataFrame, new_visits: DataFrame) -> DataFrame:
     """The slots of the sessions that new visits start, extend or join, with their ``first_at``.
 
-    In the slot where a stored session began, ``replaces`` is the ``first_at`` it was stored under.
+    In the slot where a stored session began, ``replaces`` has the times it was stored with.
     A cluster has at most 144 sessions and as many slots per day, however many readings it has.
     """
     stretch = ("cluster", "first_at", "last_at")
@@ -99,23 +126,22 @@ def _changed_slots(sessions: DataFrame, new_visits: DataFrame) -> DataFrame:
     pause = micros_between(reached, F.col("first_at"))
     begins = pause.isNull() | (pause >= PAUSE_S * MICROS_PER_SECOND)
     first, last = _slot_of("first_at"), _slot_of("last_at")
-    stored_as = F.when(~F.col("is_new") & (F.col("slot") == first), F.col("first_at"))
+    stored_as = F.when(~F.col("is_new") & (F.col("slot") == first), F.struct("first_at", "last_at"))
     return (
         stretches.withColumn("beginning", F.when(begins, F.col("first_at")))
         .withColumn("session", F.max("beginning").over(in_time))
         .withColumn("is_changed", F.max("is_new").over(Window.partitionBy("cluster", "session")))
         .where("is_changed")
         .withColumn("slot", F.explode(F.sequence(first, last)))
-        .groupBy(*_SLOT)
+        .groupBy(*_SLOT, _day_of(F.col("slot")).alias("day"))
         .agg(F.max("session").alias("first_at"), F.max(stored_as).alias("replaces"))
     )
 
 
 def _sessions_of(visits: DataFrame, slots: DataFrame) -> DataFrame:
-    """The sessions that these slots make up. Files of visits before all of them are skipped."""
-    recent = visits.where(F.col("slot") >= slots.agg(F.min("slot")).scalar())
+    """The sessions that these slots make up."""
     return (
-        lookup(recent.drop("first_at"), slots, _SLOT, "inner")
+        lookup(visits.drop("first_at", "day"), slots, _SLOT, "inner")
         .groupBy("cluster", "first_at")
         .agg(
             F.max("last_at").alias("last_at"),

@@ -1,6 +1,8 @@
 """Live tables end up the same whatever the batches, their order, or where the stream stops."""
 
 import random
+import re
+import shutil
 from unittest.mock import patch
 
 import pytest
@@ -9,14 +11,14 @@ from tallyrun.plans.options import read_variants
 from tallyrun.sales.sql import REVENUE_REPORT
 from tallyrun.sources import formats
 from tallyrun.sources.tables import read_table
-from tallyrun.streaming import feeds, queries, sql
-from tallyrun.streaming.feeds import drain, read_arrivals, replay_tables
+from tallyrun.streaming import queries, sessions, sql
+from tallyrun.streaming.feeds import drain, follow_tables, read_arrivals
 from tallyrun.streaming.runs import LiveSpeedupBoard, LiveStepTimes, LiveUnfinishedRuns
 from tallyrun.streaming.sales import LiveRevenueReport, LiveTopTransactions
 from tallyrun.streaming.sessions import LiveBenchmarkSessions
 from tallyrun.streaming.uploads import LiveEnrichedLines, LiveUploadProgress
 from tests import odd_tables
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.failures import stopped_before_commit
 from tests.odd_tables import at
 
@@ -103,7 +105,7 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
 
 def test_invalid_lines_of_several_batches_reach_the_quarantine(spark, odd_dir, tmp_path):
     live = open_live(LiveEnrichedLines, spark, str(tmp_path), odd_dir)
-    drain(live.writer(*replay_tables(spark, odd_dir, "upload_lines")))
+    drain(live.writer(*follow_tables(spark, odd_dir, live.folder, "upload_lines")))
     assert live.table.last_version() == 2
     quarantined = {row.line_text: row.status for row in live.quarantine().collect()}
     assert quarantined[odd_tables.HEADER] == "bad_number" and quarantined[" "] == "bad_fields"
@@ -119,6 +121,53 @@ def test_transactions_may_arrive_as_csv(spark, odd_dir, tmp_path):
     assert_matches_sql(live.read(), odd_dir, REVENUE_REPORT)
 
 
-def test_state_on_disk_gives_the_same_table(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(feeds, "HEAP_STATE_BYTES", 0)
-    assert_matches_sql(queries.stream_unfinished_runs(spark, odd_dir), odd_dir, sql.UNFINISHED_RUNS)
+def test_a_backlog_comes_in_batches_with_state_on_disk_and_resumes_midway(spark, odd_dir, tmp_path):
+    rows, store = odd_tables.odd_rows()["step_samples"], tmp_path / "live"
+    for part in range(12):
+        arrived = tmp_path / "step_samples.parquet" / f"{part}.parquet"
+        odd_tables.write_table(arrived, "step_samples", rows[part::12])
+    with stopped_before_commit("table", 2):
+        queries.stream_unfinished_runs(spark, str(tmp_path), str(store))
+    committed = set(store.glob("table/_commits/[0-9]*"))
+    result = queries.stream_unfinished_runs(spark, str(tmp_path), str(store))
+    assert_matches_sql(result, odd_dir, sql.UNFINISHED_RUNS)
+    assert len(committed) == 2 and committed < set(store.glob("table/_commits/[0-9]*"))
+    assert list(store.rglob("*.changelog")) and not (store / "arrivals").exists()
+
+
+@pytest.mark.parametrize("lost", ["checkpoint", "table"])
+def test_a_lost_checkpoint_or_table_is_refused(spark, tmp_path, lost):
+    def run_after_arrival(run_id):
+        rows = [(run_id, "a", "1_load", at(0), at(1), 0, 0)]
+        odd_tables.write_table(tmp_path / f"step_samples.parquet/{run_id}", "step_samples", rows)
+        queries.stream_unfinished_runs(spark, str(tmp_path), f"{tmp_path}/live")
+
+    run_after_arrival(1)
+    shutil.rmtree(tmp_path / "live" / lost)
+    for run_id in (2, 3):
+        with pytest.raises(Exception, match="CheckpointMismatchError"):
+            run_after_arrival(run_id)
+
+
+def test_a_batch_of_sessions_reads_only_its_days_and_clusters(spark, tmp_path):
+    live, day, midnight = LiveBenchmarkSessions(spark, f"{tmp_path}/live"), 86_400, 81_000
+
+    def arrive(name, readings):
+        rows = [(end, f"1M_{c}_aqe", c, at(end), at(end), 0, 0) for c, end in readings]
+        odd_tables.write_table(tmp_path / "in" / name, "step_samples", rows)
+        drain(live.writer(read_arrivals(spark, f"{tmp_path}/in", "step_samples")))
+
+    arrive("history", [(cluster, midnight - 1 + n * day) for cluster in "ab" for n in range(90)])
+    reads, on_days_of = [], sessions._on_days_of
+
+    def noted(touched, stored):
+        rows = on_days_of(touched, stored)
+        reads.append((rows.count(), bool(re.search(r"(EqualTo|In)\(day", plan_of(rows)))))
+        return rows
+
+    with patch.object(sessions, "_on_days_of", noted):
+        arrive("late", [("a", midnight + 1)])
+    # The sessions at both ends of the touched day, and the visits on both days of the joined one.
+    assert reads == [(2, True), (3, True)] and live.read().count() == 180
+    joined = [("a", at(midnight - 1), at(midnight + 1), 2, 2, 0)]
+    assert_same_rows(live.read().where("n_samples > 1"), joined)
