@@ -20,10 +20,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrun.llm.sharing import share
 from tallyrun.llm.texts import SPANS, map_texts, merge_spans, utf8, without_spans
 from tallyrun.llm.windows import window_hashes
 from tallyrun.session import MIB
@@ -163,11 +163,10 @@ def _scan(
     """Each document as ``row``, with what was ``found`` in it."""
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    context = docs.sparkSession.sparkContext
     scanned = docs.select(F.struct("*").alias("row"))
     for number, part in enumerate(_parts(benchmark, max_broadcast_bytes)):
         windows = WindowSet(part["item_id"].to_pylist(), part["text"].to_pylist(), window_words)
-        found = map_texts("row.text", _scanner(context.broadcast(windows)), _FINDINGS)
+        found = map_texts("row.text", _scanner(docs.sparkSession, windows), _FINDINGS)
         if number == 0:
             scanned = scanned.withColumn("found", found)
         else:
@@ -177,8 +176,9 @@ def _scan(
     return scanned
 
 
-def _scanner(windows: Broadcast) -> Callable[[bytes], tuple]:
-    return lambda text: windows.value.scan(text)
+def _scanner(spark: SparkSession, windows: WindowSet) -> Callable[[bytes], tuple]:
+    shared = share(spark, lambda: windows)
+    return lambda text: shared().scan(text)
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrun.llm.lattice import MIN_LOG_PROBABILITY, Lattice, Vocabulary
+from tallyrun.llm.sharing import share
 from tallyrun.llm.texts import chunks, map_chunks, utf8
 from tallyrun.operators.layout import use_all_cores
 from tallyrun.session import MIB
@@ -111,10 +112,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text decides. In a tie the language that sorts first wins. A null text, a text without
     a letter, or a model without languages gives ``und`` with the score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, lambda: model)
     prediction = "struct<lang_pred: string, score: double>"
     chunk_bytes = _CHUNK_BYTES // max(1, len(model.languages) // 16)
-    best = map_chunks("text", lambda texts: shared.value.predict(texts), prediction, chunk_bytes)
+    best = map_chunks("text", lambda texts: shared().predict(texts), prediction, chunk_bytes)
     unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0)).cast(prediction)
     chosen = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(unknown)
     return docs.select("doc_id", chosen.alias("chosen")).select("doc_id", "chosen.*")
@@ -164,19 +165,18 @@ def _count_words(sample: DataFrame) -> DataFrame:
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """How often each language uses each piece in these words, according to ``model``."""
-    shared = words.sparkSession.sparkContext.broadcast(model)
+    shared = share(words.sparkSession, lambda: model)
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shared.value.log_probabilities.shape)
+        counts = np.zeros(shared().log_probabilities.shape)
         for language, rows in _by_language(batches):
-            counts[language] += shared.value.lattice(rows["word"].to_pylist()).expected_counts(
-                shared.value.log_probabilities[language], rows["n"].to_numpy()
+            counts[language] += shared().lattice(rows["word"].to_pylist()).expected_counts(
+                shared().log_probabilities[language], rows["n"].to_numpy()
             )
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
     summed = words.mapInArrow(expect, "cell long, n double").groupBy("cell").sum("n").toArrow()
-    shared.destroy()
     counts = np.zeros(model.log_probabilities.shape)
     counts.flat[summed["cell"].to_numpy()] = summed["sum(n)"].to_numpy()
     return counts

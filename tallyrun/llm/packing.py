@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyrun.llm.texts import map_texts
-from tallyrun.llm.tokenizer import broadcast_tokenizer
+from tallyrun.llm.tokenizer import share_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -53,11 +53,11 @@ def cut_pieces(
     and ``ids`` (little-endian unsigned 32-bit numbers). All pieces but the first are full. A null
     or empty text is one piece that holds only ``end_id``.
     """
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     end = end_id.to_bytes(_ID_BYTES, "little")
 
     def cut(text: bytes) -> list[tuple[int, int, bytes]]:
-        ids = tokenizer.value.ids(text.decode(errors="replace")).astype("<u4").tobytes() + end
+        ids = tokenizer().ids(text.decode(errors="replace")).astype("<u4").tobytes() + end
         stops = range(len(ids) // _ID_BYTES, 0, -max_tokens)[::-1]
         return [
             (start, stop - start, ids[start * _ID_BYTES : stop * _ID_BYTES])

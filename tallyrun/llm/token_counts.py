@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrun.llm.tokenizer import broadcast_tokenizer
+from tallyrun.llm.tokenizer import share_tokenizer
 
 RULES = ("first", "last", "most")
 
@@ -41,12 +41,12 @@ def count_section_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {', '.join(RULES)}.")
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def measure(parts: list[bytes | None] | None) -> np.ndarray:
         texts = [(part or b"").decode(errors="replace") for part in parts or [None]]
         bounds = np.cumsum([0, *map(len, texts)])
-        starts, ends = tokenizer.value.spans("".join(texts))
+        starts, ends = tokenizer().spans("".join(texts))
         counts = allocate_tokens(starts, ends, bounds, rule)
         return np.stack([bounds[:-1], bounds[1:], *counts, np.full(len(texts), len(starts))])
 

@@ -1,25 +1,22 @@
 """Published tokenizers, read once by the application and used in every task."""
 
 import json
+from collections.abc import Callable
 from contextlib import suppress
-from functools import cached_property
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 import tokenizers
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from tallyrun.llm.sharing import share
+
 # How byte-level BPE cuts a text into words before it merges their bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the ``Tokenizer`` of a local JSON file to the executors, which need no copy of it."""
-    return spark.sparkContext.broadcast(Tokenizer(Path(path).read_text(encoding="utf-8")))
-
-
 class Tokenizer:
     """A tokenizer in the JSON format of the ``tokenizers`` library.
 
@@ -29,23 +26,27 @@ class Tokenizer:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
+        self._general: tokenizers.Tokenizer | None = None
+        self._byte_level = _byte_level_encoding(json.loads(definition))
+        if self._byte_level:
+            tokens = self._byte_level.decode_tokens_bytes(range(self._byte_level.n_vocab))
+            self._token_bytes = np.array([len(token) for token in tokens])
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text, as unsigned 32-bit numbers."""
-        if self._byte_level is not None:
+        if self._byte_level:
             # Its regular expressions give up on a run of a million white space characters.
             with suppress(ValueError):
                 return self._byte_level.encode_to_numpy(text, allowed_special="all")
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._encode(text).ids, np.uint32)
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Where each token starts and ends, in code points.
 
         A character that is spread over several tokens lies in the span of each of them.
         """
-        if self._byte_level is None:
-            offsets = self._general.encode(text, add_special_tokens=False).offsets
-            return tuple(np.array(offsets, np.int64).reshape(-1, 2).T)
+        if not self._byte_level:
+            return tuple(np.array(self._encode(text).offsets, np.int64).reshape(-1, 2).T)
         sizes = self._token_bytes[self.ids(text)]
         ends = np.cumsum(sizes)
         if text.isascii():
@@ -53,33 +54,30 @@ class Tokenizer:
         characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
         return characters_begun[ends - sizes] - 1, characters_begun[ends - 1]
 
-    @cached_property
-    def _general(self) -> tokenizers.Tokenizer:
-        general = tokenizers.Tokenizer.from_str(self._definition)
-        general.no_truncation()
-        general.no_padding()
-        return general
-
-    @cached_property
-    def _byte_level(self) -> tiktoken.Encoding | None:
-        definition = json.loads(self._definition)
-        if not _is_plain_byte_level(definition):
-            return None
-        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        to_bytes = _byte_of_character()
-        ranks = {
-            token.translate(to_bytes).encode("latin-1"): rank
-            for token, rank in definition["model"]["vocab"].items()
-            if token not in added
-        }
-        return tiktoken.Encoding(
-            "byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added
-        )
-
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        tokens = self._byte_level.decode_tokens_bytes(range(self._byte_level.n_vocab))
-        return np.array([len(token) for token in tokens])
+    def _encode(self, text: str) -> tokenizers.Encoding:
+        if self._general is None:
+            self._general = tokenizers.Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return self._general.encode(text, add_special_tokens=False)
+
+
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
+    """Gives tasks the tokenizer of a local JSON file, of which executors need no copy."""
+    return share(spark, partial(Tokenizer, Path(path).read_text(encoding="utf-8")))
+
+
+def _byte_level_encoding(definition: dict) -> tiktoken.Encoding | None:
+    if not _is_plain_byte_level(definition):
+        return None
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    to_bytes = _byte_of_character()
+    ranks = {
+        token.translate(to_bytes).encode("latin-1"): rank
+        for token, rank in definition["model"]["vocab"].items()
+        if token not in added
+    }
+    return tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
