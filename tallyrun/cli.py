@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +23,21 @@ FILE_FORMATS = ("csv", "parquet", "orc", "json")
 SHOWN_ROWS = 100
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the ``queries`` modules, by name."""
-    modules = [import_module(f"tallyrun.{package}.queries") for package in QUERY_PACKAGES]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to use, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the ``queries`` modules, by name."""
+    modules = [import_module(f"tallyrun.{package}.queries") for package in QUERY_PACKAGES]
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The parsed command line; its ``run`` takes a session and these arguments."""
     parser = argparse.ArgumentParser(prog="tallyrun", description=__doc__)

@@ -1,12 +1,13 @@
 """Transactions and results as CSV, Parquet, ORC or JSON lines."""
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallyrun import schemas
+from tallyrun.sources import files
 
 # CSV with a header, inner quotes doubled, and outer blanks kept, so that text survives exactly.
 CSV_OPTIONS = {
@@ -65,6 +66,19 @@ def write_files(rows: DataFrame, folder: str, name: str, file_format: str = "csv
     return path
 
 
+def write_once(spark: SparkSession, folder: str, writer: Callable[[], DataFrameWriter]) -> str:
+    """Write Parquet below ``folder`` unless an earlier run has finished doing so. Returns its path.
+
+    Each attempt has a folder of its own, so what a stopped one left is neither read nor removed.
+    """
+    pointer = f"{folder}/_complete"
+    if not files.exists(spark, pointer):
+        attempt = f"attempt-{len(files.list_names(spark, folder))}"
+        writer().parquet(f"{folder}/{attempt}")
+        files.write_text(spark, pointer, attempt)
+    return f"{folder}/{files.read_text(spark, pointer)}"
+
+
 def as_one_file(summary: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """A summary arranged to be written as one sorted file.
 

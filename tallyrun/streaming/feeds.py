@@ -1,16 +1,15 @@
 """Feeding files to a streaming job, in batches of bounded size."""
 
-import uuid
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyrun import schemas
 from tallyrun.operators.batches import REPLAY_BATCHES
 from tallyrun.session import FULL_TASK_BYTES, partitions_for, shuffle_partitions, sibling_session
 from tallyrun.sources import files
-from tallyrun.sources.formats import format_options
+from tallyrun.sources.formats import format_options, write_once
 from tallyrun.sources.tables import read_table, table_path
 
 DISK_STATE_SETTINGS = {
@@ -80,13 +79,11 @@ def _batch_bytes(spark: SparkSession, table_bytes: int) -> int:
 
 def _as_folder(spark: SparkSession, data_dir: str, table: str, staging: str) -> str:
     """The folder of a table. One that is a single file is cut into batches, once for all runs."""
-    path, pointer = table_path(data_dir, table), f"{staging}/_complete"
-    if files.is_folder(spark, path):
-        return path
-    if not files.exists(spark, pointer):
+    path = table_path(data_dir, table)
+
+    def in_batches() -> DataFrameWriter:
         rows, size = read_table(spark, data_dir, table), files.size_bytes(spark, path)
         rows_per_batch = ceil(rows.count() * _batch_bytes(spark, size) / size)
-        attempt = uuid.uuid4().hex
-        rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(f"{staging}/{attempt}")
-        files.write_text(spark, pointer, attempt)
-    return f"{staging}/{files.read_text(spark, pointer)}"
+        return rows.write.option("maxRecordsPerFile", rows_per_batch)
+
+    return path if files.is_folder(spark, path) else write_once(spark, staging, in_batches)
