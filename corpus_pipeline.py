@@ -8,6 +8,8 @@ All stages but the last return the columns that they were given, whatever their
 repeated rows, very long texts and empty tables are treated as ``tallyrun.llm`` describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from tallyrun.llm.quality import drop_low_quality
 from tallyrun.llm.repeats import remove_repeats
 from tallyrun.llm.simhash import drop_near_duplicates
 from tallyrun.operators.layout import use_all_cores
-from tallyrun.sources.workspace import materialize
+from tallyrun.session import build_session
+from tallyrun.sources.formats import write_once
+from tallyrun.sources.workspace import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +66,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str = "") -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the result of the last.
+
+    Each stage writes to ``folder/NAME``, by default in a fresh working folder, and then removes its
+    own working folders. Stages that an earlier run finished in ``folder`` are not repeated.
+    """
+    folder = folder or new_folder(spark, "corpus")
     docs = read_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            path = write_once(spark, f"{folder}/{name}", lambda: stage(spark, docs, sf_dir).write)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where each stage writes; a stopped run goes on from there")
+    arguments = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        packed = run(spark, arguments.data_dir, arguments.folder)
+        sequences = F.count_if(F.col("offset") == 0).alias("sequences")
+        packed.agg(sequences, F.sum("length").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
