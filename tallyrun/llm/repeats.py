@@ -7,7 +7,7 @@ No task could index a whole corpus, so it is sharded such that equal windows mee
 
 1. A window's *anchor* is the least hash of the shorter strings in it. Neighbouring windows mostly
    have the same anchor and form a *segment*. Equal windows have equal anchors, so a segment whose
-   anchor occurs once holds no repeat. That rules out most text before any of it is shuffled.
+   anchor occurs once holds no repeat. That rules out most text by its hashes alone.
 2. Segments with the same anchor and digest (128 bits in all) are folded into one *variant* with a
    count, so a million copies weigh as one. A variant with copies matches those in full.
 3. The variants that share an anchor go to the same shard. Each shard builds a run-length
@@ -15,6 +15,9 @@ No task could index a whole corpus, so it is sharded such that equal windows mee
    ``run_index``). Shards hold only texts that overlap, on which that index has few runs.
 4. An anchor with more variants than fit a shard, such as a footer amid ever different text, is
    split by treating its variants as a corpus of their own, with longer anchors.
+
+The texts are joined twice: to cut out the variants, and to apply the spans. The documents are read
+three times, so pass a stored table.
 """
 
 from collections.abc import Iterator
@@ -144,7 +147,7 @@ def _repeated(texts: DataFrame, min_bytes: int, n_places: int, max_anchor_bytes:
     # With one place, a segment is one window and its anchor is a hash of all its bytes.
     if largest > max_anchor_bytes and n_places > 1:
         crowded = materialize(sizes.where(F.col("size") > max_anchor_bytes), "crowded-anchors")
-        crowd = lookup(rivals, crowded, ["anchor"], "semi")
+        crowd = lookup(rivals, crowded, ["anchor"], "semi").dropDuplicates(_VARIANT)
         crowd = materialize(crowd.select(F.struct(*_VARIANT).alias("key"), "data"), "crowd")
         in_crowd = _repeated(crowd, min_bytes, ceil(n_places / _SPLIT_FACTOR), max_anchor_bytes)
         matches = matches.union(in_crowd.select("key.*", "start", "end"))

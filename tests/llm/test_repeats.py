@@ -100,7 +100,7 @@ def test_a_passage_amid_ever_different_text_is_split_down_to_single_windows(spar
 
     passage = prose("footer", 12)
     docs = [(i, noise() + passage[: draw.randint(30, 70)] + noise()) for i in range(150)]
-    assert_finds_all_repeats(spark, docs, 40, max_anchor_bytes=200)
+    assert_finds_all_repeats(spark, docs + docs[:1] * 75, 40, max_anchor_bytes=200)
 
 
 def test_a_repeat_that_overlaps_itself_is_found_at_every_period(spark):
