@@ -12,7 +12,7 @@ Pages are independent, so nothing is shuffled.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -98,10 +98,8 @@ class _Tally:
 
 def _tally(page: Page) -> tuple[list[tuple[Element, str]], dict[Element, _Tally]]:
     """The texts of the passages outside boilerplate, and what they add up to for each element."""
-    boilerplate, links = _boilerplate(page), set()
-    for element in page.elements:
-        if element.parent in links or element.tag == "a" and "href" in element.attributes:
-            links.add(element)
+    boilerplate = _boilerplate(page)
+    links = _within(page, lambda element: element.tag == "a" and "href" in element.attributes)
     passages, tallies = [], defaultdict(_Tally)
     for passage in page.passages:
         fragments = [fragment for fragment in passage.fragments if fragment[0] not in boilerplate]
@@ -187,15 +185,21 @@ def _boilerplate(page: Page) -> set[Element]:
             while element and element not in wrappers:
                 wrappers.add(element)
                 element = element.parent
-    boilerplate, in_article = set(), set()
+    articles = _within(page, _is_article)
+    # In source code, a class such as "comment" only chooses a colour.
+    code = _within(page, lambda element: element.tag in ("pre", "code"))
+    return _within(
+        page, lambda e: e not in code and _is_boilerplate(e, e in wrappers, e in articles)
+    )
+
+
+def _within(page: Page, is_marked: Callable[[Element], bool]) -> set[Element]:
+    """The marked elements and all that they contain."""
+    found: set[Element] = set()
     for element in page.elements:
-        if element.parent in in_article or _is_article(element):
-            in_article.add(element)
-        if element.parent in boilerplate or _is_boilerplate(
-            element, element in wrappers, element in in_article
-        ):
-            boilerplate.add(element)
-    return boilerplate
+        if element.parent in found or is_marked(element):
+            found.add(element)
+    return found
 
 
 def _is_boilerplate(element: Element, is_wrapper: bool, in_article: bool) -> bool:
@@ -220,6 +224,7 @@ def _is_article(element: Element) -> bool:
 
 
 def _names(element: Element) -> set[str]:
-    """The words in an element's classes and id."""
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}"
+    """The words in an element's classes and id. A heading's id only repeats its text."""
+    kinds = ("class",) if element.tag in HEADINGS else ("class", "id")
+    names = " ".join(element.attributes.get(kind) or "" for kind in kinds)
     return {word.lower() for word in _NAME_WORDS.findall(_MODIFIER.sub("", names))}

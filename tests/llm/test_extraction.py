@@ -54,6 +54,11 @@ def test_blocks_references_and_white_space():
     assert extract_text(page) == "\n\n".join(expected)
 
 
+def test_names_in_code_and_ids_of_headings_mark_no_boilerplate():
+    page = "<h2 id='related-work'>Related work</h2><pre>x = 1 <i class='comment'># one</i></pre>"
+    assert extract_text(page) == "Related work\n\nx = 1 # one"
+
+
 def test_the_first_of_two_equal_containers_wins():
     page = "<div><div><p>First one</div></div><div><div><p>Other one</div></div>"
     assert extract_text(page) == "First one"
