@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrun.llm.components import connected_components, local_roots
-from tallyrun.llm.texts import document_key, map_texts
+from tallyrun.llm.texts import chunks, document_key, map_texts
 from tallyrun.operators.joins import lookup
 from tallyrun.sources.workspace import materialize
 
@@ -32,6 +32,7 @@ BUCKET_LIMIT = 8192
 HASH_SEED = 42
 
 _BITS = 64
+_MEMBERS_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -94,8 +95,8 @@ def link_fingerprints(
         raise ValueError(f"The distance must be from 0 to {_BITS - 1}.")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, roots = local_roots(*_close_pairs(batch["members"], max_distance))
+        for buckets in (part for b in batches for part in chunks(b["members"], _MEMBERS_AT_ONCE)):
+            nodes, roots = local_roots(*_close_pairs(buckets, max_distance))
             yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
     # A larger bucket has more free bits than may differ, so splitting it always makes progress.

@@ -32,13 +32,14 @@ def document_key() -> Column:
     )
 
 
-def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``chunk_bytes`` each; no text is cut."""
-    sizes = pc.binary_length(texts).to_numpy()
+def chunks(values: pa.Array, chunk_size: int) -> Iterator[pa.Array]:
+    """Consecutive slices of texts or lists, of about ``chunk_size`` bytes or items; none is cut."""
+    length_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = length_of(values).to_numpy()
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    firsts = np.unique(starts // chunk_bytes, return_index=True)[1].tolist()
-    for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
-        yield texts[first:stop]
+    firsts = np.unique(starts // chunk_size, return_index=True)[1].tolist()
+    for first, stop in zip(firsts, [*firsts[1:], len(values)]):
+        yield values[first:stop]
 
 
 def map_chunks(
