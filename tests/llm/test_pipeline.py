@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallyrun.llm.inputs import read_input
 from tallyrun.sources.workspace import materialize
@@ -49,3 +51,17 @@ def test_cut_documents_get_their_new_length(spark, tiny_dir):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(tmp_path))
     assert "sequence_id" in packed.columns and packed.isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped by the test') IS NULL")
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("ab", stages)))
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"))
+
+    data_dir = data_folder(tmp_path, documents=[(1, prose(1)), (2, "Too short.")])
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(corpus_pipeline.filter_quality, stop)
+    assert [row.doc_id for row in run(stop, corpus_pipeline.pack_sequences).collect()] == [1]
