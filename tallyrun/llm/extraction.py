@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by scoring their trees.
 
 1. Elements that are boilerplate by their tag, role or name are set aside.
-2. Every passage earns points for its length and its commas. It passes them to the container it
-   stands in, and ever smaller shares to the containers around that.
-3. A container's score is discounted by the share of its text that lies in links.
+2. Every passage but a bare link earns points for its length and its commas. It passes them to the
+   container it stands in, and ever smaller shares to the containers around that.
+3. A container's score is discounted by the share of its text that lies in links. It is doubled
+   if its tag or name marks it as content, and passages beside a headline count twice.
 4. The best container is kept, with those siblings that score well or read like prose. Lists of
    links within them are left out.
 
@@ -48,7 +49,8 @@ _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PASSAGE_CHARS = 25
 _CHARS_PER_POINT, _MAX_LENGTH_POINTS = 100, 3
 _CONTENT_FACTOR = 2
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.25, 10
+_PROSE_CHARS = 80
 _PROSE_LINK_DENSITY, _LIST_LINK_DENSITY = 0.25, 0.5
 
 
@@ -76,7 +78,7 @@ def extract_text(html: str) -> str:
     best = max(page.elements, key=lambda element: _score(element, tallies))
     if not _score(best, tallies):
         return ""
-    kept = _with_siblings(_whole_article(best, tallies), _score(best, tallies), page, tallies)
+    kept = _with_siblings(_whole_article(best, tallies), page, tallies)
     for element in page.elements:
         if element.parent in kept and not _is_link_list(element, tallies[element]):
             kept.add(element)
@@ -85,11 +87,13 @@ def extract_text(html: str) -> str:
 
 @dataclass
 class _Tally:
-    """The text within an element, and the points that were passed to it."""
+    """The text within an element, and its points: all, and those of its own passages."""
 
     chars: int = 0
     link_chars: int = 0
     points: float = 0
+    own_points: float = 0
+    has_headline: bool = False
 
     @property
     def link_density(self) -> float:
@@ -106,11 +110,15 @@ def _tally(page: Page) -> tuple[list[tuple[Element, str]], dict[Element, _Tally]
         if text := " ".join("".join(data for _, data in fragments).split()):
             passages.append((passage.block, text))
             linked = " ".join(data for element, data in fragments if element in links)
+            link_chars = len(" ".join(linked.split()))
             tallies[passage.block].chars += len(text)
-            tallies[passage.block].link_chars += len(" ".join(linked.split()))
-            points = _points(text)
+            tallies[passage.block].link_chars += link_chars
+            points = _points(text) if link_chars < len(text) else 0
             for container, share in zip(_containers(passage.block), _SHARES_BY_LEVEL):
                 tallies[container].points += share * points
+            innermost = tallies[next(_containers(passage.block))]
+            innermost.own_points += points
+            innermost.has_headline |= passage.block.tag == "h1"
     for element in reversed(page.elements[1:]):
         if own := tallies.get(element):
             tallies[element.parent].chars += own.chars
@@ -136,8 +144,9 @@ def _score(element: Element, tallies: dict[Element, _Tally]) -> float:
     tally = tallies.get(element)
     if not tally or not tally.points:
         return 0
-    is_content = _is_article(element) or not _names(element).isdisjoint(_CONTENT_NAMES)
-    return tally.points * (1 - tally.link_density) * (_CONTENT_FACTOR if is_content else 1)
+    points = tally.points + tally.has_headline * tally.own_points
+    is_content = _is_article(element) or _names(element) & _CONTENT_NAMES
+    return points * (1 - tally.link_density) * (_CONTENT_FACTOR if is_content else 1)
 
 
 def _whole_article(best: Element, tallies: dict[Element, _Tally]) -> Element:
@@ -150,22 +159,31 @@ def _whole_article(best: Element, tallies: dict[Element, _Tally]) -> Element:
     return best
 
 
-def _with_siblings(
-    top: Element, top_score: float, page: Page, tallies: dict[Element, _Tally]
-) -> set[Element]:
-    """``top`` and the siblings that continue it. Only its like can continue a marked article."""
+def _with_siblings(top: Element, page: Page, tallies: dict[Element, _Tally]) -> set[Element]:
+    """``top``, the siblings that continue it, and the headings right before any of these."""
+    kept, is_kept = set(), False
+    for element in reversed(page.elements):
+        if element.parent is top.parent and tallies[element].chars:
+            if element.tag not in HEADINGS or element is top:
+                is_kept = element is top or _continues(element, top, tallies)
+            if is_kept:
+                kept.add(element)
+    return kept
 
-    def continues(sibling: Element) -> bool:
-        tally = tallies[sibling]
-        is_alike = (sibling.tag, _names(sibling)) == (top.tag, _names(top))
-        if _is_article(top) and not is_alike or tally.link_density > _PROSE_LINK_DENSITY:
-            return False
-        if sibling.tag in _PROSE_TAGS or is_alike and (top.tag == "section" or _names(top)):
-            return True
-        weight = max(_score(sibling, tallies) / top_score, tally.chars / tallies[top].chars)
-        return weight >= _SIBLING_SHARE and tally.chars >= _CHARS_PER_POINT
 
-    return {top, *(e for e in page.elements if e.parent is top.parent and continues(e))}
+def _continues(sibling: Element, top: Element, tallies: dict[Element, _Tally]) -> bool:
+    """Whether it is prose, of the same class, or scores well. A marked article is whole already."""
+    tally, style = tallies[sibling], top.attributes.get("class")
+    is_alike = (sibling.tag, sibling.attributes.get("class")) == (top.tag, style)
+    if _is_article(top) and not is_alike or tally.link_density > _PROSE_LINK_DENSITY:
+        return False
+    if sibling.tag in _PROSE_TAGS:
+        return tally.chars >= _PROSE_CHARS
+    if is_alike and (style or top.tag == "section"):
+        return True
+    top_score = _score(top, tallies)
+    enough = max(_SIBLING_SHARE * top_score, min(_SIBLING_POINTS, top_score / 2))
+    return tally.chars >= _PROSE_CHARS and _score(sibling, tallies) >= enough > 0
 
 
 def _is_link_list(element: Element, tally: _Tally) -> bool:
@@ -214,7 +232,7 @@ def _is_boilerplate(element: Element, is_wrapper: bool, in_article: bool) -> boo
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _BOILERPLATE_ROLES
-        or _HIDING_STYLE.search(attributes.get("style") or "")
+        or _HIDING_STYLE.search(attributes.get("style", ""))
         or names & _BOILERPLATE_NAMES and not is_wrapper
     )
 
@@ -226,5 +244,5 @@ def _is_article(element: Element) -> bool:
 def _names(element: Element) -> set[str]:
     """The words in an element's classes and id. A heading's id only repeats its text."""
     kinds = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(kind) or "" for kind in kinds)
+    names = " ".join(element.attributes.get(kind, "") for kind in kinds)
     return {word.lower() for word in _NAME_WORDS.findall(_MODIFIER.sub("", names))}

@@ -1,7 +1,8 @@
 """A web page as a tree of block elements and the runs of text between their tags."""
 
+import re
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -29,13 +30,29 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, tuple(HEADINGS)),
 }
 
+# Markup that is never closed runs to the end of the page, so nothing is scanned twice. The parser
+# of the standard library takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) (?:>|\Z)
+    | <[!?/][^>]*(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to convert a number this long.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
+
 
 @dataclass(eq=False)
 class Element:
     """An element of the page. ``block`` is the innermost block element around it, or itself."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Element | None" = None
 
     def __post_init__(self) -> None:
@@ -62,39 +79,48 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Parse HTML however broken it is. Unclosed elements end with the one around them."""
-    parser = _PageParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_passage()
-    return parser.page
-
-
-class _PageParser(HTMLParser):
+    builder, place = _PageBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        slash, name, attributes = markup.groups("")
+        tag, place = name.lower(), markup.end()
+        if slash:
+            builder.end_element(tag)
+        elif tag and not (tag in _UNSHOWN and attributes.endswith("/")):
+            pairs = _ATTRIBUTE.findall(attributes)
+            builder.start_element(tag, {key.lower(): value.strip("\"'") for key, value in pairs})
+            if tag in _RAW_TEXT_ENDS:
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+    builder.add_text(html[place:])
+    builder.end_passage()
+    return builder.page
+
+
+class _PageBuilder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self._open = [Element("body", {})]
         self._n_open: dict[str, int] = {}
         self._fragments: list[tuple[Element, str]] = []
         self._after_break = False
         self.page = Page([self._open[0]], [])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and self._open[-1].is_shown:
             self.end_passage()
             ended = _ENDED_BY.get(tag, ())
             while (innermost := self._open[-1].block.tag) == "p" or innermost in ended:
-                self.handle_endtag(innermost)
+                self.end_element(innermost)
         elif tag == "br":
             self._break_line()
         elif tag == "a" and self._open[-1].tag == "a":
-            self.handle_endtag(tag)
+            self.end_element(tag)
         if tag not in _VOID and tag not in _OUTERMOST:
-            element = Element(tag, dict(attrs), self._open[-1])
+            element = Element(tag, attributes, self._open[-1])
             self._open.append(element)
             self._n_open[tag] = self._n_open.get(tag, 0) + 1
             self.page.elements.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if tag in HEADINGS and self._open[-1].block.tag in HEADINGS:
             tag = self._open[-1].block.tag
         while self._n_open.get(tag):
@@ -105,14 +131,11 @@ class _PageParser(HTMLParser):
             if ended == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].is_shown:
-            self._fragments.append((self._open[-1], data))
-            self._after_break = self._after_break and data.isspace()
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skips ``<![...>`` as browsers do, where the base class may raise."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, written: str) -> None:
+        if written and self._open[-1].is_shown:
+            text = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
+            self._fragments.append((self._open[-1], text))
+            self._after_break = self._after_break and text.isspace()
 
     def end_passage(self) -> None:
         if self._fragments:
@@ -125,5 +148,5 @@ class _PageParser(HTMLParser):
         if self._after_break:
             self.end_passage()
         else:
-            self.handle_data(" ")
+            self.add_text(" ")
             self._after_break = True

@@ -15,6 +15,7 @@ from tests.llm.corpus import CLASHING, data_folder, frame, prose, stored_rows
 PARAGRAPHS = [" ".join(prose(seed, 40).split()).replace(" ", ", ", 2) for seed in range(4)]
 A, B, C, D = (f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 OTHER = f"<p>{prose('other', 300).replace(' ', ', ')}</p>"
+NOTE = f"<p>{prose('note', 14)}</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Read on, there is more, much more, to see</a>" * 20 + "</ul>"
 MARKUP = [*"<>/&;#![-='\" x", *"<p> </p> <li> <h1> </h2> <a <svg>".split()]
 
@@ -24,6 +25,9 @@ LAYOUTS = {
     "named": f"<div id='topMenu'>{OTHER}</div><div class='post-body'>{A}{B}{C}{D}</div>"
     f"<div class='sidebar'>{OTHER}</div><div class='cookie-notice'>{OTHER}</div>",
     "unnamed": f"<div>{LINKS}</div><div><div>{A}{B}{C}{D}</div></div><div>All rights held.</div>",
+    "meaningless names": f"<div class='c1'>{NOTE}</div><div class='c2'>{A}{B}{C}{D}</div><h3>Said"
+    f"</h3><div class='c3'>{f'<div>{NOTE}</div>' * 3}</div><p>All rights held.</p>",
+    "unnamed parts": f"<div>{A}{B}</div><div>{LINKS}</div><div>{C}{D}</div>",
     "comments": f"<article>{A}{B}{C}{D}</article><section id='comments'><article>{OTHER}{OTHER}"
     "</article></section>",
     "inserts": f"<article>{A}<div class='ad-slot'>{OTHER}</div>{B}<form>{OTHER}</form>{C}"
@@ -59,6 +63,15 @@ def test_names_in_code_and_ids_of_headings_mark_no_boilerplate():
     assert extract_text(page) == "Related work\n\nx = 1 # one"
 
 
+def test_a_headline_marks_its_article_and_is_kept_with_it():
+    assert extract_text(f"<h1>Title</h1><div>{A}{B}</div>{LINKS}").split("\n\n") == [
+        "Title",
+        *PARAGRAPHS[:2],
+    ]
+    replies = f"<div><div class='a'><h1>Title</h1>{A}</div>{LINKS}</div><div>{NOTE * 4}</div>"
+    assert extract_text(replies) == f"Title\n\n{PARAGRAPHS[0]}"
+
+
 def test_the_first_of_two_equal_containers_wins():
     page = "<div><div><p>First one</div></div><div><div><p>Other one</div></div>"
     assert extract_text(page) == "First one"
@@ -69,6 +82,16 @@ def test_depth_and_length_have_no_limit():
     assert extract_text(A * 5_000) == "\n\n".join(PARAGRAPHS[:1] * 5_000)
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "</", "<a b='", "<![", "<script>", "<b></i>"])
+def test_endless_markup_takes_linear_time(unclosed):
+    assert extract_text(A + unclosed * 100_000) == PARAGRAPHS[0]
+
+
+def test_quotes_case_and_absurd_references():
+    page = f"<DIV title='a>b' CLASS=\"ad\">x</Div><svg/><P data-x=>1 < 2 &#{'9' * 5000};"
+    assert extract_text(page) == "1 < 2 \N{REPLACEMENT CHARACTER}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_is_too_broken(parts):
