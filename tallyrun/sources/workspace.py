@@ -4,11 +4,15 @@ Intermediate results are written there as Parquet. They survive the loss of any
 the lineage, and give the planner a true size to decide on a broadcast.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyrun-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -60,3 +63,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = files.locate(spark, folder)
             file_system.delete(location, True)
+
+
+@cache
+def _local_folder() -> str:
+    """One folder for all local sessions of this process, removed when it ends."""
+    folder = tempfile.mkdtemp(prefix="tallyrun-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
