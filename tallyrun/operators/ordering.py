@@ -126,7 +126,7 @@ def _with_slice(keyed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
     keys, below = ArrayType(keyed.schema["_key"].dataType), F.col("_below")
 
     def next_of(candidates: Sequence[Row]) -> Column:
-        return F.get(literal([cut.asDict() for cut in candidates], keys), below)
+        return F.get(literal([cut.asDict(recursive=True) for cut in candidates], keys), below)
 
     searched = keyed.withColumn("_below", F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):

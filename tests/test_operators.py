@@ -80,6 +80,10 @@ def test_rank_spreads_a_hot_group_and_its_ties(unadaptive):
     assert largest_share(ranked) < 0.25
 
 
+def test_slices_of_a_nested_key_are_even(unadaptive):
+    assert largest_share(ordering.in_slices(skewed(unadaptive), [F.struct("grp", "id")])) < 0.2
+
+
 def test_the_search_among_the_most_cuts_stays_small_enough_to_be_compiled(unadaptive, tiny_dir):
     kept = kept_rows(read_table(unadaptive, tiny_dir, "shop_transactions"))
     keyed = kept.withColumn("_key", F.struct("category", "revenue", *CENT_PARTS))
