@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,13 +47,15 @@ def test_the_query_equals_its_sql_and_needs_no_python(spark, sample_dir):
 
 
 @pytest.mark.parametrize("size", ["pmod(hash(id), 500)", "0", "400000000000000"])
-def test_a_hot_key_is_spread_over_shards(spark, size):
+def test_a_hot_key_is_spread_over_shards_and_tasks(spark, size):
     rows = spark.range(0, 9000, numPartitions=9).selectExpr(
         "CASE WHEN id % 3 = 0 THEN 77 WHEN id % 50 > 0 THEN id END AS doc_id", f"{size} AS size"
     )
     sharded = assign_shards(rows, F.col("size"), 13).select("shard", "slot", "doc_id", "size")
     assert_sharded(collected := sharded.collect(), 13)
     assert len(collected) == 9000
+    rows_per_task = [pq.read_metadata(path).num_rows for path in sharded.inputFiles()]
+    assert max(rows_per_task) < 9000 / 4
 
 
 def test_odd_rows_and_an_empty_table(spark, tmp_path):
