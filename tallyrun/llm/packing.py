@@ -113,7 +113,7 @@ def pack(
 
     schema = StructType([dealt.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
     return (
-        dealt.repartition("stream")
+        dealt.repartitionById(n_streams, F.col("stream").cast("int"))
         .sortWithinPartitions("stream", "draw", "length", "row.doc_id", "row.piece")
         .mapInArrow(place_all, schema)
         .select("row.*", "sequence_id", "offset")
