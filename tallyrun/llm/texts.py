@@ -56,10 +56,10 @@ def map_chunks(
     data_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(data_type)
 
-    def on_texts(texts: pa.Array) -> pa.Array:
-        parts = (compute(chunk.to_pylist()) for chunk in chunks(texts, chunk_bytes))
-        arrays = [pa.array(part, arrow_type) for part in parts]
-        return pa.chunked_array(arrays, arrow_type).combine_chunks()
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in chunks(texts, chunk_bytes):
+                yield pa.array(compute(chunk.to_pylist()), arrow_type)
 
     return F.arrow_udf(on_texts, data_type).asNondeterministic()(utf8(text))
 
