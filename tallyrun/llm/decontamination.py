@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.llm.sharing import share
-from tallyrun.llm.texts import SPANS, map_texts, merge_spans, utf8, without_spans
+from tallyrun.llm.texts import SPANS, map_texts, merge_spans, utf8, with_text_cut
 from tallyrun.llm.windows import window_hashes
 from tallyrun.session import MIB
 from tallyrun.sources.workspace import materialize
@@ -80,10 +81,8 @@ def remove_contaminated_spans(
 ) -> DataFrame:
     """All documents, with every occurrence of a window cut out of the text. Null stays null."""
     scanned = _scan(docs, benchmark, window_words, max_broadcast_bytes)
-    spans = F.col("found.spans")
-    cut = without_spans(utf8("row.text"), spans).cast("string")
-    text = F.when(F.size(spans) > 0, cut).otherwise(F.col("row.text"))
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = with_text_cut(F.col("row"), F.col("found.spans"))
+    return scanned.select(evaluate_once(cut).alias("row")).select("row.*")
 
 
 class WindowSet:
@@ -202,8 +201,7 @@ def _parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
 
 def _combined(found: Column, more: Column) -> Column:
     def merged(name: str) -> Column:
-        spans = F.concat(found[name], more[name])
-        return merge_spans(F.sort_array(spans["start"]), F.sort_array(spans["end"])).alias(name)
+        return merge_spans(F.concat(found[name], more[name])).alias(name)
 
     return F.struct(
         found["n_words"].alias("n_words"),

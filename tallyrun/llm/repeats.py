@@ -26,17 +26,19 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrun.functions.plumbing import evaluate_once
 from tallyrun.llm.run_index import RunIndex
 from tallyrun.llm.texts import (
     SPANS,
+    bound,
     document_key,
     map_texts,
     merge_spans,
-    to_whole_characters,
     utf8,
+    with_text_cut,
     without_spans,
 )
 from tallyrun.llm.windows import window_hashes, window_minima
@@ -64,11 +66,12 @@ def find_repeats(
     other bytes as ``kept``. Spans take no notice of characters, so ``kept`` need not be UTF-8.
     """
     marked = _with_spans(docs.select("doc_id", "text"), min_bytes, max_anchor_bytes)
+    data = utf8("row.text")
     return marked.select(
         "row.doc_id",
-        F.octet_length("data").cast("long").alias("n_bytes"),
+        F.octet_length(data).cast("long").alias("n_bytes"),
         "spans",
-        without_spans(F.col("data"), F.col("spans")).alias("kept"),
+        without_spans(data, F.col("spans")).alias("kept"),
     )
 
 
@@ -79,11 +82,8 @@ def remove_repeats(
 
     A text that is repeated in full becomes empty. A null text stays null.
     """
-    data, spans = F.col("data"), F.col("spans")
-    cut = without_spans(data, to_whole_characters(data, spans)).cast("string")
-    text = F.when(F.size(spans) > 0, cut).otherwise(F.col("row.text"))
-    marked = _with_spans(docs, min_bytes, max_anchor_bytes)
-    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = evaluate_once(with_text_cut(F.col("row"), F.col("spans")))
+    return _with_spans(docs, min_bytes, max_anchor_bytes).select(cut.alias("row")).select("row.*")
 
 
 def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
@@ -109,7 +109,7 @@ def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
-    """Each document as ``row``, with its bytes as ``data`` and its repeated ``spans``."""
+    """Each document as ``row``, with its repeated ``spans``."""
     if min_bytes < 1:
         raise ValueError("A repeat needs at least one byte.")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
@@ -118,15 +118,10 @@ def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataF
     merged = (
         _repeated(texts, min_bytes, n_places, max_anchor_bytes)
         .groupBy("key")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select("key", *(F.sort_array(f"spans.{end}").alias(end) for end in ("start", "end")))
-        .select("key", merge_spans(F.col("start"), F.col("end")).alias("spans"))
-    )
-    return lookup(rows, materialize(merged, "repeated-spans"), ["key"]).select(
-        "row",
-        utf8("row.text").alias("data"),
-        F.coalesce("spans", F.array().cast(SPANS)).alias("spans"),
+        .agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
+    marked = lookup(rows, materialize(merged, "repeated-spans"), ["key"])
+    return marked.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def _repeated(texts: DataFrame, min_bytes: int, n_places: int, max_anchor_bytes: int) -> DataFrame:
@@ -182,14 +177,16 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     places = variants.groupBy("example.key").agg(
         F.collect_list(F.struct(*_VARIANT, "example.start", "length")).alias("places")
     )
-    cut = F.transform(
-        "places",
-        lambda place: place.dropFields("start").withField(
-            "data", F.substring("data", place["start"] + 1, place["length"])
-        ),
-    )
+
+    def cut(data: Column) -> Column:
+        def variant(place: Column) -> Column:
+            own = F.substring(data, place["start"] + 1, place["length"])
+            return place.dropFields("start").withField("data", own)
+
+        return F.transform("places", variant)
+
     sources = lookup(texts, materialize(places, "examples"), ["key"], "inner")
-    return materialize(sources.select(F.inline(cut)), "rivals")
+    return materialize(sources.select(F.inline(bound(F.col("data"), cut))), "rivals")
 
 
 def _long_matches(variants: DataFrame, min_bytes: int, n_shards: int) -> DataFrame:

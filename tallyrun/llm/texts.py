@@ -69,35 +69,57 @@ def map_texts(text: Column | str, compute: Callable[[bytes], Any], return_type:
     return map_chunks(text, lambda texts: list(map(compute, texts)), return_type)
 
 
-def merge_spans(starts: Column, ends: Column) -> Column:
-    """The union of spans that may touch or overlap, from their sorted starts and sorted ends."""
-    opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
-    closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
-    return F.arrays_zip(opening, closing).cast(SPANS)
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value fetched once.
+
+    Inside a function on an array, Spark would copy a binary column anew for every element.
+    """
+    return F.transform(F.array(value), lambda fetched: use(fetched))[0]
+
+
+def merge_spans(spans: Column) -> Column:
+    """The union of spans that may touch or overlap, in ascending order.
+
+    With starts and ends sorted apart, a gap is where a start lies beyond the end before it.
+    """
+
+    def merged(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(SPANS)
+
+    return bound(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), merged)
 
 
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` that lie outside its ascending ``spans``."""
-    kept_starts = F.concat(F.array(F.lit(0)), spans["end"])
-    kept_ends = F.concat(spans["start"], F.array(F.octet_length(data)))
-    kept = F.zip_with(
-        kept_starts,
-        kept_ends,
-        lambda start, end: F.substring(data, start + 1, F.greatest(end - start, F.lit(0))),
-    )
+
+    def kept(data: Column) -> Column:
+        return F.zip_with(
+            F.concat(F.array(F.lit(0)), spans["end"]),
+            F.concat(spans["start"], F.array(F.octet_length(data))),
+            lambda start, end: F.substring(data, start + 1, F.greatest(end - start, F.lit(0))),
+        )
+
     # Only strings can be joined in one step. The casts neither check nor change the bytes.
-    return F.array_join(kept.cast("array<string>"), "").cast("binary")
+    return F.array_join(bound(data, kept).cast("array<string>"), "").cast("binary")
 
 
-def to_whole_characters(data: Column, spans: Column) -> Column:
-    """Widen spans so that they neither begin nor end inside a UTF-8 character."""
+def with_text_cut(row: Column, spans: Column) -> Column:
+    """A document's struct without the characters of its text that ascending spans touch."""
 
-    def boundary(place: Column, step: int) -> Column:
+    def boundary(data: Column, place: Column, step: int) -> Column:
         places = [place + step * distance for distance in range(4)]
         begins = [~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf") for at in places]
         return F.coalesce(*map(F.when, begins, places), place)
 
-    widened = F.transform(
-        spans, lambda span: F.struct(boundary(span["start"], -1), boundary(span["end"], 1))
-    )
-    return widened.cast(SPANS)
+    def cut(data: Column) -> Column:
+        def widened(span: Column) -> Column:
+            return F.struct(boundary(data, span["start"], -1), boundary(data, span["end"], 1))
+
+        whole_characters = F.transform(spans, widened).cast(SPANS)
+        return bound(whole_characters, lambda whole: without_spans(data, whole)).cast("string")
+
+    text = F.when(F.size(spans) > 0, bound(utf8(row["text"]), cut)).otherwise(row["text"])
+    return row.withField("text", text)
