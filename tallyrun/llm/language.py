@@ -17,7 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrun.llm.lattice import MIN_LOG_PROBABILITY, Lattice, Vocabulary
@@ -85,7 +85,7 @@ def fit_language_model(
     """Learn from the whole ``text`` of at most ``documents_per_language`` rows per ``lang``.
 
     Rows with a null label or text are ignored. A hash of id and text picks the sample, so the same
-    rows give the same model. The priors come from all rows.
+    rows give the same model, and a repeated row is drawn once. The priors come from all rows.
     """
     labelled = labelled.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
@@ -134,13 +134,12 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     drawn = labelled.select(number, utf8("text"), draw).toDF("language", "text", "draw")
     # Thinned before the shuffle, to a few more rows than are wanted, so no language is a hot key.
     shares = [(limit + 4 * limit**0.5) / size for size in sizes.values()]
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    return (
-        drawn.where(F.col("draw") <= F.get(F.lit(shares), "language"))
-        .withColumn("place", place)
-        .where(F.col("place") <= limit)
-        .select("language", "text")
-    )
+    thinned = drawn.where(F.col("draw") <= F.get(F.lit(shares), "language"))
+    thinned = materialize(thinned.distinct(), "language-sample")
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, limit)
+    last = dict(thinned.groupBy("language").agg(F.array_max(lowest)).collect())
+    last_draws = F.lit([last.get(language, 0.0) for language in range(len(sizes))])
+    return thinned.where(F.col("draw") <= F.get(last_draws, "language")).drop("draw")
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
