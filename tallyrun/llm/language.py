@@ -37,8 +37,8 @@ _SMOOTHING = 0.01
 _MAX_WORD_BYTES = 255
 _SHORT_WORDS = re.compile(rb"\S{1,%d}" % _MAX_WORD_BYTES)
 _WORDS_PER_LATTICE = 16_384
-# Each distinct word of a chunk is scored once, so larger chunks save work.
-_CHUNK_BYTES = 16 * MIB
+# Each distinct word of a chunk is scored once, so larger chunks save work but take memory.
+_CHUNK_BYTES = 4 * MIB
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = share(docs.sparkSession, lambda: model)
     prediction = "struct<lang_pred: string, score: double>"
-    chunk_bytes = _CHUNK_BYTES // max(1, len(model.languages) // 16)
+    chunk_bytes = _CHUNK_BYTES // max(1, len(model.languages) // 64)
     best = map_chunks("text", lambda texts: shared().predict(texts), prediction, chunk_bytes)
     unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0)).cast(prediction)
     chosen = F.when(F.col("text").rlike(r"\p{L}"), best).otherwise(unknown)
@@ -147,7 +147,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
 
     def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batches):
-            for chunk in chunks(rows["text"], 4 * MIB):
+            for chunk in chunks(rows["text"], _CHUNK_BYTES):
                 counts = Counter(word for text in chunk.to_pylist() for word in _words(text))
                 yield pa.record_batch(
                     {
