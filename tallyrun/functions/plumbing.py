@@ -31,7 +31,7 @@ def shuffle_once(shuffled: DataFrame, key: str) -> DataFrame:
     return shuffled.select(F.inline(F.array(F.struct(shuffled.drop(key).columns))), key)
 
 
-def lane(lanes: int) -> Column:
+def lane(lanes: Column | int) -> Column:
     """A salt from 0 to ``lanes - 1`` that spreads one key as widely as the input is spread.
 
     Unlike a hash of the row it also separates identical rows, and unlike a random number it

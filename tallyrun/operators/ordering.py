@@ -12,6 +12,7 @@ carries share: pass a table scan or a materialized frame.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -81,17 +82,19 @@ def in_slices(
     """The rows with the columns ``SLICE``, which number stretches of their ascending order.
 
     Stretches are of about equal size even if many rows tie, and each lies in one partition, so a
-    window over ``SLICE`` needs no further shuffle.
+    window over ``SLICE`` needs no further shuffle. There are at most two for each cut.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in order_by]
     key = F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts)))
     keyed = rows.withColumn("_key", key)
     cuts = _sample_cuts(keyed, rows.count() if row_count is None else row_count)
-    n_tasks = len(cuts) + 1
     sliced = _with_slice(keyed, cuts).select(*rows.columns, "_slice")
-    own_lane = F.col("_slice") % 2 * lane(n_tasks)
-    placed = sliced.withColumn("_task", (F.shiftright("_slice", 1) + own_lane) % n_tasks)
-    return placed.repartitionById(n_tasks, "_task")
+    # A key that is several cuts leaves as many tasks without other rows, and takes them all.
+    equal_cuts = [list(equal) for _, equal in groupby(cuts, repr)]
+    lanes = literal([len(equal) for equal in equal_cuts for _ in equal], "array<int>")
+    first_task = F.shiftright("_slice", 1)
+    own_lane = F.when(F.col("_slice") % 2 == 1, lane(F.get(lanes, first_task))).otherwise(0)
+    return sliced.withColumn("_task", first_task + own_lane).repartitionById(len(cuts) + 1, "_task")
 
 
 def _within_slice(order_by: Sequence[Column | str], group_by: Sequence[str]) -> WindowSpec:
