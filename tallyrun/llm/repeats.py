@@ -47,6 +47,7 @@ from tallyrun.session import MIB
 from tallyrun.sources.workspace import materialize
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 # Building an index takes about 80 times the size of its shard in memory.
 SHARD_BYTES = MIB // 4
 MAX_ANCHOR_BYTES = MIB
@@ -54,6 +55,8 @@ MAX_ANCHOR_BYTES = MIB
 # At first an anchor is a fifth of a window. Each split leaves a window fewer places for it.
 _WINDOW_TO_ANCHOR = 5
 _SPLIT_FACTOR = 18
+# Three letters and a blank, which is less than the words of prose average.
+_SHORT_WORD_BYTES = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _SEGMENTS = "array<struct<start: int, length: int, anchor: long, digest: long, echoes: boolean>>"
 _VARIANT = ["anchor", "digest"]
@@ -82,8 +85,30 @@ def remove_repeats(
 
     A text that is repeated in full becomes empty. A null text stays null.
     """
-    cut = evaluate_once(with_text_cut(F.col("row"), F.col("spans")))
-    return _with_spans(docs, min_bytes, max_anchor_bytes).select(cut.alias("row")).select("row.*")
+    return _cut(_with_spans(docs, min_bytes, max_anchor_bytes), F.col("spans"))
+
+
+def remove_long_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, min_bytes: int = MIN_BYTES
+) -> DataFrame:
+    """``remove_repeats`` for repeated stretches that have ``min_words`` words or ``min_bytes``.
+
+    Fifty words of prose are often under 400 bytes. Repeats are therefore searched with a window
+    of four bytes for each word, and a maximal span of them is cut if it is long by either measure.
+    Shorter ones, such as a common sentence, stay, as does a passage shorter than that window.
+    Words are parted by ASCII white space, and count if the span holds any part of them.
+    """
+
+    def long_spans(data: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            n_bytes = span["end"] - span["start"]
+            passage = F.substring(data, span["start"] + 1, n_bytes).cast("string")
+            return (n_bytes >= min_bytes) | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
+
+        return F.filter("spans", is_long)
+
+    marked = _with_spans(docs, min(min_bytes, min_words * _SHORT_WORD_BYTES), MAX_ANCHOR_BYTES)
+    return _cut(marked, bound(utf8("row.text"), long_spans))
 
 
 def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
@@ -108,6 +133,12 @@ def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
                 yield start, len(segment), anchor, digest, echoes
 
 
+def _cut(marked: DataFrame, spans: Column) -> DataFrame:
+    """The documents in ``row``, without the characters that these spans touch."""
+    cut = bound(spans, lambda chosen: with_text_cut(F.col("row"), chosen))
+    return marked.select(evaluate_once(cut).alias("row")).select("row.*")
+
+
 def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
     """Each document as ``row``, with its repeated ``spans``."""
     if min_bytes < 1:

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyrun.llm import queries
-from tallyrun.llm.repeats import cut_segments, find_repeats, remove_repeats
+from tallyrun.llm.repeats import cut_segments, find_repeats, remove_long_passages, remove_repeats
 from tallyrun.llm.run_index import RunIndex, suffix_array
 from tests.compare import assert_same_rows
 from tests.llm.corpus import data_folder, frame, kept_documents, odd_documents, prose, stored_rows
@@ -122,5 +122,26 @@ def test_texts_stay_valid_where_a_repeat_ends_inside_a_character(spark):
     assert kept_documents(remove_repeats(frame(spark, docs), 8)) == Counter(expected)
 
 
+def test_a_passage_is_cut_if_it_is_long_in_words_or_in_bytes(spark):
+    def passage(letter, n_words):
+        return " ".join(f"{letter}{number:03}" for number in range(n_words))
+
+    def quoted(passages):
+        return [(ord(text[0]), form.format(text)) for text in passages for form in forms(text)]
+
+    def forms(text):
+        return "%s({})" % text[0], "%s[{}]" % text[0]
+
+    unspaced = [passage(letter, 100).replace(" ", "") for letter in "de"]
+    long = [passage("a", 51), passage("é", 51).replace(" ", "\n"), unspaced[0]]
+    short = quoted([passage("c", 50), unspaced[1][:-1]])
+    odd = [(None, None), (1, ""), (None, prose("long", 30_000))]
+    emptied = [(ord(text[0]), form.format("")) for text in long for form in forms(text)]
+    twice = [(2, prose("twice"))] * 2
+    result = remove_long_passages(frame(spark, quoted(long) + short + odd + twice))
+    assert kept_documents(result) == Counter(emptied + short + odd + [(2, "")] * 2)
+
+
 def test_an_empty_table(spark):
     assert_finds_all_repeats(spark, [], 400)
+    assert not kept_documents(remove_long_passages(frame(spark, [])))
