@@ -17,7 +17,7 @@ from tallyrun.llm.decontamination import drop_contaminated
 from tallyrun.llm.inputs import TOKENIZER, read_input, tokenizer_file
 from tallyrun.llm.packing import pack_documents
 from tallyrun.llm.quality import drop_low_quality
-from tallyrun.llm.repeats import remove_repeats
+from tallyrun.llm.repeats import remove_long_passages
 from tallyrun.llm.simhash import drop_near_duplicates
 from tallyrun.operators.layout import use_all_cores
 from tallyrun.session import build_session
@@ -38,9 +38,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that still occur twice, and drop the documents without any text left.
 
-    ``n_chars``, where there is such a column, is brought up to date.
+    A passage has over 50 words or at least 400 bytes. ``n_chars``, where there is such a column,
+    is brought up to date.
     """
-    remaining = remove_repeats(use_all_cores(docs)).where(F.col("text").rlike(r"\S"))
+    remaining = remove_long_passages(use_all_cores(docs)).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return remaining
     return remaining.withColumn("n_chars", F.length("text").cast("long"))
