@@ -48,6 +48,19 @@ def test_cut_documents_get_their_new_length(spark, tiny_dir):
     assert all(0 < row.n_chars == len(row.text) for row in rows)
 
 
+def test_no_two_documents_share_over_fifty_words_afterwards(spark, sample_dir):
+    def shared_passages(docs):
+        holders = Counter()
+        for row in docs.collect():
+            words = (row.text or "").split(" ")
+            holders.update({hash(tuple(words[i : i + 51])) for i in range(len(words) - 50)})
+        return sum(n > 1 for n in holders.values())
+
+    docs = read_input(spark, sample_dir, "documents")
+    assert shared_passages(docs) > 0
+    assert shared_passages(corpus_pipeline.cut_repeated_passages(spark, docs, sample_dir)) == 0
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     packed = corpus_pipeline.run(spark, data_folder(tmp_path))
     assert "sequence_id" in packed.columns and packed.isEmpty()
