@@ -16,6 +16,8 @@ from tallyrun.session import (
 
 # A table this small has so few keys that all of them are hot, and is cheap to copy to every lane.
 COPY_WHOLE_BYTES = MIB // 64
+# With this many, a key that fills a task lies seven standard deviations above the mark for hot.
+SAMPLED_PER_TASK = 200
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,17 +35,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if splits_skewed_joins(spark) and not split_all:
         return rows.join(table, list(on), how)
     lanes = shuffle_partitions(spark)
-    is_hot = F.lit(True) if split_all else _hot_key_test(rows, on, lanes)
+    is_hot = F.lit(True) if split_all else hot_key_test(rows, on, lanes)
     own_lane = F.when(is_hot, lane(lanes)).otherwise(0)
     every_lane = F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
     copies = table.withColumn("_lane", every_lane).hint("merge")
     return rows.withColumn("_lane", own_lane).join(copies, [*on, "_lane"], how).drop("_lane")
 
 
-def _hot_key_test(rows: DataFrame, on: Sequence[str], lanes: int) -> Column:
-    """A condition, valid on both sides, that holds for every key that would half fill a task."""
+def hot_key_test(rows: DataFrame, on: Sequence[str], lanes: int) -> Column:
+    """A condition, valid on any frame with these columns, that holds for the keys of ``rows`` that
+    would half fill one of ``lanes`` tasks.
+
+    It is estimated from a sample, so it may decide where rows go, but never what they yield.
+    """
     digest = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    counts = rows.groupBy(digest.alias("digest")).count()
-    largest = counts.orderBy(F.desc("count")).take(2 * lanes)
-    half_a_task = rows.count() / (2 * lanes)
-    return digest.isin([key.digest for key in largest if key["count"] >= half_a_task])
+    n_rows = max(1, rows.count())
+    n_sampled = min(n_rows, lanes * SAMPLED_PER_TASK)
+    counts = rows.sample(n_sampled / n_rows, seed=1).groupBy(digest.alias("digest")).count()
+    hot = counts.where(F.col("count") >= n_sampled / (2 * lanes))
+    return digest.isin([key.digest for key in hot.collect()])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyrun.functions.money import CENT_PARTS
 from tallyrun.operators import ordering, sketches
 from tallyrun.operators.batches import batch_ends
-from tallyrun.operators.joins import lookup
+from tallyrun.operators.joins import hot_key_test, lookup
 from tallyrun.operators.layout import number_copies, partition_profiles, repeat_rows
 from tallyrun.operators.newest import newest_per_key
 from tallyrun.operators.ordering import with_rank, with_running_totals
@@ -124,6 +124,13 @@ def test_lookup_broadcasts_only_a_table_known_to_be_small(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed(spark), stored, ["grp"]))
 
 
+def test_a_sample_finds_the_keys_that_fill_a_task_and_no_rare_ones(spark):
+    rows = skewed(spark, 10 * N_ROWS)
+    hot = rows.where(hot_key_test(rows, ["grp"], lanes=16))
+    assert_same_rows(hot.select("grp").distinct(), [(0,), (None,)])
+    assert rows.where(hot_key_test(skewed(spark, 0), ["grp"], lanes=16)).isEmpty()
+
+
 def failing_on_first_attempt(rows):
     """The same rows, but every fourth task fails once, after it has passed all of its own on."""
 
