@@ -114,8 +114,10 @@ def score_quality(
 
     A null or empty text has no words and fails. A probability of just ``min_probability`` keeps.
     """
-    counted = _with_counts(docs, F.col("doc_id"))
-    return _with_verdicts(counted, votes or standard_votes(), min_probability)
+    votes = votes or standard_votes()
+    counted = materialize(_with_counts(docs, F.col("doc_id")), "text-counts")
+    quality = fit_label_model(counted, votes).probability_good(votes)
+    return _with_verdicts(counted, quality, min_probability)
 
 
 def drop_low_quality(
@@ -123,10 +125,15 @@ def drop_low_quality(
     votes: Mapping[str, Column] | None = None,
     min_probability: float = MIN_PROBABILITY,
 ) -> DataFrame:
-    """The documents that ``score_quality`` keeps."""
+    """The documents that ``score_quality`` keeps.
+
+    So that the corpus is neither copied nor shuffled, its texts are counted twice: to fit the
+    model and to apply it. Pass a stored table.
+    """
+    votes = votes or standard_votes()
+    quality = fit_quality_model(docs, votes).probability_good(votes)
     counted = _with_counts(docs, F.struct("*").alias("row"))
-    judged = _with_verdicts(counted, votes or standard_votes(), min_probability)
-    return judged.where("kept").select("row.*")
+    return _with_verdicts(counted, quality, min_probability).where("kept").select("row.*")
 
 
 def fit_quality_model(docs: DataFrame, votes: Mapping[str, Column] | None = None) -> LabelModel:
@@ -144,20 +151,18 @@ def _count_repeat_words(words: list[bytes]) -> int:
 
 
 def _with_counts(docs: DataFrame, carried: Column) -> DataFrame:
-    """``carried`` and the counts, stored: they are read to fit the model and to apply it."""
+    """``carried`` and the fields of ``TextCounts``."""
     fields = ", ".join(f"{name}: long" for name in TextCounts._fields)
     counts = map_texts("text", count_text, f"struct<{fields}>")
     counted = docs.select(carried, counts.alias("counts"))
-    return materialize(counted.select(counted.columns[0], "counts.*"), "text-counts")
+    return counted.select(counted.columns[0], "counts.*")
 
 
-def _with_verdicts(
-    counted: DataFrame, votes: Mapping[str, Column], min_probability: float
-) -> DataFrame:
+def _with_verdicts(counted: DataFrame, quality: Column, min_probability: float) -> DataFrame:
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     return (
         counted.withColumn("base_failed", (n_words < MIN_WORDS) | too_repetitive)
-        .withColumn("quality", fit_label_model(counted, votes).probability_good(votes))
+        .withColumn("quality", quality)
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= min_probability))
     )

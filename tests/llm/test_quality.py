@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrun.llm import queries
+from tallyrun.llm.inputs import read_input
 from tallyrun.llm.label_model import BAD, fit_label_model
 from tallyrun.llm.quality import drop_low_quality, fit_quality_model, score_quality, standard_votes
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import data_folder, frame, kept_documents, odd_documents, prose, stored_rows
 
 CLEAN = [(i, prose(i, 120)) for i in range(60)]
@@ -88,6 +89,16 @@ def test_junk_goes_and_prose_stays(spark):
     assert kept_documents(kept) == Counter(CLEAN + sound)
 
 
+def test_the_filter_follows_the_report_without_copying_or_shuffling_texts(spark, tiny_dir):
+    docs = read_input(spark, tiny_dir, "documents")
+    kept = drop_low_quality(docs)
+    plan = plan_of(kept)
+    assert kept.inputFiles() == docs.inputFiles()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    reported = score_quality(docs).where("kept").select("doc_id").collect()
+    assert_same_rows(kept.select("doc_id"), reported)
+
+
 def test_one_objection_does_not_reject_and_a_clean_corpus_stays_whole(spark):
     without_full_stops = (99, prose("verse").replace(".", ""))
     objections = sum((vote == BAD).cast("int") for vote in standard_votes().values())
