@@ -26,10 +26,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrun.functions.plumbing import evaluate_once
+from tallyrun.functions.plumbing import evaluate_once, lane
 from tallyrun.llm.run_index import RunIndex
 from tallyrun.llm.texts import (
     SPANS,
@@ -42,8 +42,8 @@ from tallyrun.llm.texts import (
     without_spans,
 )
 from tallyrun.llm.windows import window_hashes, window_minima
-from tallyrun.operators.joins import lookup
-from tallyrun.session import MIB
+from tallyrun.operators.joins import hot_key_test, lookup
+from tallyrun.session import MIB, shuffle_partitions
 from tallyrun.sources.workspace import materialize
 
 MIN_BYTES = 400
@@ -187,20 +187,26 @@ def _repeated(texts: DataFrame, min_bytes: int, n_places: int, max_anchor_bytes:
 
 
 def _segments_with_shared_anchor(texts: DataFrame, min_bytes: int, n_places: int) -> DataFrame:
-    """Those segments, without their bytes. ``has_rivals`` unless only whole copies can match."""
+    """Those segments, without their bytes. ``has_rivals`` unless only whole copies can match.
+
+    The segments are shuffled once. Those of a hot anchor are spread over many tasks, none of which
+    sees them all, so they are taken to have rivals and the index decides.
+    """
     cut = map_texts("data", lambda text: list(cut_segments(text, min_bytes, n_places)), _SEGMENTS)
     segments = materialize(
         texts.select("key", cut.alias("segments")).select("key", F.inline("segments")), "segments"
     )
-    has_rivals = (F.min("digest") < F.max("digest")) | F.bool_or("echoes")
-    shared = (
-        segments.groupBy("anchor")
-        .agg(F.count("*").alias("n"), has_rivals.alias("has_rivals"))
+    lanes = shuffle_partitions(texts.sparkSession)
+    own_lane = F.when(hot_key_test(segments, ["anchor"], lanes), lane(lanes))
+    anchor = Window.partitionBy("anchor", "lane")
+    differ = F.min("digest").over(anchor) < F.max("digest").over(anchor)
+    has_rivals = F.col("lane").isNotNull() | differ | F.bool_or("echoes").over(anchor)
+    found = (
+        segments.withColumn("lane", own_lane)
+        .withColumns({"n": F.count("*").over(anchor), "has_rivals": has_rivals})
         .where((F.col("n") > 1) | F.col("has_rivals"))
-        .drop("n")
     )
-    found = lookup(segments, materialize(shared, "shared-anchors"), ["anchor"], "inner")
-    return materialize(found.drop("echoes"), "occurrences")
+    return materialize(found.drop("echoes", "lane", "n"), "occurrences")
 
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:

@@ -103,6 +103,13 @@ def test_a_passage_amid_ever_different_text_is_split_down_to_single_windows(spar
     assert_finds_all_repeats(spark, docs + docs[:1] * 75, 40, max_anchor_bytes=200)
 
 
+def test_copies_meet_although_each_lane_of_their_hot_anchor_has_only_one(spark):
+    window = "a window that is found in each partition"
+    docs = spark.range(8, numPartitions=8).selectExpr("id AS doc_id", f"'{window}' AS text")
+    found = find_repeats(docs, len(window)).collect()
+    assert [(row.n_bytes, bytes(row.kept)) for row in found] == [(len(window), b"")] * 8
+
+
 def test_a_repeat_that_overlaps_itself_is_found_at_every_period(spark):
     draw = random.Random(2)
 
