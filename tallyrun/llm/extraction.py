@@ -28,11 +28,12 @@ _BOILERPLATE_ROLES = frozenset(
     "search".split()
 )
 _BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer discussion foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookiebar cookies copyright disclaimer discussion "
+    "foot footer gdpr login mainmenu mainnav masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond share sharing "
+    "side sidebar sidenav signup social sponsor sponsored submenu subnav subscribe toolbar topbar "
+    "topmenu topnav widget".split()
 )
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 _CONTENT_TAGS = frozenset(("article", "main"))
@@ -197,13 +198,13 @@ def _boilerplate(page: Page) -> set[Element]:
     Some sites wrap the whole page in a form, or in an element with a name like "sidebar-layout".
     What holds the page's main element or its headline is therefore not judged by such signs.
     """
-    wrappers: set[Element] = set()
-    for element in page.elements:
-        if element.tag in ("main", "h1") or element.attributes.get("role") == "main":
-            while element and element not in wrappers:
-                wrappers.add(element)
-                element = element.parent
     articles = _within(page, _is_article)
+    mains = [e for e in page.elements if "main" in (e.tag, e.attributes.get("role"))]
+    wrappers: set[Element] = set()
+    for element in mains + _headlines(page, articles):
+        while element and element not in wrappers:
+            wrappers.add(element)
+            element = element.parent
     # In source code, a class such as "comment" only chooses a colour.
     code = _within(page, lambda element: element.tag in ("pre", "code"))
     return _within(
@@ -211,6 +212,25 @@ def _boilerplate(page: Page) -> set[Element]:
     )
 
 
+def _headlines(page: Page, articles: set[Element]) -> list[Element]:
+    """The ``h1`` elements that head marked content rather than a box in or beside it, or else all.
+
+    Mastheads, sidebars and comment sections often have one of their own.
+    """
+    headlines = [element for element in page.elements if element.tag == "h1"]
+    if len(headlines) < 2:
+        return headlines
+    content: set[Element] = set()
+    for element in page.elements:
+        names = _names(element)
+        heads_site = "header" in {element.tag, *names} and element not in articles
+        is_box = heads_site or element.tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES
+        is_content = element.parent in content or names & _CONTENT_NAMES
+        if _is_article(element) or is_content and not is_box:
+            content.add(element)
+    return [headline for headline in headlines if headline in content] or headlines
+
+
 def _within(page: Page, is_marked: Callable[[Element], bool]) -> set[Element]:
     """The marked elements and all that they contain."""
     found: set[Element] = set()

@@ -24,6 +24,8 @@ LAYOUTS = {
     f"</article><aside>{OTHER}</aside></main><footer>{OTHER}</footer>",
     "named": f"<div id='topMenu'>{OTHER}</div><div class='post-body'>{A}{B}{C}{D}</div>"
     f"<div class='sidebar'>{OTHER}</div><div class='cookie-notice'>{OTHER}</div>",
+    "joined names": f"<div id='topnav'>{OTHER}</div><div>{A}{B}{C}{D}</div>"
+    f"<ol class='commentlist'><li>{OTHER}</ol>",
     "unnamed": f"<div>{LINKS}</div><div><div>{A}{B}{C}{D}</div></div><div>All rights held.</div>",
     "meaningless names": f"<div class='c1'>{NOTE}</div><div class='c2'>{A}{B}{C}{D}</div><h3>Said"
     f"</h3><div class='c3'>{f'<div>{NOTE}</div>' * 3}</div><p>All rights held.</p>",
@@ -72,6 +74,27 @@ def test_a_headline_marks_its_article_and_is_kept_with_it():
     assert extract_text(replies) == f"Title\n\n{PARAGRAPHS[0]}"
 
 
+@pytest.mark.parametrize("box", ["masthead", "sidebar", "comments"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{box}<article>{story}</article>",
+        "<main><article>{story}{box}</article></main>",
+        "<form><div id='content'>{story}</div>{box}</form>",
+    ],
+)
+def test_a_box_is_not_saved_by_a_headline_of_its_own(layout, box):
+    titled_box = f"<div class='{box}'><h1>More</h1>{OTHER}</div>"
+    page = layout.format(story=f"<h1>Title</h1>{A}", box=titled_box)
+    assert extract_text(page) == f"Title\n\n{PARAGRAPHS[0]}"
+
+
+def test_the_name_of_a_site_does_not_displace_the_headline():
+    site = "<header><h1>Site</h1></header>"
+    page = f"<div class='main'>{site}<div class='sidebar-layout'><h1>Title</h1>{A}</div></div>"
+    assert extract_text(page) == f"Title\n\n{PARAGRAPHS[0]}"
+
+
 def test_the_first_of_two_equal_containers_wins():
     page = "<div><div><p>First one</div></div><div><div><p>Other one</div></div>"
     assert extract_text(page) == "First one"
