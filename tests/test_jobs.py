@@ -4,6 +4,7 @@ import csv
 import json
 import re
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import asdict
 from math import ceil, sqrt
 from statistics import mean, pstdev
@@ -26,6 +27,7 @@ from tallyrun.uploads.ingest import IngestedLines
 from tallyrun.uploads.sql import INGESTED_LINES
 from tests import odd_tables
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of, sql_rows
+from tests.task_metrics import recorded_tasks
 
 
 @pytest.fixture
@@ -122,6 +124,21 @@ def test_variants_are_tuned_by_nothing_but_their_options(spark, odd_dir, tmp_pat
     )
 
 
+def test_the_steps_that_sum_shuffle_sums_and_not_transactions(spark, tmp_path):
+    shuffled = {}
+
+    @contextmanager
+    def watch(step, frame):
+        with recorded_tasks(spark) as tasks:
+            yield
+        shuffled[step] = sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks)
+
+    datasets.generate_dataset(spark, str(tmp_path), 10_000)
+    run = report.run_report(spark, str(tmp_path), watch=watch)
+    assert shuffled["4_join"] >= run.kept_rows
+    assert max(shuffled["5_groupby"], shuffled["7_write"]) < run.kept_rows / 10
+
+
 def test_the_report_takes_its_columns_by_header_name(spark, tmp_path):
     (tmp_path / "data").mkdir()
     (tmp_path / report.INPUT).write_text(
