@@ -17,7 +17,15 @@ from tallyrun.sales.sql import KEPT
 from tallyrun.session import sibling_session
 from tallyrun.sources.catalog import standard_category_meta
 from tallyrun.sources.tables import read_table
-from tests.compare import assert_is_quantile, assert_same_rows, plan_of, sql_rows
+from tallyrun.sources.workspace import materialize
+from tests.compare import (
+    JIT_LIMIT_BYTES,
+    assert_is_quantile,
+    assert_same_rows,
+    longest_method_bytes,
+    plan_of,
+    sql_rows,
+)
 
 PURCHASES = [
     (1, 101, 2, 50.0, 0.2, "Books", "paypal", "Europe"),
@@ -66,6 +74,19 @@ def test_ranking_only_the_contenders_gives_the_same_top(spark, odd_dir, n):
     assert contenders.count() < kept.count()
 
 
+@pytest.mark.parametrize("among_rivals", ["true", "user_id < 30", "category = 'c0'", "false"])
+def test_dropping_beaten_rows_keeps_the_top_whoever_the_rivals_are(spark, among_rivals):
+    unadaptive = sibling_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    purchases = [(i, 1, 1, float(i % 50), 0.5, f"c{i % 3}", "card", "Asia") for i in range(600)]
+    purchases += [(0, 1, 1, price, 0.5, "rare", "card", "Asia") for price in (1.0, 1e300, 1e300)]
+    stored = materialize(unadaptive.createDataFrame(purchases, schemas.TRANSACTION), "purchases")
+    kept = rows.kept_rows(stored)
+    unbeaten = rankings.without_beaten(kept, kept.where(among_rivals))
+    assert_same_rows(rankings.top_per_category(unbeaten), rankings.top_per_category(kept).collect())
+    assert (unbeaten.count() < len(purchases)) == (among_rivals != "false")
+    assert longest_method_bytes(unbeaten) < JIT_LIMIT_BYTES
+
+
 def test_the_report_filters_in_the_scan_and_sums_before_it_joins(spark, tiny_dir):
     plan = plan_of(queries.revenue_report(spark, tiny_dir))
     assert "GreaterThan(discount,0.1)" in plan and plan.count("shop_transactions") == 1
