@@ -12,11 +12,14 @@ users times products.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrun.operators.grouping import aggregate_many_keys, small_task_session, tasks_for_rows
 from tallyrun.operators.joins import lookup
 from tallyrun.operators.layout import repeat_rows
 from tallyrun.operators.ordering import with_rank
 from tallyrun.sources.workspace import materialize
 
+_PAIR = ("user_id", "product_id")
+
 # An audience is known by a hash of its category that is not negative, as numbers group faster.
 _EVERYONE = -1
 
@@ -29,21 +32,30 @@ _LOUDEST_VOICE = 8
 
 def recommend_products(purchases: DataFrame, n: int = 5) -> DataFrame:
     """For each user in ``purchases``, the ``n`` best products that only others have bought."""
+    spark, n_purchases = purchases.sparkSession, purchases.count()
     category = F.min(F.shiftrightunsigned(F.xxhash64("category"), 1)).alias("category")
-    bought = materialize(purchases.groupBy("user_id", "product_id").agg(category), "bought")
+    bought = materialize(
+        aggregate_many_keys(purchases, _PAIR, category),
+        "bought",
+        small_task_session(spark, n_purchases),
+    )
     users = materialize(_audience_members(bought), "audiences")
     shelves = materialize(_ranked_shelves(bought, users), "shelves")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
+    # A user's products come once as owned and once as places to look, and n more places follow.
+    n_tasks = tasks_for_rows(spark, 2 * n_purchases + n * users.count())
+    offers = (
         lookup(_places_to_look(users, shelves, n), shelves, ["shelf", "shelf_place"], "inner")
         .select("user_id", "product_id", "score", F.lit(False).alias("is_owned"))
         .union(bought.select("user_id", "product_id", F.lit(None), F.lit(True)))
-        .groupBy("user_id", "product_id")
+        .repartition(n_tasks, *_PAIR)
+        .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where(~F.col("is_owned"))
         .select("user_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
         .where(F.col("place") <= n)
     )
+    return materialize(offers, "offers", spark)
 
 
 def _audience_members(bought: DataFrame) -> DataFrame:
