@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrun.operators.grouping import aggregate_many_keys
 from tallyrun.session import (
     FULL_TASK_BYTES,
     MIB,
@@ -90,7 +91,8 @@ def number_copies(rows: DataFrame, name: str, share: int = _COPIES_PER_SHARE) ->
 
     Equal rows are counted and then repeated, in shares that are dealt out if there are several.
     """
-    counted = materialize(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")), "copies")
+    counted = aggregate_many_keys(rows, rows.columns, F.count("*").alias("_copies"))
+    counted = materialize(counted, "copies")
     copies, before = F.col("_copies"), F.col("_before")
     in_shares = (
         counted.where(copies > share)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyrun.functions.money import CENT_PARTS
 from tallyrun.operators import ordering, sketches
 from tallyrun.operators.batches import batch_ends
+from tallyrun.operators.grouping import TASK_ROWS
 from tallyrun.operators.joins import hot_key_test, lookup
 from tallyrun.operators.layout import number_copies, partition_profiles, repeat_rows
 from tallyrun.operators.newest import newest_per_key
@@ -22,6 +23,7 @@ from tallyrun.sources.tables import read_table
 from tallyrun.sources.workspace import materialize
 from tests.compare import JIT_LIMIT_BYTES, assert_same_rows, longest_method_bytes, plan_of
 from tests.failures import lose_executor_data
+from tests.task_metrics import recorded_tasks
 
 N_ROWS = 12_000
 
@@ -195,6 +197,13 @@ def test_copies_are_numbered_and_a_hot_row_is_spread(unadaptive):
     assert largest_share(numbered.where("value = 1000")) < 0.3
 
 
+def test_copies_are_counted_in_tasks_sized_by_the_input(spark):
+    narrow = sibling_session(spark, {"spark.sql.shuffle.partitions": "1"})
+    with recorded_tasks(spark) as tasks:
+        assert number_copies(narrow.range(600_000), "copy_no").count() == 600_000
+    assert max(task.shuffleReadMetrics().recordsRead() for task in tasks) <= TASK_ROWS
+
+
 def test_rows_are_repeated_any_number_of_times(spark):
     rows = spark.createDataFrame([(0,), (1,), (4096,), (10_000,)], "times long")
     numbers = repeat_rows(rows, F.col("times"), "n").groupBy("times")
