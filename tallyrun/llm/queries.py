@@ -13,7 +13,7 @@ from tallyrun.llm.inputs import LANGUAGE_VOCABULARY, TOKENIZER, read_input, toke
 from tallyrun.llm.language import fit_language_model, identify_languages
 from tallyrun.llm.lattice import Vocabulary
 from tallyrun.llm.quality import score_quality
-from tallyrun.llm.repeats import find_repeats
+from tallyrun.llm.repeats import MIN_WORDS, find_repeats
 from tallyrun.llm.sharding import assign_shards, stored_size
 from tallyrun.llm.simhash import find_near_duplicates
 from tallyrun.llm.texts import utf8
@@ -92,13 +92,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur more than once."""
-    return find_repeats(_documents(spark, data_dir)).select(
+    """How much of each document lies in passages of 400 bytes that occur more than once.
+
+    ``n_repeated_bytes`` also counts shorter repeated passages, if they have over 50 words.
+    """
+    passage_bytes = F.aggregate(
+        "passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return find_repeats(_documents(spark, data_dir), min_words=MIN_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_repeated_bytes"),
     )
 
 

@@ -20,7 +20,8 @@ The texts are joined twice: to cut out the variants, and to apply the spans. The
 three times, so pass a stored table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -63,18 +64,29 @@ _VARIANT = ["anchor", "digest"]
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, max_anchor_bytes: int = MAX_ANCHOR_BYTES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    max_anchor_bytes: int = MAX_ANCHOR_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Report each document's ``n_bytes``, the maximal ``spans`` of its repeated bytes, and the
     other bytes as ``kept``. Spans take no notice of characters, so ``kept`` need not be UTF-8.
+
+    With ``min_words``, a second search adds ``passages``: the spans that ``remove_long_passages``
+    cuts, which include repeats that are long in words but shorter than ``min_bytes``.
     """
-    marked = _with_spans(docs.select("doc_id", "text"), min_bytes, max_anchor_bytes)
+    windows, passages = {"spans": min_bytes}, []
+    if min_words is not None:
+        windows["passages"] = _passage_window(min_words, min_bytes)
+        passages.append(_long_spans("passages", min_words, min_bytes).alias("passages"))
+    marked = _with_spans(docs.select("doc_id", "text"), windows, max_anchor_bytes)
     data = utf8("row.text")
     return marked.select(
         "row.doc_id",
         F.octet_length(data).cast("long").alias("n_bytes"),
         "spans",
         without_spans(data, F.col("spans")).alias("kept"),
+        *passages,
     )
 
 
@@ -85,7 +97,7 @@ def remove_repeats(
 
     A text that is repeated in full becomes empty. A null text stays null.
     """
-    return _cut(_with_spans(docs, min_bytes, max_anchor_bytes), F.col("spans"))
+    return _cut(_with_spans(docs, {"spans": min_bytes}, max_anchor_bytes), F.col("spans"))
 
 
 def remove_long_passages(
@@ -98,17 +110,8 @@ def remove_long_passages(
     Shorter ones, such as a common sentence, stay, as does a passage shorter than that window.
     Words are parted by ASCII white space, and count if the span holds any part of them.
     """
-
-    def long_spans(data: Column) -> Column:
-        def is_long(span: Column) -> Column:
-            n_bytes = span["end"] - span["start"]
-            passage = F.substring(data, span["start"] + 1, n_bytes).cast("string")
-            return (n_bytes >= min_bytes) | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
-
-        return F.filter("spans", is_long)
-
-    marked = _with_spans(docs, min(min_bytes, min_words * _SHORT_WORD_BYTES), MAX_ANCHOR_BYTES)
-    return _cut(marked, bound(utf8("row.text"), long_spans))
+    marked = _with_spans(docs, {"spans": _passage_window(min_words, min_bytes)}, MAX_ANCHOR_BYTES)
+    return _cut(marked, _long_spans("spans", min_words, min_bytes))
 
 
 def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
@@ -133,26 +136,54 @@ def cut_segments(text: bytes, min_bytes: int, n_places: int) -> Iterator[tuple]:
                 yield start, len(segment), anchor, digest, echoes
 
 
+def _passage_window(min_words: int, min_bytes: int) -> int:
+    return min(min_bytes, min_words * _SHORT_WORD_BYTES)
+
+
+def _long_spans(spans: str, min_words: int, min_bytes: int) -> Column:
+    """Those ``spans`` of the document in ``row`` that have ``min_words`` words or ``min_bytes``."""
+
+    def long_spans(data: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            n_bytes = span["end"] - span["start"]
+            passage = F.substring(data, span["start"] + 1, n_bytes).cast("string")
+            return (n_bytes >= min_bytes) | (F.regexp_count(passage, F.lit(r"\S+")) >= min_words)
+
+        return F.filter(spans, is_long)
+
+    return bound(utf8("row.text"), long_spans)
+
+
 def _cut(marked: DataFrame, spans: Column) -> DataFrame:
     """The documents in ``row``, without the characters that these spans touch."""
     cut = bound(spans, lambda chosen: with_text_cut(F.col("row"), chosen))
     return marked.select(evaluate_once(cut).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, max_anchor_bytes: int) -> DataFrame:
-    """Each document as ``row``, with its repeated ``spans``."""
-    if min_bytes < 1:
+def _with_spans(docs: DataFrame, windows: Mapping[str, int], max_anchor_bytes: int) -> DataFrame:
+    """Each document as ``row``, with a column of repeated spans for each named window length."""
+    if min(windows.values()) < 1:
         raise ValueError("A repeat needs at least one byte.")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     texts = docs.select(document_key().alias("key"), utf8("text").alias("data"))
-    n_places = min_bytes - ceil(min_bytes / _WINDOW_TO_ANCHOR) + 1
+
+    def search(min_bytes: int) -> DataFrame:
+        n_places = min_bytes - ceil(min_bytes / _WINDOW_TO_ANCHOR) + 1
+        found = _repeated(texts, min_bytes, n_places, max_anchor_bytes)
+        return found.withColumn("window", F.lit(min_bytes))
+
+    def spans(min_bytes: int) -> Column:
+        span = F.when(F.col("window") == min_bytes, F.struct("start", "end"))
+        return merge_spans(F.collect_set(span))
+
     merged = (
-        _repeated(texts, min_bytes, n_places, max_anchor_bytes)
+        reduce(DataFrame.union, map(search, sorted(set(windows.values()))))
         .groupBy("key")
-        .agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(*(spans(min_bytes).alias(name) for name, min_bytes in windows.items()))
     )
     marked = lookup(rows, materialize(merged, "repeated-spans"), ["key"])
-    return marked.select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    no_spans = F.array().cast(SPANS)
+    return marked.select("row", *(F.coalesce(name, no_spans).alias(name) for name in windows))
 
 
 def _repeated(texts: DataFrame, min_bytes: int, n_places: int, max_anchor_bytes: int) -> DataFrame:

@@ -35,6 +35,13 @@ def repeats_by_hand(docs, width):
         yield doc_id, len(text), spans, bytes(compress(text, is_kept))
 
 
+def passage_bytes_by_hand(docs):
+    """For each document the bytes in repeated spans of over 50 words or at least 400 bytes."""
+    for (_, text), (_, _, spans, _) in zip(docs, repeats_by_hand(docs, 204)):
+        passages = [text.encode()[start:end] for start, end in spans]
+        yield sum(len(found) for found in passages if len(found) >= 400 or len(found.split()) > 50)
+
+
 def assert_finds_all_repeats(spark, docs, width, **settings):
     found = find_repeats(frame(spark, docs), width, **settings).collect()
     rows = [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
@@ -89,7 +96,16 @@ def test_the_query_on_sample_and_odd_documents(spark, sample_dir, tmp_path):
     }
     assert [row[2] for row in expected.values()][-6:] == [400, 400, 0, 0, 0, 401]
     result = queries.repeated_passages(spark, data_folder(tmp_path, documents=docs))
-    assert_same_rows(result, expected.values())
+    in_passages = passage_bytes_by_hand(docs)
+    assert_same_rows(result, [(*row, n) for row, n in zip(expected.values(), in_passages)])
+
+
+def test_a_passage_of_many_short_words_is_reported_but_not_removed(spark, tmp_path):
+    long, short = (" ".join(f"{n}{word:02}" for word in range(n)) for n in (51, 50))
+    docs = list(enumerate([f"({long})", f"[{long}]", f"({short})", f"[{short}]"]))
+    result = queries.repeated_passages(spark, data_folder(tmp_path, documents=docs))
+    expected = [(0, 0, len(long)), (1, 0, len(long)), (2, 0, 0), (3, 0, 0)]
+    assert_same_rows(result.select("doc_id", "n_removed", "n_repeated_bytes"), expected)
 
 
 def test_a_passage_amid_ever_different_text_is_split_down_to_single_windows(spark):
